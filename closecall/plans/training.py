@@ -53,6 +53,12 @@ def save_models(warehouse: Warehouse, models: DataFrame, run: RunSettings, name:
     return saved
 
 
+def load_models(warehouse: Warehouse, run: RunSettings | None = None, name: str = "ml_models") -> DataFrame:
+    """The models that a run saved, by default the run with the latest run time."""
+    table = warehouse.table(MART, name)
+    return table.read(run.name if run else max(table.batches(), default=None))
+
+
 def write_metrics(warehouse: Warehouse, metrics: DataFrame, run: RunSettings) -> Table:
     """Append one row per model to the metrics log, even where its scores are null."""
     rows = metrics.select("symbol", "auc", "accuracy", "n_rows")

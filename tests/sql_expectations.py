@@ -1,6 +1,4 @@
-"""Every query whose result SQL can state, against that SQL run by DuckDB on the same files."""
-
-import pytest
+"""The DuckDB SQL that states each query's result, where SQL can."""
 
 from closecall.queries import (
     dashboard,
@@ -20,7 +18,6 @@ from closecall.queries import (
     streams,
     streams_sql,
 )
-from tests.support import assert_matches_sql
 
 STATED_IN_SQL = {
     loading.scan_price_history: loading_sql.LAST_MONTH_OF_BARS,
@@ -122,8 +119,3 @@ STATED_IN_SQL = {
     streams.stream_signals_with_qc: dashboard_sql.SIGNALS,
     streams.stream_hit_rates: streams_sql.DAILY_SCORECARD,
 }
-
-
-@pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATED_IN_SQL[query], data_dir)

@@ -82,13 +82,17 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
-def run_sql(sql, data_dir):
-    """A DuckDB relation over the input tables of a data folder."""
+def connect(data_dir):
+    """An in-process DuckDB connection that holds the input tables of a data folder."""
     connection = duckdb.connect()
     for name in INPUT_TABLES:
         # Loaded rather than viewed: Parquet statistics leave out NaN, which would mislead DuckDB's filters.
         connection.execute(f"CREATE TABLE {name} AS FROM read_parquet(?)", [input_path(data_dir, name)])
-    return connection.sql(sql)
+    return connection
+
+
+def run_sql(sql, data_dir):
+    return connect(data_dir).sql(sql)
 
 
 def _sort_key(row):
