@@ -21,6 +21,7 @@ from closecall.plans.upsert import CurrentRows
 from closecall.queries.catalog import named_queries
 from closecall.session import build_session
 from closecall.sources.inputs import input_path, read_input, read_raw_tables
+from closecall.sources.tables import DEFAULT_PERIOD, PERIODS
 from closecall.sources.warehouse import LAYERS, MART, STAGING, Warehouse
 from closecall.streaming import news, prices, signals
 
@@ -44,7 +45,8 @@ _STREAMS = {
 
 
 def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
-    warehouse = Warehouse(spark, options.output, options.raw_layer, options.staging_layer, options.mart_layer)
+    layers = (options.raw_layer, options.staging_layer, options.mart_layer)
+    warehouse = Warehouse(spark, options.output, *layers, merge_period=options.merge_period)
     publish.restore_catalog(warehouse)
     return warehouse
 
@@ -162,6 +164,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
         if has_warehouse:
             sub.add_argument("--output", required=True, help="root folder of the warehouse")
+            sub.add_argument("--merge-period", choices=PERIODS, default=DEFAULT_PERIOD, help="of new keyed tables")
             for layer in LAYERS:
                 sub.add_argument(f"--{layer}-layer", help=f"catalog database of the {layer} layer")
         return sub

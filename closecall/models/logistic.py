@@ -9,12 +9,12 @@ Either way a model is a row of its keys, ``intercept``, a ``coef_<feature>`` for
 """
 
 import json
-from collections.abc import Iterator, Sequence
-from itertools import combinations_with_replacement, islice
+from collections.abc import Sequence
+from itertools import batched, combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
@@ -90,7 +90,7 @@ def fit_large_models(
     with cached(rows.select(key, label, "weight", *features)) as observations:
         scale = F.array(*[F.greatest(F.max(F.abs(name)), F.lit(1.0)) for name in features])
         groups = observations.groupBy(key).agg(scale.alias("scale"), (F.min(label) < F.max(label)).alias("mixed"))
-        for wave in _waves(groups.where("mixed").toLocalIterator()):
+        for wave in batched(groups.where("mixed").toLocalIterator(), _MODELS_PER_WAVE):
             names = [group[key] for group in wave]
             measure = _AggregatedMeasure(observations, key, names, np.array([group["scale"] for group in wave]), features, label)
             theta, converged = minimize(measure, measure.scale, max_iterations, tolerance=1e-13)
@@ -98,11 +98,6 @@ def fit_large_models(
     return stack(models)
 
 
-def _waves(groups: Iterator[Row]) -> Iterator[list[Row]]:
-    while wave := list(islice(groups, _MODELS_PER_WAVE)):
-        yield wave
-
-
 class _AggregatedMeasure:
     """Loss, gradient and Hessian of some models, as sums that Spark combines within each task first."""
 

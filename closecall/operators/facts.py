@@ -44,12 +44,16 @@ def with_price_features(
 
 
 def enrich_prices(
-    raw_prices: DataFrame, long_return_bars: int = LONG_RETURN_BARS, volatility_bars: int = VOLATILITY_BARS
+    raw_prices: DataFrame,
+    long_return_bars: int = LONG_RETURN_BARS,
+    volatility_bars: int = VOLATILITY_BARS,
+    one_per_day: bool = False,
 ) -> DataFrame:
     """Every stored bar with its UTC ``date``, its price features and the next bar's close.
 
     Bars of one instant follow each other by load time, then by value. Of the bar's values only
-    ``close`` is needed; the others are carried, and break ties, if they are there.
+    ``close`` is needed; the others are carried, and break ties, if they are there. Bars known to be
+    ``one_per_day`` can't have a hot symbol, which saves looking for one.
     """
     values = [name for name in BAR_VALUES if name in raw_prices.columns]
     bars = raw_prices.select("symbol", "ts", "load_ts", *[finite(name).alias(name) for name in values])
@@ -58,7 +62,7 @@ def enrich_prices(
         ["symbol"],
         ascending(*[name for name in _BAR_ORDER if name in bars.columns]),
         lambda part, series: with_price_features(part, series, long_return_bars, volatility_bars),
-        hot=hot_keys(raw_prices, "symbol"),
+        hot=None if one_per_day else hot_keys(raw_prices, "symbol"),
         before=max(long_return_bars, volatility_bars),
         after=1,
     )
@@ -81,9 +85,12 @@ def news_daily_counts(news: DataFrame) -> DataFrame:
     return news.groupBy("symbol", date_of("published_at").alias("date")).agg(F.count("*").alias("articles_1d"))
 
 
-def with_rolling_news(counts: DataFrame, news_days: int = NEWS_ROLLING_DAYS) -> DataFrame:
+def with_rolling_news(
+    counts: DataFrame, news_days: int = NEWS_ROLLING_DAYS, series: WindowSpec | None = None
+) -> DataFrame:
     """Add ``articles_3d``: the articles of the last few days that had news, however far apart."""
-    return counts.withColumn("articles_3d", F.sum("articles_1d").over(by_symbol_and_date().rowsBetween(1 - news_days, 0)))
+    recent_days = (series or by_symbol_and_date()).rowsBetween(1 - news_days, 0)
+    return counts.withColumn("articles_3d", F.sum("articles_1d").over(recent_days))
 
 
 def news_daily_fact(news: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Health of the models and their inputs: decay, coverage, feature profiles and drift."""
 
+import math
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ from closecall.session import pin
 
 DRIFT_BINS = 10
 
+_SKETCH_ACCURACY = 5_000
+
 
 def model_quality_drift(
     metrics: DataFrame, recent_runs: int = 7, earlier_runs: int = 30, min_auc: float = MIN_AUC
@@ -73,28 +77,36 @@ def signal_coverage(watchlist: DataFrame, raw_prices: DataFrame, predictions: Da
     return known.join(trained, "symbol", "left").withColumn("status", status)
 
 
+def _each_feature(rows: DataFrame, names: Sequence[str], *kept: str) -> DataFrame:
+    """One row per row and ``feature``, with its ``value`` as a double."""
+    return rows.unpivot(list(kept), [F.col(name).cast("double").alias(name) for name in names], "feature", "value")
+
+
 def feature_profile(features: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
     """Gaps, range, spread and label correlation of each feature's finite values, in one pass."""
-
-    def profile(name: str) -> Column:
-        value = F.col(name)
-        paired = present(value) & F.col(LABEL).isin(0, 1)
-        x, y = F.when(paired, value), F.when(paired, F.col(LABEL).cast("double"))
-        # Spelled out because corr raises on a constant column under ANSI rules.
-        correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-        return F.struct(
-            F.lit(name).alias("feature"),
+    value, x, y = F.col("value"), F.col("x"), F.col("y")
+    paired = present(value) & F.col(LABEL).isin(0, 1)
+    values = (
+        _each_feature(features, names, LABEL)
+        .withColumn("value", finite(value))
+        .withColumns({"missing": value.isNull(), "x": F.when(paired, value), "y": F.when(paired, F.col(LABEL))})
+    )
+    every_feature = features.sparkSession.range(1).select(F.explode(F.lit(list(names))).alias("feature"))
+    # Spelled out because corr raises on a constant column under ANSI rules.
+    correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return (
+        stack([values, every_feature])
+        .groupBy("feature")
+        .agg(
             F.count(value).alias("n_values"),
-            (F.count("*") - F.count(value)).alias("n_missing"),
+            F.count_if("missing").alias("n_missing"),
             F.min(value).alias("min_value"),
             F.max(value).alias("max_value"),
             F.avg(value).alias("mean_value"),
             F.stddev_samp(value).alias("stddev_value"),
             F.when((F.min(x) < F.max(x)) & (F.min(y) < F.max(y)), correlation).alias("label_correlation"),
         )
-
-    values = features.select(LABEL, *[finite(F.col(name).cast("double")).alias(name) for name in names])
-    return values.agg(F.array(*map(profile, names)).alias("profiles")).select(F.inline("profiles"))
+    )
 
 
 def feature_drift(rows: DataFrame, is_recent: Column, names: Sequence[str] = FEATURES) -> DataFrame:
@@ -103,7 +115,7 @@ def feature_drift(rows: DataFrame, is_recent: Column, names: Sequence[str] = FEA
     Bins are the exact deciles of the baseline. The edges are never looked up: a value lies above
     the k-th edge exactly if k tenths of the baseline lie below it, which a running count tells.
     """
-    values = rows.withColumn("is_recent", is_recent).unpivot("is_recent", list(names), "feature", "value")
+    values = _each_feature(_coarsen_between_edges(rows.withColumn("is_recent", is_recent), names), names, "is_recent")
     counts = pin(
         values.groupBy("feature", "value").agg(
             F.count_if(~F.col("is_recent")).alias("baseline"), F.count_if("is_recent").alias("recent")
@@ -116,6 +128,24 @@ def feature_drift(rows: DataFrame, is_recent: Column, names: Sequence[str] = FEA
     return _stability_index(binned, names)
 
 
+def _coarsen_between_edges(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Give all values that certainly lie between the same two edges one value, so that few are left to sort.
+
+    A quantile sketch brackets each edge. Values inside a bracket are kept and the others raised to
+    the start of the next, which moves no edge and no value's bin.
+    """
+    slack = 2 / _SKETCH_ACCURACY
+    shares = [edge / DRIFT_BINS + side * slack for edge in range(1, DRIFT_BINS) for side in (-1, 1)]
+    sketches = [F.percentile_approx(name, shares, _SKETCH_ACCURACY) for name in names]
+
+    def coarsened(name: str, bounds: list[float]) -> Column:
+        raised = [F.when(F.col(name) <= high, F.greatest(name, F.lit(low))) for low, high in batched(bounds, 2)]
+        return F.coalesce(*raised, F.lit(math.inf))
+
+    brackets = rows.where(~F.col("is_recent")).agg(*sketches).first()
+    return rows.withColumns({name: coarsened(name, bounds or []) for name, bounds in zip(names, brackets)})
+
+
 def _stability_index(binned: DataFrame, names: Sequence[str]) -> DataFrame:
     every_bin = binned.sparkSession.range(DRIFT_BINS).select(
         F.explode(F.lit(list(names))).alias("feature"), F.col("id").alias("bin")

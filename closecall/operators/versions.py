@@ -20,6 +20,11 @@ ARTICLE_KEY = ("symbol", "published_at", "headline")
 EARNINGS_KEY = ("symbol", "report_date")
 PREDICTION_KEY = ("symbol", "date", "model_version")
 
+# Of several versions, the one that is greatest in these columns is current.
+BAR_PRECEDENCE = ("load_ts", "close", "open", "high", "low", "volume")
+CLOSE_PRECEDENCE = ("load_ts", "ts", "close")
+EARNINGS_PRECEDENCE = ("load_ts", "surprise_pct", "actual_eps", "consensus_eps")
+
 
 def merged_by(resolve: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, DataFrame], DataFrame]:
     """One of the rules below as a way to combine stored rows with updates."""
@@ -36,7 +41,7 @@ def current_bars(prices: DataFrame) -> DataFrame:
     """Per symbol and instant, the most recently loaded version of the bar, taken whole."""
     keyed = prices.where(present(*BAR_KEY))
     bars = keyed.select(*BAR_KEY, *[nan_to_null(name).alias(name) for name in BAR_VALUES], "load_ts")
-    return greatest_per_key(bars, BAR_KEY, ["load_ts", "close", "open", "high", "low", "volume"])
+    return greatest_per_key(bars, BAR_KEY, BAR_PRECEDENCE)
 
 
 def _has_usable_close() -> Column:
@@ -61,7 +66,7 @@ def unusable_bars(prices: DataFrame) -> DataFrame:
 def daily_closes(prices: DataFrame, *carried: str) -> DataFrame:
     """Per symbol and UTC date, the most recently loaded of the usable bars."""
     bars = usable_bars(prices).select("symbol", "date", "ts", "close", "load_ts", *carried)
-    return greatest_per_key(bars, ["symbol", "date"], ["load_ts", "ts", "close"])
+    return greatest_per_key(bars, ["symbol", "date"], CLOSE_PRECEDENCE)
 
 
 def distinct_articles(news: DataFrame) -> DataFrame:
@@ -96,7 +101,7 @@ def current_earnings(earnings: DataFrame, clean: Callable[[str], Column] = finit
     """Per symbol and period, the most recently loaded record, after ``clean`` is applied to its figures."""
     keyed = earnings.where(present(*EARNINGS_KEY))
     records = keyed.select(*EARNINGS_KEY, *[clean(name).alias(name) for name in EARNINGS_VALUES], "load_ts")
-    return greatest_per_key(records, EARNINGS_KEY, ["load_ts", "surprise_pct", "actual_eps", "consensus_eps"])
+    return greatest_per_key(records, EARNINGS_KEY, EARNINGS_PRECEDENCE)
 
 
 def resolve_loads(raw: RawTables) -> RawTables:

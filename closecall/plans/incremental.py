@@ -5,99 +5,80 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closecall.defaults import LONG_RETURN_BARS, NEWS_ROLLING_DAYS, VOLATILITY_BARS
 from closecall.functions.columns import present
 from closecall.functions.times import date_of, time_literal
-from closecall.operators import facts, versions
-from closecall.operators.features import assemble_features
+from closecall.operators import repairs
 from closecall.operators.quality import DECLARED_CHECKS, judge, quality_report
-from closecall.operators.selection import only_symbols, replace_by_key, stack
-from closecall.schemas import CURRENT_EARNINGS, DAILY_CLOSES, DISTINCT_ARTICLES, FEATURE_MART, RawTables
-from closecall.session import cached, run_together
+from closecall.operators.selection import stack
+from closecall.plans.articles import PublicationTimes, append_unseen, article_table
+from closecall.schemas import RawTables
+from closecall.session import cached, pin
 from closecall.sources.warehouse import Warehouse
 
-_DAY = ["symbol", "date"]
-_NEWS_DAYS = "symbol string, date date, articles_1d bigint, load_ts timestamp_ntz"
 _MART_CHECKS = [checks for checks in DECLARED_CHECKS if checks.relation == "features_daily"]
+_MINUTES_PER_DAY = 24 * 60
 
 
 class IncrementalFeatures:
     """A feature mart that always equals one build from the resolved rows of all loads applied so far.
 
-    Beside the mart it keeps the resolved inputs, which are narrow: daily closes, distinct articles,
-    their daily counts and current earnings. An increment is merged into those, and only the mart
-    rows within reach of a change are rebuilt. Every merge can be repeated, and progress is recorded
-    with the mart's own commit, so a stopped increment is simply run again.
+    An increment recomputes each symbol only from its first changed date on, and rewrites only the
+    periods in which something differs. Every step can be repeated, and progress is recorded with
+    the mart's own commit, so a stopped increment is simply run again.
     """
 
     def __init__(self, warehouse: Warehouse):
-        self._spark = warehouse.spark
-        self._closes = warehouse.keyed("feature_closes", DAILY_CLOSES, "date")
-        self._articles = warehouse.keyed("feature_articles", DISTINCT_ARTICLES, "published_at")
-        self._news_days = warehouse.keyed("feature_news_days", _NEWS_DAYS, "date")
-        self._earnings = warehouse.keyed("feature_earnings", CURRENT_EARNINGS, "report_date")
-        self._mart = warehouse.keyed("features_daily", FEATURE_MART, "date")
+        self._articles = article_table(warehouse, "feature_articles")
+        self._days = warehouse.keyed("features_daily", repairs.DAYS_SCHEMA, "date")
 
     def read(self) -> DataFrame:
         """The mart as of the last finished increment."""
-        return self._mart.read()
+        return repairs.mart_rows(self._days.read())
 
     @property
     def last_load(self) -> dt.datetime | None:
         """The greatest load time that has been applied."""
-        mark = self._mart.mark
+        mark = self._days.mark
         return dt.datetime.fromisoformat(mark) if mark else None
 
     def catch_up(self, raw: RawTables, before: dt.datetime | None = None) -> None:
         """Apply the raw rows loaded after ``last_load``, optionally only those loaded ``before`` a time."""
-        if self.last_load:
-            raw = raw.where(F.col("load_ts") > time_literal(self.last_load))
+        if applied := self.last_load:
+            raw = raw.where(F.col("load_ts") > time_literal(applied))
         self.apply(raw.where(F.col("load_ts") < time_literal(before)) if before else raw)
 
     def apply(self, increment: RawTables) -> None:
         """Apply any raw rows, new or not, then check the mart's key."""
-        arrivals = stack(rows.select("symbol", "load_ts") for rows in increment)
-        first_load, last_load = arrivals.agg(F.min("load_ts"), F.max("load_ts")).first()
-        if first_load is None:
+        (newest,) = stack(rows.select("load_ts") for rows in increment).agg(F.max("load_ts")).first()
+        if newest is None:
             return
-        closes, earnings = versions.daily_closes, versions.current_earnings
-        run_together(
-            self._spark,
-            lambda: self._closes.merge(closes(increment.prices), versions.merged_by(closes)),
-            lambda: self._earnings.merge(earnings(increment.earnings), versions.merged_by(earnings)),
-            lambda: self._merge_news(increment.news),
-        )
-        with cached(self._affected_rows(arrivals.select("symbol").distinct(), first_load)) as repaired:
-            periods = self._mart.periods_of(repaired)
-            mark = max(last_load, self.last_load or last_load).isoformat()
-            self._mart.rewrite(lambda stored: replace_by_key(stored, repaired, _DAY), periods, mark)
-        # A key lies in one period, so the others are as sound as when they were last checked.
-        judge(quality_report({"features_daily": self._mart.read(periods)}, _MART_CHECKS)).enforce()
-
-    def _merge_news(self, news: DataFrame) -> None:
-        news = news.where(present("symbol", "published_at"))
-        periods = self._articles.periods_of(news)
-        self._articles.rewrite(lambda stored: versions.merged_by(versions.distinct_articles)(stored, news), periods)
-        touched = news.select("symbol", date_of("published_at").alias("date"), "load_ts")
-        counts = facts.news_daily_counts(self._articles.read(periods))
-
-        def recount(stored: DataFrame) -> DataFrame:
-            days = stack([stored, touched, counts]).groupBy(*_DAY)
-            return days.agg(F.max("articles_1d").alias("articles_1d"), F.max("load_ts").alias("load_ts"))
-
-        self._news_days.rewrite(recount, periods)
-
-    def _affected_rows(self, symbols: DataFrame, since: dt.datetime) -> DataFrame:
-        """The mart rows that depend on an input loaded at or after ``since``."""
-        closes, news_days, earnings = (
-            only_symbols(table.read(), symbols) for table in (self._closes, self._news_days, self._earnings)
-        )
-        fresh, series = F.col("load_ts") >= time_literal(since), facts.by_symbol_and_date()
-        # A row's returns and volatility read the closes before it, and its label the one after.
-        bar_reach = series.rowsBetween(-max(VOLATILITY_BARS, LONG_RETURN_BARS), 1)
-        news_reach = series.rowsBetween(1 - NEWS_ROLLING_DAYS, 0)
-        bars = facts.with_price_features(closes, series).withColumn("stale", F.max(fresh).over(bar_reach))
-        news = facts.with_rolling_news(news_days).withColumn("stale", F.max(fresh).over(news_reach))
-        event_days = stack([news.where("stale"), facts.earnings_fact(earnings.where(fresh))])
-        flagged = bars.join(event_days.select(*_DAY, F.lit(True).alias("has_event")).distinct(), _DAY, "left")
-        return assemble_features(flagged.where(F.col("stale") | F.col("has_event")), news, facts.earnings_fact(earnings))
+        changes = repairs.changed_days(increment.prices, self._recount(increment.news), increment.earnings)
+        written = self._merge(changes, mark=max(newest, self.last_load or newest).isoformat())
+        # A key lies in one period, so the periods that weren't written are as sound as when last checked.
+        judge(quality_report({"features_daily": repairs.mart_rows(written)}, _MART_CHECKS)).enforce()
+
+    def _recount(self, news: DataFrame) -> DataFrame:
+        """Store the unseen articles, and count the distinct articles of every day that ``news`` touches."""
+        times = PublicationTimes(news)
+        nearby = append_unseen(self._articles, news, times).read().where(times.meet(margin_minutes=_MINUTES_PER_DAY))
+        sides = [nearby.withColumn("stored", F.lit(True)), news.where(present("symbol", "published_at"))]
+        days = stack(sides).groupBy("symbol", date_of("published_at").alias("date"))
+        counts = days.agg(F.count("stored").alias("articles_1d"), F.count("load_ts").alias("delivered"))
+        return counts.where(F.col("delivered") > 0)
+
+    def _merge(self, changes: DataFrame, mark: str) -> DataFrame:
+        """Write the repaired days, and return the periods that were written."""
+        table = self._days
+        if not table.exists():
+            days = repairs.repaired_days(table.read(), changes, repairs.first_changes(changes))
+            return table.replace(days.drop("differs"), mark).read()
+
+        changes = pin(changes)
+        with cached(repairs.first_changes(changes)) as first_changed:
+            # Once Spark has measured this table, it filters the stored days without a shuffle if it is small.
+            first_changed.count()
+            repaired = pin(repairs.repaired_days(table.read(), changes, first_changed))
+            periods = table.periods_of(repaired.where("differs"))
+            repaired = repaired.where(table.within(periods)).drop("differs")
+            table.rewrite(lambda stored: repairs.untouched_days(stored, first_changed).unionByName(repaired), periods, mark)
+        return table.read(periods)

@@ -95,9 +95,9 @@ def _store(warehouse: Warehouse, relation: str, rows: DataFrame) -> Table:
     return warehouse.table(layer_of(relation), relation).replace(rows)
 
 
-def publish_price_fact(warehouse: Warehouse, raw_prices: DataFrame) -> None:
+def publish_price_fact(warehouse: Warehouse, raw_prices: DataFrame, one_per_day: bool = False) -> None:
     """Store the enriched bars and publish ``fct_prices_daily`` over them."""
-    _store(warehouse, "int_prices_enriched", enrich_prices(raw_prices))
+    _store(warehouse, "int_prices_enriched", enrich_prices(raw_prices, one_per_day=one_per_day))
     publish_views(warehouse, "fct_prices_daily")
 
 
@@ -123,11 +123,11 @@ def publish_features(warehouse: Warehouse, raw: RawTables) -> Table:
     return _store(warehouse, "features_daily", daily_features(raw))
 
 
-def publish_marts(warehouse: Warehouse, raw: RawTables) -> Table:
+def publish_marts(warehouse: Warehouse, raw: RawTables, one_per_day: bool = False) -> Table:
     """Replace the three facts, then the feature mart built from them, and return that mart."""
     run_together(
         warehouse.spark,
-        lambda: publish_price_fact(warehouse, raw.prices),
+        lambda: publish_price_fact(warehouse, raw.prices, one_per_day),
         lambda: publish_news_fact(warehouse, raw.news),
         lambda: publish_earnings_fact(warehouse, raw.earnings),
     )

@@ -12,7 +12,7 @@ from closecall.functions.times import epoch_to_date
 from closecall.operators import versions
 from closecall.operators.responses import EARNINGS, NEWS, PRICES, Feed
 from closecall.schemas import INPUT_TABLES
-from closecall.session import run_together
+from closecall.session import cached, run_together
 from closecall.sources.tables import empty_rows
 from closecall.sources.warehouse import Warehouse
 
@@ -65,8 +65,13 @@ class CurrentRows:
     def merge_responses(self, responses: DataFrame, batch: str | None = None) -> None:
         """Merge all rows of landed responses, and quarantine the responses that are rejected."""
         feed = self._feed
-        run_together(
-            self._warehouse.spark,
-            lambda: self._warehouse.quarantine(feed.landing_table).append(feed.rejected(responses), batch),
-            lambda: self.merge_rows(feed.raw_rows(responses), batch),
-        )
+        rows = feed.raw_rows(responses)
+        if "raw_payload" not in self._table.schema.names:
+            # Only the quarantine wants the JSON, so it isn't cached for rows that have their key.
+            rows = rows.withColumn("raw_payload", F.when(F.col(self._rule.time_column).isNull(), F.col("raw_payload")))
+        with cached(rows):
+            run_together(
+                self._warehouse.spark,
+                lambda: self._warehouse.quarantine(feed.landing_table).append(feed.rejected(responses), batch),
+                lambda: self.merge_rows(rows, batch),
+            )

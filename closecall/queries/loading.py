@@ -27,6 +27,20 @@ def scan_price_history(spark: SparkSession, data_dir: str, run_time: dt.datetime
     return bars.select("symbol", "local_date", "ts", *BAR_VALUES)
 
 
+def scan_news(spark: SparkSession, data_dir: str, run_time: dt.datetime = RUN_TIME) -> DataFrame:
+    """Every watched symbol's landed articles of the last 30 days."""
+    path, watchlist = input_path(data_dir, NEWS.landing_table), read_input(spark, data_dir, "watchlist")
+    articles = providers.scan_news(spark, path, watchlist, today=run_time.date())
+    return articles.select("payload_id", "record_index", "symbol", "published_at", "headline")
+
+
+def scan_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every watched symbol's landed earnings records."""
+    path, watchlist = input_path(data_dir, EARNINGS.landing_table), read_input(spark, data_dir, "watchlist")
+    records = providers.scan_earnings(spark, path, watchlist)
+    return records.select("payload_id", "record_index", "symbol", "report_date", *EARNINGS_VALUES)
+
+
 def extract_prices(spark: SparkSession, data_dir: str, run_time: dt.datetime = RUN_TIME) -> DataFrame:
     """Load every watched symbol's last month of provider bars into the raw price table."""
     path, watchlist = input_path(data_dir, "provider_bars"), read_input(spark, data_dir, "watchlist")

@@ -74,6 +74,13 @@ REQUESTED_ARTICLES = f"""
 
 REQUESTED_EARNINGS = f"SELECT * FROM ({LANDED_EARNINGS}) WHERE {_WATCHED}"
 
+LAST_MONTH_OF_ARTICLES = f"""
+    SELECT * EXCLUDE (sentiment, load_ts) FROM ({LANDED_ARTICLES})
+    WHERE {_WATCHED} AND (published_at IS NULL OR published_at::DATE BETWEEN '2025-08-31' AND '2025-09-30')
+"""
+
+WATCHED_EARNINGS = f"SELECT * EXCLUDE (load_ts) FROM ({REQUESTED_EARNINGS})"
+
 EARNINGS_AFTER_APPEND = f"""
     SELECT symbol, report_date, actual_eps, consensus_eps, surprise_pct, load_ts FROM raw_earnings
     UNION ALL

@@ -10,7 +10,7 @@ from closecall.functions.times import utc_now
 from closecall.operators.bars import bars_in_period, with_bar_instant
 from closecall.operators.responses import published_within, unpack_earnings, unpack_news
 from closecall.operators.selection import Symbols, only_symbols
-from closecall.schemas import PROVIDER_BARS
+from closecall.schemas import PROVIDER_BARS, RESPONSES
 
 _FORMAT_OPTIONS = {"parquet": {}, "orc": {}, "json": {}, "csv": {"header": "true", "enforceSchema": "false"}}
 
@@ -35,12 +35,14 @@ def scan_price_history(
     return bars_in_period(bars, period, today or utc_now().date())
 
 
-def read_response_files(spark: SparkSession, path: str, one_per_line: bool = False) -> DataFrame:
-    """Response bodies kept as text under ``symbol=<symbol>`` folders, one per file or one per line.
-
-    Declaring the partition column keeps a symbol such as ``0700`` text.
-    """
-    bodies = spark.read.schema("value string, symbol string").text(str(path), wholetext=not one_per_line)
+def read_responses(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """Landed responses: a ``parquet`` table of them, or one ``text`` file each under ``symbol=<symbol>`` folders."""
+    if file_format == "parquet":
+        return spark.read.schema(RESPONSES).parquet(str(path))
+    if file_format != "text":
+        raise ValueError(f"Unknown format {file_format!r}; expected parquet or text")
+    # Declaring the partition column keeps a symbol such as 0700 text.
+    bodies = spark.read.schema("value string, symbol string").text(str(path), wholetext=True)
     return bodies.select("symbol", F.col("value").alias("payload"))
 
 
@@ -50,13 +52,13 @@ def scan_news(
     symbols: Symbols = None,
     days_back: int = NEWS_DAYS_BACK,
     today: dt.date | None = None,
-    one_per_line: bool = False,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Each symbol's undated articles and those from ``days_back`` days ago through today."""
-    articles = unpack_news(only_symbols(read_response_files(spark, path, one_per_line), symbols))
+    articles = unpack_news(only_symbols(read_responses(spark, path, file_format), symbols))
     return articles.where(published_within(days_back, F.lit(today or utc_now().date())))
 
 
-def scan_earnings(spark: SparkSession, path: str, symbols: Symbols = None, one_per_line: bool = False) -> DataFrame:
+def scan_earnings(spark: SparkSession, path: str, symbols: Symbols = None, file_format: str = "parquet") -> DataFrame:
     """Each symbol's earnings records, with no date bound."""
-    return unpack_earnings(only_symbols(read_response_files(spark, path, one_per_line), symbols))
+    return unpack_earnings(only_symbols(read_responses(spark, path, file_format), symbols))

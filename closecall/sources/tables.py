@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closecall.functions.times import date_of
-from closecall.session import cached
 from closecall.sources.folders import Folder
 
 _VERSION = "version-"
@@ -25,6 +24,12 @@ _SCHEMA_FILE = "_schema.json"
 _STATE_FILE = "_state.json"
 _PERIOD = "period"
 
+PERIODS = ("week", "month", "quarter", "year")
+DEFAULT_PERIOD = "quarter"
+
+# Raw rows repeat their JSON, which zstd stores in a twentieth of the space that Spark's default takes.
+COMPRESSION = "zstd"
+
 
 class SchemaMismatch(ValueError):
     """Rows were offered to a table with other columns or types."""
@@ -135,7 +140,7 @@ class Table(_VersionedFolder):
         target = (self._existing_version(), _batch_folder(batch or uuid.uuid4().hex))
         if not self._folder.holds(*target):
             draft = self._folder.draft_name()
-            rows.write.parquet(self._folder.path_of(draft))
+            rows.write.parquet(self._folder.path_of(draft), compression=COMPRESSION)
             self._folder.commit(draft, *target)
         self._on_commit(self)
         return self
@@ -143,7 +148,8 @@ class Table(_VersionedFolder):
     def _start_version(self, schema: StructType, rows: DataFrame | None) -> Table:
         version, draft = self._version(), self._folder.draft_name()
         if rows is not None:
-            conform(rows, schema).write.parquet(self._folder.path_of(draft, _batch_folder("base")))
+            path = self._folder.path_of(draft, _batch_folder("base"))
+            conform(rows, schema).write.parquet(path, compression=COMPRESSION)
         self._folder.write_json(schema.jsonValue(), draft, _SCHEMA_FILE)
         self._commit_after(version, draft)
         self._on_commit(self)
@@ -169,10 +175,10 @@ class KeyedTable(_VersionedFolder):
         path: str,
         schema: StructType,
         dated_by: Column | str | None = None,
-        period: str = "quarter",
+        period: str = DEFAULT_PERIOD,
     ):
         super().__init__(spark, path)
-        if period not in ("week", "month", "quarter", "year"):
+        if period not in PERIODS:
             raise ValueError(f"Unknown period {period!r}")
         self.schema = schema
         # An existing table keeps the period that it was first written with.
@@ -199,6 +205,10 @@ class KeyedTable(_VersionedFolder):
             return ["undated"]
         return [row[_PERIOD] for row in rows.select(self._period).distinct().collect()]
 
+    def within(self, periods: Collection[str]) -> Column:
+        """Whether a row falls in one of the periods."""
+        return self._period.isin(list(periods))
+
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some periods. Later writes don't change the result."""
         paths = [
@@ -220,11 +230,9 @@ class KeyedTable(_VersionedFolder):
         if periods is not None:
             kept = {name: held_by for name, held_by in self._versions_by_period(version).items() if name not in periods}
             stray = F.raise_error(F.lit("A rewrite produced a row outside its periods"))
-            period = F.when(period.isin(list(periods)), period).otherwise(stray)
+            period = F.when(self.within(periods), period).otherwise(stray)
         rows = conform(change(self.read(periods)), self.schema).withColumn(_PERIOD, period)
-        # Rebalancing gives each period few files, and still splits a large one among many tasks.
-        rows = rows.hint("rebalance", _PERIOD) if self._dated else rows
-        rows.write.partitionBy(_PERIOD).parquet(self._folder.path_of(draft))
+        rows.write.parquet(self._folder.path_of(draft), partitionBy=_PERIOD, compression=COMPRESSION)
         state = {"unit": self._unit, "kept": kept, "mark": self._state(version)["mark"] if mark is None else mark}
         self._folder.write_json(state, draft, _STATE_FILE)
         self._commit_after(version, draft)
@@ -241,7 +249,5 @@ class KeyedTable(_VersionedFolder):
         mark: int | str | None = None,
     ) -> KeyedTable:
         """Replace the periods that ``updates`` fall in with ``combine(their stored rows, updates)``."""
-        if not (self._dated and self.exists()):
-            return self.rewrite(lambda stored: combine(stored, updates), mark=mark)
-        with cached(updates):
-            return self.rewrite(lambda stored: combine(stored, updates), self.periods_of(updates), mark)
+        periods = self.periods_of(updates) if self.exists() else None
+        return self.rewrite(lambda stored: combine(stored, updates), periods, mark)

@@ -15,7 +15,7 @@ from closecall.functions.times import time_literal, utc_now
 from closecall.schemas import INPUT_TABLES
 from closecall.session import scratch_path
 from closecall.sources.folders import Folder
-from closecall.sources.tables import KeyedTable, Table
+from closecall.sources.tables import DEFAULT_PERIOD, KeyedTable, Table
 
 RAW, STAGING, MART = "raw", "staging", "mart"
 LAYERS = (RAW, STAGING, MART)
@@ -34,7 +34,8 @@ class Warehouse:
 
     ``raw``, ``staging`` and ``mart`` name the catalog database of each layer. A given name is
     trimmed and used as it is; a missing or blank one falls back to the layer's own name. The files
-    are the record: the catalog only points at them and can be rebuilt from them.
+    are the record: the catalog only points at them and can be rebuilt from them. ``merge_period``
+    is how finely new keyed tables are partitioned, and so how little a merge can rewrite.
     """
 
     def __init__(
@@ -44,8 +45,10 @@ class Warehouse:
         raw: str | None = None,
         staging: str | None = None,
         mart: str | None = None,
+        merge_period: str = DEFAULT_PERIOD,
     ):
         self.spark = spark
+        self._merge_period = merge_period
         self.root = Folder(spark, root)
         self.databases = {layer: (name or "").strip() or layer for layer, name in zip(LAYERS, (raw, staging, mart))}
         for layer, database in self.databases.items():
@@ -74,7 +77,7 @@ class Warehouse:
     def keyed(self, name: str, schema: StructType | str, dated_by: Column | str | None = None) -> KeyedTable:
         """A table under ``root/current`` that merges keep current. It is read through the object returned."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return KeyedTable(self.spark, self.root.path_of("current", name), schema, dated_by)
+        return KeyedTable(self.spark, self.root.path_of("current", name), schema, dated_by, self._merge_period)
 
     def attach(self, layer: str, name: str, location: str, schema: StructType) -> None:
         """Publish the Parquet files at ``location`` under a name, without copying them."""

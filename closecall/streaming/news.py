@@ -1,44 +1,23 @@
 """Streams of news responses and stored articles."""
 
 from collections.abc import Mapping
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from closecall.functions.columns import any_of
-from closecall.functions.times import time_literal
 from closecall.operators.bursts import GAP_MINUTES, MIN_BURST_ARTICLES, article_spans, join_spans
 from closecall.operators.facts import news_daily_counts, with_rolling_news
 from closecall.operators.responses import NEWS
-from closecall.operators.selection import only_symbols, replace_by_key
-from closecall.operators.versions import rows_without_key, unseen_articles
+from closecall.operators.selection import stack
+from closecall.operators.versions import rows_without_key
+from closecall.plans.articles import PublicationTimes, append_unseen, article_table
 from closecall.schemas import DISTINCT_ARTICLES, RAW_NEWS, RESPONSES, subset
 from closecall.session import cached, run_together
-from closecall.sources.warehouse import RAW, Warehouse
+from closecall.sources.warehouse import Warehouse
 from closecall.streaming.job import MergingJob, StreamJob, has_applied
 
 
-class _TimeRanges:
-    """When a batch's articles were published, as one range per calendar year.
-
-    Filters built on it let a scan skip the stored rows that the batch can't meet, and a stray 1970
-    article doesn't stretch them over all of history.
-    """
-
-    def __init__(self, articles: DataFrame):
-        years = articles.dropna(subset="published_at").groupBy(F.year("published_at"))
-        ranges = years.agg(F.min("published_at"), F.max("published_at")).collect()
-        self._ranges = [(time_literal(first), time_literal(last)) for _, first, last in ranges]
-
-    def meet(self, start: str, end: str, margin_minutes: int = 0) -> Column:
-        """Whether the interval between two columns comes within the margin of any range."""
-        margin = F.make_dt_interval(mins=F.lit(margin_minutes))
-        near = [(F.col(start) <= last + margin) & (F.col(end) >= first - margin) for first, last in self._ranges]
-        return any_of([F.lit(False), *near])
-
-
 class IngestNews(MergingJob):
     """Turn overlapping news responses into a table to which each article is appended once."""
 
@@ -47,17 +26,17 @@ class IngestNews(MergingJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._feed = warehouse.table(RAW, "article_feed", DISTINCT_ARTICLES).create()
+        self._feed = article_table(warehouse, "article_feed")
 
     def apply(self, batch_id: int, responses: DataFrame) -> None:
         batch, quarantine = self.batch_name(batch_id), self.warehouse.quarantine
         with cached(NEWS.raw_rows(responses)) as articles:
-            seen = self._feed.read().where(_TimeRanges(articles).meet("published_at", "published_at"))
+            times = PublicationTimes(articles)
             run_together(
                 self.spark,
                 lambda: quarantine(NEWS.landing_table).append(NEWS.rejected(responses), batch),
                 lambda: quarantine("article_feed").append(rows_without_key(articles, "published_at"), batch),
-                lambda: self._feed.append(unseen_articles(articles, seen), batch),
+                lambda: append_unseen(self._feed, articles, times, batch),
             )
 
     def read(self) -> DataFrame:
@@ -74,8 +53,6 @@ class NewsDaily(StreamJob):
     name = "news_daily"
     inputs = {"raw_news": subset(RAW_NEWS, "symbol", "published_at")}
 
-    _DAY = ("symbol", "date")
-
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self._days = warehouse.keyed("news_daily", "symbol string, date date, articles_1d bigint, articles_3d bigint", "date")
@@ -85,11 +62,16 @@ class NewsDaily(StreamJob):
         return counts.writeStream.outputMode("update").foreachBatch(lambda changed, _: self._roll_forward(changed))
 
     def _roll_forward(self, changed: DataFrame) -> None:
-        with cached(changed):
-            stored = only_symbols(self._days.read(), changed.select("symbol").distinct())
-            days = replace_by_key(stored, changed, self._DAY).withColumnRenamed("articles_3d", "stored_3d")
-            moved = with_rolling_news(days).where(~F.col("articles_3d").eqNullSafe(F.col("stored_3d")))
-            self._days.merge(moved.drop("stored_3d"), partial(replace_by_key, keys=self._DAY))
+        # Counts only grow, so the greater of the stored and the emitted one is current.
+        days = (
+            stack([self._days.read(), changed])
+            .repartition("symbol")
+            .groupBy("symbol", "date")
+            .agg(F.max("articles_1d").alias("articles_1d"), F.max("articles_3d").alias("stored_3d"))
+        )
+        with cached(with_rolling_news(days)) as rolled:
+            periods = self._days.periods_of(rolled.where(~F.col("articles_3d").eqNullSafe(F.col("stored_3d"))))
+            self._days.rewrite(lambda _: rolled.where(self._days.within(periods)).drop("stored_3d"), periods)
 
     def read(self) -> DataFrame:
         return self._days.read()
@@ -109,18 +91,18 @@ class NewsBursts(MergingJob):
     def __init__(self, warehouse: Warehouse, gap_minutes: int = GAP_MINUTES, min_articles: int = MIN_BURST_ARTICLES):
         super().__init__(warehouse)
         self._gap, self._min_articles = gap_minutes, min_articles
-        self._seen = warehouse.table(RAW, "burst_articles", DISTINCT_ARTICLES).create()
+        self._seen = article_table(warehouse, "burst_articles")
         self._runs = warehouse.keyed("news_bursts", self._SCHEMA, "started_at")
 
     def apply(self, batch_id: int, articles: DataFrame) -> None:
         if has_applied(self._runs, batch_id):
             return
-        batch, published = self.batch_name(batch_id), _TimeRanges(articles)
-        seen = self._seen.read().where(published.meet("published_at", "published_at"))
+        batch, times = self.batch_name(batch_id), PublicationTimes(articles)
         # Read back from its own batch, what was new stays the same if the batch is repeated.
-        spans = article_spans(self._seen.append(unseen_articles(articles, seen), batch).read(batch), self._gap)
-        within_reach = self._runs.read().where(published.meet("started_at", "ended_at", self._gap))
-        periods = self._runs.periods_of(spans.unionByName(within_reach))
+        fresh = append_unseen(self._seen, articles, times, batch).read(batch)
+        within_reach = self._runs.read().where(times.meet("started_at", "ended_at", self._gap))
+        periods = self._runs.periods_of(stack([fresh.withColumnRenamed("published_at", "started_at"), within_reach]))
+        spans = article_spans(fresh, self._gap)
         self._runs.rewrite(lambda stored: join_spans(stored.unionByName(spans), self._gap), periods, mark=batch_id)
 
     def read(self) -> DataFrame:

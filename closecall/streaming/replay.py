@@ -3,35 +3,47 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closecall.functions.times import epoch_microseconds
 from closecall.session import run_together
 from closecall.sources.folders import Folder
+from closecall.sources.tables import COMPRESSION
 from closecall.streaming.job import StreamJob
 
+# The first of these that a table has says when its rows arrived.
+_ARRIVAL_COLUMNS = ("fetched_at", "load_ts", "inserted_at", "trained_at", "date")
+
+
+def _delivery(rows: DataFrame, deliveries: int) -> Column:
+    """Which of about equally large, consecutive deliveries a row belongs to."""
+    column = next(name for name in _ARRIVAL_COLUMNS if name in rows.columns)
+    arrival = epoch_microseconds(F.col(column).cast("timestamp_ntz"))
+    shares = [number / deliveries for number in range(1, deliveries + 1)]
+    ends = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
+    return sum((F.when(arrival > end, 1).otherwise(0) for end in ends[:-1]), F.lit(0))
+
 
 def replay(job: StreamJob, tables: Mapping[str, DataFrame], landing_dir: str, deliveries: int = 3) -> DataFrame:
-    """Land all rows of ``tables`` in several deliveries, run the job on each, and return its output.
+    """Land all rows of ``tables`` in their order of arrival, run the job on each delivery and return its output.
 
-    Rows are dealt out by hash, so deliveries are of even size and in no order of time. The stream
-    stops after each one and resumes from its checkpoint; afterwards it can go on following
-    ``landing_dir`` for live files.
+    The stream stops after each delivery and resumes from its checkpoint. Afterwards it can go on
+    following ``landing_dir`` for live files.
     """
     landing = Folder(job.spark, landing_dir)
     draft = landing.draft_name()
 
-    def deal(name: str) -> None:
-        rows = tables[name].select(job.inputs[name].names)
-        dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries)))
-        dealt.write.partitionBy("delivery").parquet(landing.path_of(draft, name))
+    def divide(name: str) -> None:
+        rows = tables[name].select(*job.inputs[name].names, _delivery(tables[name], deliveries).alias("delivery"))
+        rows.write.parquet(landing.path_of(draft, name), partitionBy="delivery", compression=COMPRESSION)
         landing.create(name)
 
-    run_together(job.spark, *[partial(deal, name) for name in job.inputs])
+    run_together(job.spark, *[partial(divide, name) for name in job.inputs])
     for delivery in range(deliveries):
         for name in job.inputs:
-            dealt = f"{draft}/{name}/delivery={delivery}"
-            if landing.holds(dealt):
-                landing.commit(dealt, name, f"replay{draft}-{delivery}")
+            part = f"{draft}/{name}/delivery={delivery}"
+            if landing.holds(part):
+                landing.commit(part, name, f"replay-{delivery}")
         job.start(landing.path).awaitTermination()
     return job.read()

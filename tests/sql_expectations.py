@@ -21,6 +21,8 @@ from closecall.queries import (
 
 STATED_IN_SQL = {
     loading.scan_price_history: loading_sql.LAST_MONTH_OF_BARS,
+    loading.scan_news: loading_sql.LAST_MONTH_OF_ARTICLES,
+    loading.scan_earnings: loading_sql.WATCHED_EARNINGS,
     loading.extract_prices: loading_sql.EXTRACTED_BARS,
     loading.pack_price_payload: loading_sql.PACKED_RESPONSES,
     loading.ingest_prices: loading_sql.LANDED_BARS,
