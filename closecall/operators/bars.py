@@ -9,7 +9,7 @@ from closecall.functions.columns import ascending, present
 from closecall.functions.numeric import nan_to_null
 from closecall.functions.times import month_of, offset_time_to_epoch, period_start
 from closecall.operators.responses import PRICE_ARRAYS
-from closecall.operators.series import hot_keys, with_running
+from closecall.operators.series import hot_keys, task_count, with_running
 from closecall.schemas import BAR_VALUES, PRICE_COLUMNS
 
 DEFAULT_PROVIDER = "export"
@@ -64,14 +64,12 @@ def bars_with_responses(bars: DataFrame, provider: str = DEFAULT_PROVIDER) -> Da
 
     A symbol with more than ``BARS_PER_RESPONSE`` bars gets several consecutive responses.
     """
-    numbered = with_running(
-        bars.select("symbol", "ts", *BAR_VALUES),
-        ["symbol"],
-        ascending("ts", *BAR_VALUES),
-        hot=hot_keys(bars, "symbol"),
-        sums={"number": F.lit(1)},
-    )
-    packed = _pack(numbered.withColumn("page", F.ceil(F.col("number") / BARS_PER_RESPONSE)), "symbol", "page")
+    # A bar that is written with a full response costs about as much as a few dozen plain rows.
+    hot = hot_keys(bars, "symbol", weight=25)
+    order = ascending("ts", *BAR_VALUES)
+    numbered = with_running(bars.select("symbol", "ts", *BAR_VALUES), ["symbol"], order, hot=hot, sums={"n": F.lit(1)})
+    paged = numbered.withColumn("page", F.ceil(F.col("n") / BARS_PER_RESPONSE))
+    packed = _pack(paged if hot is None else paged.repartition(task_count(bars), "symbol", "page"), "symbol", "page")
     responses = packed.withColumn("raw_payload", _response_json(provider))
     unpacked = responses.select("symbol", F.inline(F.arrays_zip(*PRICE_ARRAYS)), "raw_payload")
     return unpacked.withColumnsRenamed(PRICE_ARRAYS).withColumn("volume", F.col("volume").cast("double"))

@@ -45,15 +45,15 @@ def with_price_features(
 
 def enrich_prices(
     raw_prices: DataFrame,
+    hot: Column | None,
     long_return_bars: int = LONG_RETURN_BARS,
     volatility_bars: int = VOLATILITY_BARS,
-    one_per_day: bool = False,
 ) -> DataFrame:
     """Every stored bar with its UTC ``date``, its price features and the next bar's close.
 
     Bars of one instant follow each other by load time, then by value. Of the bar's values only
-    ``close`` is needed; the others are carried, and break ties, if they are there. Bars known to be
-    ``one_per_day`` can't have a hot symbol, which saves looking for one.
+    ``close`` is needed; the others are carried, and break ties, if they are there. ``hot`` is
+    ``hot_keys`` by symbol; bars resolved to one per day have none.
     """
     values = [name for name in BAR_VALUES if name in raw_prices.columns]
     bars = raw_prices.select("symbol", "ts", "load_ts", *[finite(name).alias(name) for name in values])
@@ -62,7 +62,7 @@ def enrich_prices(
         ["symbol"],
         ascending(*[name for name in _BAR_ORDER if name in bars.columns]),
         lambda part, series: with_price_features(part, series, long_return_bars, volatility_bars),
-        hot=None if one_per_day else hot_keys(raw_prices, "symbol"),
+        hot=hot,
         before=max(long_return_bars, volatility_bars),
         after=1,
     )
@@ -70,14 +70,14 @@ def enrich_prices(
     return enriched.select("symbol", date, *values, "ret_d1", "ret_5d", "vol_20d", "next_close")
 
 
-def enrich_closes(raw_prices: DataFrame) -> DataFrame:
+def enrich_closes(raw_prices: DataFrame, hot: Column | None) -> DataFrame:
     """``enrich_prices`` without reading or shuffling any value but the close."""
-    return enrich_prices(raw_prices.select("symbol", "ts", "load_ts", "close"))
+    return enrich_prices(raw_prices.select("symbol", "ts", "load_ts", "close"), hot)
 
 
 def price_fact(raw_prices: DataFrame) -> DataFrame:
     """Every stored bar with its returns and volatility. A later bar never changes an earlier row."""
-    return enrich_prices(raw_prices).select(*PRICE_FACT_COLUMNS)
+    return enrich_prices(raw_prices, hot_keys(raw_prices, "symbol")).select(*PRICE_FACT_COLUMNS)
 
 
 def news_daily_counts(news: DataFrame) -> DataFrame:

@@ -1,39 +1,43 @@
 """The daily feature mart: bars joined with that day's news and earnings, and labelled."""
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from closecall.defaults import LABEL
 from closecall.functions.columns import ascending, present
 from closecall.operators.facts import earnings_fact, enrich_closes, news_daily_fact
-from closecall.operators.series import hot_keys, with_neighbours
+from closecall.operators.series import hot_keys, salted_left_join, with_neighbours
 from closecall.schemas import FEATURE_MART, RawTables
 
 _DAY = ["symbol", "date"]
 _COUNTS = ["articles_1d", "articles_3d"]
 
+# Each earnings record meets every bar of its date, so far fewer of them make a date hot.
+_RECORD_WEIGHT = 250
 
-def join_news(bars: DataFrame, news_daily: DataFrame) -> DataFrame:
+
+def join_news(bars: DataFrame, news_daily: DataFrame, hot: Column | None = None) -> DataFrame:
     """Give each bar the article counts of its exact date. Both are 0 on a date without news."""
-    return bars.join(news_daily.select(*_DAY, *_COUNTS), _DAY, "left").fillna(0, _COUNTS)
+    return salted_left_join(bars, news_daily.select(*_DAY, *_COUNTS), _DAY, hot).fillna(0, _COUNTS)
 
 
-def join_earnings(bars: DataFrame, earnings: DataFrame) -> DataFrame:
+def join_earnings(bars: DataFrame, earnings: DataFrame, hot: Column | None = None) -> DataFrame:
     """Give each enriched bar the surprise reported for its exact date; nothing carries forward.
 
     A bar with several earnings records becomes several rows in order of surprise. ``next_close``
     remains the close of the following row, so for all but the last it is the bar's own.
     """
 
-    def mark_repeats(part: DataFrame, series: WindowSpec) -> DataFrame:
-        return part.withColumn("_followed", F.lead("date").over(series) == F.col("date"))
+    def mark_repeats(part: DataFrame, same_day: WindowSpec) -> DataFrame:
+        return part.withColumn("_followed", present(F.lead("date").over(same_day)))
 
     reports = earnings.where(present(*_DAY)).select(*_DAY, "surprise_pct")
-    reports = with_neighbours(
-        reports, ["symbol"], ascending("date", "surprise_pct"), mark_repeats, hot=hot_keys(reports, "symbol"), after=1
-    )
+    crowded = hot_keys(reports, *_DAY, weight=_RECORD_WEIGHT)
+    reports = with_neighbours(reports, _DAY, ascending("surprise_pct"), mark_repeats, hot=crowded, after=1)
+    if crowded is not None:
+        hot = crowded if hot is None else hot | crowded
     next_close = F.when(F.col("_followed"), F.col("close")).otherwise(F.col("next_close"))
-    return bars.join(reports, _DAY, "left").withColumn("next_close", next_close).drop("_followed")
+    return salted_left_join(bars, reports, _DAY, hot).withColumn("next_close", next_close).drop("_followed")
 
 
 def with_next_day_label(rows: DataFrame) -> DataFrame:
@@ -44,11 +48,14 @@ def with_next_day_label(rows: DataFrame) -> DataFrame:
     return rows.withColumn(LABEL, F.when(F.col("next_close") > F.col("close"), 1).otherwise(0))
 
 
-def assemble_features(bars: DataFrame, news_daily: DataFrame, earnings: DataFrame) -> DataFrame:
-    """The feature mart from enriched bars and the news and earnings facts."""
-    return with_next_day_label(join_earnings(join_news(bars, news_daily), earnings)).select(FEATURE_MART.names)
+def assemble_features(bars: DataFrame, news_daily: DataFrame, earnings: DataFrame, hot: Column | None) -> DataFrame:
+    """The feature mart from enriched bars, whose ``hot`` symbols are known, and the other two facts."""
+    joined = join_earnings(join_news(bars, news_daily, hot), earnings, hot)
+    return with_next_day_label(joined).select(FEATURE_MART.names)
 
 
 def daily_features(raw: RawTables) -> DataFrame:
     """The feature mart straight from raw rows. Repeated rows stay, for the checks to find."""
-    return assemble_features(enrich_closes(raw.prices), news_daily_fact(raw.news), earnings_fact(raw.earnings))
+    hot = hot_keys(raw.prices, "symbol")
+    bars = enrich_closes(raw.prices, hot)
+    return assemble_features(bars, news_daily_fact(raw.news), earnings_fact(raw.earnings), hot)

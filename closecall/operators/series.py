@@ -20,38 +20,68 @@ from closecall.functions.columns import ColumnOrName
 from closecall.session import pin
 
 GROUP_LIMIT_SETTING = "spark.closecall.maxRowsPerGroup"
-DEFAULT_GROUP_LIMIT = 1_000_000
+DEFAULT_GROUP_LIMIT = 250_000
 
 # With more hot keys than this, listing them saves little and every key is treated as hot.
 MAX_LISTED_KEYS = 1_000
 
+# A hot join key is spread over at most this many tasks, each of which gets a copy of its matches.
+MAX_SALTS = 256
 
-def hot_keys(rows: DataFrame, *keys: str) -> Column | None:
+
+def hot_keys(rows: DataFrame, *keys: str, weight: int = 1) -> Column | None:
     """A condition that holds for the rows of keys too large for one task, or None if there are none.
 
     It reads only the key columns, and stays valid for any table with no more rows per key and for
-    any finer key.
+    any finer key. ``weight`` is for rows that each cause the work of that many ordinary ones.
     """
     limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
     fingerprint = F.xxhash64(*keys)
-    crowded = rows.groupBy(fingerprint.alias("key")).count().where(F.col("count") > limit)
+    crowded = rows.groupBy(fingerprint.alias("key")).count().where(F.col("count") * weight > limit)
     listed = [row["key"] for row in crowded.orderBy("key").limit(MAX_LISTED_KEYS + 1).collect()]
     if not listed:
         return None
     return fingerprint.isin(listed) if len(listed) <= MAX_LISTED_KEYS else F.lit(True)
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks hot rows are spread over.
+
+    Stating a number keeps Spark from coalescing them again, which it would do because copies
+    compress to almost nothing.
+    """
+    settings = rows.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or settings.get("spark.sql.shuffle.partitions"))
+
+
+def salted_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], hot: Column | None) -> DataFrame:
+    """A left equi-join in which the left rows of ``hot`` keys are shared among many tasks."""
+    if hot is None:
+        return left.join(right, list(keys), "left")
+    tasks = task_count(left)
+    salts = F.when(hot, min(tasks, MAX_SALTS)).otherwise(1)
+    salted = left.withColumn("_salt", F.pmod(F.hash(*left.columns) % salts + F.spark_partition_id(), salts))
+    copies = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.repartition(tasks, *keys, "_salt").join(copies, [*keys, "_salt"], "left").drop("_salt")
+
+
 def _segments(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Sorted rows with their ``_segment`` and a ``_position`` that is consecutive within it.
 
     Identical rows are told apart by the task that read them, so even a run of copies is cut. The
     result is pinned because range boundaries differ from one evaluation to the next.
     """
-    spread = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
+    marked = rows.withColumn("_origin", F.spark_partition_id())
+    spread = marked.repartitionByRange(task_count(rows), *order, "_origin")
     labels = {"_segment": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
     return pin(spread.drop("_origin").sortWithinPartitions(*order).withColumns(labels))
 
 
+def _one_task_each(segments: DataFrame) -> DataFrame:
+    return segments.repartitionById(task_count(segments), "_segment")
+
+
 def _extents(segments: DataFrame) -> DataFrame:
     """One row per segment, so never more than there are shuffle partitions."""
     return segments.groupBy("_segment").agg(F.min("_position").alias("_first"), F.max("_position").alias("_last"))
@@ -81,7 +111,7 @@ def with_neighbours(
 
     segments = _segments(rows.where(hot), [*keys, *order])
     segments = segments.join(F.broadcast(_extents(segments)), "_segment")
-    inside = compute(segments, Window.partitionBy("_segment", *keys).orderBy("_position"))
+    inside = compute(_one_task_each(segments), Window.partitionBy("_segment", *keys).orderBy("_position"))
     # A row near a cut finds all its neighbours among the rows within the full reach of a cut.
     edges = segments.where(near_a_cut(before + after, before + after))
     across = compute(edges, Window.partitionBy(*keys).orderBy("_position"))
@@ -127,7 +157,7 @@ def with_running(
     # Only a segment's first key can have begun earlier, so there is at most one carry per segment.
     carries = F.broadcast(carries.where(F.col("_carry").isNotNull()))
     stitched = (
-        run(segments, Window.partitionBy("_segment", *keys).orderBy("_position"))
+        run(_one_task_each(segments), Window.partitionBy("_segment", *keys).orderBy("_position"))
         .join(carries, ["_key", "_segment"], "left")
         .withColumns({name: combine(F.col(name), F.col("_carry")[name]) for name, _, combine, _ in measures})
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from closecall.operators.facts import earnings_fact, enrich_closes, news_daily_fact
 from closecall.operators.features import assemble_features
 from closecall.operators.quality import Verdict, checks_in, judge, quality_report, validate_bars
+from closecall.operators.series import hot_keys
 from closecall.operators.staging import stage_earnings, stage_news, stage_prices
 from closecall.schemas import RawTables
 from closecall.session import run_together
@@ -24,7 +25,8 @@ def check_published(warehouse: Warehouse, layers: Collection[str] | None = None)
 
 def check_unpublished(raw: RawTables, layers: Collection[str] | None = None) -> Verdict:
     """Run the checks on what these raw tables would become. Only the checked columns are computed."""
-    prices, news, earnings = enrich_closes(raw.prices), news_daily_fact(raw.news), earnings_fact(raw.earnings)
+    # No check reads a return or a label, so Spark drops the windows and hot symbols need no segments.
+    prices, news, earnings = enrich_closes(raw.prices, hot=None), news_daily_fact(raw.news), earnings_fact(raw.earnings)
     relations = {
         "stg_prices": stage_prices(raw.prices),
         "stg_news": stage_news(raw.news),
@@ -32,7 +34,7 @@ def check_unpublished(raw: RawTables, layers: Collection[str] | None = None) ->
         "fct_prices_daily": prices,
         "fct_news_daily": news,
         "fct_earnings": earnings,
-        "features_daily": assemble_features(prices, news, earnings),
+        "features_daily": assemble_features(prices, news, earnings, hot_keys(raw.prices, "symbol")),
     }
     return judge(quality_report(relations, checks_in(layers)))
 

@@ -106,6 +106,6 @@ def rebuild_signals(warehouse: Warehouse, raw_dir: str, run: RunSettings) -> Dat
         rows_without_key(raw.earnings, *EARNINGS_KEY),
     )
     set_aside = [partial(warehouse.quarantine(name).replace, rows) for name, rows in zip(RAW_TABLE_NAMES, unusable)]
-    build = partial(publish.publish_marts, warehouse, resolve_loads(raw), one_per_day=True)
+    build = partial(publish.publish_marts, warehouse, resolve_loads(raw), hot=None)
     features, *_ = run_together(warehouse.spark, build, *set_aside)
     return _check_train_and_serve(warehouse, features, run)

@@ -7,7 +7,7 @@ views, so they are always as current as the tables beneath them.
 from collections.abc import Iterable
 from string import Formatter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closecall.functions.numeric import total
@@ -15,6 +15,7 @@ from closecall.operators import serving, staging
 from closecall.operators.facts import PRICE_FACT_COLUMNS, article_fact, enrich_prices, news_daily_fact, with_surprise
 from closecall.operators.features import assemble_features, daily_features
 from closecall.operators.selection import stack
+from closecall.operators.series import hot_keys
 from closecall.schemas import INPUT_TABLES, RAW_TABLE_NAMES, RawTables
 from closecall.session import run_together
 from closecall.sources.inputs import input_path
@@ -95,9 +96,9 @@ def _store(warehouse: Warehouse, relation: str, rows: DataFrame) -> Table:
     return warehouse.table(layer_of(relation), relation).replace(rows)
 
 
-def publish_price_fact(warehouse: Warehouse, raw_prices: DataFrame, one_per_day: bool = False) -> None:
+def publish_price_fact(warehouse: Warehouse, raw_prices: DataFrame, hot: Column | None) -> None:
     """Store the enriched bars and publish ``fct_prices_daily`` over them."""
-    _store(warehouse, "int_prices_enriched", enrich_prices(raw_prices, one_per_day=one_per_day))
+    _store(warehouse, "int_prices_enriched", enrich_prices(raw_prices, hot))
     publish_views(warehouse, "fct_prices_daily")
 
 
@@ -123,16 +124,16 @@ def publish_features(warehouse: Warehouse, raw: RawTables) -> Table:
     return _store(warehouse, "features_daily", daily_features(raw))
 
 
-def publish_marts(warehouse: Warehouse, raw: RawTables, one_per_day: bool = False) -> Table:
-    """Replace the three facts, then the feature mart built from them, and return that mart."""
+def publish_marts(warehouse: Warehouse, raw: RawTables, hot: Column | None) -> Table:
+    """Replace the three facts, then the feature mart, and return it. ``hot`` marks the hot symbols of the prices."""
     run_together(
         warehouse.spark,
-        lambda: publish_price_fact(warehouse, raw.prices, one_per_day),
+        lambda: publish_price_fact(warehouse, raw.prices, hot),
         lambda: publish_news_fact(warehouse, raw.news),
         lambda: publish_earnings_fact(warehouse, raw.earnings),
     )
     facts = [scan(warehouse, relation) for relation in ("int_prices_enriched", "fct_news_daily", "fct_earnings")]
-    return _store(warehouse, "features_daily", assemble_features(*facts))
+    return _store(warehouse, "features_daily", assemble_features(*facts, hot))
 
 
 def publish_layers(warehouse: Warehouse, raw_dir: str | None = None) -> Table:
@@ -146,7 +147,8 @@ def publish_layers(warehouse: Warehouse, raw_dir: str | None = None) -> Table:
     else:
         attach_inputs(warehouse, raw_dir, RAW_TABLE_NAMES)
     publish_views(warehouse, *STAGING_VIEWS)
-    return publish_marts(warehouse, RawTables(*[scan(warehouse, name) for name in RAW_TABLE_NAMES]))
+    raw = RawTables(*[scan(warehouse, name) for name in RAW_TABLE_NAMES])
+    return publish_marts(warehouse, raw, hot_keys(raw.prices, "symbol"))
 
 
 def publish_serving_views(warehouse: Warehouse) -> DataFrame:

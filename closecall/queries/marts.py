@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closecall.defaults import LABEL
 from closecall.operators import facts, features, staging
+from closecall.operators.series import hot_keys
 from closecall.plans import publish
 from closecall.plans.incremental import IncrementalFeatures
 from closecall.session import run_together
@@ -48,7 +49,8 @@ def earnings_surprise(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _enriched_closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return facts.enrich_closes(read_input(spark, data_dir, "raw_prices"))
+    prices = read_input(spark, data_dir, "raw_prices")
+    return facts.enrich_closes(prices, hot_keys(prices, "symbol"))
 
 
 def return_1d(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +156,7 @@ def query_marts(
     warehouse, raw = Warehouse.scratch(spark), read_raw_tables(spark, data_dir)
     run_together(
         spark,
-        lambda: publish.publish_price_fact(warehouse, raw.prices),
+        lambda: publish.publish_price_fact(warehouse, raw.prices, hot_keys(raw.prices, "symbol")),
         lambda: publish.publish_news_fact(warehouse, raw.news),
     )
     return warehouse.query(HEAVY_NEWS_TRADING, {"since": since, "min_articles": min_articles, "symbol": symbol})

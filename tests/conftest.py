@@ -8,7 +8,8 @@ import pytest
 from closecall.operators.series import GROUP_LIMIT_SETTING
 from closecall.session import build_session
 from closecall.sources.warehouse import Warehouse
-from tests.support import settings
+from tests.messy import messy_tables
+from tests.support import settings, write_data_dir
 
 
 def pytest_addoption(parser):
@@ -44,3 +45,8 @@ def tiny_groups(spark):
     """Treat every key with more than a few rows as hot, and keep its segments from being coalesced."""
     with settings(spark, {GROUP_LIMIT_SETTING: "5", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+@pytest.fixture(scope="session")
+def messy_dir(tmp_path_factory):
+    return write_data_dir(tmp_path_factory.mktemp("messy"), **messy_tables())

@@ -1,16 +1,21 @@
 """Building small inputs and comparing results as multisets of rows."""
 
 import datetime as dt
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from closecall.schemas import INPUT_TABLES
+from closecall.sources.folders import Folder
 from closecall.sources.inputs import input_path
 
 NAN, INF = math.nan, math.inf
@@ -82,6 +87,34 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """The failure that ``stop_before_commit`` injects."""
+
+
+@contextmanager
+def stop_before_commit(table_name):
+    """Within the block, a write to the named table dies after its files are written but before they count."""
+    commit = Folder.commit
+
+    def failing(folder, *names):
+        if folder.path.endswith(f"/{table_name}"):
+            raise Stopped(table_name)
+        commit(folder, *names)
+
+    with mock.patch.object(Folder, "commit", failing), pytest.raises((Stopped, StreamingQueryException), match=table_name):
+        yield
+
+
+def files_under(warehouse):
+    return sorted(Path(warehouse.root.path.removeprefix("file:")).rglob("*"))
+
+
+def plan_of(rows):
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def connect(data_dir):
     """An in-process DuckDB connection that holds the input tables of a data folder."""
     connection = duckdb.connect()

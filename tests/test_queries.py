@@ -7,7 +7,6 @@ import pytest
 from closecall.operators.series import GROUP_LIMIT_SETTING
 from closecall.queries.catalog import named_queries
 from tests import model_expectations
-from tests.messy import messy_tables
 from tests.sql_expectations import STATED_IN_SQL
 from tests.support import assert_matches_sql, settings, write_data_dir
 
@@ -35,10 +34,10 @@ def check(spark, name, data_dir):
 def checks(request, spark, tmp_path_factory):
     """The selected checks of one data set, started together because each mostly waits on small Spark jobs."""
     hostile = request.param == "hostile"
-    if request.param == "given":
-        folder = request.getfixturevalue("data_dir")
+    if request.param == "empty":
+        folder = write_data_dir(tmp_path_factory.mktemp("empty"))
     else:
-        folder = write_data_dir(tmp_path_factory.mktemp(request.param), **(messy_tables() if hostile else {}))
+        folder = request.getfixturevalue("messy_dir" if hostile else "data_dir")
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     names = [case["name"] for case in cases if case["checks"] == request.param]
     with settings(spark, HOSTILE_SETTINGS if hostile else {}), ThreadPoolExecutor(4) as pool:
