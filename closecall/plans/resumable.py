@@ -1,6 +1,5 @@
 """A load that can be stopped anywhere and started again without loading any response twice."""
 
-import datetime as dt
 from collections.abc import Iterator
 from functools import partial
 from itertools import islice
