@@ -11,16 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closecall import defaults
 from closecall.functions.times import utc_now
+from closecall.models.pooled import CHALLENGER_VERSION, POOLED_VERSION
+from closecall.operators.outcomes import resolved_predictions
 from closecall.operators.quality import QualityError
 from closecall.operators.responses import FEEDS
 from closecall.operators.selection import Symbols
+from closecall.operators.versions import daily_closes, final_predictions
 from closecall.plans import checks, ingest, nightly, publish, training
 from closecall.plans.incremental import IncrementalFeatures
 from closecall.plans.resumable import resume_load
 from closecall.plans.upsert import CurrentRows
 from closecall.queries.catalog import named_queries
 from closecall.session import build_session
-from closecall.sources.inputs import input_path, read_input, read_raw_tables
+from closecall.sources.inputs import input_path, read_for_parsing, read_input, read_raw_tables
 from closecall.sources.tables import DEFAULT_PERIOD, PERIODS
 from closecall.sources.warehouse import LAYERS, MART, STAGING, Warehouse
 from closecall.streaming import news, prices, signals
@@ -28,6 +31,11 @@ from closecall.streaming import news, prices, signals
 Options = argparse.Namespace
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
+_MODELS = {
+    "per-symbol": (training.train_and_predict, defaults.MODEL_VERSION),
+    "pooled": (training.train_pooled_model, POOLED_VERSION),
+    "forest": (training.train_challenger, CHALLENGER_VERSION),
+}
 _STREAMS = {
     job.name: job
     for job in (
@@ -51,8 +59,9 @@ def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
     return warehouse
 
 
-def _run_settings(options: Options) -> training.RunSettings:
-    return training.RunSettings(options.run_time, options.model_version, options.lookback_days, options.min_rows)
+def _run_settings(options: Options, default_version: str = defaults.MODEL_VERSION) -> training.RunSettings:
+    version = options.model_version or default_version
+    return training.RunSettings(options.run_time, version, options.lookback_days, options.min_rows)
 
 
 def _symbols(spark: SparkSession, options: Options) -> Symbols:
@@ -79,10 +88,21 @@ def _extract_prices(spark: SparkSession, options: Options) -> None:
 def _ingest(spark: SparkSession, options: Options) -> None:
     """Append one feed's landed responses to its raw table."""
     feed = _FEEDS[options.feed]
-    responses, symbols = read_input(spark, options.input, feed.landing_table), _symbols(spark, options)
+    responses, symbols = read_for_parsing(spark, options.input, feed.landing_table), _symbols(spark, options)
     ingest.ingest(_warehouse(spark, options), feed, responses, symbols, options.days_back, options.batch)
 
 
+def _audit(spark: SparkSession, options: Options) -> DataFrame:
+    """Judge every landed response, and quarantine those that can't be loaded."""
+    return ingest.audit_landed(_warehouse(spark, options), ingest.read_landed(spark, options.input))
+
+
+def _validate_bars(spark: SparkSession, options: Options) -> DataFrame:
+    """Separate sound stored bars from impossible ones, and count the latter by reason."""
+    _, invalid = checks.separate_invalid_bars(_warehouse(spark, options), read_raw_tables(spark, options.input).prices)
+    return invalid.read().groupBy("reason").count()
+
+
 def _load(spark: SparkSession, options: Options) -> None:
     """Load whatever has landed and isn't loaded yet, resuming a load that stopped."""
     resume_load(_warehouse(spark, options), ingest.read_requested(spark, options.input))
@@ -94,7 +114,7 @@ def _upsert(spark: SparkSession, options: Options) -> None:
     current = CurrentRows(_warehouse(spark, options), feed)
     if options.with_history:
         current.merge_rows(read_input(spark, options.input, feed.raw_table), "history")
-    current.merge_responses(read_input(spark, options.input, feed.landing_table), options.batch)
+    current.merge_responses(read_for_parsing(spark, options.input, feed.landing_table), options.batch)
 
 
 def _refresh(spark: SparkSession, options: Options) -> None:
@@ -132,7 +152,15 @@ def _train(spark: SparkSession, options: Options) -> DataFrame:
     else:
         checks.check_published(warehouse, [MART]).enforce()
         features = publish.scan(warehouse, "features_daily")
-    return training.train_and_predict(warehouse, features, _run_settings(options))
+    job, default_version = _MODELS[options.model]
+    return job(warehouse, features, _run_settings(options, default_version))
+
+
+def _calibrate(spark: SparkSession, options: Options) -> DataFrame:
+    """Learn and save each model version's correction from the prediction log and prices of --input."""
+    final = final_predictions(read_input(spark, options.input, "ml_predictions_daily"))
+    closes = daily_closes(read_input(spark, options.input, "raw_prices"))
+    return training.calibrate(_warehouse(spark, options), resolved_predictions(final, closes)).read()
 
 
 def _stream(spark: SparkSession, options: Options) -> None:
@@ -152,6 +180,12 @@ def _query(spark: SparkSession, options: Options) -> DataFrame:
     return named_queries()[options.name](spark, options.input)
 
 
+def _superseded(spark: SparkSession, options: Options) -> None:
+    """Print the warehouse's folders that can be removed once running jobs have finished."""
+    for folder in _warehouse(spark, options).superseded():
+        print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="closecall", description="Daily market signals on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -170,11 +204,13 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     extract, load_feed, upsert = command(_extract_prices), command(_ingest), command(_upsert)
-    trainers = [command(_nightly), command(_rebuild), command(_train, needs_input=False)]
+    train = command(_train, needs_input=False)
+    train.add_argument("--model", choices=_MODELS, default="per-symbol")
+    trainers = [command(_nightly), command(_rebuild), train]
     for sub in (extract, *trainers):
         sub.add_argument("--run-time", type=dt.datetime.fromisoformat, default=utc_now(), help="UTC; default now")
     for sub in trainers:
-        sub.add_argument("--model-version", default=defaults.MODEL_VERSION)
+        sub.add_argument("--model-version")
         sub.add_argument("--lookback-days", type=int, default=defaults.LOOKBACK_DAYS)
         sub.add_argument("--min-rows", type=int, default=defaults.MIN_ROWS)
     for sub in (extract, load_feed):
@@ -189,9 +225,10 @@ def _parser() -> argparse.ArgumentParser:
     load_feed.add_argument("--days-back", type=int, default=defaults.NEWS_DAYS_BACK)
     upsert.add_argument("--with-history", action="store_true", help="merge the feed's raw table of --input first")
 
-    command(_load)
-    command(_update_features)
-    command(_publish, needs_input=False)
+    for action in (_load, _audit, _validate_bars, _update_features, _calibrate):
+        command(action)
+    for action in (_publish, _superseded):
+        command(action, needs_input=False)
     command(_check, needs_input=False).add_argument("--layers", nargs="+", choices=[STAGING, MART])
     command(_query, has_warehouse=False).add_argument("name", choices=sorted(named_queries()), metavar="name")
 

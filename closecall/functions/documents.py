@@ -43,10 +43,11 @@ def parse_complete_json(text: ColumnOrName, schema: str, allow_nan: bool = False
 def top_level_strings(text: ColumnOrName, *keys: str) -> Column:
     """A struct of the given keys of a JSON object. A field is null unless its key holds a string."""
 
+    def if_string(value: Column) -> Column:
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
     def strings(fields: Column) -> Column:
-        return F.struct(
-            *[F.when(F.schema_of_variant(fields[key]) == "STRING", fields[key].cast("string")).alias(key) for key in keys]
-        )
+        return F.struct(*[if_string(fields[key]).alias(key) for key in keys])
 
     schema = ", ".join(f"`{key}`: variant" for key in keys)
     return bind(parse_complete_json(text, f"struct<{schema}>"), strings)

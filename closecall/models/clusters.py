@@ -36,7 +36,8 @@ def symbol_clusters(rows: DataFrame, k: int = CLUSTERS, min_rows: int = MIN_ROWS
     points = traits.withColumn("point", _standardized(traits))
     centres = [row["point"] for row in points.select("point").distinct().take(k + 1)]
     if len(centres) > k:
-        model = KMeans(k=k, maxIter=_MAX_PASSES, seed=seed).fit(points.select(array_to_vector("point").alias("features")))
+        vectors = points.select(array_to_vector("point").alias("features"))
+        model = KMeans(k=k, maxIter=_MAX_PASSES, seed=seed).fit(vectors)
         centres = _settle(points, [centre.tolist() for centre in model.clusterCenters()], k)
     cluster = _nearest(sorted(centres))["cluster"] if centres else F.lit(0)
     return points.select("symbol", *_TRAITS, cluster.alias("cluster"))
@@ -46,7 +47,8 @@ def _standardized(traits: DataFrame) -> Column:
     moments = traits.agg(
         *[F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name))) for name in _TRAITS]
     ).first()
-    return F.array(*[(F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(_TRAITS, moments)])
+    axes = [(F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(_TRAITS, moments)]
+    return F.array(*axes)
 
 
 def _nearest(centres: list[Centre]) -> Column:

@@ -71,11 +71,16 @@ def class_profile(rows: DataFrame) -> DataFrame:
 
 def eligible_symbols(features: DataFrame, lookback_days: int = LOOKBACK_DAYS, min_rows: int = MIN_ROWS) -> DataFrame:
     """Every symbol's class profile over the training window, and whether it gets a model."""
-    flagged = features.withColumns(
-        {"counts": _is_labelled() & _in_window(features, lookback_days), "is_latest": F.col("date") == _latest_date(features)}
+    counts = _is_labelled() & _in_window(features, lookback_days)
+    flagged = features.withColumns({"counts": counts, "is_latest": F.col("date") == _latest_date(features)})
+    profile = flagged.groupBy("symbol").agg(
+        *_class_counts(F.col("counts")), F.bool_or("is_latest").alias("on_latest_date")
+    )
+    status = (
+        F.when(F.col("n_rows") < min_rows, "too_few_rows")
+        .when(~F.col("both_classes"), "one_class")
+        .otherwise("eligible")
     )
-    profile = flagged.groupBy("symbol").agg(*_class_counts(F.col("counts")), F.bool_or("is_latest").alias("on_latest_date"))
-    status = F.when(F.col("n_rows") < min_rows, "too_few_rows").when(~F.col("both_classes"), "one_class").otherwise("eligible")
     return profile.select("symbol", "n_rows", "n_up", "both_classes", status.alias("status"), "on_latest_date")
 
 

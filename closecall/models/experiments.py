@@ -31,7 +31,7 @@ _RANKING_DECIMALS = 9
 
 
 def walk_forward_validation(rows: DataFrame, folds: Sequence[int] = FOLDS, min_rows: int = MIN_ROWS) -> DataFrame:
-    """Held-out quality on successive folds: fold ``k`` trains on a symbol's first ``k`` tenths and tests on the next."""
+    """Quality on successive folds: fold ``k`` trains on a symbol's first ``k`` tenths and tests on the next."""
     keys = ["symbol", "fold"]
     train_end, test_end = (F.floor((F.col("fold") + ahead) * F.col("n_rows") / 10) for ahead in (0, 1))
     folded = (

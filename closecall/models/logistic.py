@@ -25,7 +25,7 @@ from closecall.session import cached
 from closecall.sources.tables import empty_rows
 
 # Models fitted in one set of NumPy calls: enough to hide their overhead, few enough to stay in cache.
-_MODELS_PER_BATCH = 128
+_MODELS_PER_BATCH = 256
 
 # Large models fitted in the same passes. It bounds what is sent to and gathered from the tasks.
 _MODELS_PER_WAVE = 256
@@ -67,7 +67,8 @@ def fit_small_models(
         for start in range(0, len(histories), _MODELS_PER_BATCH):
             batch = histories.slice(start, _MODELS_PER_BATCH)
             labels, weights, *values = (column.to_numpy() for column in batch.flatten().flatten())
-            theta, converged = fit_batch(np.array(values), labels, weights, batch.value_lengths().to_numpy(), max_iterations)
+            sizes = batch.value_lengths().to_numpy()
+            theta, converged = fit_batch(np.array(values), labels, weights, sizes, max_iterations)
             fitted.append(pa.StructArray.from_arrays([*theta.T, converged], model_type.names))
         return pa.concat_arrays(fitted)
 
@@ -91,9 +92,9 @@ def fit_large_models(
         scale = F.array(*[F.greatest(F.max(F.abs(name)), F.lit(1.0)) for name in features])
         groups = observations.groupBy(key).agg(scale.alias("scale"), (F.min(label) < F.max(label)).alias("mixed"))
         for wave in batched(groups.where("mixed").toLocalIterator(), _MODELS_PER_WAVE):
-            names = [group[key] for group in wave]
-            measure = _AggregatedMeasure(observations, key, names, np.array([group["scale"] for group in wave]), features, label)
-            theta, converged = minimize(measure, measure.scale, max_iterations, tolerance=1e-13)
+            names, scales = [group[key] for group in wave], np.array([group["scale"] for group in wave])
+            measure = _AggregatedMeasure(observations, key, names, scales, features, label)
+            theta, converged = minimize(measure, scales, max_iterations, tolerance=1e-13)
             models.append(spark.createDataFrame(pa.table([names, *theta.T, converged], schema.names), schema))
     return stack(models)
 
@@ -104,7 +105,7 @@ class _AggregatedMeasure:
     def __init__(
         self, rows: DataFrame, key: str, names: list[str], scale: np.ndarray, features: Sequence[str], label: str
     ):
-        self.scale = scale
+        self._scale = scale
         self._rows, self._key, self._names = rows, key, names
         self._size = len(features) + 1
         self._pairs = list(combinations_with_replacement(range(self._size), 2))
@@ -119,9 +120,12 @@ class _AggregatedMeasure:
         self._sums = F.expr("array(" + ", ".join(f"sum({term})" for term in terms) + ")")
 
     def __call__(self, active: np.ndarray, theta: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        wanted = {self._names[i]: {"theta": row.tolist(), "scale": self.scale[i].tolist()} for i, row in zip(active, theta)}
+        wanted = {
+            self._names[i]: {"theta": trial.tolist(), "scale": self._scale[i].tolist()}
+            for i, trial in zip(active, theta)
+        }
         # Parameters enter as one map constant, so every pass reuses the same generated code.
-        lookup = F.from_json(F.lit(json.dumps(wanted)), "map<string, struct<theta: array<double>, scale: array<double>>>")
+        lookup = F.from_json(F.lit(json.dumps(wanted)), "map<string, struct<theta array<double>, scale array<double>>>")
         terms = (
             self._rows.withColumn("model", F.try_element_at(lookup, self._key))
             .where("model IS NOT NULL")

@@ -17,7 +17,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Measure = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
-def minimize(measure: Measure, scale: np.ndarray, max_iterations: int, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
+def minimize(
+    measure: Measure, scale: np.ndarray, max_iterations: int, tolerance: float
+) -> tuple[np.ndarray, np.ndarray]:
     """The parameters of every model, and whether each converged.
 
     ``measure`` sees each feature divided by its ``scale`` (models by features), which keeps huge
@@ -59,7 +61,11 @@ def _solve(hessian: np.ndarray, gradient: np.ndarray) -> np.ndarray:
 def fit_batch(
     features: np.ndarray, labels: np.ndarray, weights: np.ndarray, sizes: np.ndarray, max_iterations: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Fit many small models at once. ``features`` has a row per feature; model ``i`` owns the next ``sizes[i]`` columns."""
+    """Fit many small models at once.
+
+    ``features`` has one row per feature and one column per observation. The observations lie model
+    after model, ``sizes`` of them each.
+    """
     starts = np.cumsum(sizes) - sizes
     low, high = np.minimum.reduceat(features, starts, axis=1), np.maximum.reduceat(features, starts, axis=1)
     scale = np.maximum(np.maximum(-low, high), 1.0)

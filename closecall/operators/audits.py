@@ -27,7 +27,8 @@ def raw_events(raw: RawTables) -> DataFrame:
         "earnings": (raw.earnings, F.col("report_date")),
     }
     return stack(
-        rows.select(F.lit(feed).alias("feed"), "symbol", date.alias("date"), "load_ts") for feed, (rows, date) in dated.items()
+        rows.select(F.lit(feed).alias("feed"), "symbol", date.alias("date"), "load_ts")
+        for feed, (rows, date) in dated.items()
     )
 
 
@@ -107,9 +108,7 @@ def unmatched_events(raw: RawTables) -> DataFrame:
         .when(F.col("date").between(F.min(bar_date).over(symbol), F.max(bar_date).over(symbol)), "n_between")
         .otherwise("n_outside")
     )
-    events = days.withColumn("fate", fate).select(
-        "symbol", "fate", F.stack(F.lit(2), F.lit("news"), "news", F.lit("earnings"), "earnings").alias("feed", "events")
-    )
+    events = days.withColumn("fate", fate).unpivot(["symbol", "fate"], ["news", "earnings"], "feed", "events")
     fates = ("n_matched", "n_between", "n_outside", "n_undated")
     return (
         events.where(F.col("events") > 0)
@@ -125,7 +124,10 @@ def late_data_impact(raw_prices: DataFrame, raw_news: DataFrame, cutoff: dt.date
     closes = (
         usable_bars(raw_prices)
         .groupBy("symbol", "date")
-        .agg(F.max(F.when(known_then, version))["close"].alias("close_then"), F.max(version)["close"].alias("close_now"))
+        .agg(
+            F.max(F.when(known_then, version))["close"].alias("close_then"),
+            F.max(version)["close"].alias("close_now"),
+        )
     )
     articles = raw_news.groupBy("symbol", date_of("published_at").alias("date")).agg(
         F.count_if(known_then).alias("articles_then"), F.count("*").alias("articles_now")

@@ -11,7 +11,9 @@ MIN_BURST_ARTICLES = 3
 
 def _span(rows: DataFrame, *keys: str) -> DataFrame:
     spans = rows.groupBy("symbol", *keys).agg(
-        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("n_articles").alias("n_articles")
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("n_articles").alias("n_articles"),
     )
     return spans.drop(*keys)
 

@@ -21,7 +21,8 @@ def _hang_on_least(edges: DataFrame) -> DataFrame:
     lifted = edges.join(grandparents, "parent", "left").select("node", F.coalesce("least", "parent").alias("parent"))
     # A node keeps its least parent, and its other parents are hung on that one.
     child = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    return lifted.join(least_parents(lifted), "node").select(child.alias("node"), F.col("least").alias("parent")).distinct()
+    rehung = lifted.join(least_parents(lifted), "node").select(child.alias("node"), F.col("least").alias("parent"))
+    return rehung.distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -24,7 +24,8 @@ _DAY = ("symbol", "date")
 
 def _bar_days(raw_prices: DataFrame) -> DataFrame:
     """The symbol and date of every dated bar, whatever its prices."""
-    return raw_prices.select("symbol", epoch_to_date("ts").alias("date"), F.lit(True).alias("traded")).where(present(*_DAY))
+    bars = raw_prices.select("symbol", epoch_to_date("ts").alias("date"), F.lit(True).alias("traded"))
+    return bars.where(present(*_DAY))
 
 
 def explain_price_moves(
@@ -76,7 +77,9 @@ def news_by_trading_day(raw_prices: DataFrame, raw_news: DataFrame) -> DataFrame
         }
     )
     since_last_bar = F.coalesce(F.col("so_far") - F.lag("so_far").over(series), "articles")
-    return summed.where("traded").select(*_DAY, since_last_bar.alias("articles_since_last_bar"), "articles_3_calendar_days")
+    return summed.where("traded").select(
+        *_DAY, since_last_bar.alias("articles_since_last_bar"), "articles_3_calendar_days"
+    )
 
 
 def earnings_carry_forward(raw_prices: DataFrame, raw_earnings: DataFrame) -> DataFrame:
@@ -99,14 +102,15 @@ def earnings_carry_forward(raw_prices: DataFrame, raw_earnings: DataFrame) -> Da
 
 def earnings_reaction(closes: DataFrame, earnings: DataFrame, max_base_age: int = MAX_BASE_AGE_DAYS) -> DataFrame:
     """Each current earnings record with the return over one and five bars from the last close before it."""
-    series = by_symbol_and_date()
-    returns = [relative_change(F.lead("close", bars).over(series), "close").alias(f"ret_{bars}") for bars in (1, 5)]
-    bases = closes.select(
-        "symbol", F.col("date").alias("base_date"), F.lead("date").over(series).alias("next_date"), *returns
-    )
-    # A close is the base for each of the few dates after it, up to and including the next close's.
-    days_covered = F.least(F.datediff("next_date", "base_date"), F.lit(max_base_age))
-    covered = bases.withColumn("offset", F.explode(F.sequence(F.lit(1), days_covered)))
-    covered = covered.withColumn("report_date", F.date_add("base_date", "offset"))
-    reactions = with_surprise(earnings).join(covered, list(EARNINGS_KEY))
-    return reactions.select(*EARNINGS_KEY, "surprise_pct", "base_date", "ret_1", "ret_5")
+    reports = with_surprise(earnings).select(*EARNINGS_KEY, "surprise_pct", F.col("report_date").alias("date"))
+    timeline = stack([reports, closes.select(*_DAY, "close", F.col("date").alias("traded"))])
+    # A report sorts before the close of its own date, so its base lies strictly earlier.
+    series = Window.partitionBy("symbol").orderBy("date", F.asc_nulls_first("close"))
+    base = F.last("close", ignorenulls=True).over(series)
+    returns = [
+        relative_change(F.expr(f"lead(close, {bars}) IGNORE NULLS").over(series), base).alias(f"ret_{bars}")
+        for bars in (1, 5)
+    ]
+    base_date = F.last("traded", ignorenulls=True).over(series).alias("base_date")
+    reactions = timeline.select(*EARNINGS_KEY, "surprise_pct", base_date, *returns)
+    return reactions.where(F.datediff("report_date", "base_date") <= max_base_age)

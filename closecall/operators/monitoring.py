@@ -39,7 +39,8 @@ def model_quality_drift(
         return F.avg(F.when(F.col("age").between(youngest, oldest), F.col("auc")))
 
     runs = metrics.groupBy(*model, "trained_at").agg(F.max(finite("auc")).alias("auc"))
-    placed = with_neighbours(runs, model, [F.desc("trained_at")], place_runs, hot=hot_keys(metrics, *model), before=compared)
+    hot = hot_keys(metrics, *model)
+    placed = with_neighbours(runs, model, [F.desc("trained_at")], place_runs, hot=hot, before=compared)
     return placed.groupBy(*model).agg(
         F.count("*").alias("n_runs"),
         mean_auc(1, 1).alias("latest_auc"),
@@ -61,7 +62,9 @@ def log_summary(metrics: DataFrame, predictions: DataFrame) -> DataFrame:
     )
 
 
-def signal_coverage(watchlist: DataFrame, raw_prices: DataFrame, predictions: DataFrame, metrics: DataFrame) -> DataFrame:
+def signal_coverage(
+    watchlist: DataFrame, raw_prices: DataFrame, predictions: DataFrame, metrics: DataFrame
+) -> DataFrame:
     """For every watched symbol, whether it has a current signal and, if not, the first thing it lacks."""
     bars = raw_prices.groupBy("symbol").agg(F.max(epoch_to_date("ts")).alias("last_bar_date"))
     predicted = predictions.groupBy("symbol").agg(F.max("date").alias("last_prediction_date"))
@@ -163,7 +166,8 @@ def _stability_index(binned: DataFrame, names: Sequence[str]) -> DataFrame:
 
     def add_bin(psi: Column, counted: Column) -> Column:
         # Half a row is added to every bin so that an empty one has a logarithm.
-        baseline, recent = ((counted[side] + 0.5) / (F.col(f"n_{side}") + DRIFT_BINS / 2) for side in ("baseline", "recent"))
+        baseline = (counted["baseline"] + 0.5) / (F.col("n_baseline") + DRIFT_BINS / 2)
+        recent = (counted["recent"] + 0.5) / (F.col("n_recent") + DRIFT_BINS / 2)
         return psi + (recent - baseline) * F.log(recent / baseline)
 
     psi = F.when(F.least("n_baseline", "n_recent") > 0, F.aggregate("bins", F.lit(0.0), add_bin))

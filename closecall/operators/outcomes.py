@@ -63,8 +63,8 @@ def threshold_sweep(resolved: DataFrame, percents: range = SWEEP_PERCENTS) -> Da
 
     Predictions are counted by the highest threshold that they reach; only the counts are repeated.
     """
-    highest = F.coalesce(*[F.when(F.col("p_up") >= percent / 100, percent) for percent in sorted(percents, reverse=True)])
-    counts = resolved.groupBy("model_version", F.coalesce(highest, F.lit(-1)).alias("highest"), "outcome").count()
+    reached = [F.when(F.col("p_up") >= percent / 100, percent) for percent in sorted(percents, reverse=True)]
+    counts = resolved.groupBy("model_version", F.coalesce(*reached, F.lit(-1)).alias("highest"), "outcome").count()
     says_up, rose = F.col("highest") >= F.col("threshold_pct"), F.col("outcome") == 1
     hits = sum_where(says_up & rose, "count")
     return (

@@ -16,9 +16,9 @@ def prediction_history(
     predictions: DataFrame, symbol: str | None = None, days: int = defaults.HISTORY_DAYS, today: dt.date | None = None
 ) -> DataFrame:
     """The predictions of the last ``days`` days, reruns and all versions included."""
-    return filter_recent(filter_symbol(predictions, symbol), "date", days, today).select(
-        "date", "symbol", nan_to_null("p_up").alias("p_up"), as_percent().alias("p_up_pct"), "pred_label", "model_version"
-    )
+    recent = filter_recent(filter_symbol(predictions, symbol), "date", days, today)
+    shown = recent.withColumns({"p_up": nan_to_null("p_up"), "p_up_pct": as_percent()})
+    return shown.select("date", "symbol", "p_up", "p_up_pct", "pred_label", "model_version")
 
 
 def _newest(rows: DataFrame, symbol: str | None, order: list[Column], limit: int, per_symbol: bool) -> DataFrame:

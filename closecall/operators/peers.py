@@ -88,7 +88,9 @@ def _candidate_cohort_pairs(holdings: DataFrame, min_shared: int) -> DataFrame:
     probes = holdings.join(widest, ["cohort", "url"], "left_anti")
     blocks = probes.groupBy("url").agg(F.ceil(F.count("*") / _BLOCK_SIZE).alias("blocks"))
     probes = probes.join(blocks, "url")
-    in_own_block = probes.select("url", F.pmod(F.xxhash64("cohort"), "blocks").alias("block"), F.col("cohort").alias("symbol"))
+    in_own_block = probes.select(
+        "url", F.pmod(F.xxhash64("cohort"), "blocks").alias("block"), F.col("cohort").alias("symbol")
+    )
     in_every_block = probes.select(
         "url", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.col("cohort").alias("other")
     )
@@ -135,11 +137,13 @@ def _links_with_wide_articles(pairs: DataFrame, wide: DataFrame, min_shared: int
     measured = pin(_with_wide_overlap(stack([pairs, _candidate_cohort_pairs(holdings, min_shared)]), cohorts, holdings))
     by_wide_alone = F.col("overlap") >= min_shared
     cohort_links = measured.where(~present("shared") & by_wide_alone).select("symbol", "other")
-    symbol_links = measured.where(~by_wide_alone & (F.col("shared") + F.col("overlap") >= min_shared)).select("symbol", "other")
+    by_both_kinds = F.col("shared") + F.col("overlap") >= min_shared
+    symbol_links = measured.where(~by_wide_alone & by_both_kinds).select("symbol", "other")
 
     cliques = cohorts.where(F.col("articles") >= min_shared)
     neighbours = stack([cohort_links.toDF("cohort", "symbol"), cohort_links.toDF("symbol", "cohort")])
-    reach = neighbours.join(leaders.select("symbol", "size"), "symbol").groupBy("cohort").agg(F.sum("size").alias("reach"))
+    sized = neighbours.join(leaders.select("symbol", "size"), "symbol")
+    reach = sized.groupBy("cohort").agg(F.sum("size").alias("reach"))
     wide_peers = cliques.join(reach, "cohort", "left").select(
         "symbol", (F.col("size") - 1 + F.coalesce("reach", F.lit(0))).alias("peers")
     )

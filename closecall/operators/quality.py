@@ -152,9 +152,10 @@ def unique_key_failures(raw_prices: DataFrame, raw_earnings: DataFrame) -> DataF
     """The keys that fail the uniqueness checks on staged prices and on the feature mart."""
     staged = repeated_keys(raw_prices.withColumn("key_time", epoch_to_time("ts")), ["symbol", "key_time"])
     featured = feature_rows_per_day(raw_prices, raw_earnings).where(F.col("n_rows") > 1)
-    failures = {"stg_prices": staged, "features_daily": featured.withColumn("key_time", F.col("date").cast("timestamp_ntz"))}
+    featured = featured.withColumn("key_time", F.col("date").cast("timestamp_ntz"))
     return stack(
-        keys.select(F.lit(relation).alias("relation"), "symbol", "key_time", "n_rows") for relation, keys in failures.items()
+        keys.select(F.lit(relation).alias("relation"), "symbol", "key_time", "n_rows")
+        for relation, keys in (("stg_prices", staged), ("features_daily", featured))
     )
 
 

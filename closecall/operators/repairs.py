@@ -73,7 +73,10 @@ def repaired_days(stored: DataFrame, changes: DataFrame, first_changed: DataFram
     ``differs`` marks the days that are new or no longer equal to the stored ones.
     """
     needed = stored.join(first_changed, "symbol").where(_is_needed())
-    sides = [needed.select(*_KEY, *_INPUTS, F.struct(*_DERIVED).alias("was")), changes.withColumn("delivered", F.lit(True))]
+    sides = [
+        needed.select(*_KEY, *_INPUTS, F.struct(*_DERIVED).alias("was")),
+        changes.withColumn("delivered", F.lit(True)),
+    ]
     # Both sides have one row per day at most, so one shuffle by symbol serves the merge and all windows.
     days = _derive(_greatest(stack(sides).repartition("symbol"), *_INPUTS, "was", "delivered"))
     days = days.withColumn("since", F.min(F.when(F.col("delivered"), F.col("date"))).over(Window.partitionBy("symbol")))
@@ -96,7 +99,7 @@ def _derive(days: DataFrame) -> DataFrame:
     def read_until(flag: str, readers: int) -> Column:
         return F.when(F.col(flag), F.coalesce(F.lead("date", readers).over(series_of(flag)), F.lit(dt.date.max)))
 
-    days = days.withColumns({"close": F.col("bar.close"), "has_bar": present("bar"), "has_news": present("articles_1d")})
+    days = days.select("*", "bar.close", present("bar").alias("has_bar"), present("articles_1d").alias("has_news"))
     days = with_price_features(days, series_of("has_bar"))
     days = days.withColumn("bar_read_until", read_until("has_bar", max(VOLATILITY_BARS, LONG_RETURN_BARS)))
     days = with_rolling_news(days, series=series_of("has_news"))
@@ -107,4 +110,5 @@ def mart_rows(days: DataFrame) -> DataFrame:
     """The days that have a bar, in the columns of the feature mart."""
     figures = [f"report.{name}" for name in EARNINGS_VALUES]
     traded = days.where(present("bar")).select(*_KEY, "bar.close", "articles_1d", *figures, *_DERIVED)
-    return with_next_day_label(with_surprise(traded)).fillna(0, ["articles_1d", "articles_3d"]).select(FEATURE_MART.names)
+    labelled = with_next_day_label(with_surprise(traded))
+    return labelled.fillna(0, ["articles_1d", "articles_3d"]).select(FEATURE_MART.names)

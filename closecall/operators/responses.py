@@ -136,7 +136,7 @@ class Feed:
 
     def audit(self, responses: DataFrame) -> DataFrame:
         """Every response with its ``feed``, ``status`` and ``n_records``."""
-        judged = responses.withColumn("_verdict", self.judge(F.col("payload")))
+        judged = with_column_once(responses, "_verdict", self.judge(F.col("payload")))
         return judged.select(F.lit(self.name).alias("feed"), *responses.columns, "_verdict.*")
 
     def rejected(self, responses: DataFrame) -> DataFrame:

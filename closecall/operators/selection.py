@@ -38,11 +38,6 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
-def replace_by_key(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All updates, and the stored rows whose key has none."""
-    return stack([stored.join(updates, list(keys), "left_anti"), updates])
-
-
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Per key, the whole row that is greatest in ``by``, null lowest.
 

@@ -23,10 +23,11 @@ _FREQUENT_ITEMS_ERROR = 3.5
 def return_quantiles(features: DataFrame, rank_error: float = 0.0002) -> DataFrame:
     """Monthly percentiles of the one-bar return. Each is a real value, within ``rank_error`` of its rank."""
     fractions = [percent / 100 for percent in RETURN_PERCENTILES]
+    sketch = F.percentile_approx("ret_d1", fractions, round(1 / rank_error))
     months = (
         features.where(present(finite("ret_d1")))
         .groupBy(month_of("date").alias("month"))
-        .agg(F.count("*").alias("n_values"), F.percentile_approx("ret_d1", fractions, round(1 / rank_error)).alias("found"))
+        .agg(F.count("*").alias("n_values"), sketch.alias("found"))
     )
     named = [F.col("found")[place].alias(f"p{percent:02d}") for place, percent in enumerate(RETURN_PERCENTILES)]
     return months.select("month", "n_values", *named)

@@ -80,5 +80,5 @@ class IncrementalFeatures:
             repaired = pin(repairs.repaired_days(table.read(), changes, first_changed))
             periods = table.periods_of(repaired.where("differs"))
             repaired = repaired.where(table.within(periods)).drop("differs")
-            table.rewrite(lambda stored: repairs.untouched_days(stored, first_changed).unionByName(repaired), periods, mark)
+            table.rewrite(lambda old: stack([repairs.untouched_days(old, first_changed), repaired]), periods, mark)
         return table.read(periods)

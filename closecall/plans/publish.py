@@ -165,7 +165,8 @@ def relation_counts(warehouse: Warehouse, relations: Iterable[str] = TRANSFORMED
 
     def labelled(relation: str) -> DataFrame:
         # The extra row without a weight keeps an empty relation in the result.
-        rows = stack([scan(warehouse, relation).select("symbol", F.lit(1).alias("weight")), warehouse.spark.range(1).select()])
+        counted = scan(warehouse, relation).select("symbol", F.lit(1).alias("weight"))
+        rows = stack([counted, warehouse.spark.range(1).select()])
         return rows.withColumns({"layer": F.lit(layer_of(relation)), "relation": F.lit(relation)})
 
     return (

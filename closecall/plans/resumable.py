@@ -36,7 +36,8 @@ def _unfinished_units(warehouse: Warehouse, feed: Feed, responses: DataFrame) ->
     unclaimed = responses.join(ledger.read(), "payload_id", "left_anti") if ledger.exists() else responses
     if not (ledger.exists() and unclaimed.isEmpty()):
         claim = f"claim{len(ledger.batches()) + 1:06d}"
-        ledger.append(unclaimed.select(F.lit(claim).alias("claim"), date_of("fetched_at").alias("night"), "payload_id"), claim)
+        entries = unclaimed.select(F.lit(claim).alias("claim"), date_of("fetched_at").alias("night"), "payload_id")
+        ledger.append(entries, claim)
 
     claims = ledger.read()
     outputs = (warehouse.table(RAW, feed.raw_table), warehouse.quarantine(feed.landing_table))

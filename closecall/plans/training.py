@@ -38,7 +38,8 @@ class RunSettings:
 
 
 def _append(table: Table, rows: DataFrame, audit_column: str, run: RunSettings) -> Table:
-    return append_audited(table, rows.withColumn("model_version", F.lit(run.model_version)), audit_column, run.run_time, run.name)
+    versioned = rows.withColumn("model_version", F.lit(run.model_version))
+    return append_audited(table, versioned, audit_column, run.run_time, run.name)
 
 
 def save_models(warehouse: Warehouse, models: DataFrame, run: RunSettings, name: str = "ml_models") -> DataFrame:
@@ -73,7 +74,8 @@ def write_predictions(warehouse: Warehouse, predictions: DataFrame, run: RunSett
 
 def train_and_log(warehouse: Warehouse, features: DataFrame, run: RunSettings) -> DataFrame:
     """The first half of the training job: fit and save the models, log their metrics and return them."""
-    models = save_models(warehouse, train_per_symbol(features, run.lookback_days, run.min_rows, run.max_iterations), run)
+    trained = train_per_symbol(features, run.lookback_days, run.min_rows, run.max_iterations)
+    models = save_models(warehouse, trained, run)
     write_metrics(warehouse, models, run)
     return models
 

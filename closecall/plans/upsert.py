@@ -45,7 +45,8 @@ class CurrentRows:
         self._warehouse, self._feed, self._rule = warehouse, feed, _RULES[feed]
         self._name = f"current_{feed.name}"
         shape = self._rule.resolve(self._rule.reshape(empty_rows(warehouse.spark, INPUT_TABLES[feed.raw_table])))
-        self._table = warehouse.keyed(self._name, shape.schema.toNullable(), self._rule.dated_by(self._rule.time_column))
+        dated_by = self._rule.dated_by(self._rule.time_column)
+        self._table = warehouse.keyed(self._name, shape.schema.toNullable(), dated_by)
 
     def read(self) -> DataFrame:
         """The table as of the last finished merge."""

@@ -112,7 +112,8 @@ def recent_news(
     spark: SparkSession, data_dir: str, symbol: str | None = None, run_time: dt.datetime = RUN_TIME
 ) -> DataFrame:
     """Each symbol's 200 newest articles of the last 60 days."""
-    return panels.recent_news(facts.article_fact(read_input(spark, data_dir, "raw_news")), symbol, today=run_time.date())
+    articles = facts.article_fact(read_input(spark, data_dir, "raw_news"))
+    return panels.recent_news(articles, symbol, today=run_time.date())
 
 
 def recent_earnings(spark: SparkSession, data_dir: str, symbol: str | None = None) -> DataFrame:

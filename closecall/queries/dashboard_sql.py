@@ -79,23 +79,26 @@ TRAINING_RESULTS_OVER_TIME = f"""
     SELECT symbol, (row_number() OVER (PARTITION BY symbol ORDER BY age DESC))::INT AS run_number,
            trained_at, auc, accuracy, n_rows, model_version
     FROM (
-        SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trained_at DESC, model_version, auc, accuracy, n_rows) AS age
-        FROM ({_METRICS})
+        SELECT *, row_number() OVER newest AS age FROM ({_METRICS})
+        WINDOW newest AS (PARTITION BY symbol ORDER BY trained_at DESC, model_version, auc, accuracy, n_rows)
     )
     WHERE age <= 300
 """
 
 NEWS_PANELS = f"""
-    SELECT symbol, (row_number() OVER (PARTITION BY symbol ORDER BY published_at DESC, headline, source, url))::INT AS place,
-           published_at, source, headline, url
-    FROM ({ARTICLE_FACT}) WHERE symbol IS NOT NULL AND published_at >= '2025-08-01' QUALIFY place <= 200
+    SELECT symbol, (row_number() OVER newest)::INT AS place, published_at, source, headline, url
+    FROM ({ARTICLE_FACT}) WHERE symbol IS NOT NULL AND published_at >= '2025-08-01'
+    WINDOW newest AS (PARTITION BY symbol ORDER BY published_at DESC, headline, source, url)
+    QUALIFY place <= 200
 """
 
 EARNINGS_PANELS = f"""
     SELECT symbol, (row_number() OVER newest)::INT AS place, report_date, surprise_pct,
            {_two_decimals("surprise_pct")} AS surprise_rounded, actual_eps AS eps_actual, consensus_eps AS eps_estimate
     FROM ({EARNINGS_WITH_SURPRISE}) WHERE symbol IS NOT NULL
-    WINDOW newest AS (PARTITION BY symbol ORDER BY report_date DESC NULLS FIRST, surprise_pct, actual_eps, consensus_eps)
+    WINDOW newest AS (
+        PARTITION BY symbol ORDER BY report_date DESC NULLS FIRST, surprise_pct, actual_eps, consensus_eps
+    )
     QUALIFY place <= 160
 """
 

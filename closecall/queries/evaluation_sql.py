@@ -15,7 +15,9 @@ _IS_RIGHT = "((p_up >= 0.55) = (outcome = 1))"
 
 # The rank-sum form of the ROC area, over rows that carry their mid-rank within the group.
 _MID_RANK = "rank() OVER (PARTITION BY {0} ORDER BY p_up) + (count(*) OVER (PARTITION BY {0}, p_up) - 1) / 2"
-_RANK_SUM_AUC = "(sum(mid_rank * outcome) - sum(outcome) * (sum(outcome) + 1) / 2) / nullif(sum(outcome) * sum(1 - outcome), 0)"
+_RANK_SUM_AUC = """
+    (sum(mid_rank * outcome) - sum(outcome) * (sum(outcome) + 1) / 2) / nullif(sum(outcome) * sum(1 - outcome), 0)
+"""
 
 PREDICTION_OUTCOMES = f"""
     WITH closes AS ({DAILY_CLOSES})
@@ -62,7 +64,8 @@ HIT_RATES_PER_BAND = f"""
 TRIAL_AGAINST_CURRENT = f"""
     WITH judged AS (SELECT *, p_up >= 0.55 AS up, {_IS_RIGHT} AS hit FROM ({RESOLVED_PREDICTIONS}))
     SELECT symbol, count(*) AS n_pairs, count(*) FILTER (a.up = b.up) AS n_agree,
-           count(*) FILTER (a.hit AND NOT b.hit) AS v1_only_right, count(*) FILTER (b.hit AND NOT a.hit) AS v2_only_right,
+           count(*) FILTER (a.hit AND NOT b.hit) AS v1_only_right,
+           count(*) FILTER (b.hit AND NOT a.hit) AS v2_only_right,
            avg(abs(a.p_up - b.p_up)) AS mean_abs_diff
     FROM judged AS a JOIN judged AS b USING (symbol, date)
     WHERE a.model_version = 'v1' AND b.model_version = 'v2'

@@ -16,7 +16,7 @@ from closecall.plans.upsert import CurrentRows
 from closecall.queries import RUN_TIME
 from closecall.schemas import BAR_VALUES, EARNINGS_VALUES, RAW_TABLE_NAMES, RawTables
 from closecall.sources import providers, warehouse
-from closecall.sources.inputs import input_path, read_input
+from closecall.sources.inputs import input_path, read_for_parsing, read_input
 from closecall.sources.warehouse import RAW, Warehouse
 
 
@@ -55,7 +55,8 @@ def pack_price_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, data_dir: str, feed: Feed, symbols: Symbols, *columns: str) -> DataFrame:
-    table = ingest.ingest(Warehouse.scratch(spark), feed, read_input(spark, data_dir, feed.landing_table), symbols)
+    responses = read_for_parsing(spark, data_dir, feed.landing_table)
+    table = ingest.ingest(Warehouse.scratch(spark), feed, responses, symbols)
     return table.read().select("payload_id", "record_index", "symbol", *columns, "load_ts")
 
 
@@ -117,7 +118,7 @@ def resume_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def _upsert(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     current = CurrentRows(Warehouse.scratch(spark), feed)
     current.merge_rows(read_input(spark, data_dir, feed.raw_table), "history")
-    current.merge_responses(read_input(spark, data_dir, feed.landing_table), "landed")
+    current.merge_responses(read_for_parsing(spark, data_dir, feed.landing_table), "landed")
     return current.read()
 
 

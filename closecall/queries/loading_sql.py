@@ -18,8 +18,9 @@ def _price_at(key: str) -> str:
 
 
 READABLE_PROVIDER_BARS = rf"""
-    SELECT symbol, try_cast(bar_time[:10] AS DATE) AS local_date, epoch(try_cast(bar_time AS TIMESTAMPTZ))::BIGINT AS ts,
-           {no_nan("open")} AS open, {no_nan("high")} AS high, {no_nan("low")} AS low, {no_nan("close")} AS close, volume
+    SELECT symbol, try_cast(bar_time[:10] AS DATE) AS local_date,
+           epoch(try_cast(bar_time AS TIMESTAMPTZ))::BIGINT AS ts, {no_nan("open")} AS open,
+           {no_nan("high")} AS high, {no_nan("low")} AS low, {no_nan("close")} AS close, volume
     FROM provider_bars
     WHERE regexp_full_match(bar_time, '\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d[+-]\d\d:\d\d')
       AND try_cast(bar_time AS TIMESTAMPTZ) IS NOT NULL

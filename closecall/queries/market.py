@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closecall.operators import events, peers, sentiment, sketches
 from closecall.operators.versions import current_earnings, daily_closes
-from closecall.sources.inputs import read_input, read_raw_tables
+from closecall.sources.inputs import read_for_parsing, read_input, read_raw_tables
 
 
 def explain_price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def headline_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of symbols that the same articles cover repeatedly, directly or through others."""
-    return peers.news_peer_groups(read_input(spark, data_dir, "raw_news"))
+    return peers.news_peer_groups(read_for_parsing(spark, data_dir, "raw_news"))
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different articles lie behind the news rows, monthly and to date."""
-    return sketches.distinct_article_counts(read_input(spark, data_dir, "raw_news"))
+    return sketches.distinct_article_counts(read_for_parsing(spark, data_dir, "raw_news"))
 
 
 def approx_top_news_symbols(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ EXPLAINED_MOVES = f"""
     )
     SELECT m.symbol, date, ret_d1, count(n.symbol) AS n_articles,
            first(headline ORDER BY published_at DESC, headline DESC) FILTER (headline IS NOT NULL) AS headline,
-           EXISTS (SELECT 1 FROM raw_earnings WHERE symbol = m.symbol AND report_date BETWEEN since AND date) AS has_earnings
+           EXISTS (FROM raw_earnings WHERE symbol = m.symbol AND report_date BETWEEN since AND date) AS has_earnings
     FROM moves AS m LEFT JOIN raw_news AS n ON n.symbol = m.symbol AND published_at::DATE BETWEEN since AND date
     GROUP BY m.symbol, date, since, ret_d1
 """

@@ -10,7 +10,7 @@ from closecall.operators.series import hot_keys
 from closecall.plans import publish
 from closecall.plans.incremental import IncrementalFeatures
 from closecall.session import run_together
-from closecall.sources.inputs import read_input, read_raw_tables
+from closecall.sources.inputs import read_for_parsing, read_input, read_raw_tables
 from closecall.sources.warehouse import Warehouse
 
 INCREMENT_BOUNDS = (dt.datetime(2025, 8, 1), dt.datetime(2025, 9, 1))
@@ -101,7 +101,7 @@ def fct_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
 def fct_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the article fact, with each article's source and link, and read it back."""
     warehouse = Warehouse.scratch(spark)
-    publish.publish_article_fact(warehouse, read_input(spark, data_dir, "raw_news"))
+    publish.publish_article_fact(warehouse, read_for_parsing(spark, data_dir, "raw_news"))
     return publish.scan(warehouse, "fct_news")
 
 

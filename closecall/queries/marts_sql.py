@@ -17,8 +17,9 @@ EARNINGS_WITH_SURPRISE = f"SELECT * REPLACE ({SURPRISE} AS surprise_pct) FROM ({
 EARNINGS_FACT = f"SELECT * RENAME (report_date AS date) FROM ({EARNINGS_WITH_SURPRISE})"
 
 PRICE_FEATURES_OF = """
-    WITH numbered AS MATERIALIZED (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY {order}) AS bar FROM ({bars})),
-    returns AS (
+    WITH numbered AS MATERIALIZED (
+        SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY {order}) AS bar FROM ({bars})
+    ), returns AS (
         SELECT *, close / nullif(lag(close) OVER bars, 0) - 1 AS ret_d1,
                close / nullif(lag(close, 5) OVER bars, 0) - 1 AS ret_5d,
                coalesce(lead(close) OVER bars > close, false)::INT AS label_up_next_day

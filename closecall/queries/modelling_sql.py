@@ -9,7 +9,8 @@ TRAINING_WINDOW = f"SELECT * FROM training_features WHERE ({LATEST_FEATURE_DATE}
 
 _FILLED_FEATURES = ", ".join(f"coalesce({finite(name + '::DOUBLE')}, 0) AS {name}" for name in FEATURES)
 TRAINING_MATRIX = f"""
-    SELECT date, symbol, {_FILLED_FEATURES}, label_up_next_day FROM ({TRAINING_WINDOW}) WHERE label_up_next_day IN (0, 1)
+    SELECT date, symbol, {_FILLED_FEATURES}, label_up_next_day
+    FROM ({TRAINING_WINDOW}) WHERE label_up_next_day IN (0, 1)
 """
 
 CLASS_PROFILES = f"""
@@ -42,5 +43,6 @@ WEIGHTED_SPLIT = f"""
 """
 
 CLASS_WEIGHTS = f"""
-    SELECT symbol, label_up_next_day, weight, count(*) AS n_rows FROM ({WEIGHTED_SPLIT}) WHERE split = 'train' GROUP BY ALL
+    SELECT symbol, label_up_next_day, weight, count(*) AS n_rows
+    FROM ({WEIGHTED_SPLIT}) WHERE split = 'train' GROUP BY ALL
 """

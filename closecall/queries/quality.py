@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from closecall.operators import audits, quality
 from closecall.operators.versions import daily_closes
 from closecall.plans import checks
-from closecall.sources.inputs import read_input, read_raw_tables
+from closecall.sources.inputs import read_for_parsing, read_input, read_raw_tables
 from closecall.sources.warehouse import MART, Warehouse
 
 
@@ -62,10 +62,10 @@ def late_data_impact(spark: SparkSession, data_dir: str, cutoff: dt.date = dt.da
 
 def payload_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON keys and types that stored news and earnings records hold, and since when."""
-    raw = read_raw_tables(spark, data_dir)
-    return audits.payload_key_census(raw.news, raw.earnings)
+    news, earnings = read_for_parsing(spark, data_dir, "raw_news"), read_input(spark, data_dir, "raw_earnings")
+    return audits.payload_key_census(news, earnings)
 
 
 def payload_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored closes audited against the provider response kept with each bar."""
-    return audits.payload_reconciliation(read_input(spark, data_dir, "raw_prices"))
+    return audits.payload_reconciliation(read_for_parsing(spark, data_dir, "raw_prices"))

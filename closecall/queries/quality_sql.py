@@ -62,9 +62,9 @@ INVALID_BARS = f"""
 """
 
 LOAD_LATENESS = f"""
-    SELECT feed, load_date, count(*) AS n_rows, count(DISTINCT symbol) AS n_symbols, count(*) - count(date) AS n_undated,
-           max(date) AS newest_event_date, list(days ORDER BY days)[(count(days) + 1) // 2] AS median_lag_days,
-           max(days) AS max_lag_days
+    SELECT feed, load_date, count(*) AS n_rows, count(DISTINCT symbol) AS n_symbols,
+           count(*) - count(date) AS n_undated, max(date) AS newest_event_date,
+           list(days ORDER BY days)[(count(days) + 1) // 2] AS median_lag_days, max(days) AS max_lag_days
     FROM (SELECT *, load_ts::DATE AS load_date, (load_ts::DATE - date)::INT AS days FROM ({_EVENTS}))
     GROUP BY feed, load_date
 """
@@ -99,10 +99,11 @@ EVENT_MATCH_COUNTS = f"""
                     WHEN date BETWEEN first_day AND last_day THEN 'between' ELSE 'outside' END AS fate
         FROM ({_EVENTS})
         LEFT JOIN (SELECT *, true AS traded FROM days) USING (symbol, date)
-        LEFT JOIN (SELECT symbol, min(date) AS first_day, max(date) AS last_day FROM days GROUP BY symbol) USING (symbol)
+        LEFT JOIN (SELECT symbol, min(date) AS first_day, max(date) AS last_day FROM days GROUP BY 1) USING (symbol)
         WHERE feed <> 'prices' AND symbol IS NOT NULL
     )
-    SELECT feed, symbol, count(*) FILTER (fate = 'matched') AS n_matched, count(*) FILTER (fate = 'between') AS n_between,
+    SELECT feed, symbol,
+           count(*) FILTER (fate = 'matched') AS n_matched, count(*) FILTER (fate = 'between') AS n_between,
            count(*) FILTER (fate = 'outside') AS n_outside, count(*) FILTER (fate = 'undated') AS n_undated
     FROM fates GROUP BY ALL
 """
@@ -129,7 +130,8 @@ JSON_KEY_CENSUS = """
         )
     )
     SELECT feed, json_key,
-           CASE json_type(body -> json_key) WHEN 'NULL' THEN 'null' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VARCHAR' THEN 'string'
+           CASE json_type(body -> json_key)
+                WHEN 'NULL' THEN 'null' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VARCHAR' THEN 'string'
                 WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END AS json_type,
            count(*) AS n_rows, min(load_ts) AS first_load_ts, max(load_ts) AS last_load_ts
     FROM (SELECT *, unnest(json_keys(body)) AS json_key FROM records WHERE json_type(body) = 'OBJECT')

@@ -14,7 +14,9 @@ def no_nan(value: str) -> str:
 TRADE_TIME = "make_timestamp(ts * 1000000)"
 TRADE_DATE = f"{TRADE_TIME}::DATE"
 SURPRISE = "coalesce(surprise_pct, (actual_eps - consensus_eps) / nullif(consensus_eps, 0) * 100)"
-CONFIDENCE = "CASE WHEN p_up IS NULL THEN '—' WHEN p_up >= 0.7 THEN 'STRONG' WHEN p_up >= 0.6 THEN 'MODERATE' ELSE 'WEAK' END"
+CONFIDENCE = """
+    CASE WHEN p_up IS NULL THEN '—' WHEN p_up >= 0.7 THEN 'STRONG' WHEN p_up >= 0.6 THEN 'MODERATE' ELSE 'WEAK' END
+"""
 
 FINITE_BARS = f"""
     SELECT symbol, ts, load_ts, {TRADE_DATE} AS date, {finite("open")} AS open, {finite("high")} AS high,
@@ -28,7 +30,9 @@ FINITE_EARNINGS = f"""
     FROM raw_earnings
 """
 
-TRADING_DAYS = f"SELECT DISTINCT symbol, {TRADE_DATE} AS date FROM raw_prices WHERE symbol IS NOT NULL AND ts IS NOT NULL"
+TRADING_DAYS = f"""
+    SELECT DISTINCT symbol, {TRADE_DATE} AS date FROM raw_prices WHERE symbol IS NOT NULL AND ts IS NOT NULL
+"""
 
 DAILY_CLOSES = f"""
     SELECT symbol, date, ts, load_ts, close

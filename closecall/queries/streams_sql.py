@@ -14,8 +14,8 @@ DATED_NEWS_COUNTS = f"SELECT * FROM ({NEWS_FACT}) WHERE symbol IS NOT NULL AND d
 
 NEWS_BURSTS = f"""
     WITH gaps AS (
-        SELECT *, published_at > lag(published_at) OVER (PARTITION BY symbol ORDER BY published_at) + INTERVAL 1 HOUR AS opens
-        FROM ({DISTINCT_ARTICLES})
+        SELECT *, published_at > lag(published_at) OVER in_time + INTERVAL 1 HOUR AS opens
+        FROM ({DISTINCT_ARTICLES}) WINDOW in_time AS (PARTITION BY symbol ORDER BY published_at)
     )
     SELECT symbol, min(published_at) AS started_at, max(published_at) AS ended_at, count(*) AS n_articles
     FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY symbol ORDER BY published_at) AS burst FROM gaps)
@@ -23,7 +23,8 @@ NEWS_BURSTS = f"""
 """
 
 NEWEST_PRICE_FEATURES = f"""
-    SELECT symbol, date, close, ret_d1, ret_5d, vol_20d FROM ({PRICE_FEATURES_OF.format(bars=DAILY_CLOSES, order="date")})
+    SELECT symbol, date, close, ret_d1, ret_5d, vol_20d
+    FROM ({PRICE_FEATURES_OF.format(bars=DAILY_CLOSES, order="date")})
     QUALIFY date = max(date) OVER (PARTITION BY symbol)
 """
 

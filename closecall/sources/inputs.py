@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closecall.schemas import INPUT_TABLES, RAW_TABLE_NAMES, RawTables
 
+# Roughly how much longer a stored byte of JSON takes to process than a stored byte of numbers.
+_PARSING_COST = 8
+
 
 def input_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table. It may be one file or a folder of files."""
@@ -15,6 +18,17 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(input_path(data_dir, name))
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table whose JSON is about to be parsed.
+
+    JSON compresses so well that a table can be much work and still too few splits to occupy the
+    cluster. Only then is it shuffled to more tasks.
+    """
+    rows = read_input(spark, data_dir, name)
+    splits, cores = rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
+    return rows.repartition(min(cores, splits * _PARSING_COST)) if 0 < 2 * splits <= cores else rows
+
+
 def read_raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
     """The three raw tables of a data folder."""
     return RawTables(*[read_input(spark, data_dir, name) for name in RAW_TABLE_NAMES])

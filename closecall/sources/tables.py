@@ -60,8 +60,11 @@ class _VersionedFolder:
         self.spark = spark
         self._folder = Folder(spark, path)
 
+    def _versions(self) -> list[str]:
+        return [name for name in self._folder.names() if name.startswith(_VERSION)]
+
     def _version(self) -> str | None:
-        return max((name for name in self._folder.names() if name.startswith(_VERSION)), default=None)
+        return max(self._versions(), default=None)
 
     def _commit_after(self, version: str | None, draft: str) -> None:
         number = int(version.removeprefix(_VERSION)) if version else 0
@@ -117,6 +120,10 @@ class Table(_VersionedFolder):
         names = self._folder.names(version) if version else []
         return [unquote(name.removeprefix(_BATCH)) for name in names if name.startswith(_BATCH)]
 
+    def superseded(self) -> list[str]:
+        """The folders of earlier versions, which no new reader will use."""
+        return [self._folder.path_of(version) for version in self._versions()[:-1]]
+
     def create(self) -> Table:
         """Create the table, empty, unless it exists."""
         if self.exists():
@@ -199,6 +206,16 @@ class KeyedTable(_VersionedFolder):
         """The mark given to the latest write that had one."""
         return self._state(self._version())["mark"]
 
+    def superseded(self) -> list[str]:
+        """The folders of earlier versions, or of their rewritten periods, which no new reader will use."""
+        *earlier, newest = self._versions() or [None]
+        live = {(version, f"{_PERIOD}={period}") for period, version in self._versions_by_period(newest).items()}
+        folders = []
+        for version in earlier:
+            periods = {(version, name) for name in self._folder.names(version)}
+            folders += sorted(periods - live) if periods & live else [(version,)]
+        return [self._folder.path_of(*names) for names in folders]
+
     def periods_of(self, rows: DataFrame) -> list[str]:
         """The periods that ``rows`` fall in. The calendar bounds their number."""
         if not self._dated:

@@ -20,6 +20,9 @@ from closecall.sources.tables import DEFAULT_PERIOD, KeyedTable, Table
 RAW, STAGING, MART = "raw", "staging", "mart"
 LAYERS = (RAW, STAGING, MART)
 
+# The folder of the tables that merges and streams keep current.
+CURRENT = "current"
+
 
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -77,7 +80,13 @@ class Warehouse:
     def keyed(self, name: str, schema: StructType | str, dated_by: Column | str | None = None) -> KeyedTable:
         """A table under ``root/current`` that merges keep current. It is read through the object returned."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return KeyedTable(self.spark, self.root.path_of("current", name), schema, dated_by, self._merge_period)
+        return KeyedTable(self.spark, self.root.path_of(CURRENT, name), schema, dated_by, self._merge_period)
+
+    def superseded(self) -> list[str]:
+        """Every folder that only earlier readers can still be using, for a retention job to remove."""
+        tables = [self.table(layer, name) for layer in LAYERS for name in self.root.names(layer)]
+        keyed = [self.keyed(name, StructType()) for name in self.root.names(CURRENT)]
+        return [folder for table in (*tables, *keyed) for folder in table.superseded()]
 
     def attach(self, layer: str, name: str, location: str, schema: StructType) -> None:
         """Publish the Parquet files at ``location`` under a name, without copying them."""

@@ -47,7 +47,8 @@ class StreamJob(ABC):
             name: self.spark.readStream.schema(schema).options(**options).parquet(f"{landing_dir}/{name}")
             for name, schema in self.inputs.items()
         }
-        writer = self.writer(streams).option("checkpointLocation", self.warehouse.root.path_of("checkpoints", self.name))
+        checkpoint = self.warehouse.root.path_of("checkpoints", self.name)
+        writer = self.writer(streams).option("checkpointLocation", checkpoint)
         return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
 
@@ -64,7 +65,8 @@ class MergingJob(StreamJob):
             batches = [rows.where(F.col("_input") == name).select(schema.names) for name, schema in self.inputs.items()]
             self.apply(batch_id, *batches)
 
-        return stack(rows.withColumn("_input", F.lit(name)) for name, rows in streams.items()).writeStream.foreachBatch(split)
+        tagged = stack(rows.withColumn("_input", F.lit(name)) for name, rows in streams.items())
+        return tagged.writeStream.foreachBatch(split)
 
     def batch_name(self, batch_id: int) -> str:
         """The name under which a batch appends to tables."""

@@ -53,9 +53,11 @@ class NewsDaily(StreamJob):
     name = "news_daily"
     inputs = {"raw_news": subset(RAW_NEWS, "symbol", "published_at")}
 
+    _SCHEMA = "symbol string, date date, articles_1d bigint, articles_3d bigint"
+
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._days = warehouse.keyed("news_daily", "symbol string, date date, articles_1d bigint, articles_3d bigint", "date")
+        self._days = warehouse.keyed("news_daily", self._SCHEMA, "date")
 
     def writer(self, streams: Mapping[str, DataFrame]) -> DataStreamWriter:
         counts = news_daily_counts(streams["raw_news"].dropna())

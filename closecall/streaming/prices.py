@@ -88,7 +88,8 @@ class QualityMonitor(MergingJob):
         super().__init__(warehouse)
         counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
         self._report = warehouse.keyed("price_load_quality", f"load_date date, {counts}")
-        self._originals = warehouse.keyed("bar_originals", "symbol string, ts bigint, load_date date", epoch_to_date("ts"))
+        originals = "symbol string, ts bigint, load_date date"
+        self._originals = warehouse.keyed("bar_originals", originals, epoch_to_date("ts"))
 
     def apply(self, batch_id: int, bars: DataFrame) -> None:
         bars = bars.select(*BAR_KEY, date_of("load_ts").alias("load_date"))

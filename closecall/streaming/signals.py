@@ -15,7 +15,7 @@ from closecall.operators.serving import latest_metrics, predictions_with_qc
 from closecall.operators.versions import daily_closes, final_predictions, merged_by, newest_predictions, usable_bars
 from closecall.schemas import DAILY_CLOSES, MODEL_METRICS, PREDICTIONS, TRAINING_FEATURES, subset
 from closecall.session import run_together
-from closecall.sources.warehouse import Warehouse
+from closecall.sources.warehouse import CURRENT, Warehouse
 from closecall.streaming.job import MergingJob, StreamJob, has_applied
 from closecall.streaming.prices import CLOSE_COLUMNS
 
@@ -35,8 +35,8 @@ class ScoreFeatures(StreamJob):
     def __init__(self, warehouse: Warehouse, models: DataFrame):
         super().__init__(warehouse)
         self._models = models
-        warehouse.root.create("current", "scored_features")
-        self._output = warehouse.root.path_of("current", "scored_features")
+        warehouse.root.create(CURRENT, "scored_features")
+        self._output = warehouse.root.path_of(CURRENT, "scored_features")
 
     def writer(self, streams: Mapping[str, DataFrame]) -> DataStreamWriter:
         scored = score_rows(streams["training_features"], self._models).select(self._SCHEMA.names)
@@ -95,7 +95,8 @@ class HitRates(MergingJob):
         super().__init__(warehouse)
         self._final = warehouse.keyed("final_predictions", self.inputs["ml_predictions_daily"], "date")
         self._closes = warehouse.keyed("daily_closes", DAILY_CLOSES, "date")
-        self._scorecard = warehouse.keyed("hit_rates", "model_version string, date date, n_resolved bigint, n_correct bigint")
+        scorecard = "model_version string, date date, n_resolved bigint, n_correct bigint"
+        self._scorecard = warehouse.keyed("hit_rates", scorecard)
 
     def apply(self, batch_id: int, predictions: DataFrame, prices: DataFrame) -> None:
         bars = usable_bars(prices)
@@ -115,7 +116,8 @@ class HitRates(MergingJob):
     def _earliest_change(predictions: DataFrame, bars: DataFrame, closes: DataFrame) -> dt.date | None:
         """A new close also decides the prediction made on its symbol's previous close, however long ago."""
         earlier = closes.where(F.col("date") < bars.agg(F.min("date")).scalar())
-        previous = only_symbols(earlier.groupBy("symbol").agg(F.max("date").alias("date")), bars.select("symbol").distinct())
+        last_closes = earlier.groupBy("symbol").agg(F.max("date").alias("date"))
+        previous = only_symbols(last_closes, bars.select("symbol").distinct())
         return stack(rows.select("date") for rows in (previous, bars, predictions)).agg(F.min("date")).first()[0]
 
     def read(self) -> DataFrame:

@@ -131,4 +131,7 @@ class Trained(NamedTuple):
 def train(rows):
     """Every eligible symbol's model."""
     newest = latest(rows)
-    return [Trained(symbol, fit(early).tolist(), early, late, newest.get(symbol)) for symbol, (early, late) in splits(rows).items()]
+    return [
+        Trained(symbol, fit(early).tolist(), early, late, newest.get(symbol))
+        for symbol, (early, late) in splits(rows).items()
+    ]

@@ -64,10 +64,12 @@ class _Maker:
 
     def article(self, date):
         moment = _midnight(date) + dt.timedelta(minutes=self.random.choice([0, 30, 60, 120, 181, 1410, 1439]))
-        record = {"datetime": self.mostly(epoch(moment), None, 0, share=0.04), "headline": self.random.choice(HEADLINES)}
+        record = {"datetime": self.mostly(epoch(moment), None, 0, share=0.04)}
+        record["headline"] = self.random.choice(HEADLINES)
         record["url"] = self.mostly(f"https://news.example/{self.random.randrange(900)}", None, "", 5)
         record["source"] = self.mostly("Wire", None, "", {"name": "nested"})
-        return record | self.mostly({}, {"meta": {"url": "inner"}}, {"tags": [1], "URL": "x"}, {"paid": True, "id": 1.5})
+        extras = [{"meta": {"url": "inner"}}, {"tags": [1], "URL": "x"}, {"paid": True, "id": 1.5}]
+        return record | self.mostly({}, *extras)
 
     def raw_article(self):
         date = self.date()
@@ -97,7 +99,8 @@ class _Maker:
         time = f"{self.date()} 00:00:00{self.random.choice(['-04:00', '+09:00'])}"
         odd_times = [None, "n/a", "2025-09-31 00:00:00-04:00", "2025-09-02T00:00:00Z", time + " ", time[:19]]
         prices = {name: self.number(9, 9.3) for name in ("open", "high", "low", "close")}
-        return prices | {"symbol": self.symbol(), "bar_time": self.mostly(time, *odd_times), "volume": self.mostly(5, None, 2)}
+        bar = {"symbol": self.symbol(), "bar_time": self.mostly(time, *odd_times), "volume": self.mostly(5, None, 2)}
+        return bar | prices
 
     def price_body(self, tidy):
         times = [epoch(_midnight(TODAY)) - 86_400 * back for back in range(60)]
@@ -116,7 +119,8 @@ class _Maker:
         periods = ["2025-09-15", "2025-06-30"] + ([] if tidy else ["2025-09-15", None, "2025-02-30", "2025-6-30", ""])
         numbers = [None, 0, -0.5, 1.25, 2]
         keys = ("actual", "estimate", "surprisePercent")
-        return json.dumps([{"period": period} | {key: self.random.choice(numbers) for key in keys} for period in periods])
+        records = [{"period": period} | {key: self.random.choice(numbers) for key in keys} for period in periods]
+        return json.dumps(records)
 
     def responses(self, make_body):
         symbols = SYMBOLS * 3 + ["HOT"] * 12

@@ -192,7 +192,8 @@ def pooled_model(result, data_dir):
     if slow.mixed(train):
         theta = slow.fit(train)
         auc, _ = slow.quality(theta, test)
-        expected = [(row.symbol, row.date, *slow.call(theta, row), auc) for row in slow.latest(_rows(data_dir)).values()]
+        latest = slow.latest(_rows(data_dir)).values()
+        expected = [(row.symbol, row.date, *slow.call(theta, row), auc) for row in latest]
     assert_rows(result, expected, TOLERANCE)
 
 
@@ -213,7 +214,8 @@ def challenger_model(result, data_dir):
 
 def symbol_clusters(result, data_dir):
     rows = result.collect()
-    means = {symbol: np.mean([row.x for row in rows], axis=0) for symbol, rows in slow.histories(_rows(data_dir)).items()}
+    histories = slow.histories(_rows(data_dir))
+    means = {symbol: np.mean([row.x for row in history], axis=0) for symbol, history in histories.items()}
     assert_rows([row[:3] for row in rows], [(symbol, mean[2], mean[3]) for symbol, mean in means.items()])
     if rows:
         assert_settled(np.array([row[1:3] for row in rows]), np.array([row.cluster for row in rows]))
@@ -231,7 +233,8 @@ def assert_settled(traits, clusters):
 
 def calibrate_probabilities(result, data_dir):
     versions = defaultdict(list)
-    for version, p_up, outcome in run_sql(shared_sql.RESOLVED_PREDICTIONS, data_dir).select("model_version, p_up, outcome").fetchall():
+    resolved = run_sql(shared_sql.RESOLVED_PREDICTIONS, data_dir)
+    for version, p_up, outcome in resolved.select("model_version, p_up, outcome").fetchall():
         versions[version].append(slow.Example("", None, (p_up,), outcome))
     expected = []
     for version, rows in versions.items():

@@ -101,7 +101,8 @@ def stop_before_commit(table_name):
             raise Stopped(table_name)
         commit(folder, *names)
 
-    with mock.patch.object(Folder, "commit", failing), pytest.raises((Stopped, StreamingQueryException), match=table_name):
+    stops = pytest.raises((Stopped, StreamingQueryException), match=table_name)
+    with mock.patch.object(Folder, "commit", failing), stops:
         yield
 
 
@@ -130,20 +131,23 @@ def run_sql(sql, data_dir):
 
 def _sort_key(row):
     exact = [repr(value) for value in row if value is not None and not isinstance(value, float)]
-    inexact = [(math.isnan(value), float(f"{value:.9g}") if abs(value) > 1e-12 else 0) for value in row if isinstance(value, float)]
+    floats = [value for value in row if isinstance(value, float)]
+    inexact = [(math.isnan(value), float(f"{value:.9g}") if abs(value) > 1e-12 else 0) for value in floats]
     return exact, [value is None for value in row], inexact
 
 
 def _same(left, right, tolerance):
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(left) and math.isnan(right))
+        both_nan = math.isnan(left) and math.isnan(right)
+        return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
     return left == right
 
 
 def assert_rows(actual, expected, tolerance=1e-11):
     """Both sides, DataFrames or sequences of tuples, hold the same rows in any order."""
     actual, expected = (
-        sorted(map(tuple, side.collect() if hasattr(side, "collect") else side), key=_sort_key) for side in (actual, expected)
+        sorted(map(tuple, side.collect() if hasattr(side, "collect") else side), key=_sort_key)
+        for side in (actual, expected)
     )
     for found, wanted in zip(actual, expected):
         same = len(found) == len(wanted) and all(_same(*pair, tolerance) for pair in zip(found, wanted))

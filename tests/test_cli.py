@@ -39,7 +39,19 @@ def test_overlapping_loads_fail_the_checks_and_block_training(run, messy_dir, ca
     assert "Training is blocked by unique(symbol,date) on features_daily" in capsys.readouterr().err
 
 
-@pytest.mark.parametrize("command", ["load", "update-features", "upsert earnings --with-history", "refresh --night 2025-09-30"])
+@pytest.mark.parametrize(
+    "command",
+    [
+        "audit",
+        "calibrate",
+        "load",
+        "refresh --night 2025-09-30",
+        "train --model pooled",
+        "update-features",
+        "upsert earnings --with-history",
+        "validate-bars",
+    ],
+)
 def test_maintenance_commands_write_their_tables(run, messy_dir, tmp_path, command):
     assert run(*command.split(), "--input", messy_dir) == 0
     assert list((tmp_path / "warehouse").glob("*/*/version-*/*/*.parquet"))

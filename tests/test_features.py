@@ -12,7 +12,7 @@ from closecall.operators.versions import resolve_loads
 from closecall.plans import checks, publish
 from closecall.plans.incremental import IncrementalFeatures
 from closecall.queries import marts_sql, quality_sql
-from closecall.schemas import RawTables
+from closecall.schemas import RAW_TABLE_NAMES, RawTables
 from closecall.sources.inputs import read_raw_tables
 from tests.support import NAN, article, assert_matches_sql, assert_rows, at, bar, day, report, stop_before_commit, table
 
@@ -23,7 +23,7 @@ REPORTS = [report("AAA", "01-04", 1.5, 1.2), report("AAA", "01-07", surprise=7.5
 
 
 def raw_tables(spark, prices=(), news=(), earnings=()):
-    return RawTables(table(spark, "raw_prices", prices), table(spark, "raw_news", news), table(spark, "raw_earnings", earnings))
+    return RawTables(*[table(spark, name, rows) for name, rows in zip(RAW_TABLE_NAMES, (prices, news, earnings))])
 
 
 def test_a_week_of_features(spark):
@@ -61,7 +61,8 @@ def test_the_surprise_is_supplied_or_computed_against_the_signed_consensus(spark
 
 def test_a_zero_or_missing_close_gives_no_return(spark):
     bars = [bar("A", f"01-0{number}", close) for number, close in enumerate([0.0, 10.0, NAN, 10.0, 5.0], start=1)]
-    assert [row.ret_d1 for row in price_fact(table(spark, "raw_prices", bars)).sort("date").collect()] == [None] * 4 + [-0.5]
+    fact = price_fact(table(spark, "raw_prices", bars))
+    assert [row.ret_d1 for row in fact.sort("date").collect()] == [None] * 4 + [-0.5]
 
 
 def test_a_later_bar_never_changes_an_earlier_price_row(spark):
@@ -72,20 +73,18 @@ def test_a_later_bar_never_changes_an_earlier_price_row(spark):
 @pytest.mark.parametrize(
     ("added", "failures"),
     [
-        pytest.param({"news": NEWS[:1]}, [], id="repeated article"),
-        pytest.param(
-            {"prices": BARS[:1]}, [("stg_prices", "symbol,trade_time"), ("features_daily", "symbol,date")], id="repeated bar"
-        ),
-        pytest.param({"prices": [bar("AAA", "01-02", 1, hour=6)]}, [("features_daily", "symbol,date")], id="second bar"),
-        pytest.param({"earnings": REPORTS[:1]}, [("features_daily", "symbol,date")], id="repeated report"),
-        pytest.param(
-            {"news": [article("AAA", None)]}, [("stg_news", "published_at"), ("fct_news_daily", "date")], id="undated article"
-        ),
+        ({"news": NEWS[:1]}, []),
+        ({"prices": BARS[:1]}, [("stg_prices", "symbol,trade_time"), ("features_daily", "symbol,date")]),
+        ({"prices": [bar("AAA", "01-02", 1, hour=6)]}, [("features_daily", "symbol,date")]),
+        ({"earnings": REPORTS[:1]}, [("features_daily", "symbol,date")]),
+        ({"news": [article("AAA", None)]}, [("stg_news", "published_at"), ("fct_news_daily", "date")]),
     ],
+    ids=["repeated article", "repeated bar", "second bar", "repeated report", "undated article"],
 )
 def test_each_fault_fails_its_own_checks(spark, added, failures):
     week = {"prices": BARS, "news": NEWS, "earnings": REPORTS}
-    verdict = checks.check_unpublished(raw_tables(spark, **{feed: rows + added.get(feed, []) for feed, rows in week.items()}))
+    raw = raw_tables(spark, **{feed: rows + added.get(feed, []) for feed, rows in week.items()})
+    verdict = checks.check_unpublished(raw)
     assert_rows(verdict.report.where("failures = 1").select("relation", "column_names"), failures)
     assert verdict.report.where("passed").count() == 16 - len(failures)
     assert verdict.allows_training == (not failures)

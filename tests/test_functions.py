@@ -68,20 +68,23 @@ def test_periods(spark):
 def test_weekdays_between_match_counting_them(spark):
     days = [day("1969-12-20") + dt.timedelta(days=offset) for offset in range(25)]
     pairs = [(first, last) for first in range(25) for last in range(first + 1, 25)]
-    found = evaluate(spark, lambda ends: times.weekdays_between(ends[0], ends[1]), [[days[i], days[j]] for i, j in pairs])
+    spans = [[days[first], days[last]] for first, last in pairs]
+    found = evaluate(spark, lambda ends: times.weekdays_between(ends[0], ends[1]), spans)
     assert found == [sum(date.weekday() < 5 for date in days[first + 1 : last]) for first, last in pairs]
 
 
 def test_only_one_complete_value_is_json(spark):
     complete = ["null", " [1]\n", '"text"', "7", '{"a": 1, "a": 2}']
-    broken = [None, "", " ", "[1", "[1] x", "[1][2]", "[1],[2]", "[1]]", "[1,]", "{'a': 1}", '["\\q"]', "[NaN]", '["a\nb"]']
+    broken = [None, "", " ", "[1", "[1] x", "[1][2]", "[1],[2]", "[1]]", "[1,]"]
+    broken += ["{'a': 1}", '["\\q"]', "[NaN]", '["a\nb"]']
     assert_maps(spark, documents.is_complete_json, dict.fromkeys(complete, True) | dict.fromkeys(broken, False))
     assert_maps(spark, lambda text: documents.is_complete_json(text, allow_nan=True), {"[NaN]": True})
 
 
 def test_only_top_level_strings_are_read(spark):
     strings = {'{"url": "\\u00e9 "}': "é ", '{"url": ""}': "", '{"url": "null"}': "null", '{"url": "5"}': "5"}
-    others = ['{"url": 5}', '{"url": null}', '{"URL": "a"}', '{"m": {"url": "a"}}', '[{"url": "a"}]', '{"url": "a"', None]
+    others = ['{"url": 5}', '{"url": null}', '{"URL": "a"}', '{"m": {"url": "a"}}']
+    others += ['[{"url": "a"}]', '{"url": "a"', None]
     assert_maps(spark, lambda text: documents.top_level_strings(text, "url")["url"], strings | dict.fromkeys(others))
 
 

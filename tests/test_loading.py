@@ -124,7 +124,8 @@ def test_an_extracted_bar_is_in_the_bounded_response_stored_with_it(spark, wareh
     for _ in range(2):
         raw = ingest.extract_prices(warehouse, input_path(messy_dir, "provider_bars"), None, "max", RUN_TIME)
     stored = raw.read().collect()
-    assert len(stored) + warehouse.quarantine("provider_bars").read().count() == read_input(spark, messy_dir, "provider_bars").count()
+    unreadable = warehouse.quarantine("provider_bars").read()
+    assert len(stored) + unreadable.count() == read_input(spark, messy_dir, "provider_bars").count()
     for row in stored:
         body = json.loads(row.raw_payload)
         assert (row.ts, row.volume) in zip(body["t"], body["v"]) and len(body["t"]) <= 16

@@ -1,6 +1,5 @@
 """Peer groups against brute force, and estimates on distributions that strain them."""
 
-import datetime as dt
 import json
 import random
 
@@ -25,7 +24,8 @@ def test_peer_groups_do_not_depend_on_which_articles_count_as_wide(spark, tmp_pa
     monkeypatch.setattr(peers, "_BLOCK_SIZE", 3)
     draw = random.Random(5)
     symbols = [f"S{number:02d}" for number in range(60)]
-    rows = filings("wrap", symbols) + [row for url in "xyz" for row in filings(url, ["T1", "T2", "T3", "T4", "T5", "S00"])]
+    clique = ["T1", "T2", "T3", "T4", "T5", "S00"]
+    rows = filings("wrap", symbols) + [row for url in "xyz" for row in filings(url, clique)]
     for number in range(70):
         start = draw.randrange(52)
         rows += filings(f"story-{number}", draw.sample(symbols[start : start + 9], draw.choice([2, 2, 2, 3, 6])))
@@ -68,8 +68,9 @@ def test_the_rolling_auc_holds_its_bound_when_scores_bunch_together(spark):
 
 def test_dominant_symbols_are_found_among_more_symbols_than_the_sketch_holds(spark):
     share = F.col("id") % 1_000
-    symbol = F.when(share < 300, "BIG").when(share < 310, "EDGE").when(share < 314, "SMALL").otherwise(F.col("id").cast("string"))
-    news = spark.range(0, 300_000, 1, 8).select(symbol.alias("symbol"), F.lit(dt.date(2024, 1, 9)).alias("published_at"))
+    named = F.when(share < 300, "BIG").when(share < 310, "EDGE").when(share < 314, "SMALL")
+    symbol = F.coalesce(named, F.col("id").cast("string"))
+    news = spark.range(0, 300_000, 1, 8).select(symbol.alias("symbol"), F.lit(day("01-09")).alias("published_at"))
     found = {row.symbol: row.articles for row in sketches.top_news_symbols(news).collect()}
     assert found == pytest.approx({"BIG": 90_000, "EDGE": 3_000}, abs=300)
 

@@ -61,13 +61,15 @@ def test_both_solvers_agree_with_spark_ml(features):
     options = {"labelCol": LABEL, "weightCol": "weight", "standardization": False, "tol": 1e-14}
     model = LogisticRegression(regParam=1 / rows.count(), **options).fit(vectors)
     for fitted in (logistic.fit_small_models(rows), logistic.fit_large_models(rows, "symbol")):
-        assert_rows(fitted.select(logistic.parameter_columns()), [(model.intercept, *model.coefficients)], tolerance=1e-6)
+        parameters = fitted.select(logistic.parameter_columns())
+        assert_rows(parameters, [(model.intercept, *model.coefficients)], tolerance=1e-6)
 
 
 def test_large_models_are_all_fitted_when_they_take_several_waves(features, monkeypatch):
     monkeypatch.setattr(logistic, "_MODELS_PER_WAVE", 2)
     rows = dataset.training_rows(per_symbol.split_features(features)).where("symbol IN ('EDGE', 'FLAT', '📈')")
-    assert_rows(logistic.fit_large_models(rows, "symbol"), logistic.fit_small_models(rows).drop("n_train"), tolerance=1e-7)
+    expected = logistic.fit_small_models(rows).drop("n_train")
+    assert_rows(logistic.fit_large_models(rows, "symbol"), expected, tolerance=1e-7)
 
 
 @examples(deadline=None, max_examples=300, database=None, derandomize=True)
@@ -117,7 +119,8 @@ def test_a_failure_that_escapes_the_quarantine_stops_the_run_before_training(war
 def test_the_challenger_ignores_test_labels_and_is_saved_and_logged(spark, warehouse, features):
     run = RunSettings(RUN.run_time, pooled.CHALLENGER_VERSION)
     scored = training.train_challenger(warehouse, features, run).drop(LABEL)
-    flipped = features.withColumn(LABEL, F.when(dataset.in_last_days(features), 1 - F.col(LABEL)).otherwise(F.col(LABEL)))
+    label = F.col(LABEL)
+    flipped = features.withColumn(LABEL, F.when(dataset.in_last_days(features), 1 - label).otherwise(label))
     assert_rows(training.train_challenger(Warehouse.scratch(spark), flipped.repartition(3), run).drop(LABEL), scored)
 
     saved = PipelineModel.load(warehouse.root.path_of("models", run.name))
@@ -127,6 +130,16 @@ def test_the_challenger_ignores_test_labels_and_is_saved_and_logged(spark, wareh
     assert logged.model_version == pooled.CHALLENGER_VERSION and logged.auc > 0.6
 
 
+def test_calibrated_probabilities_average_to_the_true_up_rate(spark):
+    resolved = spark.range(1_000).select(
+        F.when(F.col("id") < 900, "v1").otherwise("never up").alias("model_version"),
+        (0.4 + F.col("id") % 20 / 100).alias("p_up"),
+        ((F.col("id") % 20 >= 16) & (F.col("id") < 900)).cast("int").alias("outcome"),
+    )
+    calibrated = pooled.apply_calibration(resolved, pooled.fit_calibration(resolved))
+    assert_rows(calibrated.groupBy("model_version").avg("p_calibrated"), [("v1", 0.2), ("never up", None)], 1e-9)
+
+
 def test_pooled_models_need_both_labels(warehouse, features):
     one_label = features.withColumn(LABEL, F.lit(1))
     assert training.train_pooled_model(warehouse, one_label, RUN).isEmpty()
@@ -136,6 +149,6 @@ def test_pooled_models_need_both_labels(warehouse, features):
 @pytest.mark.parametrize("distinct_points", [1, 3, 6])
 def test_no_cluster_is_empty_when_points_repeat(spark, distinct_points):
     volatility = F.least(F.col("id"), F.lit(distinct_points - 1)) * 0.1
-    rows = spark.range(500).select(F.col("id").alias("symbol"), volatility.alias("vol_20d"), F.lit(0.3).alias("articles_1d"))
+    rows = spark.range(500).withColumns({"symbol": F.col("id"), "vol_20d": volatility, "articles_1d": F.lit(0.3)})
     found = np.array(clusters.symbol_clusters(rows, min_rows=1).collect())
     assert_settled(found[:, 1:3], found[:, 3].astype(int))

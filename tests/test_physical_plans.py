@@ -49,7 +49,9 @@ def test_the_feature_mart_reads_no_payload_and_no_headline(spark, data_dir):
     assert not [column for column in ("raw_payload", "headline", "volume") if column in plan]
 
 
-@pytest.mark.parametrize("query", [marts.fct_prices_daily, dashboard.point_in_time_qc, modelling.chronological_split], ids=by_name)
+@pytest.mark.parametrize(
+    "query", [marts.fct_prices_daily, dashboard.point_in_time_qc, modelling.chronological_split], ids=by_name
+)
 def test_all_windows_of_a_query_share_one_shuffle(spark, data_dir, query):
     assert plan_of(query(spark, data_dir)).count("Exchange hashpartitioning") == 1
 
@@ -59,7 +61,9 @@ def test_checks_on_keys_alone_compute_no_window(spark, data_dir):
     assert "Window" not in plan_of(keys)
 
 
-@pytest.mark.parametrize("query", [dashboard.recent_news, dashboard.recent_earnings, dashboard.metric_trend], ids=by_name)
+@pytest.mark.parametrize(
+    "query", [dashboard.recent_news, dashboard.recent_earnings, dashboard.metric_trend], ids=by_name
+)
 def test_panels_keep_only_their_first_rows_before_the_shuffle(spark, data_dir, query):
     below_the_shuffle = plan_of(query(spark, data_dir)).rpartition("Exchange")[2]
     assert "WindowGroupLimit" in below_the_shuffle

@@ -28,7 +28,12 @@ PREDICTIONS = [
     prediction("CCC", "01-08", 0.05),
     prediction("DDD", "01-10", 0.55),
 ]
-METRICS = [metric("AAA", "01-09", 0.9), metric("AAA", "01-10", 0.65), metric("BBB", "01-10", None), metric("CCC", "01-10", 0.85)]
+METRICS = [
+    metric("AAA", "01-09", 0.9),
+    metric("AAA", "01-10", 0.65),
+    metric("BBB", "01-10", None),
+    metric("CCC", "01-10", 0.85),
+]
 
 
 @pytest.fixture
@@ -58,7 +63,9 @@ def test_headline_figures_and_leaderboard(signals):
     assert_rows(leaders, [(1, "AAA", 70.0), (2, "CCC", 5.0)])
 
 
-@pytest.mark.parametrize(("symbol", "counts"), [(None, [4, 6, 4]), ("", [4, 6, 4]), ("AAA", [1, 3, 2]), ("aaa", [0, 0, 0])])
+@pytest.mark.parametrize(
+    ("symbol", "counts"), [(None, [4, 6, 4]), ("", [4, 6, 4]), ("AAA", [1, 3, 2]), ("aaa", [0, 0, 0])]
+)
 def test_the_symbol_filter_is_optional_and_exact(logs, signals, symbol, counts):
     shown = [
         serving.symbol_snapshot(signals, symbol),
@@ -71,8 +78,9 @@ def test_the_symbol_filter_is_optional_and_exact(logs, signals, symbol, counts):
 def test_panels_serve_one_symbol_or_the_newest_overall(spark, messy_dir):
     raw = read_raw_tables(spark, messy_dir)
     articles, earnings = facts.article_fact(raw.news), facts.earnings_fact(raw.earnings)
-    assert_rows(panels.recent_news(articles, "HOT", today=TODAY), panels.recent_news(articles, today=TODAY).where("symbol = 'HOT'"))
-    newest = articles.dropna(subset=["symbol", "published_at"]).select("published_at").sort("published_at", ascending=False)
+    everyone = panels.recent_news(articles, today=TODAY)
+    assert_rows(panels.recent_news(articles, "HOT", today=TODAY), everyone.where("symbol = 'HOT'"))
+    newest = articles.dropna(subset="symbol").select("published_at").sort("published_at", ascending=False)
     assert_rows(panels.recent_news(articles, today=TODAY, per_symbol=False).select("published_at"), newest.take(200))
     assert_rows(panels.recent_earnings(earnings, per_symbol=False).select("place"), [(n,) for n in range(1, 161)])
 

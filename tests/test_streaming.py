@@ -28,7 +28,8 @@ JOBS = [
 
 def halves(inputs):
     """The hostile rows of each input, shuffled and cut in two."""
-    shuffled = {name: random.Random(2).sample(rows, len(rows)) for name, rows in messy_tables().items() if name in inputs}
+    tables = messy_tables()
+    shuffled = {name: random.Random(2).sample(tables[name], len(tables[name])) for name in inputs}
     return [{name: rows[start::2] for name, rows in shuffled.items()} for start in (0, 1)]
 
 
@@ -46,7 +47,7 @@ def forget_last_batch(warehouse, job):
 
 
 @pytest.mark.parametrize(("job", "sql", "commits"), JOBS, ids=[job.name for job, _, _ in JOBS])
-def test_a_stream_is_current_after_each_batch_and_survives_stops(spark, warehouse, messy_dir, tmp_path, job, sql, commits):
+def test_a_stream_stays_current_and_survives_stops(spark, warehouse, messy_dir, tmp_path, job, sql, commits):
     def run():
         job(warehouse).start(landing).awaitTermination()
 
@@ -78,7 +79,8 @@ def test_either_of_two_streams_may_run_ahead(spark, warehouse, messy_dir, tmp_pa
 
 
 def test_each_feature_row_is_scored_once_across_a_stop(spark, warehouse, messy_dir, tmp_path):
-    job = signals.ScoreFeatures(warehouse, fit_models(split_features(read_input(spark, messy_dir, "training_features"))))
+    features = read_input(spark, messy_dir, "training_features")
+    job = signals.ScoreFeatures(warehouse, fit_models(split_features(features)))
     for half in halves(job.inputs):
         land(spark, tmp_path, half)
     job.start(str(tmp_path), max_files=1).awaitTermination()

@@ -11,7 +11,7 @@ from closecall.session import CHECKPOINT_SETTING, run_together, scratch_path, sh
 from closecall.sources.folders import Folder
 from closecall.sources.tables import KeyedTable, SchemaMismatch
 from closecall.sources.warehouse import MART, RAW, Warehouse, append_audited
-from tests.support import assert_rows, at, day, stop_before_commit, table
+from tests.support import assert_rows, at, day, files_under, stop_before_commit, table
 
 
 def test_a_named_batch_is_appended_once(spark, warehouse):
@@ -86,6 +86,18 @@ def test_a_rewrite_can_empty_its_periods_but_not_reach_beyond_them(keyed):
     assert_rows(keyed.read(), [(day("02-05"), 1), (None, 1)])
 
 
+def test_superseded_folders_hold_exactly_the_files_that_are_no_longer_read(spark, warehouse):
+    rows = spark.createDataFrame([(day("01-05"),), (day("07-05"),)], "date date")
+    plain = warehouse.table(RAW, "plain").replace(rows).replace(rows).append(rows)
+    merged = warehouse.keyed("merged", rows.schema, "date").replace(rows).replace(rows)
+    merged.merge(rows.where("month(date) = 7"), lambda stored, new: stored.union(new))
+
+    superseded = tuple(folder.removeprefix("file:") + "/" for folder in warehouse.superseded())
+    files = [str(path) for path in files_under(warehouse) if path.suffix == ".parquet"]
+    in_use = {path.removeprefix("file://") for stored in (plain, merged) for path in stored.read().inputFiles()}
+    assert {path for path in files if not path.startswith(superseded)} == in_use < set(files)
+
+
 def test_a_keyed_table_keeps_the_period_that_it_began_with(spark, tmp_path, keyed):
     reopened = KeyedTable(spark, tmp_path, keyed.schema, "date", "year")
     assert sorted(reopened.periods_of(reopened.read())) == ["2024-01-01", "2024-02-01", "undated"]
