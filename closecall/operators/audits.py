@@ -12,7 +12,8 @@ from closecall.functions.times import date_of, epoch_to_date, midnight, weekdays
 from closecall.operators.facts import by_symbol_and_date
 from closecall.operators.responses import price_arrays
 from closecall.operators.selection import stack
-from closecall.operators.series import hot_keys, with_neighbours, with_running
+from closecall.operators.series import with_neighbours, with_running
+from closecall.operators.skew import hot_keys
 from closecall.operators.versions import BAR_KEY, usable_bars
 from closecall.schemas import RawTables
 

@@ -9,7 +9,8 @@ from closecall.functions.columns import ascending, present
 from closecall.functions.numeric import nan_to_null
 from closecall.functions.times import month_of, offset_time_to_epoch, period_start
 from closecall.operators.responses import PRICE_ARRAYS
-from closecall.operators.series import hot_keys, task_count, with_running
+from closecall.operators.series import with_running
+from closecall.operators.skew import hot_keys, task_count
 from closecall.schemas import BAR_VALUES, PRICE_COLUMNS
 
 DEFAULT_PROVIDER = "export"

@@ -8,6 +8,7 @@ and never holds more edges than it was given.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closecall.operators.skew import join_summary
 from closecall.session import pin
 
 
@@ -18,11 +19,12 @@ def _hang_on_least(edges: DataFrame) -> DataFrame:
         return links.groupBy("node").agg(F.min("parent").alias("least"))
 
     grandparents = least_parents(edges).withColumnRenamed("node", "parent")
-    lifted = edges.join(grandparents, "parent", "left").select("node", F.coalesce("least", "parent").alias("parent"))
+    lifted = join_summary(edges, grandparents, "parent", "left")
+    lifted = lifted.select("node", F.coalesce("least", "parent").alias("parent"))
     # A node keeps its least parent, and its other parents are hung on that one.
     child = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    rehung = lifted.join(least_parents(lifted), "node").select(child.alias("node"), F.col("least").alias("parent"))
-    return rehung.distinct()
+    rehung = join_summary(lifted, least_parents(lifted), "node")
+    return rehung.select(child.alias("node"), F.col("least").alias("parent")).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -8,7 +8,8 @@ from closecall.functions.columns import ascending
 from closecall.functions.documents import top_level_strings
 from closecall.functions.numeric import finite, relative_change
 from closecall.functions.times import date_of, epoch_to_date
-from closecall.operators.series import hot_keys, with_neighbours
+from closecall.operators.series import with_neighbours
+from closecall.operators.skew import hot_keys
 from closecall.operators.staging import stage_earnings
 from closecall.schemas import BAR_VALUES
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from closecall.defaults import LABEL
 from closecall.functions.columns import ascending, present
 from closecall.operators.facts import earnings_fact, enrich_closes, news_daily_fact
-from closecall.operators.series import hot_keys, salted_left_join, with_neighbours
+from closecall.operators.series import with_neighbours
+from closecall.operators.skew import hot_keys, salted_left_join
 from closecall.schemas import FEATURE_MART, RawTables
 
 _DAY = ["symbol", "date"]
@@ -16,12 +17,12 @@ _COUNTS = ["articles_1d", "articles_3d"]
 _RECORD_WEIGHT = 250
 
 
-def join_news(bars: DataFrame, news_daily: DataFrame, hot: Column | None = None) -> DataFrame:
+def join_news(bars: DataFrame, news_daily: DataFrame, hot: Column | None) -> DataFrame:
     """Give each bar the article counts of its exact date. Both are 0 on a date without news."""
     return salted_left_join(bars, news_daily.select(*_DAY, *_COUNTS), _DAY, hot).fillna(0, _COUNTS)
 
 
-def join_earnings(bars: DataFrame, earnings: DataFrame, hot: Column | None = None) -> DataFrame:
+def join_earnings(bars: DataFrame, earnings: DataFrame, hot: Column | None) -> DataFrame:
     """Give each enriched bar the surprise reported for its exact date; nothing carries forward.
 
     A bar with several earnings records becomes several rows in order of surprise. ``next_close``

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closecall.defaults import UP_THRESHOLD
-from closecall.operators.series import hot_keys, with_running
+from closecall.operators.series import with_running
+from closecall.operators.skew import hot_keys
 from closecall.session import pin
 
 

@@ -13,8 +13,9 @@ from closecall.functions.numeric import finite, total
 from closecall.functions.signals import passes_quality
 from closecall.functions.times import epoch_to_date
 from closecall.operators.selection import stack
-from closecall.operators.series import hot_keys, with_neighbours, with_running
+from closecall.operators.series import with_neighbours, with_running
 from closecall.operators.serving import last_trained_at
+from closecall.operators.skew import hot_keys
 from closecall.session import pin
 
 DRIFT_BINS = 10

@@ -10,6 +10,7 @@ from closecall.functions.signals import confidence_band, predicted_label
 from closecall.functions.times import month_of
 from closecall.operators.metrics import area_under_points, classification_metrics, roc_points
 from closecall.operators.selection import stack
+from closecall.operators.skew import join_summary
 from closecall.operators.versions import PREDICTION_KEY
 
 SWEEP_PERCENTS = range(5, 100, 5)
@@ -53,7 +54,7 @@ def version_roc_curve(resolved: DataFrame) -> DataFrame:
     """Each model version's exact ROC curve over all symbols, one point per distinct score."""
     points = roc_points(resolved, ["model_version"], "outcome", large_groups=True)
     areas = points.groupBy("model_version").agg(area_under_points().alias("auc"))
-    return points.join(areas, "model_version").select(
+    return join_summary(points, areas, "model_version").select(
         "model_version", "point", F.col("p_up").alias("threshold"), "true_positives", "false_positives", "auc"
     )
 

@@ -16,6 +16,7 @@ from closecall.functions.columns import present
 from closecall.functions.documents import top_level_strings
 from closecall.operators.components import connected_components
 from closecall.operators.selection import stack, top_per_key
+from closecall.operators.skew import join_summary
 from closecall.session import pin
 
 MIN_SHARED_ARTICLES = 3
@@ -36,7 +37,7 @@ def news_peer_groups(
     link = top_level_strings("raw_payload", "url")["url"]
     filings = pin(raw_news.where(present("symbol")).select("symbol", link.alias("url")).distinct())
     widths = filings.where(F.col("url") != "").groupBy("url").agg(F.count("*").alias("width"))
-    shared = pin(filings.join(widths.where(F.col("width") > 1), "url"))
+    shared = pin(join_summary(filings, widths.where(F.col("width") > 1), "url"))
 
     pairs = _narrow_pairs(shared.where(F.col("width") <= max_narrow))
     wide = shared.where(F.col("width") > max_narrow)
@@ -54,7 +55,7 @@ def news_peer_groups(
         .select("symbol", "n_peers", F.coalesce("component", "symbol").alias("group_symbol"))
     )
     sizes = members.groupBy("group_symbol").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "group_symbol").select("symbol", "n_peers", "group_symbol", "group_size")
+    return join_summary(members, sizes, "group_symbol").select("symbol", "n_peers", "group_symbol", "group_size")
 
 
 def _narrow_pairs(narrow: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def _cohorts(wide: DataFrame) -> DataFrame:
     parts = [F.bit_xor(F.conv(F.substring(digest, start, 15), 16, 10).cast("long")) for start in (1, 16, 31, 46)]
     signed = wide.groupBy("symbol").agg(F.count("*").alias("articles"), F.struct(*parts).alias("signature"))
     named = signed.groupBy("signature").agg(F.min("symbol").alias("cohort"), F.count("*").alias("size"))
-    return signed.join(named, "signature").drop("signature")
+    return join_summary(signed, named, "signature").drop("signature")
 
 
 def _candidate_cohort_pairs(holdings: DataFrame, min_shared: int) -> DataFrame:
@@ -87,7 +88,7 @@ def _candidate_cohort_pairs(holdings: DataFrame, min_shared: int) -> DataFrame:
     widest = top_per_key(holdings, ["cohort"], [F.desc("width"), F.desc("url")], min_shared - 1)
     probes = holdings.join(widest, ["cohort", "url"], "left_anti")
     blocks = probes.groupBy("url").agg(F.ceil(F.count("*") / _BLOCK_SIZE).alias("blocks"))
-    probes = probes.join(blocks, "url")
+    probes = join_summary(probes, blocks, "url")
     in_own_block = probes.select(
         "url", F.pmod(F.xxhash64("cohort"), "blocks").alias("block"), F.col("cohort").alias("symbol")
     )

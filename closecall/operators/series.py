@@ -4,7 +4,7 @@ A Spark window sends all rows of a key to one task. That is the cheapest plan wh
 small, and a series of one row per day always is. Stored rows have no such bound: one symbol, or
 one row loaded over and over, may be a third of the table.
 
-``hot_keys`` counts rows per key. Keys within the limit use a plain window. The others are cut into
+Keys that ``skew.hot_keys`` finds to be small enough use a plain window. The others are cut into
 consecutive segments by a range shuffle and each segment is computed by its own task. Only a few
 rows per segment then cross the cuts: its edge rows, or its totals.
 """
@@ -17,54 +17,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from closecall.functions.columns import ColumnOrName
+from closecall.operators.skew import task_count
 from closecall.session import pin
 
-GROUP_LIMIT_SETTING = "spark.closecall.maxRowsPerGroup"
-DEFAULT_GROUP_LIMIT = 250_000
-
-# With more hot keys than this, listing them saves little and every key is treated as hot.
-MAX_LISTED_KEYS = 1_000
-
-# A hot join key is spread over at most this many tasks, each of which gets a copy of its matches.
-MAX_SALTS = 256
-
-
-def hot_keys(rows: DataFrame, *keys: str, weight: int = 1) -> Column | None:
-    """A condition that holds for the rows of keys too large for one task, or None if there are none.
-
-    It reads only the key columns, and stays valid for any table with no more rows per key and for
-    any finer key. ``weight`` is for rows that each cause the work of that many ordinary ones.
-    """
-    limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-    fingerprint = F.xxhash64(*keys)
-    crowded = rows.groupBy(fingerprint.alias("key")).count().where(F.col("count") * weight > limit)
-    listed = [row["key"] for row in crowded.orderBy("key").limit(MAX_LISTED_KEYS + 1).collect()]
-    if not listed:
-        return None
-    return fingerprint.isin(listed) if len(listed) <= MAX_LISTED_KEYS else F.lit(True)
-
-
-def task_count(rows: DataFrame) -> int:
-    """How many tasks hot rows are spread over.
-
-    Stating a number keeps Spark from coalescing them again, which it would do because copies
-    compress to almost nothing.
-    """
-    settings = rows.sparkSession.conf
-    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or settings.get("spark.sql.shuffle.partitions"))
-
-
-def salted_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], hot: Column | None) -> DataFrame:
-    """A left equi-join in which the left rows of ``hot`` keys are shared among many tasks."""
-    if hot is None:
-        return left.join(right, list(keys), "left")
-    tasks = task_count(left)
-    salts = F.when(hot, min(tasks, MAX_SALTS)).otherwise(1)
-    salted = left.withColumn("_salt", F.pmod(F.hash(*left.columns) % salts + F.spark_partition_id(), salts))
-    copies = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.repartition(tasks, *keys, "_salt").join(copies, [*keys, "_salt"], "left").drop("_salt")
-
 
 def _segments(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Sorted rows with their ``_segment`` and a ``_position`` that is consecutive within it.

@@ -12,7 +12,8 @@ from closecall.functions.columns import ascending
 from closecall.functions.numeric import finite, nan_to_null
 from closecall.functions.signals import as_percent, confidence_band, passes_quality
 from closecall.operators.selection import filter_symbol, greatest_per_key, stack
-from closecall.operators.series import hot_keys, with_place, with_running
+from closecall.operators.series import with_place, with_running
+from closecall.operators.skew import hot_keys
 
 LATEST_PREDICTIONS_VIEW = """
     SELECT latest.date, symbol, latest.p_up, latest.pred_label, latest.model_version

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from closecall.operators.facts import earnings_fact, enrich_closes, news_daily_fact
 from closecall.operators.features import assemble_features
 from closecall.operators.quality import Verdict, checks_in, judge, quality_report, validate_bars
-from closecall.operators.series import hot_keys
+from closecall.operators.skew import hot_keys
 from closecall.operators.staging import stage_earnings, stage_news, stage_prices
 from closecall.schemas import RawTables
 from closecall.session import run_together

@@ -15,7 +15,7 @@ from closecall.operators import serving, staging
 from closecall.operators.facts import PRICE_FACT_COLUMNS, article_fact, enrich_prices, news_daily_fact, with_surprise
 from closecall.operators.features import assemble_features, daily_features
 from closecall.operators.selection import stack
-from closecall.operators.series import hot_keys
+from closecall.operators.skew import hot_keys
 from closecall.schemas import INPUT_TABLES, RAW_TABLE_NAMES, RawTables
 from closecall.session import run_together
 from closecall.sources.inputs import input_path

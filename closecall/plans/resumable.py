@@ -13,6 +13,8 @@ from closecall.plans.ingest import Landed, ingest
 from closecall.session import run_together
 from closecall.sources.warehouse import RAW, Warehouse
 
+_CLAIM = "claim"
+
 
 def resume_load(warehouse: Warehouse, landed: Landed, max_nights: int | None = None) -> int:
     """Load every response that isn't loaded yet, and return how many units of work that took.
@@ -24,24 +26,31 @@ def resume_load(warehouse: Warehouse, landed: Landed, max_nights: int | None = N
     """
 
     def load(feed: Feed, responses: DataFrame) -> int:
-        warehouse.table(RAW, feed.raw_table).create()
         units = islice(_unfinished_units(warehouse, feed, responses), max_nights)
         return len([ingest(warehouse, feed, claimed, batch=batch) for batch, claimed in units])
 
     return sum(run_together(warehouse.spark, *[partial(load, feed, responses) for feed, responses in landed.items()]))
 
 
-def _unfinished_units(warehouse: Warehouse, feed: Feed, responses: DataFrame) -> Iterator[tuple[str, DataFrame]]:
+def _claim_new(warehouse: Warehouse, feed: Feed, responses: DataFrame) -> DataFrame:
+    """Add the responses that the ledger doesn't know to it, as one claim, and return the ledger."""
     ledger = warehouse.table(RAW, f"claimed_{feed.landing_table}")
-    unclaimed = responses.join(ledger.read(), "payload_id", "left_anti") if ledger.exists() else responses
-    if not (ledger.exists() and unclaimed.isEmpty()):
-        claim = f"claim{len(ledger.batches()) + 1:06d}"
-        entries = unclaimed.select(F.lit(claim).alias("claim"), date_of("fetched_at").alias("night"), "payload_id")
-        ledger.append(entries, claim)
-
-    claims = ledger.read()
-    outputs = (warehouse.table(RAW, feed.raw_table), warehouse.quarantine(feed.landing_table))
-    finished = set.intersection(*[set(table.batches()) for table in outputs])
+    if ledger.exists():
+        responses = responses.join(ledger.read(), "payload_id", "left_anti")
+        if responses.isEmpty():
+            return ledger.read()
+    claim = f"{_CLAIM}{len(ledger.batches()) + 1:06d}"
+    entries = responses.select(F.lit(claim).alias("claim"), date_of("fetched_at").alias("night"), "payload_id")
+    return ledger.append(entries, claim).read()
+
+
+def _unfinished_units(warehouse: Warehouse, feed: Feed, responses: DataFrame) -> Iterator[tuple[str, DataFrame]]:
+    """The batch name and responses of each claimed night that isn't both loaded and quarantined."""
+    claims, raw = _claim_new(warehouse, feed, responses), warehouse.table(RAW, feed.raw_table).create()
+    finished = set(raw.batches()) & set(warehouse.quarantine(feed.landing_table).batches())
+    if not all(batch.startswith(_CLAIM) for batch in raw.batches()):
+        # Another job, such as a refresh, has written here too and may have loaded some of them.
+        responses = responses.join(raw.read().select("payload_id").distinct(), "payload_id", "left_anti")
     for claim, night in sorted(claims.select("claim", "night").distinct().collect()):
         batch = f"{claim}-{night}"
         if batch not in finished:

@@ -1,12 +1,13 @@
 """Staging, the facts, the feature mart and the steps between them."""
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from closecall.defaults import LABEL
 from closecall.operators import facts, features, staging
-from closecall.operators.series import hot_keys
+from closecall.operators.skew import hot_keys
 from closecall.plans import publish
 from closecall.plans.incremental import IncrementalFeatures
 from closecall.session import run_together
@@ -105,15 +106,21 @@ def fct_news(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.scan(warehouse, "fct_news")
 
 
+def _join_to_bars(spark: SparkSession, data_dir: str, join: Callable[..., DataFrame], fact: DataFrame) -> DataFrame:
+    prices = read_input(spark, data_dir, "raw_prices")
+    hot = hot_keys(prices, "symbol")
+    return join(facts.enrich_closes(prices, hot), fact, hot)
+
+
 def join_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar with the article counts of its date."""
-    joined = features.join_news(_enriched_closes(spark, data_dir), fct_news_daily(spark, data_dir))
+    joined = _join_to_bars(spark, data_dir, features.join_news, fct_news_daily(spark, data_dir))
     return joined.select("symbol", "date", "close", "articles_1d", "articles_3d")
 
 
 def join_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar with each earnings surprise reported for its date."""
-    joined = features.join_earnings(_enriched_closes(spark, data_dir), fct_earnings(spark, data_dir))
+    joined = _join_to_bars(spark, data_dir, features.join_earnings, fct_earnings(spark, data_dir))
     return joined.select("symbol", "date", "close", "surprise_pct")
 
 

@@ -15,6 +15,8 @@ from closecall.streaming.job import StreamJob
 # The first of these that a table has says when its rows arrived.
 _ARRIVAL_COLUMNS = ("fetched_at", "load_ts", "inserted_at", "trained_at", "date")
 
+_UNDELIVERED = "_undelivered"
+
 
 def _delivery(rows: DataFrame, deliveries: int) -> Column:
     """Which of about equally large, consecutive deliveries a row belongs to."""
@@ -28,8 +30,9 @@ def _delivery(rows: DataFrame, deliveries: int) -> Column:
 def replay(job: StreamJob, tables: Mapping[str, DataFrame], landing_dir: str, deliveries: int = 3) -> DataFrame:
     """Land all rows of ``tables`` in their order of arrival, run the job on each delivery and return its output.
 
-    The stream stops after each delivery and resumes from its checkpoint. Afterwards it can go on
-    following ``landing_dir`` for live files.
+    The stream stops after each delivery and resumes from its checkpoint. The tables are divided only
+    once per ``landing_dir``, so a replay that is started again lands just what is left. Afterwards
+    the job can go on following that folder for live files.
     """
     landing = Folder(job.spark, landing_dir)
     draft = landing.draft_name()
@@ -39,10 +42,12 @@ def replay(job: StreamJob, tables: Mapping[str, DataFrame], landing_dir: str, de
         rows.write.parquet(landing.path_of(draft, name), partitionBy="delivery", compression=COMPRESSION)
         landing.create(name)
 
-    run_together(job.spark, *[partial(divide, name) for name in job.inputs])
+    if not landing.holds(_UNDELIVERED):
+        run_together(job.spark, *[partial(divide, name) for name in job.inputs])
+        landing.commit(draft, _UNDELIVERED)
     for delivery in range(deliveries):
         for name in job.inputs:
-            part = f"{draft}/{name}/delivery={delivery}"
+            part = f"{_UNDELIVERED}/{name}/delivery={delivery}"
             if landing.holds(part):
                 landing.commit(part, name, f"replay-{delivery}")
         job.start(landing.path).awaitTermination()

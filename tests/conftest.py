@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from closecall.operators.series import GROUP_LIMIT_SETTING
+from closecall.operators.skew import GROUP_LIMIT_SETTING
 from closecall.session import build_session
 from closecall.sources.warehouse import Warehouse
 from tests.messy import messy_tables

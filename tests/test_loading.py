@@ -154,6 +154,12 @@ def test_a_resumed_load_equals_an_uninterrupted_one(spark, warehouse, messy_dir,
     assert files_under(warehouse) == files
 
 
+def test_a_load_skips_responses_that_another_job_has_loaded(spark, warehouse):
+    ingest.ingest(warehouse, PRICES, landed(spark, price_body()))
+    resume_load(warehouse, {PRICES: landed(spark, price_body(), price_body())})
+    assert_rows(warehouse.scan(RAW, "raw_prices").groupBy("payload_id").count(), [(0, 3), (1, 3)])
+
+
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
 def test_merges_ignore_order_repetition_and_stops(spark, warehouse, messy_dir, feed):
     history, responses = (read_input(spark, messy_dir, name) for name in (feed.raw_table, feed.landing_table))

@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from closecall.operators.series import GROUP_LIMIT_SETTING
+from closecall.operators.skew import GROUP_LIMIT_SETTING
 from closecall.queries.catalog import named_queries
 from tests import model_expectations
 from tests.sql_expectations import STATED_IN_SQL

@@ -7,9 +7,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from closecall.functions.columns import ascending
-from closecall.operators import series
-from closecall.operators.series import hot_keys, salted_left_join, with_neighbours, with_place, with_running
-from tests.support import assert_rows, settings
+from closecall.operators import skew
+from closecall.operators.series import with_neighbours, with_place, with_running
+from closecall.operators.skew import hot_keys, join_summary, salted_left_join
+from tests.support import assert_rows, plan_of, settings
 
 ORDER = ("time", "value")
 
@@ -44,7 +45,7 @@ def test_only_large_groups_are_hot(rows, tiny_groups):
 
 
 def test_too_many_hot_keys_make_all_of_them_hot(rows, tiny_groups, monkeypatch):
-    monkeypatch.setattr(series, "MAX_LISTED_KEYS", 2)
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 2)
     assert rows.where(hot_keys(rows, "key")).count() == rows.count()
 
 
@@ -77,7 +78,7 @@ def test_a_salted_join_equals_a_plain_one(rows, tiny_groups):
 
 def test_a_table_of_identical_rows_is_shared_among_tasks(spark):
     copies = spark.range(0, 8_000, 1, 8).select(*[F.floor(F.col("id") / 8_000).alias(name) for name in ("key", *ORDER)])
-    with settings(spark, {series.GROUP_LIMIT_SETTING: "100", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, {skew.GROUP_LIMIT_SETTING: "100", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         hot = hot_keys(copies, "key")
         for result in (
             with_neighbours(copies, ["key"], ORDER, neighbourhood, hot=hot, before=7, after=2),
@@ -86,3 +87,15 @@ def test_a_table_of_identical_rows_is_shared_among_tasks(spark):
         ):
             tasks = [row.task for row in result.withColumn("task", F.spark_partition_id()).collect()]
             assert len(tasks) == 8_000 and max(map(tasks.count, set(tasks))) <= 4_000
+
+
+def test_spark_splits_a_hot_key_when_joining_rows_with_their_summary(spark):
+    keyed = spark.range(0, 30_000, 1, 8).withColumn("key", F.greatest("id", F.lit(20_000)))
+    small_scale = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with settings(spark, small_scale):
+        joined = join_summary(keyed, keyed.groupBy("key").count(), "key")
+        assert len(joined.collect()) == 30_000 and "skew=true" in plan_of(joined)

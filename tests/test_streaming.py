@@ -9,6 +9,7 @@ from closecall.models.per_symbol import fit_models, split_features
 from closecall.queries import dashboard_sql, streams_sql
 from closecall.sources.inputs import read_input
 from closecall.streaming import news, prices, signals
+from closecall.streaming.replay import replay
 from tests import model_expectations
 from tests.messy import messy_tables
 from tests.support import assert_matches_sql, stop_before_commit, table, write_data_dir
@@ -87,3 +88,12 @@ def test_each_feature_row_is_scored_once_across_a_stop(spark, warehouse, messy_d
     forget_last_batch(warehouse, job)
     job.start(str(tmp_path)).awaitTermination()
     model_expectations.stream_score_features(job.read(), messy_dir)
+
+
+def test_a_replay_that_is_started_again_lands_nothing_twice(spark, warehouse, messy_dir, tmp_path):
+    tables = {"raw_prices": read_input(spark, messy_dir, "raw_prices")}
+    with stop_before_commit("bar_originals"):
+        replay(prices.QualityMonitor(warehouse), tables, str(tmp_path))
+    report = replay(prices.QualityMonitor(warehouse), tables, str(tmp_path))
+    assert_matches_sql(report, streams_sql.BAR_KEY_FAULTS_PER_LOAD, messy_dir)
+    assert len(list(tmp_path.glob("raw_prices/*"))) == 3
