@@ -15,9 +15,10 @@ from closecall.operators.selection import filter_recent, filter_symbol, top_per_
 def prediction_history(
     predictions: DataFrame, symbol: str | None = None, days: int = defaults.HISTORY_DAYS, today: dt.date | None = None
 ) -> DataFrame:
-    """The predictions of the last ``days`` days, reruns and all versions included."""
+    """The predictions of the last ``days`` days, reruns and all versions included; one symbol's by date."""
     recent = filter_recent(filter_symbol(predictions, symbol), "date", days, today)
     shown = recent.withColumns({"p_up": nan_to_null("p_up"), "p_up_pct": as_percent()})
+    shown = shown.orderBy("date") if symbol else shown
     return shown.select("date", "symbol", "p_up", "p_up_pct", "pred_label", "model_version")
 
 

@@ -1,3 +1,5 @@
+"""The library's tests. Shared checks get pytest's detailed assertion messages too."""
+
 import pytest
 
 pytest.register_assert_rewrite("tests.model_expectations")

@@ -1,4 +1,4 @@
-"""The models worked out one at a time in plain Python, sharing no code with the library."""
+"""The models worked out one at a time in plain Python, sharing only word lists with the library."""
 
 import datetime as dt
 import math
@@ -6,6 +6,9 @@ from collections import defaultdict
 from typing import NamedTuple
 
 import numpy as np
+import regex
+
+from closecall.functions import sentiment as lexicon
 
 FEATURES = ("ret_d1", "ret_5d", "vol_20d", "articles_1d", "articles_3d", "surprise_pct")
 
@@ -135,3 +138,19 @@ def train(rows):
         Trained(symbol, fit(early).tolist(), early, late, newest.get(symbol))
         for symbol, (early, late) in splits(rows).items()
     ]
+
+
+def sentiment(headline):
+    """A headline's score, clause by clause and word by word."""
+    text = (headline or "").lower().replace("’", "'")
+    clauses = [regex.findall(r"[\p{L}\p{M}\p{N}]+(?:'\p{L}+)?", part) for part in regex.split("[,;:.!?]", text)]
+    ratings = []
+    for words in clauses:
+        for place, word in enumerate(words):
+            rating = (word in lexicon.GOOD_WORDS) - (word in lexicon.BAD_WORDS)
+            if movement := (word in lexicon.UP_WORDS) - (word in lexicon.DOWN_WORDS):
+                burdened = set(words[max(place - 1, 0) : place + 2]) & set(lexicon.BURDEN_WORDS)
+                rating = -movement if burdened else movement
+            if rating:
+                ratings.append(-rating if set(words[max(place - 2, 0) : place]) & set(lexicon.NEGATIONS) else rating)
+    return sum(ratings) / (len(ratings) + 1) if any(clauses) else None

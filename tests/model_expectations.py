@@ -287,9 +287,10 @@ def approx_top_news_symbols(result, data_dir):
 
 
 def headline_sentiment(result, data_dir):
-    rows = result.collect()
-    days = f"SELECT symbol, published_at::DATE, count(*) FROM ({shared_sql.DISTINCT_ARTICLES}) GROUP BY ALL"
-    assert_rows([row[:3] for row in rows], run_sql(days, data_dir).fetchall())
-    for row in rows:
-        assert row.n_positive + row.n_negative <= row.n_scored <= row.n_articles
-        assert -1 < row.mean_sentiment < 1 if row.n_scored else row.mean_sentiment is None
+    days = f"SELECT symbol, published_at::DATE, list(headline) FROM ({shared_sql.DISTINCT_ARTICLES}) GROUP BY ALL"
+    expected = []
+    for symbol, date, headlines in run_sql(days, data_dir).fetchall():
+        scores = [score for score in map(slow.sentiment, headlines) if score is not None]
+        signs = sum(score > 0 for score in scores), sum(score < 0 for score in scores)
+        expected.append((symbol, date, len(headlines), len(scores), *signs, np.mean(scores) if scores else None))
+    assert_rows(result, expected)
