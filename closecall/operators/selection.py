@@ -22,6 +22,11 @@ def only_symbols(rows: DataFrame, symbols: Symbols) -> DataFrame:
     return rows.where(F.col("symbol").isin([symbols] if isinstance(symbols, str) else list(symbols)))
 
 
+def except_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
+    """The rows that ``only_symbols`` leaves out."""
+    return rows.join(symbols.select("symbol"), "symbol", "left_anti").select(rows.columns)
+
+
 def filter_symbol(rows: DataFrame, symbol: str | None = None) -> DataFrame:
     """One symbol's rows, or all rows if the symbol is None or empty."""
     return rows.where(F.col("symbol") == symbol) if symbol else rows

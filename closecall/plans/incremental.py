@@ -12,7 +12,7 @@ from closecall.operators.quality import DECLARED_CHECKS, judge, quality_report
 from closecall.operators.selection import stack
 from closecall.plans.articles import PublicationTimes, append_unseen, article_table
 from closecall.schemas import RawTables
-from closecall.session import cached, pin
+from closecall.session import measured, pin
 from closecall.sources.warehouse import Warehouse
 
 _MART_CHECKS = [checks for checks in DECLARED_CHECKS if checks.relation == "features_daily"]
@@ -74,9 +74,7 @@ class IncrementalFeatures:
             return table.replace(days.drop("differs"), mark).read()
 
         changes = pin(changes)
-        with cached(repairs.first_changes(changes)) as first_changed:
-            # Once Spark has measured this table, it filters the stored days without a shuffle if it is small.
-            first_changed.count()
+        with measured(repairs.first_changes(changes)) as first_changed:
             repaired = pin(repairs.repaired_days(table.read(), changes, first_changed))
             periods = table.periods_of(repaired.where("differs"))
             repaired = repaired.where(table.within(periods)).drop("differs")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from closecall.functions.times import on_date
 from closecall.operators.quality import symbols_failing_mart_checks
 from closecall.operators.responses import FEEDS, Feed
-from closecall.operators.selection import only_symbols
+from closecall.operators.selection import except_symbols, only_symbols
 from closecall.operators.versions import EARNINGS_KEY, resolve_loads, rows_without_key, unusable_bars
 from closecall.plans import publish
 from closecall.plans.checks import check_published
@@ -92,7 +92,7 @@ def daily_signals(warehouse: Warehouse, input_dir: str, run: RunSettings) -> Dat
 
     loaded = RawTables(*[rows_to_load(feed, responses) for feed, responses in chosen.items()])
     failing = warehouse.quarantine("symbols").replace(symbols_failing_mart_checks(loaded)).read()
-    sound = {feed: responses.join(failing, "symbol", "left_anti") for feed, responses in chosen.items()}
+    sound = {feed: except_symbols(responses, failing) for feed, responses in chosen.items()}
     run_together(spark, *[partial(_replace_raw_table, warehouse, feed, sound[feed]) for feed in FEEDS])
     return _check_train_and_serve(warehouse, _republish(warehouse), run)
 

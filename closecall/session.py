@@ -71,6 +71,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def measured(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache and count ``rows``, so that joins know their true size and broadcast them only if it is small."""
+    with cached(rows):
+        rows.count()
+        yield rows
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once and return their results in order.
 

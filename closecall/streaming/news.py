@@ -9,11 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from closecall.operators.bursts import GAP_MINUTES, MIN_BURST_ARTICLES, article_spans, join_spans
 from closecall.operators.facts import news_daily_counts, with_rolling_news
 from closecall.operators.responses import NEWS
-from closecall.operators.selection import stack
+from closecall.operators.selection import except_symbols, only_symbols, stack
 from closecall.operators.versions import rows_without_key
 from closecall.plans.articles import PublicationTimes, append_unseen, article_table
 from closecall.schemas import DISTINCT_ARTICLES, RAW_NEWS, RESPONSES, subset
-from closecall.session import cached, run_together
+from closecall.session import cached, measured, run_together
 from closecall.sources.warehouse import Warehouse
 from closecall.streaming.job import MergingJob, StreamJob, has_applied
 
@@ -64,16 +64,28 @@ class NewsDaily(StreamJob):
         return counts.writeStream.outputMode("update").foreachBatch(lambda changed, _: self._roll_forward(changed))
 
     def _roll_forward(self, changed: DataFrame) -> None:
+        """Redo the rolling sums of the changed symbols, and rewrite the periods in which one has moved."""
+        table = self._days
+        with (
+            cached(changed),
+            measured(changed.select("symbol").distinct()) as symbols,
+            cached(self._rolled(only_symbols(table.read(), symbols), changed)) as rolled,
+        ):
+            periods = table.periods_of(rolled.where("moved"))
+            current = rolled.where(table.within(periods)).drop("moved")
+            table.rewrite(lambda stored: stack([except_symbols(stored, symbols), current]), periods)
+
+    @staticmethod
+    def _rolled(stored: DataFrame, changed: DataFrame) -> DataFrame:
         # Counts only grow, so the greater of the stored and the emitted one is current.
         days = (
-            stack([self._days.read(), changed])
+            stack([stored, changed])
             .repartition("symbol")
             .groupBy("symbol", "date")
             .agg(F.max("articles_1d").alias("articles_1d"), F.max("articles_3d").alias("stored_3d"))
         )
-        with cached(with_rolling_news(days)) as rolled:
-            periods = self._days.periods_of(rolled.where(~F.col("articles_3d").eqNullSafe(F.col("stored_3d"))))
-            self._days.rewrite(lambda _: rolled.where(self._days.within(periods)).drop("stored_3d"), periods)
+        moved = ~F.col("articles_3d").eqNullSafe(F.col("stored_3d"))
+        return with_rolling_news(days).withColumn("moved", moved).drop("stored_3d")
 
     def read(self) -> DataFrame:
         return self._days.read()

@@ -9,10 +9,11 @@ from closecall.functions.numeric import total
 from closecall.functions.times import date_of, epoch_to_date
 from closecall.operators.facts import by_symbol_and_date, with_price_features
 from closecall.operators.responses import PRICES
-from closecall.operators.selection import stack, top_per_key
+from closecall.operators.selection import except_symbols, only_symbols, stack, top_per_key
 from closecall.operators.versions import BAR_KEY, daily_closes
 from closecall.plans.upsert import CurrentRows
 from closecall.schemas import RAW_PRICES, RESPONSES, subset
+from closecall.session import measured
 from closecall.sources.warehouse import Warehouse
 from closecall.streaming.job import MergingJob, has_applied
 
@@ -56,7 +57,10 @@ class PriceFeatures(MergingJob):
         self._latest = warehouse.keyed("latest_price_features", self._SCHEMA)
 
     def apply(self, batch_id: int, bars: DataFrame) -> None:
-        self._latest.merge(bars, self._advance)
+        stored = self._latest.read()
+        with measured(bars.select("symbol").distinct()) as symbols:
+            advanced = self._advance(only_symbols(stored, symbols), bars)
+            self._latest.replace(except_symbols(stored, symbols).unionByName(advanced))
 
     @staticmethod
     def _advance(stored: DataFrame, bars: DataFrame) -> DataFrame:

@@ -28,10 +28,14 @@ JOBS = [
 
 
 def halves(inputs):
-    """The hostile rows of each input, shuffled and cut in two."""
+    """The hostile rows of each input, shuffled and cut in two. One symbol has rows in the first half only."""
     tables = messy_tables()
     shuffled = {name: random.Random(2).sample(tables[name], len(tables[name])) for name in inputs}
-    return [{name: rows[start::2] for name, rows in shuffled.items()} for start in (0, 1)]
+    first, second = ({name: [] for name in inputs} for _ in range(2))
+    for name, rows in shuffled.items():
+        for number, row in enumerate(rows):
+            (first if number % 2 or row["symbol"] == "AAA" else second)[name].append(row)
+    return first, second
 
 
 def land(spark, landing, tables):
