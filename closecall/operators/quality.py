@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closecall.functions.columns import any_of, present
-from closecall.functions.numeric import finite, total
+from closecall.functions.numeric import finite, sum_where, total
 from closecall.functions.times import date_of, epoch_to_date, epoch_to_time
 from closecall.operators.selection import stack
 from closecall.schemas import PRICE_COLUMNS, RawTables
@@ -34,6 +34,9 @@ DECLARED_CHECKS = (
     Checks("features_daily", "mart", ("symbol", "date"), unique=("symbol", "date")),
 )
 
+# A relation may be checked in counted form, where this column says how many rows each stands for.
+COPIES = "_copies"
+
 
 class QualityError(RuntimeError):
     """A check that blocks training has failed. ``report`` holds the outcome of every check."""
@@ -74,9 +77,10 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def _count_failures(rows: DataFrame, checks: Checks) -> DataFrame:
     """All checks of one relation in a single pass over it."""
-    nulls = [F.count_if(F.col(name).isNull()).alias(f"null_{name}") for name in checks.not_null]
+    copies = F.col(COPIES) if COPIES in rows.columns else F.lit(1)
+    nulls = [sum_where(F.col(name).isNull(), copies).alias(f"null_{name}") for name in checks.not_null]
     if checks.unique:
-        per_key = rows.groupBy(*checks.unique).agg(F.count("*").alias("n_rows"), *nulls)
+        per_key = rows.groupBy(*checks.unique).agg(F.sum(copies).alias("n_rows"), *nulls)
         summed = [total(f"null_{name}").alias(f"null_{name}") for name in checks.not_null]
         totals = per_key.agg(F.count_if(F.col("n_rows") > 1).alias("repeated"), *summed)
     else:

@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closecall.operators.facts import earnings_fact, enrich_closes, news_daily_fact
-from closecall.operators.features import assemble_features
-from closecall.operators.quality import Verdict, checks_in, judge, quality_report, validate_bars
-from closecall.operators.skew import hot_keys
+from closecall.operators.quality import (
+    COPIES,
+    Verdict,
+    checks_in,
+    feature_rows_per_day,
+    judge,
+    quality_report,
+    validate_bars,
+)
 from closecall.operators.staging import stage_earnings, stage_news, stage_prices
 from closecall.schemas import RawTables
 from closecall.session import run_together
@@ -24,17 +30,19 @@ def check_published(warehouse: Warehouse, layers: Collection[str] | None = None)
 
 
 def check_unpublished(raw: RawTables, layers: Collection[str] | None = None) -> Verdict:
-    """Run the checks on what these raw tables would become. Only the checked columns are computed."""
-    # No check reads a return or a label, so Spark drops the windows and hot symbols need no segments.
-    prices, news, earnings = enrich_closes(raw.prices, hot=None), news_daily_fact(raw.news), earnings_fact(raw.earnings)
+    """Run the checks on what these raw tables would become, without building it.
+
+    No check reads a return or a label, so Spark drops the windows and hot symbols need no care. The
+    feature mart's keys are counted rather than joined.
+    """
     relations = {
         "stg_prices": stage_prices(raw.prices),
         "stg_news": stage_news(raw.news),
         "stg_earnings": stage_earnings(raw.earnings),
-        "fct_prices_daily": prices,
-        "fct_news_daily": news,
-        "fct_earnings": earnings,
-        "features_daily": assemble_features(prices, news, earnings, hot_keys(raw.prices, "symbol")),
+        "fct_prices_daily": enrich_closes(raw.prices, hot=None),
+        "fct_news_daily": news_daily_fact(raw.news),
+        "fct_earnings": earnings_fact(raw.earnings),
+        "features_daily": feature_rows_per_day(raw.prices, raw.earnings).withColumnRenamed("n_rows", COPIES),
     }
     return judge(quality_report(relations, checks_in(layers)))
 

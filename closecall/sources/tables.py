@@ -23,6 +23,7 @@ _BATCH = "batch-"
 _SCHEMA_FILE = "_schema.json"
 _STATE_FILE = "_state.json"
 _PERIOD = "period"
+_WRITERS_PER_PERIOD = 4
 
 PERIODS = ("week", "month", "quarter", "year")
 DEFAULT_PERIOD = "quarter"
@@ -249,8 +250,10 @@ class KeyedTable(_VersionedFolder):
             stray = F.raise_error(F.lit("A rewrite produced a row outside its periods"))
             period = F.when(self.within(periods), period).otherwise(stray)
         rows = conform(change(self.read(periods)), self.schema).withColumn(_PERIOD, period)
-        # Rebalancing gives each period few files, and still splits a large one among many tasks.
-        rows = rows.hint("rebalance", _PERIOD) if self._dated else rows
+        if self._dated:
+            # A period gets a few writers whatever its size, and Spark adds more for a large one.
+            share = F.pmod(F.xxhash64(*self.schema.names), F.lit(_WRITERS_PER_PERIOD))
+            rows = rows.withColumn("_share", share).hint("rebalance", _PERIOD, "_share").drop("_share")
         rows.write.parquet(self._folder.path_of(draft), partitionBy=_PERIOD, compression=COMPRESSION)
         state = {"unit": self._unit, "kept": kept, "mark": self._state(version)["mark"] if mark is None else mark}
         self._folder.write_json(state, draft, _STATE_FILE)
