@@ -93,7 +93,7 @@ def _ingest(spark: SparkSession, options: Options) -> None:
 
 
 def _audit(spark: SparkSession, options: Options) -> DataFrame:
-    """Judge every landed response, and quarantine those that can't be loaded."""
+    """Classify every landed response, and quarantine those that can't be loaded."""
     return ingest.audit_landed(_warehouse(spark, options), ingest.read_landed(spark, options.input))
 
 

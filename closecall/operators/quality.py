@@ -115,7 +115,7 @@ def quality_report(relations: Mapping[str, DataFrame], declared: Sequence[Checks
     return stack(_count_failures(relations[checks.relation], checks) for checks in declared)
 
 
-def judge(report: DataFrame) -> Verdict:
+def verdict_on(report: DataFrame) -> Verdict:
     """Evaluate a quality report, once, and say whether training may go ahead."""
     report = pin(report)
     failed = report.where("blocks_training").collect()

@@ -1,4 +1,4 @@
-"""Judging provider responses and unpacking them into rows.
+"""Classifying provider responses and unpacking them into rows.
 
 A price response is one object of parallel arrays. News and earnings responses are arrays of
 objects. A response that can't be read yields no rows here; ``Feed.rejected`` lists it with a reason.
@@ -52,17 +52,17 @@ def _verdict(payload: Column, n_records: Column, uneven: Column, allow_nan: bool
     return F.struct(status.alias("status"), n_records.alias("n_records"))
 
 
-def judge_price_response(payload: Column) -> Column:
+def classify_price_response(payload: Column) -> Column:
     """The ``status`` and ``n_records`` of a price response."""
 
-    def judge(arrays: Column) -> Column:
+    def classify(arrays: Column) -> Column:
         sizes = [F.array_size(arrays[key]) for key in PRICE_ARRAYS]
         return _verdict(payload, F.least(*sizes), F.least(*sizes) < F.greatest(*sizes), allow_nan=True)
 
-    return bind(price_arrays(payload, *PRICE_ARRAYS), judge)
+    return bind(price_arrays(payload, *PRICE_ARRAYS), classify)
 
 
-def judge_record_response(payload: Column) -> Column:
+def classify_record_response(payload: Column) -> Column:
     """The ``status`` and ``n_records`` of a news or earnings response. JSON null is an empty one."""
     size = F.when(is_json_null(payload), 0).otherwise(F.array_size(_records(payload)))
     return bind(size, lambda n_records: _verdict(payload, n_records, F.lit(False), allow_nan=False))
@@ -131,13 +131,13 @@ class Feed:
     name: str
     landing_table: str
     raw_table: str
-    judge: Callable[[Column], Column]
+    classify: Callable[[Column], Column]
     unpack: Callable[[DataFrame], DataFrame]
 
     def audit(self, responses: DataFrame) -> DataFrame:
         """Every response with its ``feed``, ``status`` and ``n_records``."""
-        judged = with_column_once(responses, "_verdict", self.judge(F.col("payload")))
-        return judged.select(F.lit(self.name).alias("feed"), *responses.columns, "_verdict.*")
+        classified = with_column_once(responses, "_verdict", self.classify(F.col("payload")))
+        return classified.select(F.lit(self.name).alias("feed"), *responses.columns, "_verdict.*")
 
     def rejected(self, responses: DataFrame) -> DataFrame:
         """The responses that can't be loaded, unchanged, with the ``reason``."""
@@ -154,7 +154,7 @@ class Feed:
         return self.unpack(responses).withColumnRenamed("fetched_at", "load_ts")
 
 
-PRICES = Feed("prices", "price_payloads", "raw_prices", judge_price_response, unpack_prices)
-NEWS = Feed("news", "news_payloads", "raw_news", judge_record_response, unpack_news)
-EARNINGS = Feed("earnings", "earnings_payloads", "raw_earnings", judge_record_response, unpack_earnings)
+PRICES = Feed("prices", "price_payloads", "raw_prices", classify_price_response, unpack_prices)
+NEWS = Feed("news", "news_payloads", "raw_news", classify_record_response, unpack_news)
+EARNINGS = Feed("earnings", "earnings_payloads", "raw_earnings", classify_record_response, unpack_earnings)
 FEEDS = (PRICES, NEWS, EARNINGS)

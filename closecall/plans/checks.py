@@ -11,9 +11,9 @@ from closecall.operators.quality import (
     Verdict,
     checks_in,
     feature_rows_per_day,
-    judge,
     quality_report,
     validate_bars,
+    verdict_on,
 )
 from closecall.operators.staging import stage_earnings, stage_news, stage_prices
 from closecall.schemas import RawTables
@@ -26,7 +26,7 @@ def check_published(warehouse: Warehouse, layers: Collection[str] | None = None)
     """Run the checks of some layers, or of all, on the relations as published."""
     declared = checks_in(layers)
     relations = {checks.relation: warehouse.scan(checks.layer, checks.relation) for checks in declared}
-    return judge(quality_report(relations, declared))
+    return verdict_on(quality_report(relations, declared))
 
 
 def check_unpublished(raw: RawTables, layers: Collection[str] | None = None) -> Verdict:
@@ -44,7 +44,7 @@ def check_unpublished(raw: RawTables, layers: Collection[str] | None = None) ->
         "fct_earnings": earnings_fact(raw.earnings),
         "features_daily": feature_rows_per_day(raw.prices, raw.earnings).withColumnRenamed("n_rows", COPIES),
     }
-    return judge(quality_report(relations, checks_in(layers)))
+    return verdict_on(quality_report(relations, checks_in(layers)))
 
 
 def separate_invalid_bars(warehouse: Warehouse, raw_prices: DataFrame) -> tuple[Table, Table]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from closecall.functions.columns import present
 from closecall.functions.times import date_of, time_literal
 from closecall.operators import repairs
-from closecall.operators.quality import DECLARED_CHECKS, judge, quality_report
+from closecall.operators.quality import DECLARED_CHECKS, quality_report, verdict_on
 from closecall.operators.selection import stack
 from closecall.plans.articles import PublicationTimes, append_unseen, article_table
 from closecall.schemas import RawTables
@@ -55,7 +55,7 @@ class IncrementalFeatures:
         changes = repairs.changed_days(increment.prices, self._recount(increment.news), increment.earnings)
         written = self._merge(changes, mark=max(newest, self.last_load or newest).isoformat())
         # A key lies in one period, so the periods that weren't written are as sound as when last checked.
-        judge(quality_report({"features_daily": repairs.mart_rows(written)}, _MART_CHECKS)).enforce()
+        verdict_on(quality_report({"features_daily": repairs.mart_rows(written)}, _MART_CHECKS)).enforce()
 
     def _recount(self, news: DataFrame) -> DataFrame:
         """Store the unseen articles, and count the distinct articles of every day that ``news`` touches."""

@@ -4,6 +4,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass, field
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,6 +103,18 @@ def train_pooled_model(warehouse: Warehouse, features: DataFrame, run: RunSettin
     return latest.select("symbol", "date", "p_up", "pred_label", quality.select("auc").scalar().alias("auc"))
 
 
+def _saved_forest(warehouse: Warehouse, split: DataFrame, n_train: int, run: RunSettings) -> PipelineModel:
+    """The forest under ``models/<run name>``, fitted and saved first unless an earlier start did so."""
+    root = warehouse.root
+    if root.holds("models", run.name):
+        return PipelineModel.load(root.path_of("models", run.name))
+    forest, draft = pooled.fit_challenger(split, n_train), root.draft_name()
+    forest.save(root.path_of(draft))
+    root.create("models")
+    root.commit(draft, "models", run.name)
+    return forest
+
+
 def train_challenger(warehouse: Warehouse, features: DataFrame, run: RunSettings) -> DataFrame:
     """Fit and save a forest for all symbols, log its test quality and return its scored test rows.
 
@@ -111,13 +124,7 @@ def train_challenger(warehouse: Warehouse, features: DataFrame, run: RunSettings
     split, n_train = pooled_split(features, run.lookback_days)
     if not n_train:
         return split.select("symbol", "date", F.lit(0.0).alias("p_up"), F.lit(0).alias("pred_label"), LABEL)
-    forest = pooled.fit_challenger(split, n_train)
-    if not warehouse.root.holds("models", run.name):
-        draft = warehouse.root.draft_name()
-        forest.save(warehouse.root.path_of(draft))
-        warehouse.root.create("models")
-        warehouse.root.commit(draft, "models", run.name)
-    scored = pooled.score_with_challenger(held_out_rows(split), forest)
+    scored = pooled.score_with_challenger(held_out_rows(split), _saved_forest(warehouse, split, n_train, run))
     quality = pooled.pooled_quality(scored.withColumn("model_version", F.lit(run.model_version)))
     write_metrics(warehouse, quality.withColumns({"symbol": F.lit("*"), "n_rows": F.col("n_scored") + n_train}), run)
     return scored.select("symbol", "date", "p_up", "pred_label", LABEL)

@@ -7,7 +7,6 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
@@ -19,10 +18,11 @@ from closecall.operators.metrics import classification_metrics
 from closecall.operators.quality import QualityError
 from closecall.plans import nightly, publish, training
 from closecall.plans.training import RunSettings
+from closecall.queries import marts_sql
 from closecall.sources.inputs import read_input
 from closecall.sources.warehouse import MART, Warehouse
 from tests.model_expectations import assert_settled
-from tests.support import assert_rows, at, day, stop_before_commit, table
+from tests.support import assert_matches_sql, assert_rows, at, day, stop_before_commit, table
 
 RUN = RunSettings(at("02-01", 22))
 
@@ -109,6 +109,19 @@ def test_the_nightly_run_quarantines_failing_symbols_and_serves_the_rest(warehou
     assert warehouse.quarantine("price_payloads").read().count() > 0
 
 
+def test_a_rebuild_quarantines_the_rows_that_it_cannot_use(warehouse, messy_dir):
+    nightly.rebuild_signals(warehouse, messy_dir, RUN)
+    faults = {
+        "raw_prices": "ts IS NULL OR (isfinite(close) AND close > 0) IS NOT TRUE",
+        "raw_news": "published_at IS NULL",
+        "raw_earnings": "report_date IS NULL",
+    }
+    for name, fault in faults.items():
+        quarantined = warehouse.quarantine(name).read().drop("reason")
+        assert_matches_sql(quarantined, f"FROM {name} WHERE symbol IS NULL OR {fault}", messy_dir)
+    assert_matches_sql(publish.scan(warehouse, "features_daily"), marts_sql.RESOLVED_FEATURE_MART, messy_dir)
+
+
 def test_a_failure_that_escapes_the_quarantine_stops_the_run_before_training(warehouse, messy_dir, monkeypatch):
     monkeypatch.setattr(nightly, "symbols_failing_mart_checks", lambda raw: raw.prices.select("symbol").limit(0))
     with pytest.raises(QualityError):
@@ -123,9 +136,9 @@ def test_the_challenger_ignores_test_labels_and_is_saved_and_logged(spark, wareh
     flipped = features.withColumn(LABEL, F.when(dataset.in_last_days(features), 1 - label).otherwise(label))
     assert_rows(training.train_challenger(Warehouse.scratch(spark), flipped.repartition(3), run).drop(LABEL), scored)
 
-    saved = PipelineModel.load(warehouse.root.path_of("models", run.name))
-    again = pooled.score_with_challenger(features.join(scored, ["symbol", "date"], "left_semi"), saved)
-    assert_rows(again.select(scored.columns), scored)
+    # Started again, the run scores with its saved forest, which opposite labels would otherwise change.
+    restarted = training.train_challenger(warehouse, features.withColumn(LABEL, 1 - label), run)
+    assert_rows(restarted.drop(LABEL), scored)
     (logged,) = publish.scan(warehouse, "ml_model_metrics").collect()
     assert logged.model_version == pooled.CHALLENGER_VERSION and logged.auc > 0.6
 

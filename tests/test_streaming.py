@@ -1,5 +1,6 @@
 """Streams must be current after every batch and survive a stop at any commit, whatever the order of arrival."""
 
+import json
 import random
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from closecall.streaming import news, prices, signals
 from closecall.streaming.replay import replay
 from tests import model_expectations
 from tests.messy import messy_tables
-from tests.support import assert_matches_sql, stop_before_commit, table, write_data_dir
+from tests.support import assert_matches_sql, assert_rows, response, stop_before_commit, table, write_data_dir
 
 # Each job, the SQL for its output, and the tables that a batch commits to, in order.
 JOBS = [
@@ -101,3 +102,23 @@ def test_a_replay_that_is_started_again_lands_nothing_twice(spark, warehouse, me
     report = replay(prices.QualityMonitor(warehouse), tables, str(tmp_path))
     assert_matches_sql(report, streams_sql.BAR_KEY_FAULTS_PER_LOAD, messy_dir)
     assert len(list(tmp_path.glob("raw_prices/*"))) == 3
+
+
+@pytest.mark.parametrize(
+    ("job", "undated_body", "output"),
+    [
+        (prices.IngestPrices, json.dumps(dict.fromkeys("tohlcv", [None])), "current_prices"),
+        (news.IngestNews, "[{}]", "article_feed"),
+    ],
+    ids=["prices", "news"],
+)
+def test_a_repeated_batch_quarantines_nothing_twice(spark, warehouse, tmp_path, job, undated_body, output):
+    # The cut-off body is made up for the test.
+    (feed,) = job.inputs
+    land(spark, tmp_path, {feed: [response(1, "A", undated_body), response(2, "A", undated_body[:-1])]})
+    job(warehouse).start(str(tmp_path)).awaitTermination()
+    forget_last_batch(warehouse, job)
+    job(warehouse).start(str(tmp_path)).awaitTermination()
+    assert job(warehouse).read().isEmpty()
+    assert_rows(warehouse.quarantine(output).read().select("payload_id"), [(1,)])
+    assert_rows(warehouse.quarantine(feed).read().select("payload_id", "reason"), [(2, "malformed")])
