@@ -1,6 +1,7 @@
 """The feature mart on a week worked out by hand, its checks, and its incremental upkeep."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,19 @@ from closecall.plans.incremental import IncrementalFeatures
 from closecall.queries import marts_sql, quality_sql
 from closecall.schemas import RAW_TABLE_NAMES, RawTables
 from closecall.sources.inputs import read_raw_tables
-from tests.support import NAN, article, assert_matches_sql, assert_rows, at, bar, day, report, stop_before_commit, table
+from tests.support import (
+    NAN,
+    article,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    bar,
+    day,
+    report,
+    stop_before_commit,
+    table,
+    write_data_dir,
+)
 
 CLOSES = {"01-02": 100, "01-03": 110, "01-04": 99, "01-05": 99, "01-08": 108.9, "01-09": 120, "01-10": 90}
 BARS = [bar("AAA", date, close) for date, close in CLOSES.items()]
@@ -124,6 +137,32 @@ def test_increments_in_any_order_with_a_stop_and_a_repeat_equal_one_build(spark,
     assert_matches_sql(IncrementalFeatures(warehouse).read(), marts_sql.RESOLVED_FEATURE_MART, messy_dir)
 
 
+def test_single_late_rows_are_repaired_exactly_in_sparse_series(spark, warehouse, tmp_path):
+    draw = random.Random(4)
+    tables = {name: [] for name in RAW_TABLE_NAMES}
+
+    def load(name, symbol, load_ts):
+        date = str(day("2022-01-01") + dt.timedelta(days=5 * draw.randrange(140)))
+        rows = {
+            "raw_prices": bar(symbol, date, draw.randrange(50, 60)),
+            "raw_news": article(symbol, at(date, draw.choice([0, 23]))),
+            "raw_earnings": report(symbol, date, surprise=draw.random()),
+        }
+        tables[name].append(rows[name] | {"load_ts": load_ts})
+
+    for symbol in map(str, range(200)):
+        for name, most in zip(RAW_TABLE_NAMES, (120, 20, 6)):
+            for _ in range(draw.randrange(most)):
+                load(name, symbol, at("01-01"))
+        for load_ts in (at("02-01"), at("03-01")):
+            load(draw.choice(RAW_TABLE_NAMES), symbol, load_ts)
+
+    folder, mart = write_data_dir(tmp_path, **tables), IncrementalFeatures(warehouse)
+    for bound in (at("02-01"), at("03-01"), None):
+        mart.catch_up(read_raw_tables(spark, folder), before=bound)
+    assert_matches_sql(mart.read(), marts_sql.RESOLVED_FEATURE_MART, folder)
+
+
 def test_a_correction_rewrites_only_the_periods_within_its_reach(spark, warehouse):
     dates = [str(day("2023-01-01") + dt.timedelta(days=offset)) for offset in range(365)]
     late = {"load_ts": at("03-01")}

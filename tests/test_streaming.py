@@ -13,7 +13,18 @@ from closecall.streaming import news, prices, signals
 from closecall.streaming.replay import replay
 from tests import model_expectations
 from tests.messy import messy_tables
-from tests.support import assert_matches_sql, assert_rows, response, stop_before_commit, table, write_data_dir
+from tests.support import (
+    article,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    bar,
+    day,
+    response,
+    stop_before_commit,
+    table,
+    write_data_dir,
+)
 
 # Each job, the SQL for its output, and the tables that a batch commits to, in order.
 JOBS = [
@@ -122,3 +133,32 @@ def test_a_repeated_batch_quarantines_nothing_twice(spark, warehouse, tmp_path,
     assert job(warehouse).read().isEmpty()
     assert_rows(warehouse.quarantine(output).read().select("payload_id"), [(1,)])
     assert_rows(warehouse.quarantine(feed).read().select("payload_id", "reason"), [(2, "malformed")])
+
+
+def deliver_in_turn(spark, job, landing, *deliveries):
+    for delivery in deliveries:
+        land(spark, landing, delivery)
+        job.start(str(landing)).awaitTermination()
+    return job.read()
+
+
+def test_a_late_article_joins_runs_that_are_stored_in_different_periods(spark, warehouse, tmp_path):
+    times = [at("2023-12-31", 23), at("01-01", 0), at("01-01", 2), at("01-01", 3, 0, 1)]
+    early, late = [article("A", time) for time in times], [article("A", at("01-01", 1))]
+    bursts = deliver_in_turn(spark, news.NewsBursts(warehouse), tmp_path, {"raw_news": early}, {"raw_news": late})
+    assert_rows(bursts, [("A", times[0], times[2], 4)])
+
+
+def test_a_late_article_changes_rolling_counts_in_later_periods(spark, warehouse, tmp_path):
+    early = [article("A", at(date)) for date in ("01-05", "05-05", "08-05", "11-05")] + [article("B", at("05-05"))]
+    late = [article("A", at("02-05"))] * 10
+    days = deliver_in_turn(spark, news.NewsDaily(warehouse), tmp_path, {"raw_news": early}, {"raw_news": late})
+    assert [row.articles_3d for row in days.sort("symbol", "date").collect()] == [1, 11, 12, 12, 3, 1]
+
+
+def test_the_first_close_after_a_long_halt_resolves_the_prediction_before_it(spark, warehouse, tmp_path):
+    called_up = {"symbol": "A", "date": day("01-05"), "p_up": 0.9, "model_version": "v1", "inserted_at": at("01-05")}
+    before = {"ml_predictions_daily": [called_up], "raw_prices": [bar("A", "01-05", 10), bar("B", "09-04", 10)]}
+    after = {"raw_prices": [bar("A", "09-05", 11)]}
+    scorecard = deliver_in_turn(spark, signals.HitRates(warehouse), tmp_path, before, after)
+    assert_rows(scorecard, [("v1", day("01-05"), 1, 1)])
