@@ -96,7 +96,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", pattern:
     """
     spark = docs.sparkSession
     tables = spark.sparkContext.broadcast(_lookup_tables(read_ranks(ranks_path)))
-    encode = batch_function(spark, lambda: _encoder(pattern, **tables.value), "array<int>")
+    encode = batch_function(spark, lambda: _encoder(pattern, **tables.value), TOKEN_IDS)
     return docs.withColumn("token_ids", encode(whole_text(text)))
 
 
@@ -108,5 +108,5 @@ def decode_ids(rows: DataFrame, ranks_path: str, token_ids: str = "token_ids") -
     """
     spark = rows.sparkSession
     ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
-    decode = batch_function(spark, lambda: _decoder(ranks.value), "binary")
+    decode = batch_function(spark, lambda: _decoder(ranks.value), pa.binary())
     return rows.withColumn("decoded", decode(F.col(token_ids)))

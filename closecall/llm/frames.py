@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from closecall.functions.columns import all_of
 from closecall.session import scratch_path
@@ -15,6 +16,8 @@ BATCH_BYTES = 4 << 20
 # Up to this many rows of a few numbers each are broadcast; more are joined by a shuffle.
 MAX_BROADCAST_KEYS = 1_000_000
 
+SMALL_ROW_GROUPS = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.min": 8}
+
 Kernel = Callable[[pa.Array], pa.Array]
 
 
@@ -28,14 +31,14 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
-def batch_function(spark: SparkSession, start: Callable[[], Kernel], result_type: str) -> Callable[[Column], Column]:
+def batch_function(spark: SparkSession, start: Callable[[], Kernel], result: pa.DataType) -> Callable[[Column], Column]:
     """A column function over Arrow batches. Each task calls ``start`` once to get its kernel."""
     limit_batches(spark)
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(start(), batches)
 
-    return F.arrow_udf(over_batches, result_type)
+    return F.arrow_udf(over_batches, from_arrow_type(result))
 
 
 def spare_name(rows: DataFrame, stem: str) -> str:
@@ -54,14 +57,15 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return held.withColumns({name: F.col(holder)[name] for name in held.schema[holder].dataType.names}).drop(holder)
 
 
-def stored(rows: DataFrame, label: str) -> DataFrame:
+def stored(rows: DataFrame, label: str, long_rows: bool = False) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder.
 
     Like a checkpoint it survives lost executors. Unlike one it is read by column, and Spark knows
-    its true size when it decides whether to broadcast it.
+    its true size when it decides whether to broadcast it. ``long_rows`` asks for small row groups,
+    since a reader decodes thousands of a group's rows at a time, whatever their size.
     """
     path = scratch_path(rows.sparkSession, label)
-    rows.write.option("compression", "zstd").parquet(path)
+    rows.write.options(compression="zstd", **(SMALL_ROW_GROUPS if long_rows else {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

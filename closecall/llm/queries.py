@@ -11,19 +11,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closecall.llm.block_search import build_block_index, quantize, top_k
 from closecall.llm.byte_bpe import decode_ids, encode_texts
 from closecall.llm.corpus import read_table, whole_text, word_count
 from closecall.llm.frames import batch_function, stored
+from closecall.llm.html_text import extract_text
+from closecall.llm.jaccard_join import jaccard_components
+from closecall.llm.licenses import scan_licenses
 from closecall.llm.mixing import plan_mix
 from closecall.llm.pieces import offsets_of, slices
 from closecall.llm.quality_rules import judge_quality
 from closecall.llm.token_counts import count_tokens
 from closecall.llm.token_shards import read_token_shards, write_tokenized
+from closecall.llm.toxicity import THRESHOLD, learn_insults, score_toxicity
 from closecall.session import scratch_path
 
 MIX = {"weights": (5, 2, 1), "total_share": 1.5, "max_copies": 2}
 CONTEXT_TOKENS = 4096
 END_OF_DOCUMENT = 2
+QUERY_EVERY = 100
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -42,7 +48,29 @@ def _little_endian(spark: SparkSession) -> Callable[[Column], Column]:
         edges = offsets_of(ids.value_lengths().to_numpy())
         return slices(ids.flatten().to_numpy().astype("<u4"), edges).cast(pa.binary())
 
-    return batch_function(spark, lambda: as_bytes, "binary")
+    return batch_function(spark, lambda: as_bytes, pa.binary())
+
+
+def _held_out() -> Column:
+    """Whether a document is in the quarter whose toxicity labels are kept for testing."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that the toxicity lexicon may learn from."""
+    return read_table(spark, data_dir, "labels").where(~_held_out())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity and matched clauses, with a lexicon learned from three quarters of the labels."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_toxicity(docs, learn_insults(docs, training_labels(spark, data_dir))).select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted"),
+        F.size("toxic_clauses").alias("n_clauses"),
+    )
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +83,24 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest inner products with all other embeddings, for each whose id is divisible by 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return top_k(quantize(queries), build_block_index(quantize(embeddings)))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's confirmed licenses, their strictest category, and its findings as JSON."""
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.size("licenses").alias("n_licenses"),
+        F.array_join("licenses", ",").alias("licenses"),
+        "license_category",
+        F.to_json("license_findings").alias("findings"),
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's bytes and tokens, and whether it is longer than a context of 4,096 tokens."""
     counted = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_path(PIECE_MODEL))
@@ -66,6 +112,17 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's component and number of links, at a Jaccard similarity of 0.75 over five-word shingles."""
+    return jaccard_components(read_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of every web page, with its layout."""
+    pages = extract_text(read_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
 def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token shards, then read back where each starts, its length and its checksum."""
     folder = scratch_path(spark, "token-shards")

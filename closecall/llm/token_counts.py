@@ -77,5 +77,5 @@ def count_tokens(docs: DataFrame, model_path: str, text: str = "text") -> DataFr
     """
     spark = docs.sparkSession
     tables = spark.sparkContext.broadcast(_merge_tables(Path(model_path).read_bytes()))
-    count = batch_function(spark, lambda: _counter(**tables.value), "bigint")
+    count = batch_function(spark, lambda: _counter(**tables.value), pa.int64())
     return docs.withColumn("n_tokens", count(whole_text(text)))
