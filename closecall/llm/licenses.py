@@ -30,6 +30,8 @@ WINNERS, MIN_SAVED_SHARE = 12, 0.15
 # At most one in this many of a template's words may differ.
 WORDS_PER_DIFFERENCE = 4
 
+FILLER = bytes(32)
+
 FINDING = pa.struct(
     {
         "license": pa.string(),
@@ -62,6 +64,11 @@ def _terms(text: str) -> tuple[list[str], list[tuple[int, int]]]:
     return [term[1].lower().replace("licenc", "licens") for term in found], [term.span() for term in found]
 
 
+def _content(terms: Sequence[str]) -> bytes:
+    # Zstandard looks for no match in the last bytes of an input or a dictionary, so these are filler.
+    return f"{' '.join(terms)} ".encode() + FILLER
+
+
 def _compressor(dictionary: bytes | None = None) -> zstandard.ZstdCompressor:
     raw = dictionary and zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(level=5, dict_data=raw, write_content_size=False, write_dict_id=False)
@@ -96,7 +103,7 @@ def _scanner(templates: Sequence[Template], cue: str) -> Kernel:
     by_reach: dict[int, list] = {}
     for template in templates:
         expected = _terms(template.text)[0]
-        wording = " ".join(expected).encode()
+        wording = _content(expected)
         primed = _compressor(wording)
         most = len(plain.compress(wording)) - len(primed.compress(wording))
         by_reach.setdefault(16 * (len(expected) // 13 + 1), []).append((template, expected, primed, most))
@@ -108,7 +115,7 @@ def _scanner(templates: Sequence[Template], cue: str) -> Kernel:
         for reach, entries in by_reach.items():
             offset = max(at - reach, 0)
             block = terms[offset : at + reach + 1]
-            content = " ".join(block).encode()
+            content = _content(block)
             alone = len(plain.compress(content))
             savings = [(alone - len(primed.compress(content)), most, *rest) for *rest, primed, most in entries]
             ranked = sorted((s for s in savings if s[0] >= MIN_SAVED_SHARE * s[1]), key=lambda s: -s[0] / max(s[1], 1))
