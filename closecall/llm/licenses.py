@@ -26,11 +26,13 @@ from closecall.llm.license_templates import CATEGORIES, CUE, DECISIVE_WORDS, NEG
 TERM = re.compile(r"^[^\w\n]*\d{1,2}[.)](?= +\w)|(\d+(?:\.\d+)+|[^\W_]+)", re.MULTILINE)
 
 # A winner is one of this many templates that save most, among those saving this share of what they could.
-WINNERS, MIN_SAVED_SHARE = 12, 0.15
+WINNERS, MIN_SAVED_SHARE = 8, 0.35
 # At most one in this many of a template's words may differ.
 WORDS_PER_DIFFERENCE = 4
 
-FILLER = bytes(32)
+# These settings leave unmatched bytes uncoded. On a short block, entropy coding changes the size by
+# more than a notice does.
+MATCHING = {"strategy": zstandard.STRATEGY_FAST, "target_length": 1, "min_match": 4, "hash_log": 12, "window_log": 17}
 
 FINDING = pa.struct(
     {
@@ -64,14 +66,14 @@ def _terms(text: str) -> tuple[list[str], list[tuple[int, int]]]:
     return [term[1].lower().replace("licenc", "licens") for term in found], [term.span() for term in found]
 
 
-def _content(terms: Sequence[str]) -> bytes:
-    # Zstandard looks for no match in the last bytes of an input or a dictionary, so these are filler.
-    return f"{' '.join(terms)} ".encode() + FILLER
+def _content(terms: Sequence[str], filler: bytes = b"\0") -> bytes:
+    # Zstandard finds no match in the first and last bytes of an input or a dictionary.
+    return filler * 8 + f" {' '.join(terms)} ".encode() + filler * 24
 
 
 def _compressor(dictionary: bytes | None = None) -> zstandard.ZstdCompressor:
     raw = dictionary and zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(level=5, dict_data=raw, write_content_size=False, write_dict_id=False)
+    return zstandard.ZstdCompressor(dict_data=raw, compression_params=zstandard.ZstdCompressionParameters(**MATCHING))
 
 
 def align(expected: Sequence[str], block: Sequence[str]) -> tuple[int, int, list[Difference]]:
@@ -103,8 +105,7 @@ def _scanner(templates: Sequence[Template], cue: str) -> Kernel:
     by_reach: dict[int, list] = {}
     for template in templates:
         expected = _terms(template.text)[0]
-        wording = _content(expected)
-        primed = _compressor(wording)
+        wording, primed = _content(expected), _compressor(_content(expected, b"\1"))
         most = len(plain.compress(wording)) - len(primed.compress(wording))
         by_reach.setdefault(16 * (len(expected) // 13 + 1), []).append((template, expected, primed, most))
 
