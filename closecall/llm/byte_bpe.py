@@ -11,16 +11,16 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
 from closecall.llm.corpus import whole_text
-from closecall.llm.frames import Kernel, batch_function
+from closecall.llm.frames import Kernel, apply_kernel, per_worker
 from closecall.llm.merging import merge_pairs
 from closecall.llm.perfect_hash import build_displacements, slots_of
-from closecall.llm.pieces import TOKEN_IDS, cut_between_words, hashes, offsets_of, remembering, spell
+from closecall.llm.pieces import TOKEN_IDS, cut_between_words, hashes, objects, offsets_of, remembering, spell
 
 # The usual split of byte-level vocabularies: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -37,7 +37,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 def _lookup_tables(ranks: dict[bytes, int]) -> dict:
     """The arguments of ``_encoder`` for a vocabulary, with its tokens and ids in the order of their slots."""
-    tokens = pa.array(list(ranks), pa.binary())
+    tokens = pa.array(list(ranks), pa.large_binary())
     token_hashes = hashes(tokens)
     displacements = build_displacements(token_hashes)
     by_slot = np.argsort(slots_of(token_hashes, displacements))
@@ -48,29 +48,31 @@ def _lookup_tables(ranks: dict[bytes, int]) -> dict:
 def _encoder(pattern: str, ranks: dict, displacements: np.ndarray, tokens: pa.Array, ids: pa.Array) -> Kernel:
     split = Split(Regex(pattern), "removed", invert=True).pre_tokenize_str
 
-    def merged(pretoken: bytes) -> tuple[int, ...]:
+    def merged(pretoken: bytes) -> list[int]:
         _, links = merge_pairs(pretoken, ranks.get)
         found, start = [], 0
         while start < len(pretoken):
             found.append(ranks[pretoken[start : links[start]]])
             start = links[start]
-        return tuple(found)
-
-    merge_all = remembering(lambda pretokens: map(merged, pretokens))
+        return found
 
     def look_up(pretokens: pa.Array) -> pa.ListArray:
         slots = slots_of(hashes(pretokens), displacements)
         missed = np.flatnonzero(pc.not_equal(tokens.take(slots), pretokens).to_numpy(zero_copy_only=False))
         slots[missed] = len(ids) + np.arange(len(missed))
-        return pa.concat_arrays([ids, pa.array(merge_all(pretokens.take(missed)), TOKEN_IDS)]).take(slots)
+        merged_ids = pa.array(map(merged, objects(pretokens.take(missed))), TOKEN_IDS)
+        return pa.concat_arrays([ids, merged_ids]).take(slots)
 
-    def encode(texts: pa.Array) -> pa.ListArray:
-        strings = texts.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        matches = [[match for match, _ in split(text)] for text in strings]
-        return spell(pa.array(matches, pa.list_(pa.binary())), look_up)
+    def pretokens_of(texts: pa.Array) -> pa.ListArray:
+        matches = ([match for match, _ in split(text)] for text in objects(texts.cast(pa.large_string())))
+        return pa.array(matches, pa.list_(pa.large_binary()))
 
+    if pattern != SPLIT_PATTERN:
+        recall = remembering(look_up)
+        return lambda texts: spell(pretokens_of(texts), recall)
     # The usual pattern never matches across a word boundary, so it need only see each distinct word.
-    return (lambda texts: spell(cut_between_words(texts), encode)) if pattern == SPLIT_PATTERN else encode
+    recall = remembering(lambda words: spell(pretokens_of(words), look_up))
+    return lambda texts: spell(cut_between_words(texts), recall)
 
 
 def _decoder(ranks: dict[bytes, int]) -> Kernel:
@@ -87,6 +89,16 @@ def _decoder(ranks: dict[bytes, int]) -> Kernel:
     return decode
 
 
+def encoder(spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Kernel:
+    """What ``encode_texts`` does to an Arrow batch of texts, for tasks that go on working with the ids."""
+    return per_worker(spark, _encoder, pattern=pattern, **_lookup_tables(read_ranks(ranks_path)))
+
+
+def decoder(spark: SparkSession, ranks_path: str) -> Kernel:
+    """What ``decode_ids`` does to an Arrow batch of ids."""
+    return per_worker(spark, _decoder, ranks=read_ranks(ranks_path))
+
+
 def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
     """``docs`` with ``token_ids``: each whole text encoded match by match of ``pattern`` (Oniguruma syntax).
 
@@ -95,9 +107,8 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", pattern:
     ``token_ids`` is replaced.
     """
     spark = docs.sparkSession
-    tables = spark.sparkContext.broadcast(_lookup_tables(read_ranks(ranks_path)))
-    encode = batch_function(spark, lambda: _encoder(pattern, **tables.value), TOKEN_IDS)
-    return docs.withColumn("token_ids", encode(whole_text(text)))
+    ids = apply_kernel(spark, encoder(spark, ranks_path, pattern), whole_text(text), TOKEN_IDS)
+    return docs.withColumn("token_ids", ids)
 
 
 def decode_ids(rows: DataFrame, ranks_path: str, token_ids: str = "token_ids") -> DataFrame:
@@ -107,6 +118,4 @@ def decode_ids(rows: DataFrame, ranks_path: str, token_ids: str = "token_ids") -
     array, and for one that holds null or an id outside the vocabulary.
     """
     spark = rows.sparkSession
-    ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
-    decode = batch_function(spark, lambda: _decoder(ranks.value), pa.binary())
-    return rows.withColumn("decoded", decode(F.col(token_ids)))
+    return rows.withColumn("decoded", apply_kernel(spark, decoder(spark, ranks_path), F.col(token_ids), pa.binary()))

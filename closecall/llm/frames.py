@@ -1,6 +1,7 @@
 """DataFrame plumbing that the corpus operators share."""
 
 from collections.abc import Callable, Iterator, Sequence
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,9 @@ from closecall.functions.columns import all_of
 from closecall.session import scratch_path
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
+# Kernels whose results are small may work on this much input at a time.
+GATHERED_BYTES = 4 << 20
 
 # Up to this many rows of a few numbers each are broadcast; more are joined by a shuffle.
 MAX_BROADCAST_KEYS = 1_000_000
@@ -22,7 +25,7 @@ Kernel = Callable[[pa.Array], pa.Array]
 
 
 def limit_batches(spark: SparkSession) -> None:
-    """Hand Python 4 MB of rows at a time, unless the session names a size of its own.
+    """Hand Python 1 MB of rows at a time, unless the session names a size of its own.
 
     Text operators work on arrays some twenty times as large as their input, so this setting is what
     bounds a worker's memory. A single longer row still arrives whole.
@@ -31,14 +34,43 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
-def batch_function(spark: SparkSession, start: Callable[[], Kernel], result: pa.DataType) -> Callable[[Column], Column]:
-    """A column function over Arrow batches. Each task calls ``start`` once to get its kernel."""
+def gathered[B: (pa.Array, pa.RecordBatch)](batches: Iterator[B]) -> Iterator[list[B]]:
+    """Consecutive batches in lists of about ``GATHERED_BYTES``."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= GATHERED_BYTES:
+            yield waiting
+            waiting, size = [], 0
+    if waiting:
+        yield waiting
+
+
+def per_worker(spark: SparkSession, build: Callable[..., Kernel], **model: Any) -> Kernel:
+    """The kernel ``build(**model)``, which each Python worker builds once and keeps from task to task.
+
+    ``model`` is broadcast, so it must be plain data whose size doesn't follow the corpus.
+    """
+    shared = spark.sparkContext.broadcast({"model": model})
+
+    def kernel(batch: pa.Array) -> pa.Array:
+        held = shared.value
+        if "kernel" not in held:
+            held["kernel"] = build(**held["model"])
+        return held["kernel"](batch)
+
+    return kernel
+
+
+def apply_kernel(spark: SparkSession, kernel: Kernel, values: Column, result: pa.DataType, gather: bool = False) -> Column:
+    """``kernel`` over Arrow batches of ``values``, or over several at once if ``gather`` is set."""
     limit_batches(spark)
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(start(), batches)
+        yield from map(kernel, map(pa.concat_arrays, gathered(batches)) if gather else batches)
 
-    return F.arrow_udf(over_batches, from_arrow_type(result))
+    return F.arrow_udf(over_batches, from_arrow_type(result))(values)
 
 
 def spare_name(rows: DataFrame, stem: str) -> str:

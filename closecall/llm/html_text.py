@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from closecall.llm.corpus import whole_text
-from closecall.llm.frames import batch_function
+from closecall.llm.frames import apply_kernel
 from closecall.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, TABLE_PARTS, Element, build_tree
 
 # Elements by how a browser's default style sheet shows them.
@@ -241,4 +241,4 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
     def render_all(batch: pa.Array) -> pa.Array:
         return pa.array([render(page) for page in batch.to_pylist()], pa.string())
 
-    return pages.withColumn("text", batch_function(pages.sparkSession, lambda: render_all, pa.string())(whole_text(html)))
+    return pages.withColumn("text", apply_kernel(pages.sparkSession, render_all, whole_text(html), pa.string()))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closecall.llm.corpus import whole_text
-from closecall.llm.frames import Kernel, batch_function
+from closecall.llm.frames import Kernel, apply_kernel, per_worker
 from closecall.llm.license_templates import CATEGORIES, CUE, DECISIVE_WORDS, NEGATIONS, TEMPLATES, Template
 
 # A word, or a version number. The number that opens a list item is neither.
@@ -98,7 +98,8 @@ def align(expected: Sequence[str], block: Sequence[str]) -> tuple[int, int, list
     return j, last, differences[::-1]
 
 
-def _scanner(templates: Sequence[Template], cue: str) -> Kernel:
+def _scanner(wordings: Sequence[tuple[str, str, str]], cue: str) -> Kernel:
+    templates = [Template(*wording) for wording in wordings]
     cues, plain = re.compile(cue, re.IGNORECASE | re.ASCII), _compressor()
     decisive = DECISIVE_WORDS.union(*(_terms(template.license)[0] for template in templates)) - {"by"}
     # Templates of similar length share a block that reaches far enough to either side of the cue.
@@ -161,10 +162,11 @@ def scan_licenses(
     """
     if missing := [template.license for template in templates if not re.search(cue, template.text, re.IGNORECASE)]:
         raise ValueError(f"The cue would never find the templates of {missing}")
-    scan = batch_function(docs.sparkSession, lambda: _scanner(templates, cue), pa.list_(FINDING))
+    scan = per_worker(docs.sparkSession, _scanner, wordings=[tuple(template) for template in templates], cue=cue)
+    findings = apply_kernel(docs.sparkSession, scan, whole_text(text), pa.list_(FINDING))
     confirmed = F.filter("license_findings", lambda finding: finding["confirmed"])
     summary = {
         "licenses": F.sort_array(F.array_distinct(confirmed["license"])),
         "license_category": F.get(F.array_intersect(F.lit(list(CATEGORIES)), confirmed["category"]), 0),
     }
-    return docs.withColumn("license_findings", scan(whole_text(text))).withColumns(summary)
+    return docs.withColumn("license_findings", findings).withColumns(summary)

@@ -1,15 +1,16 @@
 """Cutting a batch of texts into pieces, so that costly work is done once per distinct piece."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 TOKEN_IDS = pa.list_(pa.int32())
 
-# A task remembers the results of about this many pieces, then starts afresh.
-MAX_REMEMBERED = 300_000
+# The memory that remembered pieces and their results may take.
+REMEMBERED_BYTES = 48 << 20
 
 
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -59,24 +60,37 @@ def spell(pieces: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray]) -> p
     return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
 
 
-def remembering[T](compute: Callable[[list[bytes]], Iterable[T]]) -> Callable[[pa.Array], list[T]]:
-    """``compute`` for arrays of distinct pieces, skipping those that recent batches already held."""
-    known: dict[bytes, T] = {}
+def remembering(compute: Callable[[pa.Array], pa.Array]) -> Callable[[pa.Array], pa.Array]:
+    """``compute`` for arrays of distinct pieces, skipping those that earlier arrays held.
+
+    A full memory forgets its newer half, since the common pieces are among the first to be seen.
+    """
+    known = pa.array([], pa.large_binary())
+    results = compute(known)
+
+    def recall(pieces: pa.Array) -> pa.Array:
+        nonlocal known, results
+        while known.nbytes + results.nbytes > REMEMBERED_BYTES:
+            known, results = known[: len(known) // 2], results[: len(known) // 2]
+        asked, slots = pc.index_in(known, pieces), np.full(len(pieces), -1)
+        slots[asked.drop_null().to_numpy()] = np.flatnonzero(asked.is_valid())
+        unseen = np.flatnonzero(slots < 0)
+        slots[unseen] = len(known) + np.arange(len(unseen))
+        fresh = pieces.take(unseen)
+        known, results = pa.concat_arrays([known, fresh]), pa.concat_arrays([results, compute(fresh)])
+        return results.take(slots)
+
+    return recall
 
-    def results(pieces: pa.Array) -> list[T]:
-        if len(known) > MAX_REMEMBERED:
-            known.clear()
-        keys = pieces.to_numpy(zero_copy_only=False).tolist()
-        unseen = [key for key in keys if key not in known]
-        known.update(zip(unseen, compute(unseen)))
-        return [known[key] for key in keys]
 
-    return results
+def objects(pieces: pa.Array) -> np.ndarray:
+    """Pieces as Python bytes, or texts as strings."""
+    return pieces.to_numpy(zero_copy_only=False)
 
 
 def hashes(pieces: pa.Array) -> np.ndarray:
     """A 64-bit hash of each piece."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, pieces.to_numpy(zero_copy_only=False)), np.uint64, len(pieces))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, objects(pieces)), np.uint64, len(pieces))
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:

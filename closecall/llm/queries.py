@@ -5,21 +5,22 @@ environment variable ``TOKENIZER_DIR`` names.
 """
 
 import os
-from collections.abc import Callable
+from hashlib import sha256
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closecall.llm.block_search import build_block_index, quantize, top_k
-from closecall.llm.byte_bpe import decode_ids, encode_texts
+from closecall.llm.byte_bpe import decoder, encoder
 from closecall.llm.corpus import read_table, whole_text, word_count
-from closecall.llm.frames import batch_function, stored
+from closecall.llm.frames import apply_kernel, stored
 from closecall.llm.html_text import extract_text
 from closecall.llm.jaccard_join import jaccard_components
 from closecall.llm.licenses import scan_licenses
 from closecall.llm.mixing import plan_mix
-from closecall.llm.pieces import offsets_of, slices
+from closecall.llm.pieces import objects
 from closecall.llm.quality_rules import judge_quality
 from closecall.llm.token_counts import count_tokens
 from closecall.llm.token_shards import read_token_shards, write_tokenized
@@ -30,6 +31,8 @@ MIX = {"weights": (5, 2, 1), "total_share": 1.5, "max_copies": 2}
 CONTEXT_TOKENS = 4096
 END_OF_DOCUMENT = 2
 QUERY_EVERY = 100
+# Digests are taken of ids as little-endian unsigned 32-bit integers.
+ID_TYPE = "<u4"
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -41,16 +44,6 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _little_endian(spark: SparkSession) -> Callable[[Column], Column]:
-    """A function from arrays of ids to their bytes as unsigned 32-bit integers, which digests are taken of."""
-
-    def as_bytes(ids: pa.ListArray) -> pa.Array:
-        edges = offsets_of(ids.value_lengths().to_numpy())
-        return slices(ids.flatten().to_numpy().astype("<u4"), edges).cast(pa.binary())
-
-    return batch_function(spark, lambda: as_bytes, pa.binary())
-
-
 def _held_out() -> Column:
     """Whether a document is in the quarter whose toxicity labels are kept for testing."""
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
@@ -127,21 +120,31 @@ def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token shards, then read back where each starts, its length and its checksum."""
     folder = scratch_path(spark, "token-shards")
     write_tokenized(read_table(spark, data_dir, "documents"), folder, tokenizer_path(WORD_TOKENIZER), END_OF_DOCUMENT)
-    written = read_token_shards(spark, folder).withColumn("bytes", _little_endian(spark)(F.col("token_ids")))
-    n_tokens = F.size("token_ids").cast("long")
-    return written.select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("bytes").alias("ids_crc32"))
+    return read_token_shards(spark, folder, ID_TYPE).select(
+        "doc_id",
+        "start",
+        (F.octet_length("token_ids") / np.dtype(ID_TYPE).itemsize).cast("long").alias("n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"),
+    )
 
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the bytes that they spell."""
     ranks = tokenizer_path(BYTE_RANKS)
-    decoded = decode_ids(encode_texts(read_table(spark, data_dir, "documents"), ranks), ranks)
-    return decoded.select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(_little_endian(spark)(F.col("token_ids")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    encode, decode = encoder(spark, ranks), decoder(spark, ranks)
+    fields = pa.struct({"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()})
+
+    def digests(ids: np.ndarray, decoded: bytes) -> tuple[int, str, str]:
+        return len(ids), sha256(ids).hexdigest(), sha256(decoded).hexdigest()
+
+    # One worker takes all three steps, so that the ids needn't travel to Spark and back between them.
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = encode(texts)
+        by_text = np.split(ids.values.to_numpy().astype(ID_TYPE), ids.offsets.to_numpy()[1:])
+        return pa.array(map(digests, by_text, objects(decode(ids))), fields)
+
+    result = apply_kernel(spark, round_trip, whole_text("text"), fields, gather=True).alias("result")
+    return read_table(spark, data_dir, "documents").select("doc_id", result).select("doc_id", "result.*")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

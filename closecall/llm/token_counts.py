@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from closecall.llm.corpus import whole_text
-from closecall.llm.frames import Kernel, batch_function
+from closecall.llm.frames import Kernel, apply_kernel, per_worker
 from closecall.llm.merging import merge_pairs
-from closecall.llm.pieces import cut, offsets_of, remembering
+from closecall.llm.pieces import cut, objects, offsets_of, remembering
 
 CODE_POINTS = 0x110000
 
@@ -53,7 +53,10 @@ def _merge_tables(model: bytes) -> dict:
 def _counter(model: bytes, ranks: dict, symbols: np.ndarray, letters: np.ndarray, apart: np.ndarray) -> Kernel:
     """Counts per text. ``symbols`` and ``letters`` go by code point, and ``apart`` by pair of letters."""
     normalize = SentencePieceProcessor(model_proto=model).normalize
-    merges_in = remembering(lambda runs: (merge_pairs(run.decode("utf-32-le"), ranks.get)[0] for run in runs))
+
+    @remembering
+    def merges_in(runs: pa.Array) -> pa.Array:
+        return pa.array([merge_pairs(run.decode("utf-32-le"), ranks.get)[0] for run in objects(runs)], pa.int32())
 
     def count(texts: pa.Array) -> pa.Array:
         normalized = [normalize(text) for text in texts.to_pylist()]
@@ -61,7 +64,7 @@ def _counter(model: bytes, ranks: dict, symbols: np.ndarray, letters: np.ndarray
         letter = letters[points]
         runs = cut(points, offsets, apart[np.roll(letter, 1), letter])
         coded = runs.values.dictionary_encode()
-        merges = np.array(merges_in(coded.dictionary), np.int64)[coded.indices.to_numpy()]
+        merges = merges_in(coded.dictionary).take(coded.indices).to_numpy()
         initial = np.array([text.sum() for text in np.split(symbols[points], offsets[1:])[:-1]], np.int64)
         return pa.array(initial - np.diff(offsets_of(merges)[runs.offsets.to_numpy()]))
 
@@ -76,6 +79,5 @@ def count_tokens(docs: DataFrame, model_path: str, text: str = "text") -> DataFr
     stay and no other column matters; an existing ``n_tokens`` is replaced.
     """
     spark = docs.sparkSession
-    tables = spark.sparkContext.broadcast(_merge_tables(Path(model_path).read_bytes()))
-    count = batch_function(spark, lambda: _counter(**tables.value), pa.int64())
-    return docs.withColumn("n_tokens", count(whole_text(text)))
+    count = per_worker(spark, _counter, **_merge_tables(Path(model_path).read_bytes()))
+    return docs.withColumn("n_tokens", apply_kernel(spark, count, whole_text(text), pa.int64(), gather=True))

@@ -16,7 +16,7 @@ successful ones. A file left by a lost executor is therefore never read.
 import json
 import os
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import batched, chain, pairwise
 from pathlib import Path
@@ -24,6 +24,7 @@ from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,8 +32,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from closecall.llm.corpus import whole_text
-from closecall.llm.frames import Kernel, limit_batches
-from closecall.llm.pieces import TOKEN_IDS, cut_between_words, offsets_of, remembering, spell
+from closecall.llm.frames import Kernel, gathered, limit_batches, per_worker
+from closecall.llm.pieces import TOKEN_IDS, cut_between_words, objects, offsets_of, remembering, slices, spell
 from closecall.llm.simple8b import BLOCK, pack, unpack
 from closecall.operators.skew import task_count
 from closecall.sources.folders import Folder
@@ -42,7 +43,7 @@ FOOTER_FIELDS = 5
 SHARD_COLUMNS = "file string, shard int, n_documents bigint, n_tokens bigint"
 
 # A reader decodes about this many ids at a time; a longer document is decoded whole.
-IDS_PER_READ = 1 << 20
+IDS_PER_READ = 1 << 18
 
 # The split of vocabularies with word ends. It drops white space, so words can be encoded one by one.
 WORD_SPLIT = {
@@ -59,7 +60,7 @@ WORDWISE_NORMALIZERS = (
 )
 # A rare word that stands between the words of one call to the tokenizer.
 DIVIDER = "^"
-WORDS_PER_CALL = 64
+WORDS_PER_CALL = 128
 
 
 def _works_word_by_word(definition: dict) -> bool:
@@ -90,19 +91,20 @@ def _tokenizer(definition: str, word_by_word: bool) -> Kernel:
     if not word_by_word or len(divider) != 1:
         return lambda texts: pa.array([encode([text])[0] for text in texts.to_pylist()], TOKEN_IDS)
 
-    def encode_words(words: list[bytes]) -> Iterator[tuple[int, ...]]:
-        for group in batched(words, WORDS_PER_CALL):
-            ids = tuple(encode([f" {DIVIDER} ".encode().join((*group, b"")).decode()])[0])
-            if ids.count(divider[0]) != len(group):
-                yield from map(tuple, encode(word.decode() for word in group))
-                continue
-            end = -1
-            for _ in group:
-                start, end = end + 1, ids.index(divider[0], end + 1)
-                yield ids[start:end]
+    def encode_together(words: tuple[str, ...]) -> pa.ListArray:
+        ids = np.array(encode([f" {DIVIDER} ".join(words)])[0], np.int32)
+        dividers = np.flatnonzero(ids == divider[0])
+        if len(dividers) != len(words) - 1:
+            return pa.array(encode(words), TOKEN_IDS)
+        ends = np.append(dividers, len(ids)) - np.arange(len(words))
+        return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), np.delete(ids, dividers))
 
-    ids_of = remembering(encode_words)
-    return lambda texts: spell(cut_between_words(texts), lambda words: pa.array(ids_of(words), TOKEN_IDS))
+    @remembering
+    def encode_words(words: pa.Array) -> pa.ListArray:
+        calls = batched(objects(pc.ascii_trim(words.cast(pa.large_string()), " ")), WORDS_PER_CALL)
+        return pa.chunked_array(map(encode_together, calls), TOKEN_IDS).combine_chunks()
+
+    return lambda texts: spell(cut_between_words(texts), encode_words)
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:
@@ -132,13 +134,13 @@ class Shard:
 
 
 def _write_shard(
-    batches: Iterator[pa.RecordBatch], folder: str, start: Callable[[], Kernel], end_id: int | None
+    batches: Iterator[pa.RecordBatch], folder: str, to_ids: Kernel, end_id: int | None
 ) -> Iterator[pa.RecordBatch]:
     """Stream one task's sorted rows into a new file and describe it."""
     first = next(batches, None)
     if first is None:
         return
-    to_ids, shard = start(), TaskContext.get().partitionId()
+    shard = TaskContext.get().partitionId()
     name = f"shards/{shard:06d}-{uuid.uuid4().hex}.s8b"
     files, path = _locate(f"{folder}/{name}")
     doc_ids, lengths, block_sizes, unnamed, waiting = [], [], [], 0, np.empty(0, np.int64)
@@ -149,7 +151,7 @@ def _write_shard(
             file.write(words.astype("<u8", copy=False))
             block_sizes.append(sizes)
 
-        for batch in chain([first], batches):
+        for batch in map(pa.concat_batches, gathered(chain([first], batches))):
             rows = to_ids(batch["content"])
             ids, sizes = rows.flatten().fill_null(-1).to_numpy(), rows.value_lengths().fill_null(0).to_numpy()
             if end_id is not None:
@@ -169,7 +171,7 @@ def _write_shard(
     yield pa.record_batch({"file": [name], "shard": pa.array([shard], pa.int32()), **counts})
 
 
-def _write(rows: DataFrame, content: Column, folder: str, start: Callable[[], Kernel], end_id: int | None) -> DataFrame:
+def _write(rows: DataFrame, content: Column, folder: str, to_ids: Kernel, end_id: int | None) -> DataFrame:
     spark = rows.sparkSession
     limit_batches(spark)
     target = Folder(spark, folder)
@@ -177,7 +179,7 @@ def _write(rows: DataFrame, content: Column, folder: str, start: Callable[[], Ke
     order = ("doc_id", F.xxhash64("content"))
     rows = rows.select(F.col("doc_id").cast("long").alias("doc_id"), content.alias("content"))
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    shards = ordered.mapInArrow(partial(_write_shard, folder=target.path, start=start, end_id=end_id), SHARD_COLUMNS)
+    shards = ordered.mapInArrow(partial(_write_shard, folder=target.path, to_ids=to_ids, end_id=end_id), SHARD_COLUMNS)
     # This window holds one row per task.
     before = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
     shards.withColumn("start", before).write.parquet(target.path_of("manifest"))
@@ -192,7 +194,7 @@ def write_token_ids(rows: DataFrame, folder: str, token_ids: str = "token_ids",
     table gives an empty manifest, other columns are ignored, and a finished folder is never
     overwritten. Executors open the folder through PyArrow, so it must be shared storage.
     """
-    return _write(rows, F.col(token_ids).cast("array<bigint>"), folder, lambda: lambda ids: ids, end_id)
+    return _write(rows, F.col(token_ids).cast("array<bigint>"), folder, lambda ids: ids, end_id)
 
 
 def write_tokenized(
@@ -204,8 +206,9 @@ def write_tokenized(
     because they are smaller than their ids.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    shared = docs.sparkSession.sparkContext.broadcast((definition, _works_word_by_word(json.loads(definition))))
-    return _write(docs, whole_text(text), folder, lambda: _tokenizer(*shared.value), end_id)
+    word_by_word = _works_word_by_word(json.loads(definition))
+    tokenize = per_worker(docs.sparkSession, _tokenizer, definition=definition, word_by_word=word_by_word)
+    return _write(docs, whole_text(text), folder, tokenize, end_id)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,21 +216,32 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(f"{SHARD_COLUMNS}, start bigint").parquet(Folder(spark, folder).path_of("manifest"))
 
 
-def _read_shards(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+def _documents(ids: np.ndarray, edges: np.ndarray, dtype: str | None) -> pa.Array:
+    if dtype is None:
+        return pa.ListArray.from_arrays(edges.astype(np.int32), ids)
+    narrowed = ids.astype(dtype)
+    if not np.array_equal(narrowed, ids):
+        raise OverflowError(f"Some ids don't fit the type {dtype}")
+    return slices(narrowed, edges).cast(pa.binary())
+
+
+def _read_shards(batches: Iterator[pa.RecordBatch], folder: str, dtype: str | None) -> Iterator[pa.RecordBatch]:
     for listed in chain.from_iterable(batch.to_pylist() for batch in batches):
         shard = Shard(f"{folder}/{listed['file']}")
         _, firsts = np.unique(shard.offsets[:-1] // IDS_PER_READ, return_index=True)
         for first, last in pairwise([*firsts, len(shard.doc_ids)]):
             offsets = shard.offsets[first : last + 1]
-            ids = pa.ListArray.from_arrays((offsets - offsets[0]).astype(np.int32), shard.ids(offsets[0], offsets[-1]))
+            ids = _documents(shard.ids(offsets[0], offsets[-1]), offsets - offsets[0], dtype)
             doc_ids = pa.array(shard.doc_ids[first:last], mask=np.arange(first, last) < shard.n_unnamed)
             yield pa.record_batch({"doc_id": doc_ids, "start": listed["start"] + offsets[:-1], "token_ids": ids})
 
 
-def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Every written document as ``doc_id``, ``start`` (the ids of all documents before it) and ``token_ids``."""
+def read_token_shards(spark: SparkSession, folder: str, dtype: str | None = None) -> DataFrame:
+    """Every written document as ``doc_id``, ``start`` (the ids of all documents before it) and ``token_ids``.
+
+    The ids are an array, or with a NumPy ``dtype`` such as ``<u4`` the bytes that a data loader would map.
+    """
     manifest = read_manifest(spark, folder)
-    read = partial(_read_shards, folder=Folder(spark, folder).path)
-    return manifest.repartition(task_count(manifest)).mapInArrow(
-        read, "doc_id bigint, start bigint, token_ids array<bigint>"
-    )
+    read = partial(_read_shards, folder=Folder(spark, folder).path, dtype=dtype)
+    columns = f"doc_id bigint, start bigint, token_ids {'binary' if dtype else 'array<bigint>'}"
+    return manifest.repartition(task_count(manifest)).mapInArrow(read, columns)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from closecall.functions.columns import bind
 from closecall.llm.corpus import whole_text
-from closecall.llm.frames import Kernel, batch_function, spare_name, stored, with_fields
+from closecall.llm.frames import Kernel, apply_kernel, per_worker, spare_name, stored, with_fields
 from closecall.llm.toxicity_grammar import CLASS_OF, CLAUSE_ENDS, CUES, MATCHES, SEED_INSULTS, clause_grammar
 from closecall.llm.transducers import Transducer
 
@@ -141,9 +141,8 @@ def score_toxicity(docs: DataFrame, insults: Mapping[str, float] = SEED_INSULTS,
     whole text and the lexicon decide a score; a null or empty text has 0 and no clauses. Every row
     is scored on its own and without a shuffle, and columns named like the results are replaced.
     """
-    model = docs.sparkSession.sparkContext.broadcast((clause_grammar(), dict(insults)))
-    score = batch_function(docs.sparkSession, lambda: _scorer(*model.value), SCORED)
-    return with_fields(docs, score(whole_text(text)))
+    score = per_worker(docs.sparkSession, _scorer, grammar=clause_grammar(), insults=dict(insults))
+    return with_fields(docs, apply_kernel(docs.sparkSession, score, whole_text(text), SCORED))
 
 
 def drop_toxic(docs: DataFrame, insults: Mapping[str, float] = SEED_INSULTS, threshold: float = THRESHOLD) -> DataFrame:

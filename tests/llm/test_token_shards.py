@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given as given_examples
 from hypothesis import settings as example_settings
 from hypothesis import strategies as st
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PythonException
 from tokenizers import Tokenizer
 
 from closecall.llm import queries
@@ -79,6 +79,8 @@ def test_nulls_repeats_and_wide_ids_come_back(spark, tmp_path):
     write_token_ids(table, str(tmp_path))
     expected = [(None, 0, [1]), (0, 1, []), (3, 1, []), (4, 1, [9]), (4, 2, [9]), (5, 3, [2**63 - 1, -7, -1])]
     assert_rows(read_token_shards(spark, str(tmp_path)), expected)
+    with pytest.raises(PythonException, match="don't fit"):
+        read_token_shards(spark, str(tmp_path), "<u4").collect()
 
 
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])

@@ -63,7 +63,7 @@ def test_the_perfect_hash_refuses_equal_keys():
 
 
 def test_any_batch_is_counted_and_encoded_like_its_texts_alone(byte_ids, piece_ids, monkeypatch):
-    monkeypatch.setattr(pieces, "MAX_REMEMBERED", 20)
+    monkeypatch.setattr(pieces, "REMEMBERED_BYTES", 600)
     ranks = read_ranks(tokenizer_path(BYTE_RANKS))
     encode, decode = byte_bpe._encoder(SPLIT_PATTERN, **byte_bpe._lookup_tables(ranks)), byte_bpe._decoder(ranks)
     count = token_counts._counter(**token_counts._merge_tables(Path(tokenizer_path(PIECE_MODEL)).read_bytes()))
