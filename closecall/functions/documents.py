@@ -4,25 +4,36 @@ Spark's JSON functions stop after the first value and forgive single quotes, so
 junk would pass as sound. These expressions accept exactly one complete value, in a single parse.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from closecall.functions.columns import ColumnOrName, as_column, bind
 
+# The key that opens and closes an envelope. No text can know it, so none can forge either end.
+_SEAL = uuid.uuid4().hex
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_MAX_VERBATIM_DEPTH = 32
+
 
 def _parse_enveloped(text: ColumnOrName, schema: str, allow_nan: bool) -> Column:
-    # The parser only reaches the closing marker if the text ends exactly where its value does.
-    envelope = F.concat(F.lit('{"body":['), as_column(text), F.lit('],"closed":true}'))
+    # With NaN the parser would also allow Infinity and INF, which are the only bare words with a capital I.
+    body = F.replace(as_column(text), F.lit("I"), F.lit("i")) if allow_nan else as_column(text)
+    # The envelope is read as a map, so that any key which the text adds to it is seen.
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":{{"body":['), body, F.lit(f'],"{_SEAL}":null}}}}'))
     options = {
         "allowSingleQuotes": "false",
         "allowNonNumericNumbers": str(allow_nan).lower(),
         "columnNameOfCorruptRecord": "error",
     }
-    return F.from_json(envelope, f"body array<{schema}>, closed boolean, error string", options)
+    return F.from_json(envelope, f"`{_SEAL}` map<string, array<{schema}>>, error string", options)
 
 
 def _is_sound(envelope: Column) -> Column:
-    return envelope["closed"] & envelope["error"].isNull() & (F.array_size(envelope["body"]) == 1)
+    sealed = F.map_keys(envelope[_SEAL]) == F.array(F.lit("body"), F.lit(_SEAL))
+    return envelope["error"].isNull() & sealed & (F.array_size(envelope[_SEAL]["body"]) == 1)
 
 
 def is_complete_json(text: ColumnOrName, allow_nan: bool = False) -> Column:
@@ -36,8 +47,29 @@ def is_json_null(text: ColumnOrName) -> Column:
 
 
 def parse_complete_json(text: ColumnOrName, schema: str, allow_nan: bool = False) -> Column:
-    """The text as a value of the DDL type ``schema``; null unless it is complete and has that shape."""
-    return bind(_parse_enveloped(text, schema, allow_nan), lambda parsed: F.when(_is_sound(parsed), parsed["body"][0]))
+    """The text as a value of the DDL type ``schema``; null unless it is complete and has that shape.
+
+    ``allow_nan`` accepts a bare NaN. It is meant for numbers: strings may then change their case.
+    """
+    parsed = _parse_enveloped(text, schema, allow_nan)
+    return bind(parsed, lambda envelope: F.when(_is_sound(envelope), envelope[_SEAL]["body"][0]))
+
+
+def array_elements(text: ColumnOrName) -> Column:
+    """The elements of a complete JSON array, each exactly as written; null for any other text.
+
+    Spark's parser rewrites what it returns as text, rounding numbers on the way, so it only vouches
+    for the array and a pattern cuts it. Its rendering stands in only for nesting over 32 levels deep.
+    """
+    nested = "(?!)"
+    for _ in range(_MAX_VERBATIM_DEPTH):
+        nested = rf'[\[{{](?:[^\[\]{{}}"]++|{_STRING}|{nested})*+[\]}}]'
+    written = F.regexp_extract_all(text, F.lit(rf'\G\s*+[\[,]\s*+({nested}|{_STRING}|[^\s,\[\]{{}}"]++)'), 1)
+
+    def verbatim(parsed: Column) -> Column:
+        return bind(written, lambda cut: F.when(F.array_size(cut) == F.array_size(parsed), cut).otherwise(parsed))
+
+    return bind(parse_complete_json(text, "array<string>"), verbatim)
 
 
 def top_level_strings(text: ColumnOrName, *keys: str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closecall.functions.columns import ColumnOrName, bind, present, with_column_once
-from closecall.functions.documents import is_complete_json, is_json_null, parse_complete_json
+from closecall.functions.documents import array_elements, is_complete_json, is_json_null, parse_complete_json
 from closecall.functions.numeric import nan_to_null
 from closecall.functions.times import date_of, epoch_to_time, parse_iso_date
 from closecall.operators.selection import top_per_key
@@ -22,6 +22,9 @@ EARNINGS_NUMBERS = {"actual": "actual_eps", "estimate": "consensus_eps", "surpri
 
 REJECTED_STATUSES = ("missing", "malformed", "wrong_shape")
 
+# The column that holds a response's ``status``, ``n_records`` and ``records`` once it has been parsed.
+_PARSED = "_parsed"
+
 
 def price_arrays(payload: ColumnOrName, *keys: str) -> Column:
     """The named arrays of a price response as a struct of doubles; null unless it holds them all.
@@ -38,85 +41,73 @@ def price_arrays(payload: ColumnOrName, *keys: str) -> Column:
     return bind(F.coalesce(as_numbers, as_text), lambda found: F.when(present(*[found[key] for key in keys]), found))
 
 
-def _records(payload: ColumnOrName) -> Column:
-    return parse_complete_json(payload, "array<string>")
-
-
-def _verdict(payload: Column, n_records: Column, uneven: Column, allow_nan: bool) -> Column:
+def _verdict(payload: Column, records: Column, uneven: Column, allow_nan: bool) -> Column:
     rejection = (
         F.when(payload.isNull() | (payload == ""), "missing")
         .when(is_complete_json(payload, allow_nan), "wrong_shape")
         .otherwise("malformed")
     )
-    status = F.when(n_records.isNull(), rejection).when(uneven, "uneven").when(n_records == 0, "empty").otherwise("ok")
-    return F.struct(status.alias("status"), n_records.alias("n_records"))
+    n_records = F.array_size(records)
+    status = F.when(records.isNull(), rejection).when(uneven, "uneven").when(n_records == 0, "empty").otherwise("ok")
+    return F.struct(status.alias("status"), n_records.alias("n_records"), records.alias("records"))
 
 
-def classify_price_response(payload: Column) -> Column:
-    """The ``status`` and ``n_records`` of a price response."""
+def _parse_prices(payload: Column) -> Column:
+    """A price response's records are its array positions, up to the shortest array."""
 
-    def classify(arrays: Column) -> Column:
+    def judge(arrays: Column) -> Column:
         sizes = [F.array_size(arrays[key]) for key in PRICE_ARRAYS]
-        return _verdict(payload, F.least(*sizes), F.least(*sizes) < F.greatest(*sizes), allow_nan=True)
+        bars = F.slice(F.arrays_zip(*[arrays[key].alias(key) for key in PRICE_ARRAYS]), 1, F.least(*sizes))
+        return bind(bars, lambda found: _verdict(payload, found, F.least(*sizes) < F.greatest(*sizes), allow_nan=True))
 
-    return bind(price_arrays(payload, *PRICE_ARRAYS), classify)
+    return bind(price_arrays(payload, *PRICE_ARRAYS), judge)
 
 
-def classify_record_response(payload: Column) -> Column:
-    """The ``status`` and ``n_records`` of a news or earnings response. JSON null is an empty one."""
-    size = F.when(is_json_null(payload), 0).otherwise(F.array_size(_records(payload)))
-    return bind(size, lambda n_records: _verdict(payload, n_records, F.lit(False), allow_nan=False))
+def _parse_records(payload: Column) -> Column:
+    """A news or earnings response's records are its elements. JSON null has none."""
+    records = F.when(is_json_null(payload), F.array().cast("array<string>")).otherwise(array_elements(payload))
+    return bind(records, lambda found: _verdict(payload, found, F.lit(False), allow_nan=False))
 
 
-def _carried(responses: DataFrame) -> list[str]:
-    return [name for name in responses.columns if name != "payload"]
+def _each_record(parsed: DataFrame, name: str) -> DataFrame:
+    return parsed.select("*", F.posexplode(f"{_PARSED}.records").alias("record_index", name)).drop(_PARSED)
 
 
 def _whole_number(value: Column) -> Column:
     return value.try_cast("double").try_cast("bigint")
 
 
-def unpack_prices(responses: DataFrame) -> DataFrame:
-    """One bar per array position, stopping at the shortest array. Each bar keeps the whole response."""
+def _bars(parsed: DataFrame) -> DataFrame:
+    """Each bar keeps the whole response."""
+    values = {name: nan_to_null(f"_bar.{key}") for key, name in PRICE_ARRAYS.items()}
+    values |= {"ts": _whole_number(F.col("_bar.t")), "raw_payload": F.col("payload")}
+    return _each_record(parsed, "_bar").withColumns(values).drop("_bar", "payload")
 
-    def positions(arrays: Column) -> Column:
-        named = [arrays[key].alias(key) for key in PRICE_ARRAYS]
-        return F.slice(F.arrays_zip(*named), 1, F.least(*[F.array_size(arrays[key]) for key in PRICE_ARRAYS]))
-
-    zipped = bind(price_arrays("payload", *PRICE_ARRAYS), positions)
-    return responses.select("*", F.posexplode(zipped).alias("record_index", "_bar")).select(
-        *_carried(responses),
-        "record_index",
-        _whole_number(F.col("_bar.t")).alias("ts"),
-        *[nan_to_null(f"_bar.{key}").alias(name) for key, name in PRICE_ARRAYS.items() if name != "ts"],
-        F.col("payload").alias("raw_payload"),
-    )
 
-
-def _unpack_records(responses: DataFrame, keys: list[str], columns: Mapping[str, Column]) -> DataFrame:
-    records = responses.select(
-        *_carried(responses), F.posexplode(_records("payload")).alias("record_index", "raw_payload")
-    )
+def _objects(parsed: DataFrame, keys: list[str], columns: Mapping[str, Column]) -> DataFrame:
+    """Each record keeps its own JSON. One that is not an object has no fields."""
+    records = _each_record(parsed.drop("payload"), "raw_payload")
     # Reading every field as text keeps one oddly typed value from spoiling the rest of its record.
     fields = F.from_json("raw_payload", ", ".join(f"{key} string" for key in keys))
+    fields = F.when(F.col("raw_payload").startswith("{"), fields)
     return with_column_once(records, "_record", fields).withColumns(dict(columns)).drop("_record")
 
 
-def unpack_news(responses: DataFrame) -> DataFrame:
-    """One row per article, with its own JSON. The provider supplies no sentiment."""
+def _articles(parsed: DataFrame) -> DataFrame:
+    """The provider supplies no sentiment."""
     columns = {
         "published_at": epoch_to_time(_whole_number(F.col("_record.datetime"))),
         "headline": F.col("_record.headline"),
         "sentiment": F.lit(None).cast("double"),
     }
-    return _unpack_records(responses, ["datetime", "headline"], columns)
+    return _objects(parsed, ["datetime", "headline"], columns)
 
 
-def unpack_earnings(responses: DataFrame) -> DataFrame:
-    """One row per quarterly record, with its own JSON. Nothing is computed."""
+def _quarters(parsed: DataFrame) -> DataFrame:
+    """Nothing is computed."""
     numbers = {name: nan_to_null(F.col(f"_record.{key}").try_cast("double")) for key, name in EARNINGS_NUMBERS.items()}
     columns = {"report_date": parse_iso_date("_record.period"), **numbers}
-    return _unpack_records(responses, ["period", *EARNINGS_NUMBERS], columns)
+    return _objects(parsed, ["period", *EARNINGS_NUMBERS], columns)
 
 
 def published_within(days_back: int, until: ColumnOrName) -> Column:
@@ -131,30 +122,40 @@ class Feed:
     name: str
     landing_table: str
     raw_table: str
-    classify: Callable[[Column], Column]
-    unpack: Callable[[DataFrame], DataFrame]
+    parse_body: Callable[[Column], Column]
+    rows_of: Callable[[DataFrame], DataFrame]
+
+    def parsed(self, responses: DataFrame) -> DataFrame:
+        """The responses with their bodies parsed. Cache this to give it to several methods, which then parse nothing."""
+        if _PARSED in responses.columns:
+            return responses
+        return with_column_once(responses, _PARSED, self.parse_body(F.col("payload")))
 
     def audit(self, responses: DataFrame) -> DataFrame:
         """Every response with its ``feed``, ``status`` and ``n_records``."""
-        classified = with_column_once(responses, "_verdict", self.classify(F.col("payload")))
-        return classified.select(F.lit(self.name).alias("feed"), *responses.columns, "_verdict.*")
+        verdict = (f"{_PARSED}.status", f"{_PARSED}.n_records")
+        return self.parsed(responses).select(F.lit(self.name).alias("feed"), "*", *verdict).drop(_PARSED)
 
     def rejected(self, responses: DataFrame) -> DataFrame:
         """The responses that can't be loaded, unchanged, with the ``reason``."""
-        audited = self.audit(responses).where(F.col("status").isin(*REJECTED_STATUSES))
-        return audited.select(*responses.columns, F.col("status").alias("reason"))
+        judged = self.parsed(responses).withColumn("reason", F.col(f"{_PARSED}.status")).drop(_PARSED)
+        return judged.where(F.col("reason").isin(*REJECTED_STATUSES))
 
     def latest_accepted(self, responses: DataFrame) -> DataFrame:
-        """Each symbol's most recently fetched response among those that can be loaded."""
-        accepted = self.audit(responses).where(~F.col("status").isin(*REJECTED_STATUSES)).select(responses.columns)
+        """Each symbol's most recently fetched response among those that can be loaded, parsed."""
+        accepted = self.parsed(responses).where(present(f"{_PARSED}.records"))
         return top_per_key(accepted, ["symbol"], [F.desc("fetched_at"), F.desc("payload_id")], 1).drop("place")
 
+    def unpack(self, responses: DataFrame) -> DataFrame:
+        """One row per record of every accepted response, with its ``record_index`` and ``raw_payload``."""
+        return self.rows_of(self.parsed(responses))
+
     def raw_rows(self, responses: DataFrame) -> DataFrame:
         """The rows of all accepted responses, loaded at the time that each was fetched."""
         return self.unpack(responses).withColumnRenamed("fetched_at", "load_ts")
 
 
-PRICES = Feed("prices", "price_payloads", "raw_prices", classify_price_response, unpack_prices)
-NEWS = Feed("news", "news_payloads", "raw_news", classify_record_response, unpack_news)
-EARNINGS = Feed("earnings", "earnings_payloads", "raw_earnings", classify_record_response, unpack_earnings)
+PRICES = Feed("prices", "price_payloads", "raw_prices", _parse_prices, _bars)
+NEWS = Feed("news", "news_payloads", "raw_news", _parse_records, _articles)
+EARNINGS = Feed("earnings", "earnings_payloads", "raw_earnings", _parse_records, _quarters)
 FEEDS = (PRICES, NEWS, EARNINGS)

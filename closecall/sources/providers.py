@@ -2,13 +2,14 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closecall.defaults import NEWS_DAYS_BACK, PRICE_PERIOD
 from closecall.functions.times import utc_now
 from closecall.operators.bars import bars_in_period, with_bar_instant
-from closecall.operators.responses import published_within, unpack_earnings, unpack_news
+from closecall.operators.responses import EARNINGS, NEWS, published_within
 from closecall.operators.selection import Symbols, only_symbols
 from closecall.schemas import PROVIDER_BARS, RESPONSES
 
@@ -35,15 +36,33 @@ def scan_price_history(
     return bars_in_period(bars, period, today or utc_now().date())
 
 
+def _percent_decoded(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
+def read_response_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``symbol`` and ``payload`` of each UTF-8 file in a folder ``symbol=<symbol>`` below ``path``.
+
+    A folder name may percent-encode its symbol, which stays text whatever it looks like.
+    """
+    files = spark.read.load(str(path), "binaryFile", recursiveFileLookup=True)
+    place = F.regexp_extract(_percent_decoded(F.col("uri")), "/symbol=([^/]*/[^/]+)$", 1).alias("place")
+    scanned = files.withColumn("uri", F.col("_metadata.file_path"))
+    scanned = scanned.select(place, F.col("content").cast("string").alias("payload"))
+    # Spark lists a file of no bytes but gives it no row, and it must still be reported.
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())})).select(place)
+    empty = listed.join(scanned.select("place"), "place", "left_anti").withColumn("payload", F.lit(""))
+    symbol = _percent_decoded(F.substring_index("place", "/", 1)).alias("symbol")
+    return scanned.unionByName(empty).where(F.col("place") != "").select(symbol, "payload")
+
+
 def read_responses(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """Landed responses: a ``parquet`` table of them, or one ``text`` file each under ``symbol=<symbol>`` folders."""
     if file_format == "parquet":
         return spark.read.schema(RESPONSES).parquet(str(path))
     if file_format != "text":
         raise ValueError(f"Unknown format {file_format!r}; expected parquet or text")
-    # Declaring the partition column keeps a symbol such as 0700 text.
-    bodies = spark.read.schema("value string, symbol string").text(str(path), wholetext=True)
-    return bodies.select("symbol", F.col("value").alias("payload"))
+    return read_response_files(spark, path)
 
 
 def scan_news(
@@ -55,10 +74,10 @@ def scan_news(
     file_format: str = "parquet",
 ) -> DataFrame:
     """Each symbol's undated articles and those from ``days_back`` days ago through today."""
-    articles = unpack_news(only_symbols(read_responses(spark, path, file_format), symbols))
+    articles = NEWS.unpack(only_symbols(read_responses(spark, path, file_format), symbols))
     return articles.where(published_within(days_back, F.lit(today or utc_now().date())))
 
 
 def scan_earnings(spark: SparkSession, path: str, symbols: Symbols = None, file_format: str = "parquet") -> DataFrame:
     """Each symbol's earnings records, with no date bound."""
-    return unpack_earnings(only_symbols(read_responses(spark, path, file_format), symbols))
+    return EARNINGS.unpack(only_symbols(read_responses(spark, path, file_format), symbols))
