@@ -42,8 +42,10 @@ def pooled_quality(scored: DataFrame) -> DataFrame:
     return classification_metrics(scored, ["model_version"], LABEL, large_groups=True)
 
 
-def fit_challenger(split: DataFrame, n_train: int, trees: int = 32, depth: int = 5, seed: int = 7) -> PipelineModel:
-    """A random forest on the training rows of a pooled split.
+def fit_challenger(
+    split: DataFrame, n_train: int, trees: int = 32, depth: int = 5, leaf_rows: int = 20, seed: int = 7
+) -> PipelineModel:
+    """A random forest on the training rows of a pooled split, with at least ``leaf_rows`` in every leaf.
 
     Bagging draws by a row's position, so the rows are laid out by their own keys first. The forest
     then depends on the training rows alone, not on files, cluster size or test rows.
@@ -55,7 +57,7 @@ def fit_challenger(split: DataFrame, n_train: int, trees: int = 32, depth: int =
         weightCol="weight",
         numTrees=trees,
         maxDepth=depth,
-        minInstancesPerNode=max(1, min(50, n_train // 20)),
+        minInstancesPerNode=leaf_rows,
         featureSubsetStrategy="0.67",
         seed=seed,
     )

@@ -7,6 +7,8 @@ thousands of them. So articles are of two kinds, and the result is exact for bot
 * Wide articles are never expanded into symbol pairs. Symbols with the same set of wide articles
   form a cohort, whose members are interchangeable as far as those articles go. Links between
   cohorts are found once and counted by cohort size.
+* Cohorts whose widest few articles are the same, enough of them for a link, form a family. All its
+  symbols are peers, so it is counted by its size and only cohorts of different families are paired.
 """
 
 from pyspark.sql import DataFrame
@@ -22,7 +24,7 @@ from closecall.session import pin
 MIN_SHARED_ARTICLES = 3
 MAX_NARROW_SYMBOLS = 32
 
-# The cohorts of one wide article are matched in blocks of about this many, each under its own join key.
+# The families of one wide article are matched in blocks of about this many, each under its own join key.
 _BLOCK_SIZE = 512
 
 
@@ -79,24 +81,35 @@ def _cohorts(wide: DataFrame) -> DataFrame:
     return join_summary(signed, named, "signature").drop("signature")
 
 
-def _candidate_cohort_pairs(holdings: DataFrame, min_shared: int) -> DataFrame:
-    """A superset of the pairs of different cohorts that share ``min_shared`` wide articles.
+def _widest(holdings: DataFrame, count: int) -> DataFrame:
+    return top_per_key(holdings, ["cohort"], [F.desc("width"), F.desc("url")], count)
+
+
+def _families(holdings: DataFrame, min_shared: int) -> DataFrame:
+    """The ``family``, named after its least cohort, of each cohort with enough wide articles for a link."""
+    tops = _widest(holdings, min_shared).groupBy("cohort").agg(F.sort_array(F.collect_list("url")).alias("top"))
+    tops = tops.where(F.size("top") == min_shared)
+    return join_summary(tops, tops.groupBy("top").agg(F.min("cohort").alias("family")), "top").drop("top")
+
+
+def _candidate_cohort_pairs(holdings: DataFrame, families: DataFrame, min_shared: int) -> DataFrame:
+    """A superset of the pairs of cohorts from different families that share ``min_shared`` wide articles.
 
     Such a pair still shares one after each side sets aside its ``min_shared - 1`` widest, which are
     the ones that would produce the most pairs.
     """
-    widest = top_per_key(holdings, ["cohort"], [F.desc("width"), F.desc("url")], min_shared - 1)
-    probes = holdings.join(widest, ["cohort", "url"], "left_anti")
-    blocks = probes.groupBy("url").agg(F.ceil(F.count("*") / _BLOCK_SIZE).alias("blocks"))
-    probes = join_summary(probes, blocks, "url")
-    in_own_block = probes.select(
-        "url", F.pmod(F.xxhash64("cohort"), "blocks").alias("block"), F.col("cohort").alias("symbol")
-    )
-    in_every_block = probes.select(
-        "url", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.col("cohort").alias("other")
+    probes = holdings.join(_widest(holdings, min_shared - 1), ["cohort", "url"], "left_anti").join(families, "cohort")
+    probes = pin(probes.select("url", "family", "cohort"))
+    stands = probes.select("url", "family").distinct()
+    blocks = stands.groupBy("url").agg(F.ceil(F.count("*") / _BLOCK_SIZE).alias("blocks"))
+    stands = join_summary(stands, blocks, "url")
+    in_own_block = stands.select("url", F.pmod(F.xxhash64("family"), "blocks").alias("block"), "family")
+    in_every_block = stands.select(
+        "url", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.col("family").alias("rival")
     )
-    met = in_own_block.join(in_every_block, ["url", "block"]).where(F.col("symbol") < F.col("other"))
-    return met.select("symbol", "other").distinct()
+    met = in_own_block.join(in_every_block, ["url", "block"]).where(F.col("family") < F.col("rival"))
+    paired = met.join(probes.toDF("url", "family", "symbol"), ["url", "family"])
+    return paired.join(probes.toDF("url", "rival", "other"), ["url", "rival"]).select("symbol", "other").distinct()
 
 
 def _with_wide_overlap(pairs: DataFrame, cohorts: DataFrame, holdings: DataFrame) -> DataFrame:
@@ -133,20 +146,23 @@ def _links_with_wide_articles(pairs: DataFrame, wide: DataFrame, min_shared: int
     cohorts = pin(_cohorts(wide))
     leaders = cohorts.where(F.col("symbol") == F.col("cohort"))
     holdings = pin(wide.join(leaders, "symbol").select("cohort", "url", "width"))
+    families = pin(_families(holdings, min_shared))
 
     # Narrow pairs carry a ``shared`` count; candidate pairs of cohorts, named by their leaders, don't.
-    measured = pin(_with_wide_overlap(stack([pairs, _candidate_cohort_pairs(holdings, min_shared)]), cohorts, holdings))
+    candidates = stack([pairs, _candidate_cohort_pairs(holdings, families, min_shared)])
+    measured = pin(_with_wide_overlap(candidates, cohorts, holdings))
     by_wide_alone = F.col("overlap") >= min_shared
     cohort_links = measured.where(~present("shared") & by_wide_alone).select("symbol", "other")
     by_both_kinds = F.col("shared") + F.col("overlap") >= min_shared
     symbol_links = measured.where(~by_wide_alone & by_both_kinds).select("symbol", "other")
 
-    cliques = cohorts.where(F.col("articles") >= min_shared)
+    cliques = cohorts.select("symbol", "cohort").join(families, "cohort")
+    cliques = join_summary(cliques, cliques.groupBy("family").agg(F.count("*").alias("size")), "family")
     neighbours = stack([cohort_links.toDF("cohort", "symbol"), cohort_links.toDF("symbol", "cohort")])
     sized = neighbours.join(leaders.select("symbol", "size"), "symbol")
     reach = sized.groupBy("cohort").agg(F.sum("size").alias("reach"))
     wide_peers = cliques.join(reach, "cohort", "left").select(
         "symbol", (F.col("size") - 1 + F.coalesce("reach", F.lit(0))).alias("peers")
     )
-    links = stack([symbol_links, cohort_links, cliques.select("symbol", F.col("cohort").alias("other"))])
+    links = stack([symbol_links, cohort_links, cliques.select("symbol", F.col("family").alias("other"))])
     return links, stack([_count_both_ends(symbol_links), wide_peers])

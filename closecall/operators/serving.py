@@ -31,10 +31,17 @@ LATEST_METRICS_VIEW = """
     USING (symbol, trained_at)
 """
 
+# A left join written in two halves, because Spark can split a hot key only on the kept side of one. The
+# generator gives the predictions a shuffle of their own, without which it splits no join at all.
 SIGNALS_VIEW = """
     SELECT date, symbol, p_up, pred_label, auc, accuracy, n_rows, prediction.model_version
-    FROM {latest_predictions} AS prediction
-    LEFT JOIN {latest_metrics} USING (symbol)
+    FROM {latest_metrics}
+    JOIN (SELECT explode(array(symbol)) AS symbol, * EXCEPT (symbol) FROM {latest_predictions}) AS prediction
+    USING (symbol)
+    UNION ALL
+    SELECT date, symbol, p_up, pred_label, NULL, NULL, NULL, model_version
+    FROM {latest_predictions}
+    LEFT ANTI JOIN (SELECT DISTINCT symbol FROM {ml_model_metrics} WHERE trained_at IS NOT NULL) USING (symbol)
 """
 
 # The positions of the dashboard's minimum-AUC slider, in percent.
@@ -58,9 +65,8 @@ def latest_metrics(metrics: DataFrame) -> DataFrame:
 
 def predictions_with_qc(predictions: DataFrame, metrics: DataFrame) -> DataFrame:
     """The signals. Metrics match by symbol alone, so rows tied for the last run repeat the symbol."""
-    return predictions.sparkSession.sql(
-        SIGNALS_VIEW, latest_predictions=latest_predictions(predictions), latest_metrics=latest_metrics(metrics)
-    )
+    latest = {"latest_predictions": latest_predictions(predictions), "latest_metrics": latest_metrics(metrics)}
+    return predictions.sparkSession.sql(SIGNALS_VIEW, ml_model_metrics=metrics, **latest)
 
 
 def signals_by_symbol(signals: DataFrame) -> DataFrame:
