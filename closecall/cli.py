@@ -17,14 +17,16 @@ from closecall.operators.quality import QualityError
 from closecall.operators.responses import FEEDS
 from closecall.operators.selection import Symbols
 from closecall.operators.versions import daily_closes, final_predictions
-from closecall.plans import checks, ingest, nightly, publish, training
+from closecall.plans import backfill, checks, context, ingest, nightly, publish, training
+from closecall.plans.dashboard import PANELS, Dashboard
 from closecall.plans.incremental import IncrementalFeatures
 from closecall.plans.resumable import resume_load
 from closecall.plans.upsert import CurrentRows
 from closecall.queries.catalog import named_queries
+from closecall.schemas import RAW_TABLE_NAMES
 from closecall.session import build_session
 from closecall.sources.inputs import input_path, read_for_parsing, read_input, read_raw_tables
-from closecall.sources.tables import DEFAULT_PERIOD, PERIODS
+from closecall.sources.tables import DEFAULT_BUCKETS, DEFAULT_PERIOD, PERIODS
 from closecall.sources.warehouse import LAYERS, MART, STAGING, Warehouse
 from closecall.streaming import news, prices, signals
 
@@ -54,7 +56,7 @@ _STREAMS = {
 
 def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
     layers = (options.raw_layer, options.staging_layer, options.mart_layer)
-    warehouse = Warehouse(spark, options.output, *layers, merge_period=options.merge_period)
+    warehouse = Warehouse(spark, options.output, *layers, options.merge_period, options.merge_buckets)
     publish.restore_catalog(warehouse)
     return warehouse
 
@@ -65,7 +67,14 @@ def _run_settings(options: Options, default_version: str = defaults.MODEL_VERSIO
 
 
 def _symbols(spark: SparkSession, options: Options) -> Symbols:
-    return None if options.all_symbols else options.symbols or read_input(spark, options.input, "watchlist")
+    if options.all_symbols or not (options.symbols or options.input):
+        return None
+    return options.symbols or read_input(spark, options.input, "watchlist")
+
+
+def _stored(warehouse: Warehouse, options: Options, name: str) -> DataFrame:
+    """A table of --input, or else the warehouse's own."""
+    return read_input(warehouse.spark, options.input, name) if options.input else publish.scan(warehouse, name)
 
 
 def _nightly(spark: SparkSession, options: Options) -> DataFrame:
@@ -78,6 +87,30 @@ def _rebuild(spark: SparkSession, options: Options) -> DataFrame:
     return nightly.rebuild_signals(_warehouse(spark, options), options.input, _run_settings(options))
 
 
+def _advance(spark: SparkSession, options: Options) -> DataFrame:
+    """Merge the landed responses into the stored history, repair the features, retrain and serve."""
+    landed = ingest.read_landed(spark, options.input)
+    return nightly.incremental_signals(_warehouse(spark, options), landed, _run_settings(options))
+
+
+def _backfill(spark: SparkSession, options: Options) -> DataFrame:
+    """Train and score the nights of a range that the logs lack."""
+    return backfill.backfill_signals(_warehouse(spark, options), options.first, options.last, _run_settings(options))
+
+
+def _import_history(spark: SparkSession, options: Options) -> None:
+    """Copy the raw tables and model logs of --input into the warehouse, once."""
+    warehouse = _warehouse(spark, options)
+    nightly.import_history(warehouse, options.input, options.tables)
+    publish.publish_serving_views(warehouse)
+
+
+def _load_files(spark: SparkSession, options: Options) -> None:
+    """Load a landing folder of bare responses, one per feed and symbol, into the raw tables."""
+    warehouse, symbols = _warehouse(spark, options), _symbols(spark, options)
+    ingest.load_response_files(warehouse, options.landing, symbols, options.run_time, options.days_back)
+
+
 def _extract_prices(spark: SparkSession, options: Options) -> None:
     """Append a provider's exported bars to the raw price table."""
     path = options.bars or input_path(options.input, "provider_bars")
@@ -126,12 +159,13 @@ def _publish(spark: SparkSession, options: Options) -> DataFrame:
     """Build and publish staging and marts from the raw tables of --input, or the warehouse's own."""
     warehouse = _warehouse(spark, options)
     publish.publish_layers(warehouse, options.input)
+    publish.publish_article_fact(warehouse, publish.scan(warehouse, "raw_news"))
     return publish.relation_counts(warehouse)
 
 
 def _update_features(spark: SparkSession, options: Options) -> None:
-    """Apply the raw rows loaded since the last run to the incremental feature mart."""
-    IncrementalFeatures(_warehouse(spark, options)).catch_up(read_raw_tables(spark, options.input))
+    """Repair the feature mart from what is new in the raw tables of --input, or the warehouse's own."""
+    IncrementalFeatures(_warehouse(spark, options)).catch_up(options.input)
 
 
 def _check(spark: SparkSession, options: Options) -> DataFrame:
@@ -151,7 +185,7 @@ def _train(spark: SparkSession, options: Options) -> DataFrame:
         features = read_input(spark, options.input, "training_features")
     else:
         checks.check_published(warehouse, [MART]).enforce()
-        features = publish.scan(warehouse, "features_daily")
+        features = publish.scan(warehouse, "features_daily", with_periods=True)
     job, default_version = _MODELS[options.model]
     return job(warehouse, features, _run_settings(options, default_version))
 
@@ -163,6 +197,33 @@ def _calibrate(spark: SparkSession, options: Options) -> DataFrame:
     return training.calibrate(_warehouse(spark, options), resolved_predictions(final, closes)).read()
 
 
+def _adjust_splits(spark: SparkSession, options: Options) -> DataFrame:
+    """Publish the splits in the stored closes, and the prices adjusted for them."""
+    warehouse = _warehouse(spark, options)
+    context.publish_adjusted_prices(warehouse, _stored(warehouse, options, "raw_prices"))
+    return publish.scan(warehouse, "stock_splits")
+
+
+def _train_sentiment(spark: SparkSession, options: Options) -> DataFrame:
+    """Learn and save a headline model from the judgements of --input, and show its held-out accuracy."""
+    warehouse, labels = _warehouse(spark, options), read_input(spark, options.input, "headline_labels")
+    run = training.RunSettings(options.run_time, context.SENTIMENT_VERSION)
+    context.train_sentiment(warehouse, labels, options.held_out_from or options.run_time.date().replace(day=1), run)
+    return publish.scan(warehouse, "ml_sentiment_metrics")
+
+
+def _score_news(spark: SparkSession, options: Options) -> DataFrame:
+    """Publish every article's sentiment and its average per symbol and day."""
+    warehouse = _warehouse(spark, options)
+    return context.publish_sentiment(warehouse, _stored(warehouse, options, "raw_news")).read()
+
+
+def _panel(spark: SparkSession, options: Options) -> DataFrame:
+    """Fetch one dashboard panel from the published relations."""
+    request = Dashboard(_warehouse(spark, options), options.symbol, options.today, options.days, options.min_auc)
+    return getattr(request, options.name)()
+
+
 def _stream(spark: SparkSession, options: Options) -> None:
     """Follow the folders under --input with a streaming job."""
     warehouse, kind = _warehouse(spark, options), _STREAMS[options.job]
@@ -199,6 +260,7 @@ def _parser() -> argparse.ArgumentParser:
         if has_warehouse:
             sub.add_argument("--output", required=True, help="root folder of the warehouse")
             sub.add_argument("--merge-period", choices=PERIODS, default=DEFAULT_PERIOD, help="of new keyed tables")
+            sub.add_argument("--merge-buckets", type=int, default=DEFAULT_BUCKETS, help="of symbols, in those tables")
             for layer in LAYERS:
                 sub.add_argument(f"--{layer}-layer", help=f"catalog database of the {layer} layer")
         return sub
@@ -206,14 +268,15 @@ def _parser() -> argparse.ArgumentParser:
     extract, load_feed, upsert = command(_extract_prices), command(_ingest), command(_upsert)
     train = command(_train, needs_input=False)
     train.add_argument("--model", choices=_MODELS, default="per-symbol")
-    trainers = [command(_nightly), command(_rebuild), train]
-    for sub in (extract, *trainers):
+    fill, files = command(_backfill, needs_input=False), command(_load_files, needs_input=False)
+    trainers, headlines = [command(_nightly), command(_rebuild), command(_advance), fill, train], command(_train_sentiment)
+    for sub in (extract, files, headlines, *trainers):
         sub.add_argument("--run-time", type=dt.datetime.fromisoformat, default=utc_now(), help="UTC; default now")
     for sub in trainers:
         sub.add_argument("--model-version")
         sub.add_argument("--lookback-days", type=int, default=defaults.LOOKBACK_DAYS)
         sub.add_argument("--min-rows", type=int, default=defaults.MIN_ROWS)
-    for sub in (extract, load_feed):
+    for sub in (extract, load_feed, files):
         sub.add_argument("--symbols", nargs="+", help="default: the watchlist of --input")
         sub.add_argument("--all-symbols", action="store_true")
     for sub in (load_feed, upsert):
@@ -222,16 +285,31 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--bars", help="the export; default: the provider bars of --input")
     extract.add_argument("--format", default="parquet", choices=["parquet", "orc", "json", "csv"])
     extract.add_argument("--period", default=defaults.PRICE_PERIOD)
-    load_feed.add_argument("--days-back", type=int, default=defaults.NEWS_DAYS_BACK)
+    for sub in (load_feed, files):
+        sub.add_argument("--days-back", type=int, default=defaults.NEWS_DAYS_BACK)
+    files.add_argument("landing", help="the folder that holds <feed>/symbol=<symbol>/<file>")
+    for end in ("first", "last"):
+        fill.add_argument(end, type=dt.date.fromisoformat, help=f"the {end} night of the range")
+    headlines.add_argument("--held-out-from", type=dt.date.fromisoformat, help="default: the first of the run's month")
     upsert.add_argument("--with-history", action="store_true", help="merge the feed's raw table of --input first")
 
-    for action in (_load, _audit, _validate_bars, _update_features, _calibrate):
+    for action in (_load, _audit, _validate_bars, _calibrate):
         command(action)
-    for action in (_publish, _superseded):
+    for action in (_publish, _update_features, _adjust_splits, _score_news, _superseded):
         command(action, needs_input=False)
     command(_check, needs_input=False).add_argument("--layers", nargs="+", choices=[STAGING, MART])
     command(_query, has_warehouse=False).add_argument("name", choices=sorted(named_queries()), metavar="name")
 
+    history = [*RAW_TABLE_NAMES, *publish.LOG_NAMES]
+    command(_import_history).add_argument("--tables", nargs="+", choices=history, default=history)
+
+    panel = command(_panel, needs_input=False)
+    panel.add_argument("name", choices=PANELS)
+    panel.add_argument("--symbol", help="default: all")
+    panel.add_argument("--today", type=dt.date.fromisoformat, default=utc_now().date())
+    panel.add_argument("--days", type=int, default=defaults.HISTORY_DAYS, help="of prediction history")
+    panel.add_argument("--min-auc", type=float, default=defaults.MIN_AUC)
+
     refresh = command(_refresh)
     refresh.add_argument("--night", type=dt.date.fromisoformat, default=utc_now().date())
     refresh.add_argument("--reset-logs", action="store_true", help="also empty the metric and prediction logs")

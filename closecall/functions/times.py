@@ -58,6 +58,14 @@ def month_of(day: ColumnOrName) -> Column:
     return F.trunc(date_of(day), "month")
 
 
+def end_of(unit: str, day: ColumnOrName) -> Column:
+    """The last day of the week, month, quarter or year of a date or UTC wall time."""
+    start = F.trunc(date_of(day), unit)
+    if unit == "week":
+        return F.date_add(start, 6)
+    return F.last_day(F.add_months(start, {"month": 0, "quarter": 2, "year": 11}[unit]))
+
+
 def parse_iso_date(text: ColumnOrName) -> Column:
     """Text that is exactly a valid ``YYYY-MM-DD`` date."""
     text = as_column(text)

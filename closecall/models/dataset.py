@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from closecall.defaults import FEATURES, LABEL, LOOKBACK_DAYS, MIN_ROWS, TRAIN_FRACTION
 from closecall.functions.columns import present
 from closecall.functions.numeric import finite
+from closecall.operators.selection import on_or_after
+from closecall.schemas import PERIOD_END
 
 TRAIN, TEST = "train", "test"
 HOLDOUT_DAYS = 30
@@ -19,6 +21,8 @@ HOLDOUT_DAYS = 30
 
 def latest_feature_date(features: DataFrame) -> DataFrame:
     """One row with the ``latest_date`` over all symbols and rows, labelled or not."""
+    if PERIOD_END in features.columns:
+        features = features.where(F.col(PERIOD_END) == features.agg(F.max(PERIOD_END)).scalar())
     return features.agg(F.max("date").alias("latest_date"))
 
 
@@ -27,7 +31,7 @@ def _latest_date(features: DataFrame) -> Column:
 
 
 def _in_window(features: DataFrame, lookback_days: int) -> Column:
-    return F.col("date") >= F.date_sub(_latest_date(features), lookback_days)
+    return on_or_after(features, "date", F.date_sub(_latest_date(features), lookback_days))
 
 
 def in_last_days(features: DataFrame, days: int = HOLDOUT_DAYS) -> Column:
@@ -42,7 +46,7 @@ def training_window(features: DataFrame, lookback_days: int = LOOKBACK_DAYS) ->
 
 def latest_cross_section(features: DataFrame) -> DataFrame:
     """The rows on the one latest date. A symbol that didn't trade that day has none."""
-    return features.where(F.col("date") == _latest_date(features))
+    return features.where(on_or_after(features, "date", _latest_date(features)))
 
 
 def fill_features(rows: DataFrame) -> DataFrame:

@@ -62,7 +62,11 @@ def train_per_symbol(
 
     ``n_rows`` counts training and test rows. The model is not refitted on the test rows.
     """
-    split = split_features(features, lookback_days, min_rows)
+    return train_on_split(split_features(features, lookback_days, min_rows), max_iterations)
+
+
+def train_on_split(split: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
+    """``train_per_symbol`` for rows that are split already."""
     models = fit_models(split, ["symbol", "n_rows"], max_iterations)
     # The model rides along as part of the key, so that it is fitted once and untested models remain.
     tests = held_out_rows(split).select("symbol", *FEATURES, LABEL)

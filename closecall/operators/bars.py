@@ -5,20 +5,15 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closecall.functions.columns import ascending, present
+from closecall.functions.columns import present
 from closecall.functions.numeric import nan_to_null
 from closecall.functions.times import month_of, offset_time_to_epoch, period_start
 from closecall.operators.responses import PRICE_ARRAYS
-from closecall.operators.series import with_running
-from closecall.operators.skew import hot_keys, task_count
+from closecall.operators.skew import join_summary
 from closecall.schemas import BAR_VALUES, PRICE_COLUMNS
 
 DEFAULT_PROVIDER = "export"
 
-# About a trading year. Every raw bar carries its response, so an unbounded response would make the
-# raw table grow with the square of a symbol's bars.
-BARS_PER_RESPONSE = 256
-
 PACKED_SCHEMA = (
     "s string, t array<bigint>, o array<double>, h array<double>, l array<double>, c array<double>, v array<bigint>"
 )
@@ -61,16 +56,7 @@ def pack_monthly_responses(bars: DataFrame, provider: str = DEFAULT_PROVIDER) ->
 
 
 def bars_with_responses(bars: DataFrame, provider: str = DEFAULT_PROVIDER) -> DataFrame:
-    """Timed bars as raw price rows, each with the packed response that holds it.
-
-    A symbol with more than ``BARS_PER_RESPONSE`` bars gets several consecutive responses.
-    """
-    # A bar that is written with a full response costs about as much as a few dozen plain rows.
-    hot = hot_keys(bars, "symbol", weight=25)
-    order = ascending("ts", *BAR_VALUES)
-    numbered = with_running(bars.select("symbol", "ts", *BAR_VALUES), ["symbol"], order, hot=hot, sums={"n": F.lit(1)})
-    paged = numbered.withColumn("page", F.ceil(F.col("n") / BARS_PER_RESPONSE))
-    packed = _pack(paged if hot is None else paged.repartition(task_count(bars), "symbol", "page"), "symbol", "page")
-    responses = packed.withColumn("raw_payload", _response_json(provider))
-    unpacked = responses.select("symbol", F.inline(F.arrays_zip(*PRICE_ARRAYS)), "raw_payload")
-    return unpacked.withColumnsRenamed(PRICE_ARRAYS).withColumn("volume", F.col("volume").cast("double"))
+    """Timed bars as raw price rows, each with the one response that packs all the bars of its symbol."""
+    responses = _pack(bars, "symbol").select("symbol", _response_json(provider).alias("raw_payload"))
+    rows = bars.select("symbol", "ts", *PRICE_COLUMNS, F.col("volume").cast("double"))
+    return join_summary(rows, responses, "symbol")

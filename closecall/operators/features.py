@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from closecall.defaults import LABEL
 from closecall.functions.columns import ascending, present
 from closecall.operators.facts import earnings_fact, enrich_closes, news_daily_fact
+from closecall.operators.selection import stack
 from closecall.operators.series import with_neighbours
 from closecall.operators.skew import hot_keys, salted_left_join
 from closecall.schemas import FEATURE_MART, RawTables
@@ -13,13 +14,27 @@ from closecall.schemas import FEATURE_MART, RawTables
 _DAY = ["symbol", "date"]
 _COUNTS = ["articles_1d", "articles_3d"]
 
-# Each earnings record meets every bar of its date, so far fewer of them make a date hot.
+# Each earnings record meets every bar of its date, so far fewer of them make a symbol hot.
 _RECORD_WEIGHT = 250
 
 
+def _join_days(bars: DataFrame, days: DataFrame, hot: Column | None) -> DataFrame:
+    """A left join on symbol and date. ``hot`` marks the symbols with too many rows on either side.
+
+    Without any, a symbol's days become one map, which the calendar bounds. Joining that by symbol
+    alone leaves the bars where their windows put them, whereas two keys would shuffle them again.
+    """
+    if hot is not None:
+        return salted_left_join(bars, days, _DAY, hot)
+    values = F.struct(*days.drop(*_DAY).columns)
+    by_day = days.where(present(*_DAY)).groupBy(*_DAY).agg(F.collect_list(values).alias("rows"))
+    calendars = by_day.groupBy("symbol").agg(F.map_from_entries(F.collect_list(F.struct("date", "rows"))).alias("_days"))
+    return bars.join(calendars, "symbol", "left").select(*bars.columns, F.inline_outer(F.try_element_at("_days", "date")))
+
+
 def join_news(bars: DataFrame, news_daily: DataFrame, hot: Column | None) -> DataFrame:
     """Give each bar the article counts of its exact date. Both are 0 on a date without news."""
-    return salted_left_join(bars, news_daily.select(*_DAY, *_COUNTS), _DAY, hot).fillna(0, _COUNTS)
+    return _join_days(bars, news_daily.select(*_DAY, *_COUNTS), hot).fillna(0, _COUNTS)
 
 
 def join_earnings(bars: DataFrame, earnings: DataFrame, hot: Column | None) -> DataFrame:
@@ -29,16 +44,16 @@ def join_earnings(bars: DataFrame, earnings: DataFrame, hot: Column | None) -> D
     remains the close of the following row, so for all but the last it is the bar's own.
     """
 
-    def mark_repeats(part: DataFrame, same_day: WindowSpec) -> DataFrame:
-        return part.withColumn("_followed", present(F.lead("date").over(same_day)))
+    def mark_repeats(part: DataFrame, series: WindowSpec) -> DataFrame:
+        return part.withColumn("_followed", F.lead("date").over(series).eqNullSafe(F.col("date")))
 
     reports = earnings.where(present(*_DAY)).select(*_DAY, "surprise_pct")
-    crowded = hot_keys(reports, *_DAY, weight=_RECORD_WEIGHT)
-    reports = with_neighbours(reports, _DAY, ascending("surprise_pct"), mark_repeats, hot=crowded, after=1)
+    crowded = hot_keys(reports, "symbol", weight=_RECORD_WEIGHT)
+    reports = with_neighbours(reports, ["symbol"], ascending("date", "surprise_pct"), mark_repeats, hot=crowded, after=1)
     if crowded is not None:
         hot = crowded if hot is None else hot | crowded
     next_close = F.when(F.col("_followed"), F.col("close")).otherwise(F.col("next_close"))
-    return salted_left_join(bars, reports, _DAY, hot).withColumn("next_close", next_close).drop("_followed")
+    return _join_days(bars, reports, hot).withColumn("next_close", next_close).drop("_followed")
 
 
 def with_next_day_label(rows: DataFrame) -> DataFrame:
@@ -55,8 +70,15 @@ def assemble_features(bars: DataFrame, news_daily: DataFrame, earnings: DataFram
     return with_next_day_label(joined).select(FEATURE_MART.names)
 
 
-def daily_features(raw: RawTables) -> DataFrame:
-    """The feature mart straight from raw rows. Repeated rows stay, for the checks to find."""
-    hot = hot_keys(raw.prices, "symbol")
-    bars = enrich_closes(raw.prices, hot)
-    return assemble_features(bars, news_daily_fact(raw.news), earnings_fact(raw.earnings), hot)
+def daily_features(raw: RawTables, resolved: bool = False) -> DataFrame:
+    """The feature mart straight from raw rows. Repeated rows stay, for the checks to find.
+
+    ``resolved`` says that there is one bar per symbol and day, so that no symbol can be hot.
+    """
+
+    def build(part: RawTables, hot: Column | None) -> DataFrame:
+        bars = enrich_closes(part.prices, hot)
+        return assemble_features(bars, news_daily_fact(part.news), earnings_fact(part.earnings), hot)
+
+    hot = None if resolved else hot_keys(raw.prices, "symbol")
+    return build(raw, None) if hot is None else stack([build(raw.where(~hot), None), build(raw.where(hot), F.lit(True))])

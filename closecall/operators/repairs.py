@@ -11,14 +11,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from closecall.defaults import LONG_RETURN_BARS, NEWS_ROLLING_DAYS, VOLATILITY_BARS
+from closecall.defaults import LABEL, LONG_RETURN_BARS, NEWS_ROLLING_DAYS, VOLATILITY_BARS
 from closecall.functions.columns import present
 from closecall.functions.numeric import finite
-from closecall.operators.facts import with_price_features, with_rolling_news, with_surprise
-from closecall.operators.features import with_next_day_label
+from closecall.operators.facts import with_price_features, with_rolling_news
 from closecall.operators.selection import stack
 from closecall.operators.versions import CLOSE_PRECEDENCE, EARNINGS_KEY, EARNINGS_PRECEDENCE, usable_bars
-from closecall.schemas import EARNINGS_VALUES, FEATURE_MART
+from closecall.schemas import EARNINGS_VALUES, PERIOD_END
 
 DAYS_SCHEMA = """
     symbol string, date date,
@@ -29,6 +28,18 @@ DAYS_SCHEMA = """
     next_close double, bar_read_until date, news_read_until date
 """
 
+# The days that have a bar, in the columns of the feature mart.
+MART_VIEW = f"""
+    SELECT date, symbol, bar.close, ret_d1, ret_5d, vol_20d,
+           coalesce(articles_1d, 0) AS articles_1d, coalesce(articles_3d, 0) AS articles_3d,
+           coalesce(
+               report.surprise_pct, try_divide(report.actual_eps - report.consensus_eps, report.consensus_eps) * 100
+           ) AS surprise_pct,
+           if(next_close > bar.close, 1, 0) AS {LABEL}, {PERIOD_END}
+    FROM {{rows}}
+    WHERE bar IS NOT NULL
+"""
+
 _KEY = ("symbol", "date")
 _INPUTS = ("bar", "articles_1d", "report")
 _FROM_EARLIER_DAYS = ("ret_d1", "ret_5d", "vol_20d", "articles_3d")
@@ -67,18 +78,22 @@ def untouched_days(stored: DataFrame, first_changed: DataFrame) -> DataFrame:
     return marked.where(~present("since") | ~_is_needed()).drop("since")
 
 
-def repaired_days(stored: DataFrame, changes: DataFrame, first_changed: DataFrame) -> DataFrame:
+def repaired_days(stored: DataFrame, changes: DataFrame, first_changed: DataFrame, restated: bool = False) -> DataFrame:
     """Each changed symbol's days from its first change on, and the few before it that those read.
 
-    ``differs`` marks the days that are new or no longer equal to the stored ones.
+    A changed day keeps the later version of each input, unless the changes are ``restated``: then
+    they are all that the day has, and may take its bar away. ``differs`` marks the days that are new
+    or no longer equal to the stored ones.
     """
     needed = stored.join(first_changed, "symbol").where(_is_needed())
     sides = [
-        needed.select(*_KEY, *_INPUTS, F.struct(*_DERIVED).alias("was")),
+        needed.select(*_KEY, *_INPUTS, F.struct(*_INPUTS, *_DERIVED).alias("was")),
         changes.withColumn("delivered", F.lit(True)),
     ]
     # Both sides have one row per day at most, so one shuffle by symbol serves the merge and all windows.
-    days = _derive(_greatest(stack(sides).repartition("symbol"), *_INPUTS, "was", "delivered"))
+    versions = stack(sides).repartition("symbol").groupBy(*_KEY)
+    inputs = [(F.max_by(name, present("delivered")) if restated else F.max(name)).alias(name) for name in _INPUTS]
+    days = _derive(versions.agg(*inputs, F.max("was").alias("was"), F.max("delivered").alias("delivered")))
     days = days.withColumn("since", F.min(F.when(F.col("delivered"), F.col("date"))).over(Window.partitionBy("symbol")))
 
     def unless_out_of_reach(name: str, reach: Column) -> Column:
@@ -87,8 +102,8 @@ def repaired_days(stored: DataFrame, changes: DataFrame, first_changed: DataFram
     # Days before the first change were read without their own past, so they keep what they had.
     values = {name: unless_out_of_reach(name, F.col("date")) for name in _FROM_EARLIER_DAYS}
     values["next_close"] = unless_out_of_reach("next_close", F.greatest("date", "was.bar_read_until"))
-    values |= {name: F.least(name, F.col("was")[name]) for name in _REACHES}
-    differs = present("delivered") | ~F.struct(*_DERIVED).eqNullSafe(F.col("was"))
+    values |= {name: unless_out_of_reach(name, F.greatest("date", f"was.{name}")) for name in _REACHES}
+    differs = ~F.struct(*_INPUTS, *_DERIVED).eqNullSafe(F.col("was"))
     return days.withColumns(values).select(*_KEY, *_INPUTS, *_DERIVED, differs.alias("differs"))
 
 
@@ -104,11 +119,3 @@ def _derive(days: DataFrame) -> DataFrame:
     days = days.withColumn("bar_read_until", read_until("has_bar", max(VOLATILITY_BARS, LONG_RETURN_BARS)))
     days = with_rolling_news(days, series=series_of("has_news"))
     return days.withColumn("news_read_until", read_until("has_news", NEWS_ROLLING_DAYS - 1))
-
-
-def mart_rows(days: DataFrame) -> DataFrame:
-    """The days that have a bar, in the columns of the feature mart."""
-    figures = [f"report.{name}" for name in EARNINGS_VALUES]
-    traded = days.where(present("bar")).select(*_KEY, "bar.close", "articles_1d", *figures, *_DERIVED)
-    labelled = with_next_day_label(with_surprise(traded))
-    return labelled.fillna(0, ["articles_1d", "articles_3d"]).select(FEATURE_MART.names)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closecall.functions.times import utc_now
+from closecall.schemas import PERIOD_END
 
 # A table with a symbol column, the symbols themselves, or None for all of them.
 Symbols = DataFrame | Iterable[str] | None
@@ -32,10 +33,16 @@ def filter_symbol(rows: DataFrame, symbol: str | None = None) -> DataFrame:
     return rows.where(F.col("symbol") == symbol) if symbol else rows
 
 
+def on_or_after(rows: DataFrame, column: str, day: Column) -> Column:
+    """Whether the column that dates ``rows`` is at or after a day's start. Earlier partitions are skipped."""
+    later = F.col(column) >= day.cast(rows.schema[column].dataType)
+    return later & (F.col(PERIOD_END) >= day) if PERIOD_END in rows.columns else later
+
+
 def filter_recent(rows: DataFrame, column: str, days: int, today: dt.date | None = None) -> DataFrame:
     """The rows from midnight ``days`` days ago onward, with no upper bound."""
     start = (today or utc_now().date()) - dt.timedelta(days=days)
-    return rows.where(F.col(column) >= F.lit(start).cast(rows.schema[column].dataType))
+    return rows.where(on_or_after(rows, column, F.lit(start)))
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

@@ -7,21 +7,26 @@ from closecall.functions.columns import present
 from closecall.functions.numeric import finite
 from closecall.functions.sentiment import sentiment_score
 from closecall.functions.times import date_of
+from closecall.operators.skew import join_summary
 from closecall.operators.versions import ARTICLE_KEY
 
 
-def fill_sentiment(news: DataFrame) -> DataFrame:
-    """Score the headline wherever ``sentiment`` is missing. A supplied score is kept."""
-    return news.withColumn("sentiment", F.coalesce(finite("sentiment"), sentiment_score("headline")))
+def scored_articles(news: DataFrame, scores: DataFrame | None = None) -> DataFrame:
+    """Each article with a symbol and a time, once however often it was loaded, with its ``sentiment`` filled.
 
-
-def daily_sentiment(news: DataFrame) -> DataFrame:
-    """Mean sentiment and the number of good and bad articles per symbol and publication date.
-
-    Each article counts once, however often it was loaded, and is scored only after that reduction.
+    A supplied score is kept. Others come from ``scores`` by headline, or without those from the word list.
     """
     dated = news.where(present("symbol", "published_at"))
-    articles = fill_sentiment(dated.groupBy(*ARTICLE_KEY).agg(F.max(finite("sentiment")).alias("sentiment")))
+    articles = dated.groupBy(*ARTICLE_KEY).agg(F.max(finite("sentiment")).alias("supplied"))
+    if scores is None:
+        scored = articles.withColumn("sentiment", sentiment_score("headline"))
+    else:
+        scored = join_summary(articles, scores, "headline", "left")
+    return scored.select(*ARTICLE_KEY, F.coalesce("supplied", "sentiment").alias("sentiment"))
+
+
+def daily_sentiment(articles: DataFrame) -> DataFrame:
+    """Mean sentiment and the number of good and bad ``scored_articles`` per symbol and publication date."""
     return articles.groupBy("symbol", date_of("published_at").alias("date")).agg(
         F.count("*").alias("n_articles"),
         F.count("sentiment").alias("n_scored"),

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closecall.functions.columns import any_of, present
-from closecall.functions.times import time_literal
+from closecall.functions.times import date_of, time_literal
 from closecall.operators.versions import unseen_articles
-from closecall.schemas import DISTINCT_ARTICLES
+from closecall.schemas import DISTINCT_ARTICLES, PERIOD_END
+from closecall.session import measured
 from closecall.sources.tables import Table
 from closecall.sources.warehouse import RAW, Warehouse
 
@@ -23,12 +24,28 @@ class PublicationTimes:
         ranges = years.agg(F.min("published_at"), F.max("published_at")).collect()
         self._ranges = [(time_literal(first), time_literal(last)) for _, first, last in ranges]
 
-    def meet(self, start: str = "published_at", end: str = "published_at", margin_minutes: int = 0) -> Column:
+    def meet(self, start: str, end: str, margin_minutes: int) -> Column:
         """Whether the interval between two columns comes within the margin of any range."""
         margin = F.make_dt_interval(mins=F.lit(margin_minutes))
         near = [(F.col(start) <= last + margin) & (F.col(end) >= first - margin) for first, last in self._ranges]
         return any_of([F.lit(False), *near])
 
+    def months(self) -> Column:
+        """Whether a row's monthly partition overlaps any range."""
+        overlaps = [F.col(PERIOD_END).between(date_of(first), F.last_day(date_of(last))) for first, last in self._ranges]
+        return any_of([F.lit(False), *overlaps])
+
+
+def article_days(articles: DataFrame) -> DataFrame:
+    """Each ``symbol`` and ``date`` that has one of the articles."""
+    return articles.select("symbol", date_of("published_at").alias("date")).dropna().distinct()
+
+
+def stored_on(table: Table, days: DataFrame, times: PublicationTimes) -> DataFrame:
+    """The table's articles of some ``article_days``, with their ``date``. Only the months of ``times`` are read."""
+    stored = table.read(with_periods=True).where(times.months()).withColumn("date", date_of("published_at"))
+    return stored.join(days, ["symbol", "date"], "left_semi")
+
 
 def article_table(warehouse: Warehouse, name: str) -> Table:
     """A raw-layer table of distinct articles, created if absent."""
@@ -37,4 +54,5 @@ def article_table(warehouse: Warehouse, name: str) -> Table:
 
 def append_unseen(table: Table, articles: DataFrame, times: PublicationTimes, batch: str | None = None) -> Table:
     """Append the articles, published at ``times``, that the table doesn't hold yet. Nothing is rewritten."""
-    return table.append(unseen_articles(articles, table.read().where(times.meet())), batch)
+    with measured(article_days(articles)) as days:
+        return table.append(unseen_articles(articles, stored_on(table, days, times)), batch)

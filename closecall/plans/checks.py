@@ -6,15 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closecall.operators.facts import earnings_fact, enrich_closes, news_daily_fact
-from closecall.operators.quality import (
-    COPIES,
-    Verdict,
-    checks_in,
-    feature_rows_per_day,
-    quality_report,
-    validate_bars,
-    verdict_on,
-)
+from closecall.operators.features import daily_features
+from closecall.operators.quality import Verdict, checks_in, quality_report, validate_bars, verdict_on
 from closecall.operators.staging import stage_earnings, stage_news, stage_prices
 from closecall.schemas import RawTables
 from closecall.session import run_together
@@ -23,17 +16,24 @@ from closecall.sources.warehouse import RAW, Warehouse
 
 
 def check_published(warehouse: Warehouse, layers: Collection[str] | None = None) -> Verdict:
-    """Run the checks of some layers, or of all, on the relations as published."""
-    declared = checks_in(layers)
+    """Run the checks of some layers, or of all, on the relations as published.
+
+    The feature mart must be there. Staging and the facts are checked if they are, which they need not
+    be where the mart is kept by increments.
+    """
+    declared = [
+        checks
+        for checks in checks_in(layers)
+        if checks.relation == "features_daily" or warehouse.holds(checks.layer, checks.relation)
+    ] or checks_in(layers)
     relations = {checks.relation: warehouse.scan(checks.layer, checks.relation) for checks in declared}
     return verdict_on(quality_report(relations, declared))
 
 
 def check_unpublished(raw: RawTables, layers: Collection[str] | None = None) -> Verdict:
-    """Run the checks on what these raw tables would become, without building it.
+    """Run the checks on the relations that these raw tables become, without storing them.
 
-    No check reads a return or a label, so Spark drops the windows and hot symbols need no care. The
-    feature mart's keys are counted rather than joined.
+    No check reads a return or a label, so Spark drops the windows over the bars.
     """
     relations = {
         "stg_prices": stage_prices(raw.prices),
@@ -42,7 +42,7 @@ def check_unpublished(raw: RawTables, layers: Collection[str] | None = None) ->
         "fct_prices_daily": enrich_closes(raw.prices, hot=None),
         "fct_news_daily": news_daily_fact(raw.news),
         "fct_earnings": earnings_fact(raw.earnings),
-        "features_daily": feature_rows_per_day(raw.prices, raw.earnings).withColumnRenamed("n_rows", COPIES),
+        "features_daily": daily_features(raw),
     }
     return verdict_on(quality_report(relations, checks_in(layers)))
 

@@ -6,34 +6,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closecall.functions.columns import present
-from closecall.functions.times import date_of, time_literal
 from closecall.operators import repairs
+from closecall.operators.facts import news_daily_counts
 from closecall.operators.quality import DECLARED_CHECKS, quality_report, verdict_on
 from closecall.operators.selection import stack
-from closecall.plans.articles import PublicationTimes, append_unseen, article_table
-from closecall.schemas import RawTables
+from closecall.plans.articles import PublicationTimes, append_unseen, article_days, article_table, stored_on
+from closecall.schemas import INPUT_TABLES, PERIOD_END, RAW_TABLE_NAMES, RawTables
 from closecall.session import measured, pin
-from closecall.sources.warehouse import Warehouse
+from closecall.sources.inputs import input_path
+from closecall.sources.tables import empty_rows
+from closecall.sources.warehouse import RAW, Warehouse
 
 _MART_CHECKS = [checks for checks in DECLARED_CHECKS if checks.relation == "features_daily"]
-_MINUTES_PER_DAY = 24 * 60
 
 
 class IncrementalFeatures:
     """A feature mart that always equals one build from the resolved rows of all loads applied so far.
 
     An increment recomputes each symbol only from its first changed date on, and rewrites only the
-    periods in which something differs. Every step can be repeated, and progress is recorded with
-    the mart's own commit, so a stopped increment is simply run again.
+    parts in which something differs. Every step can be repeated, so a stopped increment is simply
+    run again. Each finished one publishes the mart as ``features_daily``.
     """
 
     def __init__(self, warehouse: Warehouse):
-        self._articles = article_table(warehouse, "feature_articles")
-        self._days = warehouse.keyed("features_daily", repairs.DAYS_SCHEMA, "date")
+        self._warehouse = warehouse
+        self._days = warehouse.keyed("features_daily", repairs.DAYS_SCHEMA, "date", repairs.MART_VIEW)
 
     def read(self) -> DataFrame:
         """The mart as of the last finished increment."""
-        return repairs.mart_rows(self._days.read())
+        days = self._days.read().withColumn(PERIOD_END, F.lit(None))
+        return self._warehouse.spark.sql(repairs.MART_VIEW, rows=days).drop(PERIOD_END)
 
     @property
     def last_load(self) -> dt.datetime | None:
@@ -41,42 +43,67 @@ class IncrementalFeatures:
         mark = self._days.mark
         return dt.datetime.fromisoformat(mark) if mark else None
 
-    def catch_up(self, raw: RawTables, before: dt.datetime | None = None) -> None:
-        """Apply the raw rows loaded after ``last_load``, optionally only those loaded ``before`` a time."""
-        if applied := self.last_load:
-            raw = raw.where(F.col("load_ts") > time_literal(applied))
-        self.apply(raw.where(F.col("load_ts") < time_literal(before)) if before else raw)
+    def catch_up(self, raw_dir: str | None = None) -> None:
+        """Apply the new and changed files of the raw tables in ``raw_dir``, or else of the warehouse's own.
+
+        Feeds load independently and responses land late, so load times can't say what is new. A ledger
+        of the files can. It is extended last, and applying a file twice changes nothing.
+        """
+        spark, ledger = self._warehouse.spark, self._warehouse.table(RAW, "feature_files")
+
+        def files_of(name: str) -> DataFrame:
+            path = input_path(raw_dir, name) if raw_dir else self._warehouse.table(RAW, name).create().files.location
+            listed = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+            return listed.select(F.lit(name).alias("table"), "path", "length", F.unix_millis("modificationTime").alias("at"))
+
+        files = stack(map(files_of, RAW_TABLE_NAMES))
+        fresh = pin(files.join(ledger.read(), files.columns, "left_anti") if ledger.exists() else files)
+        paths = dict(fresh.groupBy("table").agg(F.collect_list("path")).collect())
+
+        def rows_of(name: str) -> DataFrame:
+            schema = INPUT_TABLES[name]
+            return spark.read.schema(schema).parquet(*paths[name]) if name in paths else empty_rows(spark, schema)
+
+        if paths:
+            self.apply(RawTables(*map(rows_of, RAW_TABLE_NAMES)))
+            ledger.append(fresh)
 
     def apply(self, increment: RawTables) -> None:
         """Apply any raw rows, new or not, then check the mart's key."""
         (newest,) = stack(rows.select("load_ts") for rows in increment).agg(F.max("load_ts")).first()
-        if newest is None:
-            return
-        changes = repairs.changed_days(increment.prices, self._recount(increment.news), increment.earnings)
-        written = self._merge(changes, mark=max(newest, self.last_load or newest).isoformat())
-        # A key lies in one period, so the periods that weren't written are as sound as when last checked.
-        verdict_on(quality_report({"features_daily": repairs.mart_rows(written)}, _MART_CHECKS)).enforce()
+        if newest is not None:
+            self._merge(repairs.changed_days(increment.prices, self._recount(increment.news), increment.earnings), newest)
+
+    def restate(self, current: RawTables, days: DataFrame | None, load_time: dt.datetime) -> None:
+        """Make ``current``, with each article once, all that some ``days`` have; then check the mart's key.
+
+        Unlike ``apply``, this can take a day's bar away. Without ``days`` it replaces the whole mart.
+        """
+        changes = repairs.changed_days(current.prices, news_daily_counts(current.news), current.earnings)
+        if days is not None:
+            changes = days.join(changes, ["symbol", "date"], "left")
+        self._merge(changes, load_time, restated=True, whole=days is None)
 
     def _recount(self, news: DataFrame) -> DataFrame:
         """Store the unseen articles, and count the distinct articles of every day that ``news`` touches."""
         times = PublicationTimes(news)
-        nearby = append_unseen(self._articles, news, times).read().where(times.meet(margin_minutes=_MINUTES_PER_DAY))
-        sides = [nearby.withColumn("stored", F.lit(True)), news.where(present("symbol", "published_at"))]
-        days = stack(sides).groupBy("symbol", date_of("published_at").alias("date"))
-        counts = days.agg(F.count("stored").alias("articles_1d"), F.count("load_ts").alias("delivered"))
-        return counts.where(F.col("delivered") > 0)
-
-    def _merge(self, changes: DataFrame, mark: str) -> DataFrame:
-        """Write the repaired days, and return the periods that were written."""
-        table = self._days
-        if not table.exists():
-            days = repairs.repaired_days(table.read(), changes, repairs.first_changes(changes))
-            return table.replace(days.drop("differs"), mark).read()
-
-        changes = pin(changes)
-        with measured(repairs.first_changes(changes)) as first_changed:
-            repaired = pin(repairs.repaired_days(table.read(), changes, first_changed))
-            periods = table.periods_of(repaired.where("differs"))
-            repaired = repaired.where(table.within(periods)).drop("differs")
-            table.rewrite(lambda old: stack([repairs.untouched_days(old, first_changed), repaired]), periods, mark)
-        return table.read(periods)
+        articles = append_unseen(article_table(self._warehouse, "feature_articles"), news, times)
+        return news_daily_counts(stored_on(articles, article_days(news), times))
+
+    def _merge(self, changes: DataFrame, load_time: dt.datetime, restated: bool = False, whole: bool = False) -> None:
+        table, applied, parts = self._days, self.last_load, None
+        mark = max(load_time, applied or load_time).isoformat()
+        if whole or applied is None:
+            days = repairs.repaired_days(table.read([]), changes, repairs.first_changes(changes))
+            table.replace(days.drop("differs"), mark)
+        else:
+            changes = pin(changes)
+            with measured(repairs.first_changes(changes)) as first_changed:
+                stored = table.read(table.parts_of_symbols(first_changed))
+                repaired = pin(repairs.repaired_days(stored, changes, first_changed, restated))
+                parts = table.parts_of(repaired.where("differs"))
+                repaired = repaired.where(table.within(parts)).drop("differs")
+                table.rewrite(lambda old: stack([repairs.untouched_days(old, first_changed), repaired]), parts, mark)
+        # A key lies in one part, so the parts that weren't written are as sound as when last checked.
+        written = table.read(parts).where(present("bar"))
+        verdict_on(quality_report({"features_daily": written}, _MART_CHECKS)).enforce()

@@ -1,19 +1,22 @@
 """Loading what providers have delivered into the raw layer. What can't be loaded is quarantined."""
 
 import datetime as dt
+import hashlib
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closecall.defaults import NEWS_DAYS_BACK, PRICE_PERIOD
-from closecall.functions.times import utc_now, utc_wall_time
+from closecall.functions.times import time_literal, utc_now, utc_wall_time
 from closecall.operators.bars import bars_in_period, bars_with_responses, pack_monthly_responses, unreadable_bars
 from closecall.operators.responses import FEEDS, NEWS, PRICES, REJECTED_STATUSES, Feed, published_within
 from closecall.operators.selection import Symbols, only_symbols, stack
-from closecall.session import pin, run_together
+from closecall.session import cached, pin, run_together
+from closecall.sources.folders import Folder
 from closecall.sources.inputs import read_input
-from closecall.sources.providers import read_provider_bars
+from closecall.sources.providers import read_provider_bars, read_response_files
 from closecall.sources.tables import Table
 from closecall.sources.warehouse import RAW, Warehouse, append_audited
 
@@ -50,16 +53,51 @@ def ingest(
 
     Overlapping responses are all kept. Give the load a ``batch`` name to make a retry harmless.
     """
-    responses = only_symbols(responses, symbols)
     table = warehouse.table(RAW, feed.raw_table)
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.quarantine(feed.landing_table).append(feed.rejected(responses), batch),
-        lambda: table.append(rows_to_load(feed, responses, days_back), batch),
-    )
+    with cached(feed.parsed(only_symbols(responses, symbols))) as parsed:
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.quarantine(feed.landing_table).append(feed.rejected(parsed), batch),
+            lambda: table.append(rows_to_load(feed, parsed, days_back), batch),
+        )
     return table
 
 
+def _batch_name(job: str, run_time: dt.datetime, delivered: DataFrame, *settings: object) -> str:
+    """A name that only a true retry repeats: the same run time and settings, and the same rows in any order."""
+    checksum = F.sum(F.xxhash64(*delivered.columns).cast("decimal(38)"))
+    identity = repr((*settings, *delivered.agg(F.count("*"), checksum).first()))
+    return f"{job}-{run_time:%Y%m%dT%H%M%S.%f}-{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
+
+
+def load_response_files(
+    warehouse: Warehouse,
+    landing_dir: str,
+    symbols: Symbols = None,
+    run_time: dt.datetime | None = None,
+    days_back: int = NEWS_DAYS_BACK,
+) -> None:
+    """Append the bare responses in ``landing_dir/<feed>/symbol=<symbol>`` to the three raw tables.
+
+    The files say nothing of when they were fetched, so the run time stands in. Broken and empty ones
+    are quarantined. Loading the same files again at the same run time adds nothing.
+    """
+    landing, run_time = Folder(warehouse.spark, landing_dir), utc_wall_time(run_time or utc_now())
+    if not landing.holds():
+        raise FileNotFoundError(f"There is no landing folder {landing.path}")
+
+    def load(feed: Feed) -> Table:
+        if not landing.holds(feed.name):
+            return warehouse.table(RAW, feed.raw_table).create()
+        bodies = only_symbols(read_response_files(warehouse.spark, landing.path_of(feed.name)), symbols)
+        unnumbered, fetched = F.lit(None).cast("long").alias("payload_id"), time_literal(run_time).alias("fetched_at")
+        with cached(bodies.select(unnumbered, "symbol", fetched, "payload")) as responses:
+            batch = _batch_name("files", run_time, responses, days_back)
+            return ingest(warehouse, feed, responses, days_back=days_back, batch=batch)
+
+    run_together(warehouse.spark, *[partial(load, feed) for feed in FEEDS])
+
+
 def extract_prices(
     warehouse: Warehouse,
     bars_path: str,
@@ -68,10 +106,13 @@ def extract_prices(
     run_time: dt.datetime | None = None,
     file_format: str = "parquet",
 ) -> Table:
-    """Append each symbol's exported bars of the trailing period to the raw price table, once per run time."""
+    """Append each symbol's exported bars of the trailing period to the raw price table.
+
+    A retry, with the same run time and period and the same bars of the same symbols, adds nothing.
+    """
     run_time = utc_wall_time(run_time or utc_now())
-    batch = f"extract-{run_time:%Y%m%dT%H%M%S.%f}"
     bars = only_symbols(read_provider_bars(warehouse.spark, bars_path, file_format), symbols)
+    batch = _batch_name("extract", run_time, bars, period)
     rows = bars_with_responses(bars_in_period(bars, period, run_time.date())).withColumns(
         {"payload_id": F.lit(None).cast("long"), "record_index": F.lit(None).cast("int")}
     )

@@ -6,20 +6,26 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from closecall.functions.times import on_date
+from closecall.functions.times import on_date, utc_wall_time
 from closecall.operators.quality import symbols_failing_mart_checks
 from closecall.operators.responses import FEEDS, Feed
-from closecall.operators.selection import except_symbols, only_symbols
+from closecall.operators.selection import except_symbols, only_symbols, stack
 from closecall.operators.versions import EARNINGS_KEY, resolve_loads, rows_without_key, unusable_bars
 from closecall.plans import publish
 from closecall.plans.checks import check_published
-from closecall.plans.ingest import read_landed, read_requested, rows_to_load
+from closecall.plans.incremental import IncrementalFeatures
+from closecall.plans.ingest import Landed, read_landed, read_requested, rows_to_load
 from closecall.plans.training import RunSettings, train_and_predict
+from closecall.plans.upsert import CurrentRows
 from closecall.schemas import RAW_TABLE_NAMES, RawTables
-from closecall.session import pin, run_together
+from closecall.session import cached, measured, pin, run_together
 from closecall.sources.inputs import read_input, read_raw_tables
 from closecall.sources.tables import Table
-from closecall.sources.warehouse import MART, RAW, Warehouse
+from closecall.sources.warehouse import CURRENT, MART, RAW, Warehouse
+
+# The model logs and what derives from them alone; then the prefixes of other tables that a refresh keeps.
+_LOGGED = (*publish.LOG_NAMES, "ml_backfills", "newest_predictions", "newest_metrics", "signals", "final_predictions")
+_RECORDS = ("ml_", "claimed_", "quarantined_")
 
 
 def import_history(warehouse: Warehouse, data_dir: str, names: Iterable[str]) -> None:
@@ -31,8 +37,8 @@ def import_history(warehouse: Warehouse, data_dir: str, names: Iterable[str]) ->
     run_together(warehouse.spark, *[partial(copy, name) for name in names])
 
 
-def _replace_raw_table(warehouse: Warehouse, feed: Feed, responses: DataFrame) -> None:
-    warehouse.table(RAW, feed.raw_table).replace(rows_to_load(feed, responses))
+def _replace_raw_table(warehouse: Warehouse, feed: Feed, rows: DataFrame) -> None:
+    warehouse.table(RAW, feed.raw_table).replace(rows)
 
 
 def _replace_quarantine(warehouse: Warehouse, feed: Feed, responses: DataFrame) -> None:
@@ -51,26 +57,34 @@ def _republish(warehouse: Warehouse) -> Table:
 
 def _check_train_and_serve(warehouse: Warehouse, features: Table, run: RunSettings) -> DataFrame:
     check_published(warehouse, [MART]).enforce()
-    train_and_predict(warehouse, features.read(), run)
+    train_and_predict(warehouse, features.read(with_periods=True), run)
     return publish.publish_serving_views(warehouse)
 
 
 def full_refresh(warehouse: Warehouse, input_dir: str, night: dt.date, reset_logs: bool = False) -> None:
     """Replace the raw tables with the responses fetched on one night and rebuild all that derives from them.
 
-    The model logs are history that no load can restore, so they are emptied only on request.
+    The published layers are built anew. Every other derived table is emptied, with the record of its
+    progress, and its own job fills it again. The model logs are history that no load can restore, so
+    they are emptied only on request.
     """
+
+    def reload(feed: Feed, responses: DataFrame) -> None:
+        with cached(feed.parsed(responses.where(on_date("fetched_at", night)))) as parsed:
+            _replace_raw_table(warehouse, feed, rows_to_load(feed, parsed))
+            _replace_quarantine(warehouse, feed, parsed)
+
     requested = read_requested(warehouse.spark, input_dir)
-    writes = [
-        partial(write, warehouse, feed, responses.where(on_date("fetched_at", night)))
-        for feed, responses in requested.items()
-        for write in (_replace_raw_table, _replace_quarantine)
-    ]
-    run_together(warehouse.spark, *writes)
+    run_together(warehouse.spark, *[partial(reload, feed, responses) for feed, responses in requested.items()])
+    rebuilt = (*RAW_TABLE_NAMES, *publish.TRANSFORMED_RELATIONS, "fct_news")
+    for folder, name, table in warehouse.stored_tables():
+        if name in _LOGGED:
+            stale = reset_logs
+        else:
+            stale = folder == CURRENT or not (name in rebuilt or name.startswith(_RECORDS))
+        if stale:
+            table.reset()
     _republish(warehouse)
-    if reset_logs:
-        for name in publish.LOG_NAMES:
-            warehouse.table(MART, name).reset()
 
 
 def daily_signals(warehouse: Warehouse, input_dir: str, run: RunSettings) -> DataFrame:
@@ -81,19 +95,22 @@ def daily_signals(warehouse: Warehouse, input_dir: str, run: RunSettings) -> Dat
     """
     spark = warehouse.spark
     watchlist = read_input(spark, input_dir, "watchlist")
-    watched = {feed: only_symbols(responses, watchlist) for feed, responses in read_landed(spark, input_dir).items()}
-
-    def choose(feed: Feed) -> DataFrame:
-        return pin(feed.latest_accepted(watched[feed]))
-
-    choices = [partial(choose, feed) for feed in FEEDS]
-    rejections = [partial(_replace_quarantine, warehouse, feed, watched[feed]) for feed in FEEDS]
-    chosen = dict(zip(FEEDS, run_together(spark, *choices, *rejections)))
-
-    loaded = RawTables(*[rows_to_load(feed, responses) for feed, responses in chosen.items()])
+    landed = read_landed(spark, input_dir)
+
+    # Each body is parsed once and each chosen one unpacked once; all else reads those two results.
+    def prepare(feed: Feed) -> DataFrame:
+        with cached(feed.parsed(only_symbols(landed[feed], watchlist))) as parsed:
+            rows, _ = run_together(
+                spark,
+                lambda: pin(rows_to_load(feed, feed.latest_accepted(parsed))),
+                lambda: _replace_quarantine(warehouse, feed, parsed),
+            )
+        return rows
+
+    loaded = RawTables(*run_together(spark, *[partial(prepare, feed) for feed in FEEDS]))
     failing = warehouse.quarantine("symbols").replace(symbols_failing_mart_checks(loaded)).read()
-    sound = {feed: except_symbols(responses, failing) for feed, responses in chosen.items()}
-    run_together(spark, *[partial(_replace_raw_table, warehouse, feed, sound[feed]) for feed in FEEDS])
+    sound = [except_symbols(rows, failing) for rows in loaded]
+    run_together(spark, *[partial(_replace_raw_table, warehouse, feed, rows) for feed, rows in zip(FEEDS, sound)])
     return _check_train_and_serve(warehouse, _republish(warehouse), run)
 
 
@@ -106,6 +123,33 @@ def rebuild_signals(warehouse: Warehouse, raw_dir: str, run: RunSettings) -> Dat
         rows_without_key(raw.earnings, *EARNINGS_KEY),
     )
     set_aside = [partial(warehouse.quarantine(name).replace, rows) for name, rows in zip(RAW_TABLE_NAMES, unusable)]
-    build = partial(publish.publish_marts, warehouse, resolve_loads(raw), hot=None)
+    build = partial(publish.publish_marts, warehouse, resolve_loads(raw), resolved=True)
     features, *_ = run_together(warehouse.spark, build, *set_aside)
     return _check_train_and_serve(warehouse, features, run)
+
+
+def incremental_signals(warehouse: Warehouse, landed: Landed, run: RunSettings) -> DataFrame:
+    """The nightly run without a reset: merge responses, repair the features that they affect, train and serve.
+
+    A feed's first run starts its table of current rows from the published raw table, if there is one.
+    Every step can be repeated, so a run that stopped is started again with the same responses.
+    """
+    spark, mart = warehouse.spark, IncrementalFeatures(warehouse)
+    tables = {feed: CurrentRows(warehouse, feed) for feed in FEEDS}
+
+    def merge(feed: Feed) -> DataFrame:
+        if tables[feed].is_empty() and warehouse.holds(RAW, feed.raw_table):
+            tables[feed].merge_rows(warehouse.scan(RAW, feed.raw_table), "history")
+        with cached(feed.parsed(landed[feed])) as responses:
+            tables[feed].merge_responses(responses, run.name)
+            return pin(tables[feed].days_of(responses).distinct())
+
+    days = stack(run_together(spark, *[partial(merge, feed) for feed in FEEDS])).distinct()
+    if mart.last_load is None:
+        mart.restate(RawTables(*[table.read() for table in tables.values()]), None, utc_wall_time(run.run_time))
+    else:
+        with measured(days):
+            current = RawTables(*[table.read_days(days) for table in tables.values()])
+            mart.restate(current, days, utc_wall_time(run.run_time))
+    train_and_predict(warehouse, warehouse.scan(MART, "features_daily", with_periods=True), run)
+    return publish.publish_serving_views(warehouse)

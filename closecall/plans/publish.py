@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from closecall.functions.numeric import total
 from closecall.operators import serving, staging
 from closecall.operators.facts import PRICE_FACT_COLUMNS, article_fact, enrich_prices, news_daily_fact, with_surprise
-from closecall.operators.features import assemble_features, daily_features
+from closecall.operators.features import daily_features
 from closecall.operators.selection import stack
 from closecall.operators.skew import hot_keys
-from closecall.schemas import INPUT_TABLES, RAW_TABLE_NAMES, RawTables
+from closecall.schemas import EARNINGS_VALUES, INPUT_TABLES, PERIOD_END, RAW_TABLE_NAMES, RawTables
 from closecall.session import run_together
 from closecall.sources.inputs import input_path
-from closecall.sources.tables import Table
+from closecall.sources.tables import PLAIN_FILES, Files, Table
 from closecall.sources.warehouse import MART, RAW, STAGING, Warehouse
 
 LOG_NAMES = ("ml_model_metrics", "ml_predictions_daily")
@@ -46,10 +46,10 @@ _VIEWS = {
     "stg_prices": _projection(staging.STAGED_PRICES, "raw_prices"),
     "stg_news": _projection(staging.STAGED_NEWS, "raw_news"),
     "stg_earnings": _projection(staging.STAGED_EARNINGS, "raw_earnings"),
-    "fct_prices_daily": _projection(PRICE_FACT_COLUMNS, "int_prices_enriched"),
-    "fct_news_daily": _projection(["symbol", "date", "articles_1d", "articles_3d"], "int_news_daily"),
+    "fct_prices_daily": _projection([*PRICE_FACT_COLUMNS, PERIOD_END], "int_prices_enriched"),
+    "fct_news_daily": _projection(["symbol", "date", "articles_1d", "articles_3d", PERIOD_END], "int_news_daily"),
     "fct_earnings": _projection(
-        ["symbol", "report_date AS date", "actual_eps", "consensus_eps", "surprise_pct"], "int_earnings_clean"
+        ["symbol", "report_date AS date", *EARNINGS_VALUES, PERIOD_END], "int_earnings_clean"
     ),
     "latest_predictions": serving.LATEST_PREDICTIONS_VIEW,
     "latest_metrics": serving.LATEST_METRICS_VIEW,
@@ -62,9 +62,9 @@ def layer_of(relation: str) -> str:
     return {"raw": RAW, "stg": STAGING, "int": STAGING}.get(relation.partition("_")[0], MART)
 
 
-def scan(warehouse: Warehouse, relation: str) -> DataFrame:
+def scan(warehouse: Warehouse, relation: str, with_periods: bool = False) -> DataFrame:
     """A published relation, read by name from its layer."""
-    return warehouse.scan(layer_of(relation), relation)
+    return warehouse.scan(layer_of(relation), relation, with_periods)
 
 
 def _sources(view: str) -> set[str]:
@@ -89,7 +89,7 @@ def restore_catalog(warehouse: Warehouse) -> None:
 def attach_inputs(warehouse: Warehouse, data_dir: str, names: Iterable[str]) -> None:
     """Publish tables of a data folder where they lie, for reading only."""
     for name in names:
-        warehouse.attach(layer_of(name), name, input_path(data_dir, name), INPUT_TABLES[name])
+        warehouse.attach(layer_of(name), name, Files(input_path(data_dir, name), INPUT_TABLES[name], PLAIN_FILES))
 
 
 def _store(warehouse: Warehouse, relation: str, rows: DataFrame) -> Table:
@@ -119,21 +119,21 @@ def publish_article_fact(warehouse: Warehouse, raw_news: DataFrame) -> Table:
     return _store(warehouse, "fct_news", article_fact(raw_news))
 
 
-def publish_features(warehouse: Warehouse, raw: RawTables) -> Table:
+def publish_features(warehouse: Warehouse, raw: RawTables, resolved: bool = False) -> Table:
     """Replace the feature mart alone, in one pass from the raw rows."""
-    return _store(warehouse, "features_daily", daily_features(raw))
+    return _store(warehouse, "features_daily", daily_features(raw, resolved))
 
 
-def publish_marts(warehouse: Warehouse, raw: RawTables, hot: Column | None) -> Table:
-    """Replace the three facts, then the feature mart, and return it. ``hot`` marks the hot symbols of the prices."""
-    run_together(
+def publish_marts(warehouse: Warehouse, raw: RawTables, resolved: bool = False) -> Table:
+    """Replace the three facts and the feature mart, and return that. ``resolved`` is as for ``daily_features``."""
+    features, *_ = run_together(
         warehouse.spark,
-        lambda: publish_price_fact(warehouse, raw.prices, hot),
+        lambda: publish_features(warehouse, raw, resolved),
+        lambda: publish_price_fact(warehouse, raw.prices, None if resolved else hot_keys(raw.prices, "symbol")),
         lambda: publish_news_fact(warehouse, raw.news),
         lambda: publish_earnings_fact(warehouse, raw.earnings),
     )
-    facts = [scan(warehouse, relation) for relation in ("int_prices_enriched", "fct_news_daily", "fct_earnings")]
-    return _store(warehouse, "features_daily", assemble_features(*facts, hot))
+    return features
 
 
 def publish_layers(warehouse: Warehouse, raw_dir: str | None = None) -> Table:
@@ -148,7 +148,7 @@ def publish_layers(warehouse: Warehouse, raw_dir: str | None = None) -> Table:
         attach_inputs(warehouse, raw_dir, RAW_TABLE_NAMES)
     publish_views(warehouse, *STAGING_VIEWS)
     raw = RawTables(*[scan(warehouse, name) for name in RAW_TABLE_NAMES])
-    return publish_marts(warehouse, raw, hot_keys(raw.prices, "symbol"))
+    return publish_marts(warehouse, raw)
 
 
 def publish_serving_views(warehouse: Warehouse) -> DataFrame:

@@ -38,7 +38,8 @@ class RunSettings:
         return f"{utc_wall_time(self.run_time):%Y%m%dT%H%M%S.%f}-{self.model_version}"
 
 
-def _append(table: Table, rows: DataFrame, audit_column: str, run: RunSettings) -> Table:
+def append_run(table: Table, rows: DataFrame, audit_column: str, run: RunSettings) -> Table:
+    """Append rows once per run, stamped with its model version and its time."""
     versioned = rows.withColumn("model_version", F.lit(run.model_version))
     return append_audited(table, versioned, audit_column, run.run_time, run.name)
 
@@ -48,7 +49,7 @@ def save_models(warehouse: Warehouse, models: DataFrame, run: RunSettings, name:
 
     Models that didn't converge are saved with ``converged`` false and reported in the log.
     """
-    saved = _append(warehouse.table(MART, name), models, "trained_at", run).read(run.name)
+    saved = append_run(warehouse.table(MART, name), models, "trained_at", run).read(run.name)
     stalled = saved.where(~F.col("converged")).select(saved.columns[0])
     if examples := [row[0] for row in stalled.take(_SYMBOLS_NAMED_IN_WARNING)]:
         logger.warning("%d models in %s did not converge, among them %s", stalled.count(), name, examples)
@@ -64,13 +65,13 @@ def load_models(warehouse: Warehouse, run: RunSettings | None = None, name: str
 def write_metrics(warehouse: Warehouse, metrics: DataFrame, run: RunSettings) -> Table:
     """Append one row per model to the metrics log, even where its scores are null."""
     rows = metrics.select("symbol", "auc", "accuracy", "n_rows")
-    return _append(warehouse.table(MART, "ml_model_metrics"), rows, "trained_at", run)
+    return append_run(warehouse.table(MART, "ml_model_metrics"), rows, "trained_at", run)
 
 
 def write_predictions(warehouse: Warehouse, predictions: DataFrame, run: RunSettings) -> Table:
     """Append a run's predictions to the prediction log."""
     rows = predictions.select("date", "symbol", "p_up", "pred_label")
-    return _append(warehouse.table(MART, "ml_predictions_daily"), rows, "inserted_at", run)
+    return append_run(warehouse.table(MART, "ml_predictions_daily"), rows, "inserted_at", run)
 
 
 def train_and_log(warehouse: Warehouse, features: DataFrame, run: RunSettings) -> DataFrame:
@@ -118,15 +119,15 @@ def _saved_forest(warehouse: Warehouse, split: DataFrame, n_train: int, run: Run
 def train_challenger(warehouse: Warehouse, features: DataFrame, run: RunSettings) -> DataFrame:
     """Fit and save a forest for all symbols, log its test quality and return its scored test rows.
 
-    Its metrics are logged under the symbol ``*``. The serving views match metrics by symbol alone,
-    so per-symbol rows would be shown beside the production model's predictions.
+    The quality goes to ``ml_pooled_metrics``, so that the logs and panels of symbols hold only symbols.
     """
     split, n_train = pooled_split(features, run.lookback_days)
     if not n_train:
         return split.select("symbol", "date", F.lit(0.0).alias("p_up"), F.lit(0).alias("pred_label"), LABEL)
     scored = pooled.score_with_challenger(held_out_rows(split), _saved_forest(warehouse, split, n_train, run))
     quality = pooled.pooled_quality(scored.withColumn("model_version", F.lit(run.model_version)))
-    write_metrics(warehouse, quality.withColumns({"symbol": F.lit("*"), "n_rows": F.col("n_scored") + n_train}), run)
+    metrics = quality.select("auc", "accuracy", (F.col("n_scored") + n_train).alias("n_rows"))
+    append_run(warehouse.table(MART, "ml_pooled_metrics"), metrics, "trained_at", run)
     return scored.select("symbol", "date", "p_up", "pred_label", LABEL)
 
 

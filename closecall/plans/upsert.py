@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closecall.functions.numeric import nan_to_null
-from closecall.functions.times import epoch_to_date
+from closecall.functions.times import date_of, epoch_to_date
 from closecall.operators import versions
 from closecall.operators.responses import EARNINGS, NEWS, PRICES, Feed
 from closecall.schemas import INPUT_TABLES
 from closecall.session import cached, run_together
 from closecall.sources.tables import empty_rows
-from closecall.sources.warehouse import Warehouse
+from closecall.sources.warehouse import ALL_ROWS, Warehouse
+
+_SECONDS_PER_DAY = 86_400
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,8 @@ class CurrentRows:
     """The current version of everything that one feed has delivered.
 
     The newest load wins, whichever is merged first, so merging twice or out of order changes
-    nothing. A merge rewrites only the periods that it touches and takes effect all at once.
+    nothing. A merge rewrites only the parts that it touches and takes effect all at once. The table is
+    published as the mart ``current_<feed>``.
     """
 
     def __init__(self, warehouse: Warehouse, feed: Feed):
@@ -46,12 +49,29 @@ class CurrentRows:
         self._name = f"current_{feed.name}"
         shape = self._rule.resolve(self._rule.reshape(empty_rows(warehouse.spark, INPUT_TABLES[feed.raw_table])))
         dated_by = self._rule.dated_by(self._rule.time_column)
-        self._table = warehouse.keyed(self._name, shape.schema.toNullable(), dated_by)
+        self._table = warehouse.keyed(self._name, shape.schema.toNullable(), dated_by, ALL_ROWS)
 
     def read(self) -> DataFrame:
         """The table as of the last finished merge."""
         return self._table.read()
 
+    def is_empty(self) -> bool:
+        """Whether no row has been merged yet, or none since the table was reset."""
+        return self._table.read().isEmpty()
+
+    def _date(self) -> Column:
+        return date_of(self._rule.dated_by(self._rule.time_column)).alias("date")
+
+    def days_of(self, responses: DataFrame) -> DataFrame:
+        """The ``symbol`` and ``date`` of every row that merging these responses can change."""
+        return self._feed.raw_rows(responses).select("symbol", self._date()).dropna()
+
+    def read_days(self, days: DataFrame) -> DataFrame:
+        """The current rows of some symbols and dates. Only the parts that hold them are read."""
+        time = F.unix_date("date").cast("long") * _SECONDS_PER_DAY if self._feed is PRICES else F.col("date")
+        rows = self._table.read(self._table.parts_of(days.withColumn(self._rule.time_column, time)))
+        return rows.select("*", self._date()).join(days, ["symbol", "date"], "left_semi").drop("date")
+
     def merge_rows(self, rows: DataFrame, batch: str | None = None) -> None:
         """Merge raw rows, and quarantine those without a key. A named ``batch`` is quarantined only once."""
         rule = self._rule
@@ -66,11 +86,12 @@ class CurrentRows:
     def merge_responses(self, responses: DataFrame, batch: str | None = None) -> None:
         """Merge all rows of landed responses, and quarantine the responses that are rejected."""
         feed = self._feed
+        responses = feed.parsed(responses)
         rows = feed.raw_rows(responses)
         if "raw_payload" not in self._table.schema.names:
             # Only the quarantine wants the JSON, so it isn't cached for rows that have their key.
             rows = rows.withColumn("raw_payload", F.when(F.col(self._rule.time_column).isNull(), F.col("raw_payload")))
-        with cached(rows):
+        with cached(responses), cached(rows):
             run_together(
                 self._warehouse.spark,
                 lambda: self._warehouse.quarantine(feed.landing_table).append(feed.rejected(responses), batch),

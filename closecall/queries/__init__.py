@@ -11,3 +11,6 @@ import datetime as dt
 
 # The night that queries report on unless they are given another.
 RUN_TIME = dt.datetime(2025, 9, 30, 22)
+
+# The symbol that queries about one symbol report on unless they are given another.
+SYMBOL = "QZVX"

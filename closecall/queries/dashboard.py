@@ -3,14 +3,27 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closecall.defaults import NEWS_PANEL_DAYS
 from closecall.operators import facts, panels, selection, serving, staging
-from closecall.plans import publish
-from closecall.queries import RUN_TIME
-from closecall.sources.inputs import read_input
+from closecall.plans import nightly, publish
+from closecall.plans.dashboard import Dashboard
+from closecall.queries import RUN_TIME, SYMBOL
+from closecall.session import run_together
+from closecall.sources.inputs import read_for_parsing, read_input
 from closecall.sources.warehouse import Warehouse
 
+# By panel, the columns that a summary of all panels shows as its time, value and label.
+_SUMMARIZED = {
+    "signal_leaderboard": ("date", "p_up_pct", "confidence"),
+    "symbol_snapshot": ("date", "p_up", "confidence"),
+    "prediction_history": ("date", "p_up_pct", "model_version"),
+    "metric_trend": ("trained_at", "auc", "model_version"),
+    "recent_news": ("published_at", "NULL", "headline"),
+    "recent_earnings": ("report_date", "surprise_rounded", "NULL"),
+}
+
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "ml_predictions_daily")
@@ -127,6 +140,32 @@ def filter_recent(spark: SparkSession, data_dir: str, run_time: dt.datetime = RU
     return selection.filter_recent(news, "published_at", NEWS_PANEL_DAYS, run_time.date())
 
 
-def filter_symbol(spark: SparkSession, data_dir: str, symbol: str | None = None) -> DataFrame:
-    """The earnings fact for the chosen symbol, or for all while none is chosen."""
-    return selection.filter_symbol(facts.earnings_fact(read_input(spark, data_dir, "raw_earnings")), symbol)
+def filter_symbol(spark: SparkSession, data_dir: str, symbol: str | None = SYMBOL) -> DataFrame:
+    """The staged articles of the chosen symbol, or of all if it is None or empty."""
+    return selection.filter_symbol(staging.stage_news(read_input(spark, data_dir, "raw_news")), symbol)
+
+
+def _summary(request: Dashboard) -> DataFrame:
+    figures = request.signal_kpis().unpivot([], None, "label", "value")
+    rows = [
+        getattr(request, panel)()
+        .selectExpr("symbol", f"CAST({time} AS timestamp_ntz) AS event_time", f"{value} AS value", f"{label} AS label")
+        .withColumn("panel", F.lit(panel))
+        for panel, (time, value, label) in _SUMMARIZED.items()
+    ]
+    return selection.stack([*rows, figures.withColumn("panel", F.lit("signal_kpis"))])
+
+
+def serve_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every panel of two requests, one for all symbols and one for a single symbol, from a published warehouse."""
+    warehouse = Warehouse.scratch(spark)
+    run_together(
+        spark,
+        lambda: nightly.import_history(warehouse, data_dir, publish.LOG_NAMES),
+        lambda: publish.publish_article_fact(warehouse, read_for_parsing(spark, data_dir, "raw_news")),
+        lambda: publish.publish_earnings_fact(warehouse, read_input(spark, data_dir, "raw_earnings")),
+    )
+    publish.publish_serving_views(warehouse)
+    requests = [Dashboard(warehouse, None, dt.date(2025, 10, 15), 90, 0.55), Dashboard(warehouse, SYMBOL, RUN_TIME.date())]
+    answers = (_summary(request).withColumn("request", F.lit(number)) for number, request in enumerate(requests, 1))
+    return selection.stack(answers).select("request", "panel", "symbol", "event_time", "value", "label")

@@ -1,5 +1,6 @@
 """DuckDB SQL for the results of the dashboard queries."""
 
+from closecall.queries import SYMBOL
 from closecall.queries.marts_sql import ARTICLE_FACT, EARNINGS_WITH_SURPRISE, STAGED_NEWS
 from closecall.queries.shared_sql import CONFIDENCE, finite, no_nan
 
@@ -103,3 +104,39 @@ EARNINGS_PANELS = f"""
 """
 
 RECENT_ARTICLES = f"SELECT * FROM ({STAGED_NEWS}) WHERE published_at >= '2025-08-01'"
+ONE_SYMBOLS_ARTICLES = f"SELECT * FROM ({STAGED_NEWS}) WHERE symbol = '{SYMBOL}'"
+
+_PANELS_OF_REQUEST = f"""
+    WITH passing AS (FROM ({BANDED_SIGNALS}) WHERE auc >= {{min_auc}}), figures AS (
+        SELECT (SELECT count(*) FROM ({SIGNALLED_SYMBOLS})) AS total_symbols, {_FILTERED_FIGURES} FROM passing
+    )
+    SELECT 'signal_leaderboard' AS panel, symbol, date::TIMESTAMP AS event_time,
+           {_two_decimals("p_up * 100")} AS value, confidence AS label
+    FROM passing
+    UNION ALL
+    SELECT 'signal_kpis', NULL, NULL, unnest([total_symbols, passing_symbols, up_rate, mean_auc]),
+           unnest(['total_symbols', 'passing_symbols', 'up_rate', 'mean_auc'])
+    FROM figures
+    UNION ALL
+    FROM (
+        SELECT 'symbol_snapshot', symbol, date, p_up, confidence FROM ({SYMBOL_CARDS})
+        UNION ALL
+        SELECT 'prediction_history', symbol, date, {_two_decimals("p_up * 100")}, model_version
+        FROM ({_PREDICTIONS}) WHERE date >= DATE '{{today}}' - {{days}}
+        UNION ALL
+        SELECT 'metric_trend', symbol, trained_at, auc, model_version FROM ({TRAINING_RESULTS_OVER_TIME})
+        UNION ALL
+        SELECT 'recent_earnings', symbol, report_date, surprise_rounded, NULL FROM ({EARNINGS_PANELS})
+        UNION ALL
+        SELECT 'recent_news', symbol, published_at, NULL, headline
+        FROM raw_news WHERE published_at >= DATE '{{today}}' - 60
+        QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY published_at DESC, headline) <= 200
+    )
+    WHERE symbol IN (SELECT symbol FROM ml_predictions_daily WHERE '{{symbol}}' IN ('', symbol))
+"""
+
+PANELS_OF_TWO_REQUESTS = f"""
+    SELECT 1 AS request, * FROM ({_PANELS_OF_REQUEST.format(symbol="", today="2025-10-15", days=90, min_auc=0.55)})
+    UNION ALL
+    SELECT 2, * FROM ({_PANELS_OF_REQUEST.format(symbol=SYMBOL, today="2025-09-30", days=180, min_auc=0.65)})
+"""

@@ -1,10 +1,16 @@
 """Context for the signals: what moved, what was written and what was reported."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from closecall.operators import events, peers, sentiment, sketches
+from closecall.operators import events, peers, sketches
 from closecall.operators.versions import current_earnings, daily_closes
+from closecall.plans import context
+from closecall.plans.training import RunSettings
+from closecall.queries import RUN_TIME
 from closecall.sources.inputs import read_for_parsing, read_input, read_raw_tables
+from closecall.sources.warehouse import Warehouse
 
 
 def explain_price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +38,19 @@ def earnings_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def headline_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline sentiment averaged per symbol and day."""
-    return sentiment.daily_sentiment(read_input(spark, data_dir, "raw_news"))
+    """Publish every article with its sentiment and the average per symbol and day, and read the latter back."""
+    return context.publish_sentiment(Warehouse.scratch(spark), read_input(spark, data_dir, "raw_news")).read()
+
+
+def train_sentiment(spark: SparkSession, data_dir: str, run_time: dt.datetime = RUN_TIME) -> DataFrame:
+    """Learn headline sentiment from readers' judgements, and score those of the run's month, which are held out."""
+    labels, run = read_input(spark, data_dir, "headline_labels"), RunSettings(run_time, context.SENTIMENT_VERSION)
+    return context.train_sentiment(Warehouse.scratch(spark), labels, run_time.date().replace(day=1), run)
+
+
+def adjust_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the splits found in the stored closes, and read back the closes and returns adjusted for them."""
+    return context.publish_adjusted_prices(Warehouse.scratch(spark), read_input(spark, data_dir, "raw_prices")).read()
 
 
 def news_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:

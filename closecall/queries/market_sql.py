@@ -84,3 +84,24 @@ EXACT_MONTHLY_NEWS_COUNTS = """
         FROM raw_news WHERE symbol IS NOT NULL AND published_at IS NOT NULL GROUP BY ALL
     )
 """
+
+SPLIT_ADJUSTED_CLOSES = f"""
+    WITH neighbours AS (
+        SELECT symbol, date, close, date - lag(date) OVER days AS gap,
+               lag(close) OVER days AS previous, lag(close, 2) OVER days AS older, lead(close) OVER days AS next
+        FROM ({DAILY_CLOSES}) WINDOW days AS (PARTITION BY symbol ORDER BY date)
+    ), judged AS (
+        SELECT *, greatest(close, previous) / least(close, previous) AS q, floor(q + 0.5) AS k,
+               if(close < previous, least(previous, older) / greatest(close, next),
+                                    least(close, next) / greatest(previous, older)) AS least_step,
+               if(gap <= 30 AND k >= 2 AND abs(q - k) <= 0.1::DOUBLE * k AND least_step > 1.5,
+                  if(close < previous, k, 1 / k), 1) AS split_ratio
+        FROM neighbours
+    ), adjusted AS (
+        SELECT symbol, date, close, split_ratio, close / coalesce(product(split_ratio) OVER later, 1) AS adj_close
+        FROM judged WINDOW later AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+    )
+    SELECT *, adj_close / lag(adj_close) OVER days - 1 AS adj_ret_d1,
+           adj_close / lag(adj_close, 5) OVER days - 1 AS adj_ret_5d
+    FROM adjusted WINDOW days AS (PARTITION BY symbol ORDER BY date)
+"""

@@ -4,8 +4,10 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closecall.defaults import LABEL
+from closecall.functions.times import time_literal
 from closecall.operators import facts, features, staging
 from closecall.operators.skew import hot_keys
 from closecall.plans import publish
@@ -132,8 +134,9 @@ def features_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the feature mart from the earlier loads, then bring it up to date in two increments."""
     mart, raw = IncrementalFeatures(Warehouse.scratch(spark)), read_raw_tables(spark, data_dir)
-    for bound in (*INCREMENT_BOUNDS, None):
-        mart.catch_up(raw, before=bound)
+    increment = sum((F.col("load_ts") >= time_literal(bound)).cast("int") for bound in INCREMENT_BOUNDS)
+    for number in range(len(INCREMENT_BOUNDS) + 1):
+        mart.apply(raw.where(increment == number))
     return mart.read()
 
 

@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closecall.defaults import FEATURES, LABEL
+from closecall.functions.times import date_of
 from closecall.models import clusters, dataset, experiments, per_symbol, pooled
 from closecall.models.logistic import parameter_columns
 from closecall.operators.monitoring import log_summary
-from closecall.plans import nightly, publish, training
+from closecall.plans import backfill, ingest, nightly, publish, training
 from closecall.plans.training import RunSettings
 from closecall.queries import RUN_TIME
+from closecall.schemas import RAW_TABLE_NAMES
 from closecall.sources.inputs import read_input
 from closecall.sources.warehouse import Warehouse
 
+BACKFILL_RANGE = (dt.date(2024, 9, 30), dt.date(2025, 9, 19))
+
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "training_features")
@@ -38,6 +42,29 @@ def rebuild_signals(spark: SparkSession, data_dir: str, run_time: dt.datetime =
     return nightly.rebuild_signals(Warehouse.scratch(spark), data_dir, RunSettings(run_time))
 
 
+def incremental_signals(spark: SparkSession, data_dir: str, run_time: dt.datetime = RUN_TIME) -> DataFrame:
+    """Two nights of merging responses into the stored history and retraining, as the logs then show them."""
+    warehouse, night_before = Warehouse.scratch(spark), run_time - dt.timedelta(days=1)
+    publish.attach_inputs(warehouse, data_dir, RAW_TABLE_NAMES)
+    earlier = date_of("fetched_at") <= night_before.date()
+    for night, fetched in ((night_before, earlier), (run_time, ~earlier)):
+        landed = {feed: responses.where(fetched) for feed, responses in ingest.read_landed(spark, data_dir).items()}
+        nightly.incremental_signals(warehouse, landed, RunSettings(night))
+    metrics, predictions = (publish.scan(warehouse, name) for name in publish.LOG_NAMES)
+    logged = predictions.withColumn("run_date", date_of("inserted_at")).join(
+        metrics.withColumn("run_date", date_of("trained_at")), ["run_date", "symbol", "model_version"]
+    )
+    return logged.select("run_date", "symbol", "date", "p_up", "pred_label", "auc", "accuracy", "n_rows", "model_version")
+
+
+def backfill_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is added to copies of the two logs for the nights on which training never ran."""
+    warehouse = Warehouse.scratch(spark)
+    publish.attach_inputs(warehouse, data_dir, RAW_TABLE_NAMES)
+    nightly.import_history(warehouse, data_dir, publish.LOG_NAMES)
+    return backfill.backfill_signals(warehouse, *BACKFILL_RANGE)
+
+
 def latest_feature_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest date of the feature table."""
     return dataset.latest_feature_date(_features(spark, data_dir))

@@ -24,6 +24,9 @@ PRICE_COLUMNS = ("open", "high", "low", "close")
 BAR_VALUES = (*PRICE_COLUMNS, "volume")
 EARNINGS_VALUES = ("actual_eps", "consensus_eps", "surprise_pct")
 
+# The partition column of dated tables: the last day of the calendar period that a row falls in.
+PERIOD_END = "period_end"
+
 
 def _schema(required: tuple[str, ...], **columns: DataType) -> StructType:
     return StructType([StructField(name, kind, name not in required) for name, kind in columns.items()])
@@ -97,6 +100,8 @@ PREDICTIONS = _schema(
     inserted_at=_TIME,
 )
 
+HEADLINE_LABELS = _schema(("label_id", "labelled_at"), label_id=_LONG, headline=_TEXT, label=_INT, labelled_at=_TIME)
+
 INPUT_TABLES = {
     "watchlist": WATCHLIST,
     "provider_bars": PROVIDER_BARS,
@@ -109,6 +114,7 @@ INPUT_TABLES = {
     "training_features": TRAINING_FEATURES,
     "ml_model_metrics": MODEL_METRICS,
     "ml_predictions_daily": PREDICTIONS,
+    "headline_labels": HEADLINE_LABELS,
 }
 
 RAW_TABLE_NAMES = ("raw_prices", "raw_news", "raw_earnings")

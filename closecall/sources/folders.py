@@ -37,6 +37,10 @@ class Folder:
         found = (status.getPath().getName() for status in self._files.listStatus(self._locate(*below)))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def written_at(self, *names: str) -> int:
+        """When a file inside this folder was last changed, in epoch milliseconds."""
+        return self._files.getFileStatus(self._locate(*names)).getModificationTime()
+
     def create(self, *names: str) -> None:
         """Create a subfolder and the folders above it, unless they exist."""
         self._files.mkdirs(self._locate(*names))

@@ -9,24 +9,29 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Collection
+from typing import Any, NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from closecall.functions.times import date_of
+from closecall.functions.times import end_of
+from closecall.schemas import PERIOD_END
 from closecall.sources.folders import Folder
 
-_VERSION = "version-"
 _BATCH = "batch-"
-_SCHEMA_FILE = "_schema.json"
 _STATE_FILE = "_state.json"
-_PERIOD = "period"
-_WRITERS_PER_PERIOD = 4
+_VERSION, _BUCKET = "table_version", "symbol_bucket"
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 PERIODS = ("week", "month", "quarter", "year")
-DEFAULT_PERIOD = "quarter"
+DEFAULT_PERIOD = "month"
+DEFAULT_BUCKETS = 4
+
+# How Spark finds the files of all batches, with and without partition folders inside them.
+PARTITIONED_FILES = {"ignoreInvalidPartitionPaths": "true"}
+PLAIN_FILES = {"recursiveFileLookup": "true"}
 
 # Raw rows repeat their JSON, which zstd stores in a twentieth of the space that Spark's default takes.
 COMPRESSION = "zstd"
@@ -56,31 +61,53 @@ def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
 
+class Files(NamedTuple):
+    """Parquet files as a catalog or a reader needs to know them."""
+
+    location: str
+    schema: StructType
+    options: dict[str, str]
+
+
 class _VersionedFolder:
+    _prefix = "version-"
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._folder = Folder(spark, path)
 
     def _versions(self) -> list[str]:
-        return [name for name in self._folder.names() if name.startswith(_VERSION)]
+        return [name for name in self._folder.names() if name.startswith(self._prefix)]
 
     def _version(self) -> str | None:
         return max(self._versions(), default=None)
 
-    def _commit_after(self, version: str | None, draft: str) -> None:
-        number = int(version.removeprefix(_VERSION)) if version else 0
-        self._folder.commit(draft, f"{_VERSION}{number + 1:010d}")
+    def _existing_version(self) -> str:
+        version = self._version()
+        if version is None:
+            raise FileNotFoundError(f"No table has been written at {self._folder.path}")
+        return version
+
+    def _commit_after(self, version: str | None, draft: str, state: dict) -> None:
+        self._folder.write_json(state, draft, _STATE_FILE)
+        number = int(version.removeprefix(self._prefix)) if version else 0
+        self._folder.commit(draft, f"{self._prefix}{number + 1:010d}")
 
     def exists(self) -> bool:
         """Whether anything, even an empty table, has been committed."""
         return self._version() is not None
 
+    def replaced_at(self) -> int:
+        """When the current version was written, in epoch milliseconds."""
+        return self._folder.written_at(self._existing_version(), _STATE_FILE)
+
 
 class Table(_VersionedFolder):
     """A table that is appended to in named batches, or replaced whole.
 
-    Without a declared ``schema`` it takes that of the rows that create or replace it. ``on_commit``
-    is called after every change, which is how a catalog entry is kept current.
+    Without a declared ``schema`` it takes that of the rows that create or replace it. With
+    ``dated_by``, each batch is partitioned by that column's month. ``on_commit`` is called after
+    every change, which is how a catalog entry is kept current.
     """
 
     def __init__(
@@ -88,32 +115,36 @@ class Table(_VersionedFolder):
         spark: SparkSession,
         path: str,
         schema: StructType | None = None,
+        dated_by: Column | str | None = None,
         on_commit: Callable[[Table], None] = lambda table: None,
     ):
         super().__init__(spark, path)
-        self._declared = schema
-        self._on_commit = on_commit
-
-    def _existing_version(self) -> str:
-        version = self._version()
-        if version is None:
-            raise FileNotFoundError(f"No table has been written at {self._folder.path}")
-        return version
-
-    @property
-    def location(self) -> str:
-        """The folder that holds the current rows, as plain Parquet in one subfolder per batch."""
-        return self._folder.path_of(self._existing_version())
+        self._declared, self._dated_by, self._on_commit = schema, dated_by, on_commit
 
     @property
     def schema(self) -> StructType:
         """The declared schema, or else the stored one."""
-        return self._declared or StructType.fromJson(self._folder.read_json(self._existing_version(), _SCHEMA_FILE))
+        if self._declared:
+            return self._declared
+        return StructType.fromJson(self._folder.read_json(self._existing_version(), _STATE_FILE)["schema"])
 
-    def read(self, batch: str | None = None) -> DataFrame:
-        """The rows committed so far, or those of one batch. Later writes don't change the result."""
-        path = self.location if batch is None else f"{self.location}/{_batch_folder(batch)}"
-        return self.spark.read.schema(self.schema).parquet(path, recursiveFileLookup=True)
+    @property
+    def files(self) -> Files:
+        """The current rows, as plain Parquet in one subfolder per batch."""
+        location = self._folder.path_of(self._existing_version())
+        if self._dated_by is None:
+            return Files(location, self.schema, PLAIN_FILES)
+        return Files(location, StructType([*self.schema, StructField(PERIOD_END, DateType())]), PARTITIONED_FILES)
+
+    def read(self, batch: str | None = None, with_periods: bool = False) -> DataFrame:
+        """The rows committed so far, or those of one batch. Later writes don't change the result.
+
+        ``with_periods`` adds a dated table's partition column, by which date filters skip files.
+        """
+        location, schema, options = self.files
+        path = location if batch is None else f"{location}/{_batch_folder(batch)}"
+        rows = self.spark.read.schema(schema).options(**options).parquet(path)
+        return rows if with_periods else rows.drop(PERIOD_END)
 
     def batches(self) -> list[str]:
         """The names of the committed batches, sorted."""
@@ -143,23 +174,28 @@ class Table(_VersionedFolder):
     def append(self, rows: DataFrame, batch: str | None = None) -> Table:
         """Add ``rows``, creating the table if absent. A named batch is only ever added once."""
         if not self.exists():
-            self._start_version(self._declared or rows.schema.toNullable(), None)
+            schema = self._declared or rows.schema.toNullable()
+            self._commit_after(None, self._folder.draft_name(), {"schema": schema.jsonValue()})
         rows = conform(rows, self.schema)
         target = (self._existing_version(), _batch_folder(batch or uuid.uuid4().hex))
         if not self._folder.holds(*target):
             draft = self._folder.draft_name()
-            rows.write.parquet(self._folder.path_of(draft), compression=COMPRESSION)
+            self._write(rows, draft)
             self._folder.commit(draft, *target)
         self._on_commit(self)
         return self
 
+    def _write(self, rows: DataFrame, *folder: str) -> None:
+        writer = rows.write
+        if self._dated_by is not None:
+            writer = rows.withColumn(PERIOD_END, end_of("month", self._dated_by)).write.partitionBy(PERIOD_END)
+        writer.parquet(self._folder.path_of(*folder), compression=COMPRESSION)
+
     def _start_version(self, schema: StructType, rows: DataFrame | None) -> Table:
         version, draft = self._version(), self._folder.draft_name()
         if rows is not None:
-            path = self._folder.path_of(draft, _batch_folder("base"))
-            conform(rows, schema).write.parquet(path, compression=COMPRESSION)
-        self._folder.write_json(schema.jsonValue(), draft, _SCHEMA_FILE)
-        self._commit_after(version, draft)
+            self._write(conform(rows, schema), draft, _batch_folder("base"))
+        self._commit_after(version, draft, {"schema": schema.jsonValue()})
         self._on_commit(self)
         return self
 
@@ -169,107 +205,137 @@ def _batch_folder(batch: str) -> str:
 
 
 class KeyedTable(_VersionedFolder):
-    """A table that is kept current by merges, each rewriting only the periods that it touches.
+    """A table that is kept current by merges, each rewriting only the parts that it touches.
 
-    Rows are partitioned by the calendar ``period`` (week, month, quarter or year) of ``dated_by``,
-    which must be determined by a row's key. Without ``dated_by`` a merge rewrites the whole table,
-    which suits tables of one row per symbol. Each version records where its periods lie, and a
-    ``mark`` that says how far its writer had got, so progress and rows are committed together.
+    A part holds one calendar ``period`` of ``dated_by`` for one of ``buckets`` hash buckets of the
+    symbols; a table without such a column isn't divided that way. Both must be determined by a row's
+    key, and an existing table keeps the division that it began with. Each version records where its
+    parts lie and a ``mark`` that says how far its writer had got, so progress and rows are committed
+    together. ``view`` is SQL over ``{rows}`` that shows the table to readers, if it is meant for any.
     """
 
+    _prefix = f"{_VERSION}="
+
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType,
+        schema: StructType | None = None,
         dated_by: Column | str | None = None,
         period: str = DEFAULT_PERIOD,
+        buckets: int = DEFAULT_BUCKETS,
+        view: str | None = None,
+        on_commit: Callable[[KeyedTable], None] = lambda table: None,
     ):
         super().__init__(spark, path)
-        if period not in PERIODS:
-            raise ValueError(f"Unknown period {period!r}")
-        self.schema = schema
-        # An existing table keeps the period that it was first written with.
-        self._unit = self._state(self._version()).get("unit", period)
-        self._dated = dated_by is not None
-        start = F.trunc(date_of(dated_by), self._unit) if self._dated else F.lit(None)
-        self._period = F.coalesce(start.cast("string"), F.lit("undated")).alias(_PERIOD)
+        if period not in PERIODS or buckets < 1:
+            raise ValueError(f"Can't divide a table by {period!r} and into {buckets} buckets")
+        stored = self._state(self._version())
+        self.schema = schema or StructType.fromJson(stored.get("schema", {"fields": []}))
+        self.view, self._on_commit = view or stored.get("view"), on_commit
+        self._division = stored.get("division", [period, buckets])
+        period, buckets = self._division
+        self._period = F.lit(None).cast("date") if dated_by is None else end_of(period, dated_by)
+        self._bucket = F.pmod(F.xxhash64("symbol"), F.lit(buckets)) if "symbol" in self.schema.names else F.lit(0)
+        dated = F.coalesce(self._period.cast("string"), F.lit(_UNDATED))
+        self._part = F.concat(F.lit(f"{PERIOD_END}="), dated, F.lit(f"/{_BUCKET}="), self._bucket.cast("string"))
 
     def _state(self, version: str | None) -> dict:
-        return self._folder.read_json(version, _STATE_FILE) if version else {"kept": {}, "mark": None}
+        return self._folder.read_json(version, _STATE_FILE) if version else {"parts": {}, "mark": None}
 
-    def _versions_by_period(self, version: str | None) -> dict[str, str]:
-        written = self._folder.names(version) if version else []
-        return self._state(version)["kept"] | {name.removeprefix(f"{_PERIOD}="): version for name in written}
+    def _versions_by_part(self, version: str | None) -> dict[str, str]:
+        return {part: held_by or version for part, held_by in self._state(version)["parts"].items()}
 
     @property
     def mark(self) -> int | str | None:
         """The mark given to the latest write that had one."""
         return self._state(self._version())["mark"]
 
+    @property
+    def files(self) -> Files:
+        """The files of all versions, among which ``current_rows`` selects."""
+        folders = [StructField(_VERSION, StringType()), StructField(PERIOD_END, DateType())]
+        return Files(self._folder.path, StructType([*self.schema, *folders, StructField(_BUCKET, StringType())]), {})
+
+    def current_rows(self, all_versions: str) -> str:
+        """SQL for the current rows, given the name of a table over ``files``. It only prunes partitions."""
+        period = f"coalesce(string({PERIOD_END}), '{_UNDATED}')"
+        folder = f"concat('{_VERSION}=', {_VERSION}, '/{PERIOD_END}=', {period}, '/{_BUCKET}=', {_BUCKET})"
+        current = "', '".join(f"{version}/{part}" for part, version in self._versions_by_part(self._version()).items())
+        return f"(SELECT * EXCEPT ({_VERSION}, {_BUCKET}) FROM {all_versions} WHERE {folder} IN ('{current}'))"
+
     def superseded(self) -> list[str]:
-        """The folders of earlier versions, or of their rewritten periods, which no new reader will use."""
+        """The folders of earlier versions, or of their rewritten parts, which no new reader will use."""
         *earlier, newest = self._versions() or [None]
-        live = {(version, f"{_PERIOD}={period}") for period, version in self._versions_by_period(newest).items()}
-        folders = []
+        live, folders = self._versions_by_part(newest), []
         for version in earlier:
-            periods = {(version, name) for name in self._folder.names(version)}
-            folders += sorted(periods - live) if periods & live else [(version,)]
+            written = [part for part, held_by in self._versions_by_part(version).items() if held_by == version]
+            rewritten = [(version, part) for part in written if live.get(part) != version]
+            folders += rewritten if version in live.values() else [(version,)]
         return [self._folder.path_of(*names) for names in folders]
 
-    def periods_of(self, rows: DataFrame) -> list[str]:
-        """The periods that ``rows`` fall in. The calendar bounds their number."""
-        if not self._dated:
-            return ["undated"]
-        return [row[_PERIOD] for row in rows.select(self._period).distinct().collect()]
-
-    def within(self, periods: Collection[str]) -> Column:
-        """Whether a row falls in one of the periods."""
-        return self._period.isin(list(periods))
-
-    def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        """The current rows, or those of some periods. Later writes don't change the result."""
-        paths = [
-            self._folder.path_of(version, f"{_PERIOD}={period}")
-            for period, version in self._versions_by_period(self._version()).items()
-            if periods is None or period in periods
-        ]
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        """The parts that ``rows`` fall in. The calendar and the buckets bound their number."""
+        return [part for (part,) in rows.select(self._part).distinct().collect()]
+
+    def parts_of_symbols(self, symbols: DataFrame) -> list[str]:
+        """The stored parts of any period that can hold these symbols."""
+        buckets = tuple(f"={bucket}" for (bucket,) in symbols.select(self._bucket).distinct().collect())
+        return [part for part in self._versions_by_part(self._version()) if part.endswith(buckets)]
+
+    def within(self, parts: Collection[str]) -> Column:
+        """Whether a row falls in one of the parts."""
+        return self._part.isin(list(parts))
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The current rows, or those of some parts. Later writes don't change the result."""
+        stored = self._versions_by_part(self._version())
+        wanted = stored if parts is None else sorted(stored.keys() & parts)
+        paths = [self._folder.path_of(stored[part], part) for part in wanted]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_rows(self.spark, self.schema)
 
+    def _commit(self, version: str | None, draft: str, parts: dict[str, str | None], mark: Any) -> KeyedTable:
+        layout = {"schema": self.schema.jsonValue(), "division": self._division, "view": self.view}
+        self._commit_after(version, draft, layout | {"parts": parts, "mark": mark})
+        self._on_commit(self)
+        return self
+
     def rewrite(
         self,
         change: Callable[[DataFrame], DataFrame],
-        periods: Collection[str] | None = None,
+        parts: Collection[str] | None = None,
         mark: int | str | None = None,
     ) -> KeyedTable:
-        """Replace the rows of ``periods``, or all rows, with ``change(those rows)``."""
+        """Replace the rows of ``parts``, or all rows, with ``change(those rows)``."""
         version, draft = self._version(), self._folder.draft_name()
-        period, kept = self._period, {}
-        if periods is not None:
-            kept = {name: held_by for name, held_by in self._versions_by_period(version).items() if name not in periods}
-            stray = F.raise_error(F.lit("A rewrite produced a row outside its periods"))
-            period = F.when(self.within(periods), period).otherwise(stray)
-        rows = conform(change(self.read(periods)), self.schema).withColumn(_PERIOD, period)
-        if self._dated:
-            # A period gets a few writers whatever its size, and Spark adds more for a large one.
-            share = F.pmod(F.xxhash64(*self.schema.names), F.lit(_WRITERS_PER_PERIOD))
-            rows = rows.withColumn("_share", share).hint("rebalance", _PERIOD, "_share").drop("_share")
-        rows.write.parquet(self._folder.path_of(draft), partitionBy=_PERIOD, compression=COMPRESSION)
-        state = {"unit": self._unit, "kept": kept, "mark": self._state(version)["mark"] if mark is None else mark}
-        self._folder.write_json(state, draft, _STATE_FILE)
-        self._commit_after(version, draft)
-        return self
+        rows = conform(change(self.read(parts)), self.schema).withColumns({PERIOD_END: self._period, _BUCKET: self._bucket})
+        # A part gets one writer, and Spark adds more for a large one.
+        writer = rows.hint("rebalance", PERIOD_END, _BUCKET).write.partitionBy(PERIOD_END, _BUCKET)
+        writer.parquet(self._folder.path_of(draft), compression=COMPRESSION)
+        periods = self._folder.names(draft)
+        written = dict.fromkeys(f"{period}/{bucket}" for period in periods for bucket in self._folder.names(draft, period))
+        kept = {}
+        if parts is not None:
+            if written.keys() - parts:
+                raise ValueError("A rewrite produced a row outside its parts")
+            stored = self._versions_by_part(version)
+            kept = {part: stored[part] for part in sorted(stored.keys() - parts)}
+        return self._commit(version, draft, kept | written, self._state(version)["mark"] if mark is None else mark)
 
     def replace(self, rows: DataFrame, mark: int | str | None = None) -> KeyedTable:
         """Replace the contents with ``rows``."""
         return self.rewrite(lambda stored: rows, mark=mark)
 
+    def reset(self) -> KeyedTable:
+        """Replace the contents with nothing, and forget the mark."""
+        return self._commit(self._version(), self._folder.draft_name(), {}, None)
+
     def merge(
         self,
         updates: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         mark: int | str | None = None,
     ) -> KeyedTable:
-        """Replace the periods that ``updates`` fall in with ``combine(their stored rows, updates)``."""
-        periods = self.periods_of(updates) if self.exists() else None
-        return self.rewrite(lambda stored: combine(stored, updates), periods, mark)
+        """Replace the parts that ``updates`` fall in with ``combine(their stored rows, updates)``."""
+        parts = self.parts_of(updates) if self.exists() else None
+        return self.rewrite(lambda stored: combine(stored, updates), parts, mark)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+import zlib
 from collections.abc import Mapping
 from functools import partial
 from typing import Any
@@ -11,11 +12,11 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from closecall.functions.times import time_literal, utc_now
-from closecall.schemas import INPUT_TABLES
+from closecall.functions.times import epoch_to_date, time_literal, utc_now
+from closecall.schemas import INPUT_TABLES, PERIOD_END
 from closecall.session import scratch_path
 from closecall.sources.folders import Folder
-from closecall.sources.tables import DEFAULT_PERIOD, KeyedTable, Table
+from closecall.sources.tables import DEFAULT_BUCKETS, DEFAULT_PERIOD, Files, KeyedTable, Table
 
 RAW, STAGING, MART = "raw", "staging", "mart"
 LAYERS = (RAW, STAGING, MART)
@@ -23,6 +24,20 @@ LAYERS = (RAW, STAGING, MART)
 # The folder of the tables that merges and streams keep current.
 CURRENT = "current"
 
+# The view of a keyed table that is published as it is.
+ALL_ROWS = "SELECT * FROM {rows}"
+
+# The tables that are partitioned by month, and the column that dates each.
+_DATED_BY = {
+    "raw_prices": "ts",
+    "ml_model_metrics": "trained_at",
+    **dict.fromkeys(("raw_earnings", "int_earnings_clean"), "report_date"),
+    **dict.fromkeys(("int_prices_enriched", "int_news_daily", "features_daily", "ml_predictions_daily"), "date"),
+    **dict.fromkeys(("fct_prices_adjusted", "fct_sentiment_daily"), "date"),
+    **dict.fromkeys(("raw_news", "fct_news", "fct_news_sentiment"), "published_at"),
+    **dict.fromkeys(("article_feed", "burst_articles", "feature_articles"), "published_at"),
+}
+
 
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -38,7 +53,8 @@ class Warehouse:
     ``raw``, ``staging`` and ``mart`` name the catalog database of each layer. A given name is
     trimmed and used as it is; a missing or blank one falls back to the layer's own name. The files
     are the record: the catalog only points at them and can be rebuilt from them. ``merge_period``
-    is how finely new keyed tables are partitioned, and so how little a merge can rewrite.
+    and ``merge_buckets`` are how finely new keyed tables are divided, and so how little a merge can
+    rewrite.
     """
 
     def __init__(
@@ -49,9 +65,10 @@ class Warehouse:
         staging: str | None = None,
         mart: str | None = None,
         merge_period: str = DEFAULT_PERIOD,
+        merge_buckets: int = DEFAULT_BUCKETS,
     ):
         self.spark = spark
-        self._merge_period = merge_period
+        self._division = (merge_period, merge_buckets)
         self.root = Folder(spark, root)
         self.databases = {layer: (name or "").strip() or layer for layer, name in zip(LAYERS, (raw, staging, mart))}
         for layer, database in self.databases.items():
@@ -70,58 +87,92 @@ class Warehouse:
 
     def table(self, layer: str, name: str, schema: StructType | None = None) -> Table:
         """A stored table whose catalog entry follows every write. Known tables keep their declared schema."""
-        path = self.root.path_of(layer, name)
-        return Table(self.spark, path, schema or INPUT_TABLES.get(name), partial(self._publish_table, layer, name))
+        dated_by = epoch_to_date("ts") if _DATED_BY.get(name) == "ts" else _DATED_BY.get(name)
+        publish = partial(self._publish_table, layer, name)
+        return Table(self.spark, self.root.path_of(layer, name), schema or INPUT_TABLES.get(name), dated_by, publish)
 
     def quarantine(self, name: str) -> Table:
         """The raw-layer table that holds what was set aside on its way to or from ``name``."""
         return self.table(RAW, f"quarantined_{name}")
 
-    def keyed(self, name: str, schema: StructType | str, dated_by: Column | str | None = None) -> KeyedTable:
-        """A table under ``root/current`` that merges keep current. It is read through the object returned."""
+    def keyed(
+        self,
+        name: str,
+        schema: StructType | str | None = None,
+        dated_by: Column | str | None = None,
+        view: str | None = None,
+    ) -> KeyedTable:
+        """A table under ``root/current`` that merges keep current. With a ``view`` it is published as a mart."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return KeyedTable(self.spark, self.root.path_of(CURRENT, name), schema, dated_by, self._merge_period)
+        path, publish = self.root.path_of(CURRENT, name), partial(self._publish_keyed, name)
+        return KeyedTable(self.spark, path, schema, dated_by, *self._division, view, publish)
+
+    def stored_tables(self) -> list[tuple[str, str, Table | KeyedTable]]:
+        """Every table that has been written, after its folder and its name."""
+        tables = [(layer, name, self.table(layer, name)) for layer in LAYERS for name in self.root.names(layer)]
+        keyed = [(CURRENT, name, self.keyed(name)) for name in self.root.names(CURRENT)]
+        return [(folder, name, table) for folder, name, table in (*tables, *keyed) if table.exists()]
 
     def superseded(self) -> list[str]:
         """Every folder that only earlier readers can still be using, for a retention job to remove."""
-        tables = [self.table(layer, name) for layer in LAYERS for name in self.root.names(layer)]
-        keyed = [self.keyed(name, StructType()) for name in self.root.names(CURRENT)]
-        return [folder for table in (*tables, *keyed) for folder in table.superseded()]
-
-    def attach(self, layer: str, name: str, location: str, schema: StructType) -> None:
-        """Publish the Parquet files at ``location`` under a name, without copying them."""
-        relation, location = self.qualified(layer, name), _text_literal(Folder(self.spark, location).path)
-        if self.holds(layer, name):
+        return [folder for _, _, table in self.stored_tables() for folder in table.superseded()]
+
+    def _is_defined_as(self, layer: str, name: str, kind: str, comment: str | None = None) -> bool:
+        """Whether the catalog has such an entry. Any other one that owns no files is withdrawn to make way."""
+        if not self.holds(layer, name):
+            return False
+        entry = self.spark.catalog.getTable(self.qualified(layer, name))
+        if (entry.tableType, entry.description) == (kind, comment):
+            return True
+        if entry.tableType in ("EXTERNAL", "VIEW"):
+            self.spark.sql(f"DROP {'VIEW' if entry.tableType == 'VIEW' else 'TABLE'} {self.qualified(layer, name)}")
+        return False
+
+    def attach(self, layer: str, name: str, files: Files) -> None:
+        """Publish Parquet files under a name, without copying them."""
+        relation, location = self.qualified(layer, name), _text_literal(Folder(self.spark, files.location).path)
+        options = ", ".join(f"{key} {_text_literal(value)}" for key, value in files.options.items())
+        definition = f"({files.schema.toNullable().toDDL()}) USING parquet {options and f'OPTIONS ({options})'}"
+        comment = f"layout {zlib.crc32(definition.encode()):08x}"
+        if self._is_defined_as(layer, name, "EXTERNAL", comment):
             self.spark.sql(f"ALTER TABLE {relation} SET LOCATION {location}")
             self.spark.catalog.refreshTable(relation)
         else:
-            self.spark.sql(
-                f"CREATE TABLE {relation} ({schema.toNullable().toDDL()}) USING parquet "
-                f"OPTIONS (recursiveFileLookup 'true') LOCATION {location}"
-            )
+            self.spark.sql(f"CREATE TABLE {relation} {definition} COMMENT '{comment}' LOCATION {location}")
 
     def _publish_table(self, layer: str, name: str, table: Table) -> None:
-        self.attach(layer, name, table.location, table.schema)
+        self.attach(layer, name, table.files)
+
+    def _publish_keyed(self, name: str, table: KeyedTable) -> None:
+        if table.view:
+            self.attach(STAGING, f"versions_of_{name}", table.files)
+            rows = table.current_rows(self.qualified(STAGING, f"versions_of_{name}"))
+            self.publish_view(MART, name, table.view.format(rows=rows))
 
     def publish_stored_tables(self) -> None:
-        """Publish every table found under the root, as a session with an empty catalog needs."""
-        for layer in LAYERS:
-            for name in self.root.names(layer):
-                table = self.table(layer, name)
-                if table.exists():
-                    self._publish_table(layer, name, table)
+        """Publish every table found under the root, as a session with an empty catalog needs.
+
+        If a mart has been both built whole and kept by merges, the one written last has the name.
+        """
+        for folder, name, table in sorted(self.stored_tables(), key=lambda stored: stored[2].replaced_at()):
+            if folder == CURRENT:
+                self._publish_keyed(name, table)
+            else:
+                self._publish_table(folder, name, table)
 
     def publish_view(self, layer: str, name: str, sql: str) -> None:
-        """Publish a view, replacing an earlier one of that name."""
+        """Publish a view, replacing an earlier relation of that name."""
+        self._is_defined_as(layer, name, "VIEW")
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, name)} AS {sql}")
 
     def holds(self, layer: str, name: str) -> bool:
         """Whether a table or view of that name is published."""
         return self.spark.catalog.tableExists(self.qualified(layer, name))
 
-    def scan(self, layer: str, name: str) -> DataFrame:
-        """A published table or view, read by name."""
-        return self.spark.table(self.qualified(layer, name))
+    def scan(self, layer: str, name: str, with_periods: bool = False) -> DataFrame:
+        """A published table or view, read by name. ``with_periods`` is as for ``Table.read``."""
+        rows = self.spark.table(self.qualified(layer, name))
+        return rows if with_periods else rows.drop(PERIOD_END)
 
     def query(self, sql: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run SQL in which unqualified names mean marts and ``:name`` markers take ``parameters``.

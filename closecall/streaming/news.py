@@ -1,10 +1,7 @@
 """Streams of news responses and stored articles."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from closecall.operators.bursts import GAP_MINUTES, MIN_BURST_ARTICLES, article_spans, join_spans
 from closecall.operators.facts import news_daily_counts, with_rolling_news
@@ -14,8 +11,8 @@ from closecall.operators.versions import rows_without_key
 from closecall.plans.articles import PublicationTimes, append_unseen, article_table
 from closecall.schemas import DISTINCT_ARTICLES, RAW_NEWS, RESPONSES, subset
 from closecall.session import cached, measured, run_together
-from closecall.sources.warehouse import Warehouse
-from closecall.streaming.job import MergingJob, StreamJob, has_applied
+from closecall.sources.warehouse import ALL_ROWS, Warehouse
+from closecall.streaming.job import MergingJob, has_applied
 
 
 class IngestNews(MergingJob):
@@ -30,11 +27,11 @@ class IngestNews(MergingJob):
 
     def apply(self, batch_id: int, responses: DataFrame) -> None:
         batch, quarantine = self.batch_name(batch_id), self.warehouse.quarantine
-        with cached(NEWS.raw_rows(responses)) as articles:
+        with cached(NEWS.parsed(responses)) as parsed, cached(NEWS.raw_rows(parsed)) as articles:
             times = PublicationTimes(articles)
             run_together(
                 self.spark,
-                lambda: quarantine(NEWS.landing_table).append(NEWS.rejected(responses), batch),
+                lambda: quarantine(NEWS.landing_table).append(NEWS.rejected(parsed), batch),
                 lambda: quarantine("article_feed").append(rows_without_key(articles, "published_at"), batch),
                 lambda: append_unseen(self._feed, articles, times, batch),
             )
@@ -43,11 +40,11 @@ class IngestNews(MergingJob):
         return self._feed.read()
 
 
-class NewsDaily(StreamJob):
+class NewsDaily(MergingJob):
     """Keep daily and rolling article counts current.
 
-    Spark's own state holds the daily counts, one number per symbol and day, and emits those that a
-    batch changed. They are totals, not increments, so a repeated batch is harmless.
+    A batch's counts are added to the table under the batch's number, so a repeated batch is skipped
+    and the stream holds no state in memory.
     """
 
     name = "news_daily"
@@ -57,35 +54,32 @@ class NewsDaily(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._days = warehouse.keyed("news_daily", self._SCHEMA, "date")
-
-    def writer(self, streams: Mapping[str, DataFrame]) -> DataStreamWriter:
-        counts = news_daily_counts(streams["raw_news"].dropna())
-        return counts.writeStream.outputMode("update").foreachBatch(lambda changed, _: self._roll_forward(changed))
+        self._days = warehouse.keyed("news_daily", self._SCHEMA, "date", ALL_ROWS)
 
-    def _roll_forward(self, changed: DataFrame) -> None:
-        """Redo the rolling sums of the changed symbols, and rewrite the periods in which one has moved."""
+    def apply(self, batch_id: int, articles: DataFrame) -> None:
+        """Redo the rolling sums of the batch's symbols, and rewrite the parts in which one has moved."""
         table = self._days
+        if has_applied(table, batch_id):
+            return
         with (
-            cached(changed),
-            measured(changed.select("symbol").distinct()) as symbols,
-            cached(self._rolled(only_symbols(table.read(), symbols), changed)) as rolled,
+            cached(news_daily_counts(articles.dropna())) as added,
+            measured(added.select("symbol").distinct()) as symbols,
+            cached(self._rolled(only_symbols(table.read(table.parts_of_symbols(symbols)), symbols), added)) as rolled,
         ):
-            periods = table.periods_of(rolled.where("moved"))
-            current = rolled.where(table.within(periods)).drop("moved")
-            table.rewrite(lambda stored: stack([except_symbols(stored, symbols), current]), periods)
+            parts = table.parts_of(rolled.where("moved"))
+            current = rolled.where(table.within(parts)).drop("moved")
+            table.rewrite(lambda stored: stack([except_symbols(stored, symbols), current]), parts, mark=batch_id)
 
     @staticmethod
-    def _rolled(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        # Counts only grow, so the greater of the stored and the emitted one is current.
+    def _rolled(stored: DataFrame, added: DataFrame) -> DataFrame:
+        counts = F.struct("articles_1d", "articles_3d")
         days = (
-            stack([stored, changed])
+            stack([stored.withColumn("was", counts), added])
             .repartition("symbol")
             .groupBy("symbol", "date")
-            .agg(F.max("articles_1d").alias("articles_1d"), F.max("articles_3d").alias("stored_3d"))
+            .agg(F.sum("articles_1d").alias("articles_1d"), F.max("was").alias("was"))
         )
-        moved = ~F.col("articles_3d").eqNullSafe(F.col("stored_3d"))
-        return with_rolling_news(days).withColumn("moved", moved).drop("stored_3d")
+        return with_rolling_news(days).withColumn("moved", ~counts.eqNullSafe(F.col("was"))).drop("was")
 
     def read(self) -> DataFrame:
         return self._days.read()
@@ -106,7 +100,8 @@ class NewsBursts(MergingJob):
         super().__init__(warehouse)
         self._gap, self._min_articles = gap_minutes, min_articles
         self._seen = article_table(warehouse, "burst_articles")
-        self._runs = warehouse.keyed("news_bursts", self._SCHEMA, "started_at")
+        long_enough = f"{ALL_ROWS} WHERE n_articles >= {min_articles:d}"
+        self._runs = warehouse.keyed("news_bursts", self._SCHEMA, "started_at", long_enough)
 
     def apply(self, batch_id: int, articles: DataFrame) -> None:
         if has_applied(self._runs, batch_id):
@@ -114,10 +109,12 @@ class NewsBursts(MergingJob):
         batch, times = self.batch_name(batch_id), PublicationTimes(articles)
         # Read back from its own batch, what was new stays the same if the batch is repeated.
         fresh = append_unseen(self._seen, articles, times, batch).read(batch)
-        within_reach = self._runs.read().where(times.meet("started_at", "ended_at", self._gap))
-        periods = self._runs.periods_of(stack([fresh.withColumnRenamed("published_at", "started_at"), within_reach]))
+        with measured(fresh.select("symbol").distinct()) as symbols:
+            stored = only_symbols(self._runs.read(self._runs.parts_of_symbols(symbols)), symbols)
+            within_reach = stored.where(times.meet("started_at", "ended_at", self._gap))
+            parts = self._runs.parts_of(stack([fresh.withColumnRenamed("published_at", "started_at"), within_reach]))
         spans = article_spans(fresh, self._gap)
-        self._runs.rewrite(lambda stored: join_spans(stored.unionByName(spans), self._gap), periods, mark=batch_id)
+        self._runs.rewrite(lambda runs: join_spans(runs.unionByName(spans), self._gap), parts, mark=batch_id)
 
     def read(self) -> DataFrame:
         return self._runs.read().where(F.col("n_articles") >= self._min_articles)

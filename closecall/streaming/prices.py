@@ -14,7 +14,7 @@ from closecall.operators.versions import BAR_KEY, daily_closes
 from closecall.plans.upsert import CurrentRows
 from closecall.schemas import RAW_PRICES, RESPONSES, subset
 from closecall.session import measured
-from closecall.sources.warehouse import Warehouse
+from closecall.sources.warehouse import ALL_ROWS, Warehouse
 from closecall.streaming.job import MergingJob, has_applied
 
 CLOSE_COLUMNS = subset(RAW_PRICES, "symbol", "ts", "close", "load_ts")
@@ -54,13 +54,15 @@ class PriceFeatures(MergingJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._latest = warehouse.keyed("latest_price_features", self._SCHEMA)
+        self._latest = warehouse.keyed("latest_price_features", self._SCHEMA, view="SELECT * EXCEPT (recent) FROM {rows}")
 
     def apply(self, batch_id: int, bars: DataFrame) -> None:
-        stored = self._latest.read()
         with measured(bars.select("symbol").distinct()) as symbols:
-            advanced = self._advance(only_symbols(stored, symbols), bars)
-            self._latest.replace(except_symbols(stored, symbols).unionByName(advanced))
+
+            def advanced(stored: DataFrame) -> DataFrame:
+                return except_symbols(stored, symbols).unionByName(self._advance(only_symbols(stored, symbols), bars))
+
+            self._latest.rewrite(advanced, self._latest.parts_of(symbols))
 
     @staticmethod
     def _advance(stored: DataFrame, bars: DataFrame) -> DataFrame:
@@ -91,17 +93,17 @@ class QualityMonitor(MergingJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
-        self._report = warehouse.keyed("price_load_quality", f"load_date date, {counts}")
+        self._report = warehouse.keyed("price_load_quality", f"load_date date, {counts}", view=ALL_ROWS)
         originals = "symbol string, ts bigint, load_date date"
         self._originals = warehouse.keyed("bar_originals", originals, epoch_to_date("ts"))
 
     def apply(self, batch_id: int, bars: DataFrame) -> None:
         bars = bars.select(*BAR_KEY, date_of("load_ts").alias("load_date"))
-        periods = self._originals.periods_of(bars)
+        parts = self._originals.parts_of(bars)
         # The report goes first: its change is measured against the originals before this batch.
         if not has_applied(self._report, batch_id):
-            self._report.merge(self._changes(bars, self._originals.read(periods)), self._add_up, mark=batch_id)
-        self._originals.rewrite(lambda stored: self._earliest(stored.unionByName(bars)), periods)
+            self._report.merge(self._changes(bars, self._originals.read(parts)), self._add_up, mark=batch_id)
+        self._originals.rewrite(lambda stored: self._earliest(stored.unionByName(bars)), parts)
 
     @staticmethod
     def _earliest(bars: DataFrame) -> DataFrame:

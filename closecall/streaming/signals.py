@@ -1,6 +1,5 @@
 """Streams of features, predictions and training metrics."""
 
-import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -10,12 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from closecall.defaults import FEATURES
 from closecall.models.per_symbol import score_rows
 from closecall.operators.outcomes import daily_scorecard, resolved_predictions
-from closecall.operators.selection import only_symbols, stack
+from closecall.operators.repairs import first_changes
+from closecall.operators.selection import stack
 from closecall.operators.serving import latest_metrics, predictions_with_qc
 from closecall.operators.versions import daily_closes, final_predictions, merged_by, newest_predictions, usable_bars
 from closecall.schemas import DAILY_CLOSES, MODEL_METRICS, PREDICTIONS, TRAINING_FEATURES, subset
-from closecall.session import run_together
-from closecall.sources.warehouse import CURRENT, Warehouse
+from closecall.session import cached, measured, run_together
+from closecall.sources.warehouse import ALL_ROWS, CURRENT, Warehouse
 from closecall.streaming.job import MergingJob, StreamJob, has_applied
 from closecall.streaming.prices import CLOSE_COLUMNS
 
@@ -64,7 +64,7 @@ class SignalsWithQc(MergingJob):
         super().__init__(warehouse)
         self._predictions = warehouse.keyed("newest_predictions", PREDICTIONS)
         self._metrics = warehouse.keyed("newest_metrics", MODEL_METRICS)
-        self._signals = warehouse.keyed("signals", self._SCHEMA)
+        self._signals = warehouse.keyed("signals", self._SCHEMA, view=ALL_ROWS)
 
     def apply(self, batch_id: int, predictions: DataFrame, metrics: DataFrame) -> None:
         merges = [lambda: self._predictions.merge(predictions, merged_by(newest_predictions))]
@@ -72,7 +72,10 @@ class SignalsWithQc(MergingJob):
         if not has_applied(self._metrics, batch_id):
             merges.append(lambda: self._metrics.merge(metrics, merged_by(latest_metrics), mark=batch_id))
         run_together(self.spark, *merges)
-        self._signals.replace(predictions_with_qc(self._predictions.read(), self._metrics.read()))
+        # The three tables are created together, so a symbol has the same part in each.
+        parts = self._signals.parts_of(stack(rows.select("symbol") for rows in (predictions, metrics)))
+        signals = predictions_with_qc(self._predictions.read(parts), self._metrics.read(parts))
+        self._signals.rewrite(lambda stored: signals, parts)
 
     def read(self) -> DataFrame:
         return self._signals.read()
@@ -81,8 +84,8 @@ class SignalsWithQc(MergingJob):
 class HitRates(MergingJob):
     """Keep a scorecard per model version and date as predictions and closes arrive.
 
-    It stores final predictions and daily closes, and after each batch recounts the scorecard from
-    the earliest date that the batch can have changed.
+    It stores final predictions and daily closes. A batch's symbols are counted with and without the
+    batch, from the first date that it can have changed, and the difference is added to the scorecard.
     """
 
     name = "hit_rates"
@@ -91,34 +94,49 @@ class HitRates(MergingJob):
         "raw_prices": CLOSE_COLUMNS,
     }
 
+    _COUNTS = ("n_resolved", "n_correct")
+
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self._final = warehouse.keyed("final_predictions", self.inputs["ml_predictions_daily"], "date")
         self._closes = warehouse.keyed("daily_closes", DAILY_CLOSES, "date")
         scorecard = "model_version string, date date, n_resolved bigint, n_correct bigint"
-        self._scorecard = warehouse.keyed("hit_rates", scorecard)
+        self._scorecard = warehouse.keyed("hit_rates", scorecard, view=ALL_ROWS)
 
     def apply(self, batch_id: int, predictions: DataFrame, prices: DataFrame) -> None:
         bars = usable_bars(prices)
-        stored_closes = self._closes.read()
-        start, _, _ = run_together(
+        # The scorecard goes first: its change is measured against the tables before this batch.
+        if not has_applied(self._scorecard, batch_id):
+            self._recount(predictions, bars, batch_id)
+        run_together(
             self.spark,
-            lambda: self._earliest_change(predictions, bars, stored_closes),
             lambda: self._final.merge(predictions, merged_by(final_predictions)),
             lambda: self._closes.merge(bars, merged_by(daily_closes)),
         )
-        if start is not None:
-            changed = F.col("date") >= start
-            resolved = resolved_predictions(self._final.read().where(changed), self._closes.read().where(changed))
-            self._scorecard.rewrite(lambda stored: stored.where(~changed).unionByName(daily_scorecard(resolved)))
-
-    @staticmethod
-    def _earliest_change(predictions: DataFrame, bars: DataFrame, closes: DataFrame) -> dt.date | None:
-        """A new close also decides the prediction made on its symbol's previous close, however long ago."""
-        earlier = closes.where(F.col("date") < bars.agg(F.min("date")).scalar())
-        last_closes = earlier.groupBy("symbol").agg(F.max("date").alias("date"))
-        previous = only_symbols(last_closes, bars.select("symbol").distinct())
-        return stack(rows.select("date") for rows in (previous, bars, predictions)).agg(F.min("date")).first()[0]
+
+    def _recount(self, predictions: DataFrame, bars: DataFrame, batch_id: int) -> None:
+        def from_start(rows: DataFrame, starts: DataFrame) -> DataFrame:
+            return rows.join(starts, "symbol").where(F.col("date") >= F.col("since")).drop("since")
+
+        with measured(first_changes(stack(rows.select("symbol", "date") for rows in (predictions, bars)))) as changed:
+            final, closes = (table.read(table.parts_of_symbols(changed)) for table in (self._final, self._closes))
+            # A new close also decides the prediction made on its symbol's previous close, however long ago.
+            earlier = closes.join(changed, "symbol").where(F.col("date") < F.col("since"))
+            previous = earlier.groupBy("symbol").agg(F.max("date").alias("date"))
+            with (
+                measured(first_changes(stack([previous, changed.toDF("symbol", "date")]))) as starts,
+                cached(from_start(final, starts)) as final,
+                cached(from_start(closes, starts)) as closes,
+            ):
+                merged = merged_by(final_predictions)(final, predictions), merged_by(daily_closes)(closes, bars)
+                before = daily_scorecard(resolved_predictions(final, closes))
+                withdrawn = before.withColumns({name: -F.col(name) for name in self._COUNTS})
+                change = stack([withdrawn, daily_scorecard(resolved_predictions(*merged))])
+                self._scorecard.rewrite(lambda stored: self._add_up(stack([stored, change])), mark=batch_id)
+
+    def _add_up(self, counts: DataFrame) -> DataFrame:
+        totals = counts.groupBy("model_version", "date").agg(*[F.sum(name).alias(name) for name in self._COUNTS])
+        return totals.where(F.col("n_resolved") > 0)
 
     def read(self) -> DataFrame:
         return self._scorecard.read()

@@ -141,6 +141,16 @@ class _Maker:
             "model_version": self.mostly("v1", "v2", "v3", share=0.4),
         }
 
+    def judgement(self, label_id):
+        words = self.random.choices(["wins", "gains", "loses", "falls", "says", "Acme", "é7", "📈"], k=4)
+        leaning = sum((word in ("wins", "gains")) - (word in ("loses", "falls")) for word in words)
+        return {
+            "label_id": label_id,
+            "headline": self.mostly(" ".join(words), f" {' '.join(words).upper()} ", *HEADLINES),
+            "label": self.mostly(max(-1, min(1, leaning)), None, 9, 0),
+            "labelled_at": _midnight(self.date()),
+        }
+
     def prediction(self):
         date = self.date()
         return {
@@ -203,4 +213,5 @@ def messy_tables(seed=1):
         "training_features": make.features(),
         "ml_model_metrics": make.repeated(make.metric, 700),
         "ml_predictions_daily": make.repeated(make.prediction, 1200),
+        "headline_labels": [make.judgement(label_id) for label_id in range(900)],
     }

@@ -6,12 +6,15 @@ Each function is named after its query and takes the query's result and the data
 import bisect
 import datetime as dt
 import math
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
+from fractions import Fraction
 from functools import cache
 
 import numpy as np
 
 from closecall.queries import RUN_TIME, evaluation_sql, loading_sql, market_sql, marts_sql, shared_sql
+from closecall.queries.modelling import BACKFILL_RANGE
 from tests import brute_force as slow
 from tests.support import assert_rows, connect, run_sql
 
@@ -68,6 +71,36 @@ def rebuild_signals(result, data_dir):
     _assert_signals(result, run_sql(marts_sql.RESOLVED_FEATURE_MART, data_dir))
 
 
+def incremental_signals(result, data_dir):
+    expected = []
+    for night, last_fetch in ((dt.date(2025, 9, 29), "2025-09-29"), (dt.date(2025, 9, 30), "9999-12-31")):
+        db = connect(data_dir)
+        for raw, landed, merged in [
+            ("raw_prices", "price_payloads", loading_sql.MERGED_BARS),
+            ("raw_news", "news_payloads", loading_sql.MERGED_ARTICLES),
+            ("raw_earnings", "earnings_payloads", loading_sql.MERGED_EARNINGS),
+        ]:
+            db.execute(f"DELETE FROM {landed} WHERE fetched_at::DATE > '{last_fetch}'")
+            db.execute(f"CREATE OR REPLACE TABLE {raw} AS {merged}")
+        served = [m for m in slow.train(slow.examples(db.sql(marts_sql.RESOLVED_FEATURE_MART))) if m.latest]
+        expected += [(night, m.symbol, m.latest.date, *slow.call(m.theta, m.latest), *m.metrics, "v1") for m in served]
+    assert_rows(result, expected, TOLERANCE)
+
+
+def backfill_signals(result, data_dir):
+    db, expected, (first, last) = connect(data_dir), [], BACKFILL_RANGE
+    trained = {night for (night,) in db.sql("SELECT trained_at::DATE FROM ml_model_metrics").fetchall()}
+    dated = {"raw_prices": shared_sql.TRADE_DATE, "raw_news": "published_at::DATE", "raw_earnings": "report_date"}
+    for night in (last - dt.timedelta(days=back) for back in range((last - first).days + 1)):
+        if night not in trained:
+            for raw, date in dated.items():
+                db.execute(f"DELETE FROM {raw} WHERE {date} > '{night}'")
+            for m in slow.train(slow.examples(db.sql(marts_sql.RESOLVED_FEATURE_MART))):
+                called = (m.latest.date, *slow.call(m.theta, m.latest)) if m.latest else (None,) * 3
+                expected.append((night, m.symbol, *m.metrics, *called, "v1"))
+    assert_rows(result, expected, TOLERANCE)
+
+
 def fit_models(result, data_dir):
     assert_rows(result, [(m.symbol, len(m.train), *m.theta) for m in _models(data_dir)], TOLERANCE)
 
@@ -294,3 +327,30 @@ def headline_sentiment(result, data_dir):
         signs = sum(score > 0 for score in scores), sum(score < 0 for score in scores)
         expected.append((symbol, date, len(headlines), len(scores), *signs, np.mean(scores) if scores else None))
     assert_rows(result, expected)
+
+
+def train_sentiment(result, data_dir):
+    final = """
+        SELECT label_id, headline, label, labelled_at < '2025-09-01' FROM headline_labels
+        WHERE label IN (-1, 0, 1) AND headline <> ''
+        QUALIFY row_number() OVER (PARTITION BY headline ORDER BY labelled_at DESC, label_id DESC) = 1
+    """
+    judged, uses, held_out = Counter(), defaultdict(Counter), []
+    for label_id, headline, label, trains in run_sql(final, data_dir).fetchall():
+        words = [word.lower() for word in re.findall("[A-Za-z]+", headline)]
+        if trains:
+            judged[label] += 1
+            uses[label].update(words)
+        else:
+            held_out.append((label_id, label, words))
+    known = set().union(*uses.values())
+    totals, expected = {label: uses[label].total() + len(known) for label in (-1, 0, 1)}, []
+    for label_id, label, words in held_out:
+        bad, neutral, good = (
+            judged[k] * math.prod(Fraction(uses[k][word] + 1, total) for word in words if word in known)
+            for k, total in totals.items()
+        )
+        margin = float((good - bad) / (bad + neutral + good))
+        called = int(np.sign(margin)) if max(good, bad) > neutral else 0
+        expected.append((label_id, label, called * max(abs(margin), 0.5) or margin, called))
+    assert_rows(result, expected, TOLERANCE)

@@ -86,7 +86,8 @@ STATED_IN_SQL = {
     dashboard.recent_news: dashboard_sql.NEWS_PANELS,
     dashboard.recent_earnings: dashboard_sql.EARNINGS_PANELS,
     dashboard.filter_recent: dashboard_sql.RECENT_ARTICLES,
-    dashboard.filter_symbol: marts_sql.EARNINGS_FACT,
+    dashboard.filter_symbol: dashboard_sql.ONE_SYMBOLS_ARTICLES,
+    dashboard.serve_dashboard: dashboard_sql.PANELS_OF_TWO_REQUESTS,
     modelling.latest_feature_date: modelling_sql.LATEST_FEATURE_DATE,
     modelling.latest_cross_section: modelling_sql.LATEST_CROSS_SECTION,
     modelling.training_window: modelling_sql.TRAINING_WINDOW,
@@ -111,6 +112,7 @@ STATED_IN_SQL = {
     market.news_by_trading_day: market_sql.ARTICLES_PER_TRADING_DAY,
     market.earnings_carry_forward: market_sql.KNOWN_SURPRISES,
     market.earnings_reaction: market_sql.EARNINGS_REACTIONS,
+    market.adjust_splits: market_sql.SPLIT_ADJUSTED_CLOSES,
     market.news_peer_groups: market_sql.PEER_GROUPS,
     streams.stream_ingest_prices: streams_sql.NEWEST_LANDED_BARS,
     streams.stream_ingest_news: streams_sql.DISTINCT_LANDED_ARTICLES,

@@ -30,6 +30,24 @@ def test_a_night_then_retraining_scoring_and_sql(spark, run, messy_dir, tmp_path
     assert spark.read.parquet(str(tmp_path / "answer")).collect() == [("v2",)]
 
 
+def test_loads_reach_training_and_the_panels_through_the_incremental_mart(spark, run, messy_dir, tmp_path):
+    def answer(*arguments):
+        folder = str(tmp_path / uuid.uuid4().hex)
+        assert run(*arguments, "--save", folder) == 0
+        return spark.read.parquet(folder).collect()
+
+    assert run("load", "--input", messy_dir) == run("update-features") == 0
+    trained = answer("train", "--run-time", "2025-09-30T22:00")
+    served = [row for row in trained if row.p_up is not None]
+    (card,) = answer("panel", "symbol_snapshot", f"--symbol={served[0].symbol}", "--min-auc", "0.99")
+    assert (card.symbol, card.p_up) == (served[0].symbol, served[0].p_up)
+    (figures,) = answer("panel", "signal_kpis", "--min-auc", "0.5")
+    assert figures[:2] == (len(served), sum((row.auc or 0) >= 0.5 for row in served))
+
+    assert run("refresh", "--input", messy_dir, "--night", "2020-01-01") == 0
+    assert answer("sql", "SELECT count(*) AS n FROM features_daily") == [(0,)]
+
+
 def test_overlapping_loads_fail_the_checks_and_block_training(run, messy_dir, capsys):
     assert run("extract-prices", "--input", messy_dir, "--period", "max") == 0
     assert run("ingest", "prices", "--input", messy_dir, "--symbols", "AAA", "0700") == 0
@@ -42,11 +60,14 @@ def test_overlapping_loads_fail_the_checks_and_block_training(run, messy_dir, ca
 @pytest.mark.parametrize(
     "command",
     [
+        "adjust-splits",
         "audit",
         "calibrate",
         "load",
         "refresh --night 2025-09-30",
+        "score-news",
         "train --model pooled",
+        "train-sentiment",
         "update-features",
         "upsert earnings --with-history",
         "validate-bars",
@@ -54,7 +75,7 @@ def test_overlapping_loads_fail_the_checks_and_block_training(run, messy_dir, ca
 )
 def test_maintenance_commands_write_their_tables(run, messy_dir, tmp_path, command):
     assert run(*command.split(), "--input", messy_dir) == 0
-    assert list((tmp_path / "warehouse").glob("*/*/version-*/*/*.parquet"))
+    assert list((tmp_path / "warehouse").glob("*/*/*version*/**/*.parquet"))
 
 
 def test_a_query_by_name(spark, messy_dir, capsys):

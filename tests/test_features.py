@@ -6,6 +6,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from closecall.functions.times import time_literal
+from closecall.operators import features
 from closecall.operators.facts import earnings_fact, price_fact
 from closecall.operators.features import daily_features
 from closecall.operators.quality import QualityError
@@ -15,6 +17,7 @@ from closecall.plans.incremental import IncrementalFeatures
 from closecall.queries import marts_sql, quality_sql
 from closecall.schemas import RAW_TABLE_NAMES, RawTables
 from closecall.sources.inputs import read_raw_tables
+from closecall.sources.warehouse import RAW
 from tests.support import (
     NAN,
     article,
@@ -23,6 +26,7 @@ from tests.support import (
     at,
     bar,
     day,
+    files_under,
     report,
     stop_before_commit,
     table,
@@ -103,6 +107,13 @@ def test_each_fault_fails_its_own_checks(spark, added, failures):
     assert verdict.allows_training == (not failures)
 
 
+def test_a_join_that_fans_out_fails_the_key_check(spark, monkeypatch):
+    join_news = features.join_news
+    monkeypatch.setattr(features, "join_news", lambda bars, news, hot: join_news(bars, news.unionAll(news), hot))
+    report = checks.check_unpublished(raw_tables(spark, BARS, NEWS, REPORTS)).report
+    assert_rows(report.where("NOT passed").select("relation", "check_name"), [("features_daily", "unique")])
+
+
 def test_only_mart_failures_block_training(spark):
     raw = raw_tables(spark, BARS * 2)
     staging = checks.check_unpublished(raw, ["staging"])
@@ -158,8 +169,8 @@ def test_single_late_rows_are_repaired_exactly_in_sparse_series(spark, warehouse
             load(draw.choice(RAW_TABLE_NAMES), symbol, load_ts)
 
     folder, mart = write_data_dir(tmp_path, **tables), IncrementalFeatures(warehouse)
-    for bound in (at("02-01"), at("03-01"), None):
-        mart.catch_up(read_raw_tables(spark, folder), before=bound)
+    for load_ts in (at("01-01"), at("02-01"), at("03-01")):
+        mart.apply(read_raw_tables(spark, folder).where(F.col("load_ts") == time_literal(load_ts)))
     assert_matches_sql(mart.read(), marts_sql.RESOLVED_FEATURE_MART, folder)
 
 
@@ -171,9 +182,47 @@ def test_a_correction_rewrites_only_the_periods_within_its_reach(spark, warehous
     raw = raw_tables(spark, bars, [*news, article("A", at("2023-08-05"), **late)])
 
     mart = IncrementalFeatures(warehouse)
-    mart.catch_up(raw, before=at("03-01"))
+    mart.apply(raw.where(F.month("load_ts") < 3))
     first_build = set(mart.read().inputFiles())
-    mart.catch_up(raw)
+    mart.apply(raw.where(F.month("load_ts") == 3))
     assert mart.last_load == at("03-01")
     assert_rows(mart.read(), daily_features(resolve_loads(raw)))
-    assert all("period=2023-07-01" in path for path in set(mart.read().inputFiles()) - first_build)
+    # The last row of July takes its label from the corrected close.
+    rewritten = {path.split("period_end=")[1][:7] for path in set(mart.read().inputFiles()) - first_build}
+    assert rewritten == {"2023-07", "2023-08"}
+
+
+def test_catching_up_applies_rows_that_arrive_with_earlier_or_equal_load_times(spark, warehouse):
+    stamped = {"load_ts": at("02-01", 22, 5)}
+    loads = [
+        ("raw_prices", [bar("A", "01-02", 10, **stamped), bar("A", "01-04", 12, **stamped)]),
+        ("raw_news", [article("A", at("01-04"), load_ts=at("02-01", 22))]),
+        ("raw_prices", [bar("A", "01-03", 9, **stamped)]),
+    ]
+    for name, rows in loads:
+        warehouse.table(RAW, name).append(table(spark, name, rows))
+        IncrementalFeatures(warehouse).catch_up()
+    raw = RawTables(*[warehouse.scan(RAW, name) for name in RAW_TABLE_NAMES])
+    assert_rows(publish.scan(warehouse, "features_daily"), daily_features(resolve_loads(raw)))
+
+    files = files_under(warehouse)
+    IncrementalFeatures(warehouse).catch_up()
+    assert files_under(warehouse) == files
+
+
+def test_restated_days_can_lose_their_bars(spark, warehouse):
+    draw, mart = random.Random(6), IncrementalFeatures(warehouse)
+    keys = [(symbol, day("2023-01-01") + dt.timedelta(days=offset)) for symbol in "ABCDEFGH" for offset in range(90)]
+    closes = {key: draw.randrange(50, 60) for key in keys}
+    news = [article(symbol, at(str(date))) for symbol, date in draw.sample(keys, 40)]
+
+    def current(days):
+        bars = [bar(symbol, str(date), closes[symbol, date]) for symbol, date in days]
+        return raw_tables(spark, bars, [row for row in news if (row["symbol"], row["published_at"].date()) in days])
+
+    mart.restate(current(keys), None, at("01-01"))
+    for _ in range(3):
+        touched = draw.sample(keys, 24)
+        closes |= {key: draw.choice([None, None, 55]) for key in touched}
+        mart.restate(current(touched), spark.createDataFrame(touched, "symbol string, date date"), at("01-02"))
+    assert_rows(mart.read(), daily_features(resolve_loads(current(keys))))

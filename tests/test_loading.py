@@ -1,20 +1,22 @@
 """Loading, resuming, merging and refreshing. Broken response bodies are made up for the tests."""
 
+import datetime as dt
 import json
+from urllib.parse import quote
 
 import pytest
 from pyspark.sql import functions as F
 
-from closecall.operators import bars
 from closecall.operators.responses import EARNINGS, FEEDS, NEWS, PRICES
 from closecall.plans import ingest, nightly, publish
+from closecall.plans.incremental import IncrementalFeatures
 from closecall.plans.resumable import resume_load
 from closecall.plans.upsert import CurrentRows
 from closecall.queries import RUN_TIME, loading_sql
 from closecall.schemas import BAR_VALUES, RAW_TABLE_NAMES
 from closecall.sources import providers
 from closecall.sources.inputs import input_path, read_input
-from closecall.sources.warehouse import RAW
+from closecall.sources.warehouse import MART, RAW
 from tests.support import (
     article,
     assert_matches_sql,
@@ -51,6 +53,9 @@ def test_price_responses_are_judged_by_the_first_fault(spark):
         "null": ("wrong_shape", None),
         price_body()[:-1]: ("malformed", None),
         price_body() * 2: ("malformed", None),
+        price_body(c=[float("inf")]): ("malformed", None),
+        price_body(c=[7]).replace("7", "+INF"): ("malformed", None),
+        price_body(note="Infinity"): ("ok", 3),
         " ": ("malformed", None),
         "": ("missing", None),
         None: ("missing", None),
@@ -73,6 +78,30 @@ def test_record_responses_are_judged_by_the_first_fault(spark):
     assert {row.payload: (row.status, row.n_records) for row in audited} == verdicts
 
 
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
+def test_a_body_cannot_close_the_envelope_that_it_is_parsed_in(spark, warehouse, feed):
+    sound = price_body() if feed is PRICES else '[{"datetime": 1706800000, "headline": "x"}]'
+    tails = ['],"x":[1', '],"x":[', f'],"body":[{sound}', '],"closed":true} <html>', "]}}", ']},"x":{"y":[', ",null"]
+    bodies = [sound + tail for tail in tails] + [f']}},"parts":{{"body":[{sound}', f'],"body":[{sound}']
+    assert ingest.ingest(warehouse, feed, landed(spark, *bodies)).read().isEmpty()
+    quarantined = warehouse.quarantine(feed.landing_table).read().select("payload", "reason")
+    assert_rows(quarantined, [(body, "malformed") for body in bodies])
+
+
+def test_records_are_stored_exactly_as_written(spark, warehouse):
+    records = [
+        '{ "headline": "a \\"], {", "huge": 1e400,\n "exact": [0.12345678901234567890123, {"b": "\\\\"}] }',
+        json.dumps(json.dumps({"headline": "only text"})),
+        json.dumps({"headline": "long", "summary": '\\"' * 200_000, "tags": [[]] * 50_000}),
+        "null",
+        "-1.50",
+    ]
+    too_deep = '{"headline":"deep","x":' + "[" * 50 + "]" * 50 + "}"
+    stored = ingest.ingest(warehouse, NEWS, landed(spark, f" [ {' , '.join(records)}\n] ", f"[{too_deep}]")).read()
+    expected = zip([*records, too_deep], ['a "], {', None, "long", None, None, "deep"])
+    assert_rows(stored.select("raw_payload", "headline"), expected)
+
+
 def test_ingest_keeps_the_response_with_each_bar_and_quarantines_a_missing_array(spark, warehouse):
     body, lacking = price_body(c=[float("nan"), "n/a"], v=[7, 8, 9]), price_body(c=None)
     stored = ingest.ingest(warehouse, PRICES, landed(spark, body, lacking)).read()
@@ -119,8 +148,7 @@ def test_unpacking_packed_bars_returns_them(spark, warehouse, messy_dir):
     assert_rows(PRICES.unpack(packed).select("symbol", "ts", *values), original.select("symbol", "ts", *values))
 
 
-def test_an_extracted_bar_is_in_the_bounded_response_stored_with_it(spark, warehouse, messy_dir, monkeypatch):
-    monkeypatch.setattr(bars, "BARS_PER_RESPONSE", 16)
+def test_an_extract_that_is_retried_stores_every_bar_once(spark, warehouse, messy_dir):
     for _ in range(2):
         raw = ingest.extract_prices(warehouse, input_path(messy_dir, "provider_bars"), None, "max", RUN_TIME)
     stored = raw.read().collect()
@@ -128,7 +156,35 @@ def test_an_extracted_bar_is_in_the_bounded_response_stored_with_it(spark, wareh
     assert len(stored) + unreadable.count() == read_input(spark, messy_dir, "provider_bars").count()
     for row in stored:
         body = json.loads(row.raw_payload)
-        assert (row.ts, row.volume) in zip(body["t"], body["v"]) and len(body["t"]) <= 16
+        assert (row.ts, row.volume) in zip(body["t"], body["v"])
+
+
+def test_extracts_at_one_run_time_all_load_and_each_bar_shows_its_whole_response(spark, warehouse, tmp_path):
+    times = [f"{RUN_TIME.date() - dt.timedelta(days=back)} 00:00:00+00:00" for back in range(300)]
+    exported = [{"symbol": symbol, "bar_time": time, "close": 1.0} for symbol in "AB" for time in times]
+    table(spark, "provider_bars", exported).write.parquet(str(tmp_path / "bars"))
+    for symbols in (["A"], ["B"], table(spark, "watchlist", [{"symbol": "A"}])):
+        raw = ingest.extract_prices(warehouse, str(tmp_path / "bars"), symbols, "2y", RUN_TIME)
+    responses = raw.read().groupBy("symbol", "raw_payload").count().collect()
+    assert sorted((symbol, len(json.loads(body)["t"]), n) for symbol, body, n in responses) == [
+        ("A", 300, 300),
+        ("B", 300, 300),
+    ]
+
+
+def test_response_files_load_once_and_broken_ones_are_set_aside(spark, warehouse, tmp_path):
+    bodies = {"0700": price_body(), "B/WS +50%": price_body(), "_é": "", ".x": "<html>", "unwatched": price_body()}
+    for symbol, body in bodies.items():
+        folder = tmp_path / "prices" / f"symbol={quote(symbol, safe='')}"
+        folder.mkdir(parents=True)
+        (folder / "response.json").write_text(body)
+    for _ in range(2):
+        ingest.load_response_files(warehouse, str(tmp_path), list(bodies)[:-1], RUN_TIME)
+    loaded = warehouse.scan(RAW, "raw_prices").groupBy("symbol", "raw_payload", "load_ts").count()
+    assert_rows(loaded, [(symbol, price_body(), RUN_TIME, 3) for symbol in ("0700", "B/WS +50%")])
+    quarantined = warehouse.quarantine("price_payloads").read().select("symbol", "reason")
+    assert_rows(quarantined, [("_é", "missing"), (".x", "malformed")])
+    assert warehouse.scan(RAW, "raw_news").isEmpty()
 
 
 def test_the_audit_quarantines_rejected_bodies_unchanged(spark, warehouse):
@@ -190,12 +246,18 @@ def test_a_refresh_leaves_no_old_row_and_resets_the_logs_only_on_request(spark,
     nightly.import_history(warehouse, messy_dir, [*RAW_TABLE_NAMES, *publish.LOG_NAMES])
     publish.publish_layers(warehouse)
     publish.publish_article_fact(warehouse, warehouse.scan(RAW, "raw_news"))
+    IncrementalFeatures(warehouse).catch_up()
+    CurrentRows(warehouse, EARNINGS).merge_rows(warehouse.scan(RAW, "raw_earnings"))
+    warehouse.table(MART, "price_revisions").replace(warehouse.scan(RAW, "raw_prices"))
     logged = read_input(spark, messy_dir, "ml_model_metrics").count()
 
     nothing_fetched = day("01-01")
     nightly.full_refresh(warehouse, messy_dir, nothing_fetched)
-    counts = publish.relation_counts(warehouse, [*RAW_TABLE_NAMES, *publish.TRANSFORMED_RELATIONS, "fct_news"])
-    assert [row.n_rows for row in counts.collect()] == [0] * 14
+    others = ["fct_news", "current_earnings", "price_revisions"]
+    counts = publish.relation_counts(warehouse, [*RAW_TABLE_NAMES, *publish.TRANSFORMED_RELATIONS, *others])
+    assert [row.n_rows for row in counts.collect()] == [0] * 16
+    mart = IncrementalFeatures(warehouse)
+    assert mart.read().isEmpty() and mart.last_load is None and warehouse.scan(RAW, "feature_articles").isEmpty()
     assert publish.scan(warehouse, "ml_model_metrics").count() == logged
 
     nightly.full_refresh(warehouse, messy_dir, nothing_fetched, reset_logs=True)

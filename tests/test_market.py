@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from closecall.operators import peers, sketches
 from closecall.operators.components import connected_components
 from closecall.operators.metrics import classification_metrics
-from closecall.operators.sentiment import daily_sentiment
+from closecall.operators.sentiment import daily_sentiment, scored_articles
 from closecall.queries import market_sql
 from closecall.sources.inputs import read_input
 from tests.support import article, assert_matches_sql, assert_rows, at, day, table, write_data_dir
@@ -44,6 +44,18 @@ def test_articles_filed_under_every_symbol_are_never_expanded_into_pairs(spark):
     assert_rows(groups, [(symbols - 1, "S00000", symbols, symbols)])
 
 
+def test_symbols_that_share_the_widest_articles_are_not_paired_however_they_differ(spark, monkeypatch):
+    symbols, paired = 6_000, []
+    candidates = peers._candidate_cohort_pairs
+    monkeypatch.setattr(peers, "_candidate_cohort_pairs", lambda *given: paired.append(candidates(*given)) or paired[0])
+    stories = [F.format_string(f"story-{prime}-%d", F.col("id") % prime) for prime in (17, 19, 23)]
+    urls = F.explode(F.array(*map(F.lit, ("wrap-1", "wrap-2", "wrap-3")), *stories))
+    news = spark.range(symbols).select(F.format_string("S%05d", "id").alias("symbol"), urls.alias("url"))
+    groups = peers.news_peer_groups(news.withColumn("raw_payload", F.to_json(F.struct("url"))))
+    assert_rows(groups.groupBy("n_peers", "group_size").count(), [(symbols - 1, symbols, symbols)])
+    assert paired[0].isEmpty()
+
+
 def test_components_follow_long_chains(spark):
     nodes = random.Random(1).sample(range(600), 600)
     chains = [nodes[:400], nodes[400:]]
@@ -82,4 +94,5 @@ def test_daily_sentiment_counts_each_article_once_and_keeps_supplied_scores(spar
         article("A", at("01-02", 11), None),
         article(None, at("01-02"), "Acme wins order"),
     ]
-    assert_rows(daily_sentiment(table(spark, "raw_news", rows)), [("A", day("01-02"), 3, 2, 1, 1, -0.2)])
+    articles = scored_articles(table(spark, "raw_news", rows))
+    assert_rows(daily_sentiment(articles), [("A", day("01-02"), 3, 2, 1, 1, -0.2)])

@@ -1,11 +1,19 @@
 """Properties of the physical plans that results on small data would never show."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
+from closecall.models.dataset import training_window
 from closecall.operators.facts import enrich_closes
 from closecall.operators.features import daily_features
-from closecall.queries import dashboard, evaluation, market, marts, modelling, quality
-from closecall.sources.inputs import read_raw_tables
+from closecall.operators.sentiment import daily_sentiment, scored_articles
+from closecall.operators.serving import predictions_with_qc
+from closecall.plans import nightly, publish
+from closecall.plans.dashboard import Dashboard
+from closecall.queries import RUN_TIME, dashboard, evaluation, market, marts, modelling, quality
+from closecall.sources.inputs import read_input, read_raw_tables
 from tests.support import plan_of, settings
 
 
@@ -16,6 +24,10 @@ def large_tables(spark):
         yield
 
 
+def headline_sentiment(spark, data_dir):
+    return daily_sentiment(scored_articles(read_input(spark, data_dir, "raw_news")))
+
+
 def by_name(query):
     return query.__name__
 
@@ -31,7 +43,7 @@ def by_name(query):
         market.earnings_carry_forward,
         market.earnings_reaction,
         market.explain_price_moves,
-        market.headline_sentiment,
+        headline_sentiment,
         market.news_by_trading_day,
         modelling.chronological_split,
         modelling.eligible_symbols,
@@ -76,3 +88,37 @@ def test_symbol_and_date_filters_reach_the_scan(spark, data_dir):
 
 def test_training_fits_each_model_once(spark, data_dir):
     assert plan_of(modelling.train_per_symbol(spark, data_dir)).count("ArrowEvalPython") == 1
+
+
+def test_the_feature_mart_shuffles_its_bars_once(spark, data_dir):
+    plan = plan_of(daily_features(read_raw_tables(spark, data_dir)))
+    # The bars, the articles as daily counts and again by symbol, and the earnings.
+    assert plan.count("Exchange hashpartitioning") == 4
+
+
+def test_windows_of_time_skip_the_earlier_partitions_of_warehouse_tables(spark, warehouse, messy_dir):
+    raw = read_raw_tables(spark, messy_dir)
+    publish.publish_features(warehouse, raw)
+    publish.publish_article_fact(warehouse, raw.news)
+    nightly.import_history(warehouse, messy_dir, ["ml_predictions_daily"])
+    request = Dashboard(warehouse, today=RUN_TIME.date())
+    window = training_window(publish.scan(warehouse, "features_daily", with_periods=True))
+    for rows in (window, request.prediction_history(), request.recent_news()):
+        assert re.search(r"PartitionFilters: \[[^\]]*period_end#\d+ >= ", plan_of(rows))
+
+
+def test_the_signals_of_a_much_repeated_metrics_row_are_spread_over_tasks(spark, tmp_path):
+    symbol = F.when(F.col("id") % 3 == 0, "HOT").otherwise(F.col("id").cast("string")).alias("symbol")
+    logged = spark.range(0, 60_000, 1, 8).select(symbol, F.col("id").alias("n_rows"), F.lit("v1").alias("model_version"))
+    times = dict.fromkeys(("trained_at", "inserted_at", "date"), F.lit(RUN_TIME.date()))
+    logged = logged.withColumns(times | dict.fromkeys(("auc", "accuracy", "p_up", "pred_label"), F.col("n_rows") / 7e4))
+    logged.write.parquet(str(tmp_path / "log"))
+    logged = spark.read.parquet(str(tmp_path / "log"))
+    sensitive = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with settings(spark, sensitive):
+        signals = predictions_with_qc(logged, logged).withColumn("task", F.spark_partition_id()).toPandas()
+    assert signals[signals.symbol == "HOT"].task.value_counts().max() <= 10_000

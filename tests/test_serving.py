@@ -3,7 +3,9 @@
 import pytest
 
 from closecall.operators import facts, panels, serving
-from closecall.plans import publish
+from closecall.plans import nightly, publish
+from closecall.plans.dashboard import PANELS, Dashboard
+from closecall.queries import dashboard
 from closecall.queries.marts import HEAVY_NEWS_TRADING
 from closecall.sources.inputs import read_raw_tables
 from closecall.sources.warehouse import MART, Warehouse
@@ -107,3 +109,27 @@ def test_a_new_catalog_finds_the_marts_and_parameters_are_never_sql(spark, wareh
     assert symbols("HOT") == {"HOT"} < symbols(None) == symbols("")
     assert symbols("HOT' OR '1' = '1") == set()
     assert spark.catalog.currentDatabase() == "default"
+
+
+@pytest.mark.parametrize("query", [dashboard.latest_signals, dashboard.symbol_universe])
+def test_symbols_are_listed_in_order(spark, messy_dir, query):
+    symbols = [row.symbol for row in query(spark, messy_dir).collect()]
+    assert len(set(symbols)) > 5 and symbols == sorted(symbols)
+
+
+def test_each_panel_comes_from_the_warehouse_in_its_order(spark, warehouse, messy_dir):
+    raw = read_raw_tables(spark, messy_dir)
+    publish.publish_serving_views(warehouse)
+    request = Dashboard(warehouse, "HOT", TODAY, days=30, min_auc=0.0)
+    assert request.prediction_history().isEmpty()
+    nightly.import_history(warehouse, messy_dir, publish.LOG_NAMES)
+    publish.publish_article_fact(warehouse, raw.news)
+    publish.publish_earnings_fact(warehouse, raw.earnings)
+
+    orders = ("total_symbols", "place", "symbol", "symbol", "date", "run_number", "place", "place")
+    for panel, order in zip(PANELS, orders, strict=True):
+        rows = getattr(request, panel)().collect()
+        assert rows and [row[order] for row in rows] == sorted(row[order] for row in rows)
+        assert panel in PANELS[:3] or {row.symbol for row in rows} == {"HOT"}
+    # A made-up attempt at injection.
+    assert Dashboard(warehouse, "' OR ''='", TODAY).recent_news().isEmpty()

@@ -35,7 +35,7 @@ JOBS = [
     (news.NewsDaily, streams_sql.DATED_NEWS_COUNTS, ["news_daily"]),
     (news.NewsBursts, streams_sql.NEWS_BURSTS, ["burst_articles", "news_bursts"]),
     (signals.SignalsWithQc, dashboard_sql.SIGNALS, ["newest_predictions", "signals"]),
-    (signals.HitRates, streams_sql.DAILY_SCORECARD, ["daily_closes", "hit_rates"]),
+    (signals.HitRates, streams_sql.DAILY_SCORECARD, ["hit_rates", "daily_closes"]),
 ]
 
 
@@ -162,3 +162,21 @@ def test_the_first_close_after_a_long_halt_resolves_the_prediction_before_it(spa
     after = {"raw_prices": [bar("A", "09-05", 11)]}
     scorecard = deliver_in_turn(spark, signals.HitRates(warehouse), tmp_path, before, after)
     assert_rows(scorecard, [("v1", day("01-05"), 1, 1)])
+
+
+def test_the_scorecard_recounts_only_the_symbols_of_a_batch(spark, warehouse, tmp_path, monkeypatch):
+    call = {"date": day("01-04"), "p_up": 0.9, "model_version": "v1", "inserted_at": at("01-04")}
+    bars = [bar(symbol, f"01-0{date}", date) for symbol in "ABCDEFGH" for date in range(1, 6)]
+    history = {"ml_predictions_daily": [call | {"symbol": symbol} for symbol in "ABCDEFGH"], "raw_prices": bars}
+    deliver_in_turn(spark, signals.HitRates(warehouse), tmp_path, history)
+
+    resolve, recounted = signals.resolved_predictions, set()
+
+    def watched(final, closes):
+        recounted.update(map(tuple, closes.select("symbol", "date").collect()))
+        return resolve(final, closes)
+
+    monkeypatch.setattr(signals, "resolved_predictions", watched)
+    correction = {"raw_prices": [bar("A", "01-05", 1, load_ts=at("03-01"))]}
+    assert_rows(deliver_in_turn(spark, signals.HitRates(warehouse), tmp_path, correction), [("v1", day("01-04"), 8, 7)])
+    assert recounted == {("A", day("01-04")), ("A", day("01-05"))}

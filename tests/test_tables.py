@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from closecall.operators.selection import greatest_per_key
 from closecall.session import CHECKPOINT_SETTING, run_together, scratch_path, shared_folder
 from closecall.sources.folders import Folder
-from closecall.sources.tables import KeyedTable, SchemaMismatch
-from closecall.sources.warehouse import MART, RAW, Warehouse, append_audited
+from closecall.sources.tables import DEFAULT_BUCKETS, KeyedTable, SchemaMismatch
+from closecall.sources.warehouse import ALL_ROWS, MART, RAW, Warehouse, append_audited
 from tests.support import assert_rows, at, day, files_under, stop_before_commit, table
 
 
@@ -71,7 +71,7 @@ def keyed(spark, tmp_path):
 
 
 def test_a_merge_rewrites_only_the_periods_that_it_touches(spark, keyed):
-    untouched = keyed.read(["2024-01-01", "undated"]).inputFiles()
+    untouched = keyed.read(keyed.parts_of(keyed.read().where("date IS DISTINCT FROM '2024-02-05'"))).inputFiles()
     updates = spark.createDataFrame([(day("02-05"), 2), (day("03-05"), 2)], keyed.schema)
     keyed.merge(updates, lambda stored, new: greatest_per_key(stored.union(new), ["date"], ["value"]))
     assert_rows(keyed.read(), [(day("01-05"), 1), (day("02-05"), 2), (day("03-05"), 2), (None, 1)])
@@ -79,10 +79,24 @@ def test_a_merge_rewrites_only_the_periods_that_it_touches(spark, keyed):
     assert keyed.mark == "first"
 
 
-def test_a_rewrite_can_empty_its_periods_but_not_reach_beyond_them(keyed):
-    with pytest.raises(PySparkException, match="outside its periods"):
-        keyed.rewrite(lambda stored: keyed.read(), ["2024-01-01"])
-    keyed.rewrite(lambda stored: stored.limit(0), ["2024-01-01"])
+def test_merging_one_row_rewrites_one_month_of_one_bucket_and_shows_by_name(spark, warehouse):
+    rows = spark.range(200 * 90).selectExpr("string(id % 200) symbol", "date_add('2024-01-01', int(id / 200)) date", "0 value")
+    merged = warehouse.keyed("merged", rows.schema, "date", ALL_ROWS).replace(rows)
+    first_files = set(merged.read().inputFiles())
+    update = rows.where("symbol = '7' AND date = '2024-02-10'").withColumn("value", F.lit(1))
+    merged.merge(update, lambda stored, new: greatest_per_key(stored.union(new), ["symbol", "date"], ["value"]))
+
+    written = spark.read.parquet(*set(merged.read().inputFiles()) - first_files)
+    assert merged.parts_of(written) == merged.parts_of(update)
+    assert written.count() < 1.5 * 200 * 29 / DEFAULT_BUCKETS
+    assert_rows(warehouse.query("SELECT count(*), sum(value) FROM merged"), [(200 * 90, 1)])
+
+
+def test_a_rewrite_can_empty_its_parts_but_not_reach_beyond_them(keyed):
+    january = keyed.parts_of(keyed.read().where("month(date) = 1"))
+    with pytest.raises(ValueError, match="outside its parts"):
+        keyed.rewrite(lambda stored: keyed.read(), january)
+    keyed.rewrite(lambda stored: stored.limit(0), january)
     assert_rows(keyed.read(), [(day("02-05"), 1), (None, 1)])
 
 
@@ -100,7 +114,16 @@ def test_superseded_folders_hold_exactly_the_files_that_are_no_longer_read(spark
 
 def test_a_keyed_table_keeps_the_period_that_it_began_with(spark, tmp_path, keyed):
     reopened = KeyedTable(spark, tmp_path, keyed.schema, "date", "year")
-    assert sorted(reopened.periods_of(reopened.read())) == ["2024-01-01", "2024-02-01", "undated"]
+    assert len(reopened.parts_of(reopened.read())) == 3
+
+
+def test_the_mart_that_was_written_last_has_the_name_in_every_session(spark, warehouse):
+    built, merged = warehouse.table(MART, "shared"), warehouse.keyed("shared", "id bigint", view=ALL_ROWS)
+    for size, written in enumerate((built, merged, built), 1):
+        written.replace(spark.range(size))
+        reopened = Warehouse(spark, warehouse.root.path, *[f"{name}_{size}" for name in warehouse.databases.values()])
+        reopened.publish_stored_tables()
+        assert warehouse.scan(MART, "shared").count() == reopened.scan(MART, "shared").count() == size
 
 
 def test_layer_names_are_trimmed_and_any_root_will_do(spark, tmp_path):
