@@ -269,7 +269,8 @@ def _parser() -> argparse.ArgumentParser:
     train = command(_train, needs_input=False)
     train.add_argument("--model", choices=_MODELS, default="per-symbol")
     fill, files = command(_backfill, needs_input=False), command(_load_files, needs_input=False)
-    trainers, headlines = [command(_nightly), command(_rebuild), command(_advance), fill, train], command(_train_sentiment)
+    trainers = [command(_nightly), command(_rebuild), command(_advance), fill, train]
+    headlines = command(_train_sentiment)
     for sub in (extract, files, headlines, *trainers):
         sub.add_argument("--run-time", type=dt.datetime.fromisoformat, default=utc_now(), help="UTC; default now")
     for sub in trainers:

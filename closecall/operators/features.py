@@ -28,8 +28,9 @@ def _join_days(bars: DataFrame, days: DataFrame, hot: Column | None) -> DataFram
         return salted_left_join(bars, days, _DAY, hot)
     values = F.struct(*days.drop(*_DAY).columns)
     by_day = days.where(present(*_DAY)).groupBy(*_DAY).agg(F.collect_list(values).alias("rows"))
-    calendars = by_day.groupBy("symbol").agg(F.map_from_entries(F.collect_list(F.struct("date", "rows"))).alias("_days"))
-    return bars.join(calendars, "symbol", "left").select(*bars.columns, F.inline_outer(F.try_element_at("_days", "date")))
+    calendar = F.map_from_entries(F.collect_list(F.struct("date", "rows")))
+    joined = bars.join(by_day.groupBy("symbol").agg(calendar.alias("_days")), "symbol", "left")
+    return joined.select(*bars.columns, F.inline_outer(F.try_element_at("_days", "date")))
 
 
 def join_news(bars: DataFrame, news_daily: DataFrame, hot: Column | None) -> DataFrame:
@@ -49,7 +50,8 @@ def join_earnings(bars: DataFrame, earnings: DataFrame, hot: Column | None) -> D
 
     reports = earnings.where(present(*_DAY)).select(*_DAY, "surprise_pct")
     crowded = hot_keys(reports, "symbol", weight=_RECORD_WEIGHT)
-    reports = with_neighbours(reports, ["symbol"], ascending("date", "surprise_pct"), mark_repeats, hot=crowded, after=1)
+    order = ascending("date", "surprise_pct")
+    reports = with_neighbours(reports, ["symbol"], order, mark_repeats, hot=crowded, after=1)
     if crowded is not None:
         hot = crowded if hot is None else hot | crowded
     next_close = F.when(F.col("_followed"), F.col("close")).otherwise(F.col("next_close"))
@@ -81,4 +83,6 @@ def daily_features(raw: RawTables, resolved: bool = False) -> DataFrame:
         return assemble_features(bars, news_daily_fact(part.news), earnings_fact(part.earnings), hot)
 
     hot = None if resolved else hot_keys(raw.prices, "symbol")
-    return build(raw, None) if hot is None else stack([build(raw.where(~hot), None), build(raw.where(hot), F.lit(True))])
+    if hot is None:
+        return build(raw, None)
+    return stack([build(raw.where(~hot), None), build(raw.where(hot), F.lit(True))])

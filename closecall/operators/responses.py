@@ -126,7 +126,7 @@ class Feed:
     rows_of: Callable[[DataFrame], DataFrame]
 
     def parsed(self, responses: DataFrame) -> DataFrame:
-        """The responses with their bodies parsed. Cache this to give it to several methods, which then parse nothing."""
+        """The responses with their bodies parsed. Given these, cached, the other methods parse nothing."""
         if _PARSED in responses.columns:
             return responses
         return with_column_once(responses, _PARSED, self.parse_body(F.col("payload")))

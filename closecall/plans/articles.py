@@ -32,8 +32,8 @@ class PublicationTimes:
 
     def months(self) -> Column:
         """Whether a row's monthly partition overlaps any range."""
-        overlaps = [F.col(PERIOD_END).between(date_of(first), F.last_day(date_of(last))) for first, last in self._ranges]
-        return any_of([F.lit(False), *overlaps])
+        spans = [(date_of(first), F.last_day(date_of(last))) for first, last in self._ranges]
+        return any_of([F.lit(False), *[F.col(PERIOD_END).between(*span) for span in spans]])
 
 
 def article_days(articles: DataFrame) -> DataFrame:

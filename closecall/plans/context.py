@@ -35,7 +35,8 @@ def train_sentiment(warehouse: Warehouse, labels: DataFrame, held_out_from: dt.d
     fitted = fit_headline_model(judgements.where(~held_out))
     model = append_run(warehouse.table(MART, _SENTIMENT_MODELS), fitted, "trained_at", run).read(run.name)
     tests = judgements.where(held_out)
-    scored = pin(tests.join(score_headlines(tests, model), "headline").select("label_id", "label", "sentiment", "pred_label"))
+    scored = tests.join(score_headlines(tests, model), "headline")
+    scored = pin(scored.select("label_id", "label", "sentiment", "pred_label"))
     right = (F.col("pred_label") == F.col("label")).cast("int")
     quality = scored.agg(F.avg(right).alias("accuracy"), F.count("*").alias("n_held_out"))
     append_run(warehouse.table(MART, "ml_sentiment_metrics"), quality, "trained_at", run)

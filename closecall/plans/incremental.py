@@ -54,7 +54,7 @@ class IncrementalFeatures:
         def files_of(name: str) -> DataFrame:
             path = input_path(raw_dir, name) if raw_dir else self._warehouse.table(RAW, name).create().files.location
             listed = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-            return listed.select(F.lit(name).alias("table"), "path", "length", F.unix_millis("modificationTime").alias("at"))
+            return listed.select(F.lit(name).alias("table"), "path", "length", "modificationTime")
 
         files = stack(map(files_of, RAW_TABLE_NAMES))
         fresh = pin(files.join(ledger.read(), files.columns, "left_anti") if ledger.exists() else files)
@@ -72,7 +72,8 @@ class IncrementalFeatures:
         """Apply any raw rows, new or not, then check the mart's key."""
         (newest,) = stack(rows.select("load_ts") for rows in increment).agg(F.max("load_ts")).first()
         if newest is not None:
-            self._merge(repairs.changed_days(increment.prices, self._recount(increment.news), increment.earnings), newest)
+            counts = self._recount(increment.news)
+            self._merge(repairs.changed_days(increment.prices, counts, increment.earnings), newest)
 
     def restate(self, current: RawTables, days: DataFrame | None, load_time: dt.datetime) -> None:
         """Make ``current``, with each article once, all that some ``days`` have; then check the mart's key.

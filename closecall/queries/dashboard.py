@@ -166,6 +166,9 @@ def serve_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: publish.publish_earnings_fact(warehouse, read_input(spark, data_dir, "raw_earnings")),
     )
     publish.publish_serving_views(warehouse)
-    requests = [Dashboard(warehouse, None, dt.date(2025, 10, 15), 90, 0.55), Dashboard(warehouse, SYMBOL, RUN_TIME.date())]
+    requests = [
+        Dashboard(warehouse, today=dt.date(2025, 10, 15), days=90, min_auc=0.55),
+        Dashboard(warehouse, SYMBOL, RUN_TIME.date()),
+    ]
     answers = (_summary(request).withColumn("request", F.lit(number)) for number, request in enumerate(requests, 1))
     return selection.stack(answers).select("request", "panel", "symbol", "event_time", "value", "label")

@@ -54,7 +54,9 @@ def incremental_signals(spark: SparkSession, data_dir: str, run_time: dt.datetim
     logged = predictions.withColumn("run_date", date_of("inserted_at")).join(
         metrics.withColumn("run_date", date_of("trained_at")), ["run_date", "symbol", "model_version"]
     )
-    return logged.select("run_date", "symbol", "date", "p_up", "pred_label", "auc", "accuracy", "n_rows", "model_version")
+    return logged.select(
+        "run_date", "symbol", "date", "p_up", "pred_label", "auc", "accuracy", "n_rows", "model_version"
+    )
 
 
 def backfill_signals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -308,12 +308,13 @@ class KeyedTable(_VersionedFolder):
     ) -> KeyedTable:
         """Replace the rows of ``parts``, or all rows, with ``change(those rows)``."""
         version, draft = self._version(), self._folder.draft_name()
-        rows = conform(change(self.read(parts)), self.schema).withColumns({PERIOD_END: self._period, _BUCKET: self._bucket})
+        rows = conform(change(self.read(parts)), self.schema)
+        rows = rows.withColumns({PERIOD_END: self._period, _BUCKET: self._bucket})
         # A part gets one writer, and Spark adds more for a large one.
         writer = rows.hint("rebalance", PERIOD_END, _BUCKET).write.partitionBy(PERIOD_END, _BUCKET)
         writer.parquet(self._folder.path_of(draft), compression=COMPRESSION)
-        periods = self._folder.names(draft)
-        written = dict.fromkeys(f"{period}/{bucket}" for period in periods for bucket in self._folder.names(draft, period))
+        names = self._folder.names
+        written = dict.fromkeys(f"{period}/{bucket}" for period in names(draft) for bucket in names(draft, period))
         kept = {}
         if parts is not None:
             if written.keys() - parts:

@@ -54,7 +54,8 @@ class PriceFeatures(MergingJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._latest = warehouse.keyed("latest_price_features", self._SCHEMA, view="SELECT * EXCEPT (recent) FROM {rows}")
+        without_state = "SELECT * EXCEPT (recent) FROM {rows}"
+        self._latest = warehouse.keyed("latest_price_features", self._SCHEMA, view=without_state)
 
     def apply(self, batch_id: int, bars: DataFrame) -> None:
         with measured(bars.select("symbol").distinct()) as symbols:

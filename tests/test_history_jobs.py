@@ -59,17 +59,21 @@ def test_splits_are_told_from_bad_ticks_long_halts_and_crashes(spark, warehouse)
     bars += [bar("halt", "01-01", 90), bar("halt", "02-01", 45)]
     adjusted = context.publish_adjusted_prices(warehouse, table(spark, "raw_prices", bars)).read()
     assert_rows(warehouse.scan(MART, "stock_splits"), [("split", day("01-03"), 2.0), ("split", day("01-05"), 0.25)])
-    assert [row.adj_close for row in adjusted.where("symbol = 'split'").sort("date").collect()] == [180, 184, 184, 180, 180]
+    series = adjusted.where("symbol = 'split'").sort("date").collect()
+    assert [row.adj_close for row in series] == [180, 184, 184, 180, 180]
 
 
 def test_published_sentiment_comes_from_the_saved_model_once_there_is_one(spark, warehouse):
     # The headlines and their judgements are made up for the test.
-    judged = [("zorp", 1, "01-01"), ("zorp it", 1, "01-01"), ("blick", -1, "01-01"), ("it", 0, "01-01"), ("ZORP!", 1, "02-01")]
-    labels = [{"label_id": n, "headline": text, "label": k, "labelled_at": at(on)} for n, (text, k, on) in enumerate(judged)]
+    judged = {"zorp": 1, "zorp it": 1, "blick": -1, "it": 0, "ZORP!": 1}
+    labels = [
+        {"label_id": number, "headline": text, "label": label, "labelled_at": at(f"01-0{number}")}
+        for number, (text, label) in enumerate(judged.items(), 1)
+    ]
     news = table(spark, "raw_news", [article("A", at("01-02"), " Zorp zorp"), article("A", at("01-03"), None)])
     assert_rows(context.publish_sentiment(warehouse, news).read().select("mean_sentiment"), [(0.0,), (None,)])
 
-    context.train_sentiment(warehouse, table(spark, "headline_labels", labels), day("02-01"), RunSettings())
+    context.train_sentiment(warehouse, table(spark, "headline_labels", labels), day("01-05"), RunSettings())
     assert_rows(warehouse.query("SELECT accuracy, n_held_out FROM ml_sentiment_metrics"), [(1.0, 1)])
     context.publish_sentiment(warehouse, news)
     assert_rows(warehouse.query("SELECT sentiment > 0.5 FROM fct_news_sentiment"), [(True,), (None,)])

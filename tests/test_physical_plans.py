@@ -109,7 +109,7 @@ def test_windows_of_time_skip_the_earlier_partitions_of_warehouse_tables(spark,
 
 def test_the_signals_of_a_much_repeated_metrics_row_are_spread_over_tasks(spark, tmp_path):
     symbol = F.when(F.col("id") % 3 == 0, "HOT").otherwise(F.col("id").cast("string")).alias("symbol")
-    logged = spark.range(0, 60_000, 1, 8).select(symbol, F.col("id").alias("n_rows"), F.lit("v1").alias("model_version"))
+    logged = spark.range(0, 60_000, 1, 8).select(symbol, F.expr("id AS n_rows"), F.expr("'v1' AS model_version"))
     times = dict.fromkeys(("trained_at", "inserted_at", "date"), F.lit(RUN_TIME.date()))
     logged = logged.withColumns(times | dict.fromkeys(("auc", "accuracy", "p_up", "pred_label"), F.col("n_rows") / 7e4))
     logged.write.parquet(str(tmp_path / "log"))

@@ -80,7 +80,8 @@ def test_a_merge_rewrites_only_the_periods_that_it_touches(spark, keyed):
 
 
 def test_merging_one_row_rewrites_one_month_of_one_bucket_and_shows_by_name(spark, warehouse):
-    rows = spark.range(200 * 90).selectExpr("string(id % 200) symbol", "date_add('2024-01-01', int(id / 200)) date", "0 value")
+    columns = ("string(id % 200) AS symbol", "date_add('2024-01-01', int(id / 200)) AS date", "0 AS value")
+    rows = spark.range(200 * 90).selectExpr(*columns)
     merged = warehouse.keyed("merged", rows.schema, "date", ALL_ROWS).replace(rows)
     first_files = set(merged.read().inputFiles())
     update = rows.where("symbol = '7' AND date = '2024-02-10'").withColumn("value", F.lit(1))
