@@ -1,12 +1,12 @@
 """Hashed word shingles, and which of a document's shingles any other document has too.
 
 A shingle that only one document holds adds to no intersection, and most shingles are of that kind.
-Finding them takes the one shuffle that carries every shingle, so it carries compressed arrays
-rather than rows. What comes back are tokens: a 56-bit hash below a byte that grows with the
+Finding them takes the one shuffle that carries every shingle, so it and the way back carry compressed
+arrays rather than rows. What comes back are tokens: a 56-bit hash below a byte that grows with the
 shingle's document count, so that sorting tokens puts the rare ones first.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closecall.llm.frames import limit_batches, stored
-from closecall.llm.pieces import hashes, offsets_of, scrambled
+from closecall.llm.pieces import hashes, scrambled
 from closecall.operators.skew import task_count
 
 HASH_BITS = 56
 SHINGLES_PER_BUCKET = 2_000_000
+PACK_COLUMNS = "bucket int, shingles binary, owners binary"
 
 # A batch reports the shingles in at least so many of its texts. Those reported most are hot: they are
 # known to be shared, and are spread over all buckets. The list affects balance, never the links.
@@ -111,44 +112,56 @@ def _unpacked(packs: pa.ChunkedArray) -> np.ndarray:
     return np.ascontiguousarray(np.hstack(planes).T).view(np.uint64).ravel()
 
 
-def _postings(batches: Iterator[pa.RecordBatch], width: int, n_buckets: int, hot: Broadcast) -> Iterator[pa.RecordBatch]:
-    """One row per batch and bucket, with the bucket's shingles and the document that holds each."""
-    (hot_shingles, hot_tokens), compressor = hot.value, zstandard.ZstdCompressor(level=1)
+def _packs(buckets: np.ndarray, shingles: np.ndarray, owners: np.ndarray) -> pa.Table:
+    """One row per bucket, with its shingles and the document that holds each."""
+    order, compressor = np.argsort(buckets, kind="stable"), zstandard.ZstdCompressor(level=1)
+    starts = np.flatnonzero(_run_starts(buckets[order]))
+    packs = {
+        name: pa.array([_packed(part, compressor) for part in np.split(values[order], starts)[1:]], pa.binary())
+        for name, values in (("shingles", shingles), ("owners", owners))
+    }
+    return pa.table({"bucket": buckets[order[starts]].astype(np.int32), **packs})
+
+
+def _bucket_of(hashed: np.ndarray, n_buckets: int) -> np.ndarray:
+    return (hashed % n_buckets).astype(np.min_scalar_type(n_buckets))
+
+
+def _postings(
+    batches: Iterator[pa.RecordBatch], width: int, n_buckets: int, hot: Broadcast
+) -> Iterator[pa.RecordBatch]:
+    """Every shingle of every text, in the bucket of its hash, or that of its document if it is hot."""
+    hot_shingles, hot_tokens = hot.value
     for batch in batches:
         doc_ids, rows = np.unique(batch["doc_id"].to_numpy(), return_index=True)
         sets = shingle_sets(batch["text"].take(rows), width)
         shingles, owners = np.concatenate(sets), doc_ids.view(np.uint64).repeat([len(one) for one in sets])
-        if not len(shingles):
-            continue
         listed = pc.index_in(shingles, pa.array(hot_shingles)).fill_null(-1).to_numpy()
-        salted = np.flatnonzero(listed >= 0)
-        buckets = (shingles % n_buckets).astype(np.min_scalar_type(n_buckets))
-        buckets[salted] = scrambled(owners[salted]) % n_buckets
-        shingles[salted] = hot_tokens[listed[salted]]
-        order = np.argsort(buckets, kind="stable")
-        starts = np.flatnonzero(_run_starts(buckets[order]))
-        packs = {
-            name: [_packed(part, compressor) for part in np.split(values[order], starts[1:])]
-            for name, values in (("shingles", shingles), ("owners", owners))
-        }
-        yield pa.record_batch({"bucket": buckets[order[starts]].astype(np.int32), **packs})
-
-
-def _shared_in_bucket(postings: pa.Table) -> pa.Table:
+        salted, buckets = np.flatnonzero(listed >= 0), _bucket_of(shingles, n_buckets)
+        buckets[salted], shingles[salted] = _bucket_of(scrambled(owners[salted]), n_buckets), hot_tokens[listed[salted]]
+        yield from _packs(buckets, shingles, owners).to_batches()
+
+
+def _shared_in_bucket(postings: pa.Table, n_buckets: int) -> pa.Table:
+    """The postings of shared shingles as tokens, in the buckets of their documents."""
     shingles = _unpacked(postings["shingles"])
     order = np.argsort(shingles)
     shingles = shingles[order]
     first = _run_starts(shingles)
     shared = ~first | ~np.roll(first, -1) | (shingles >> HASH_BITS > 0)
-    shingles, owners = shingles[shared], _unpacked(postings["owners"]).view(np.int64)[order[shared]]
+    shingles, owners = shingles[shared], _unpacked(postings["owners"])[order[shared]]
     runs = np.cumsum(first[shared]) - 1
     tokens = np.where(shingles >> HASH_BITS > 0, shingles, _tokens(shingles, np.bincount(runs)[runs]))
+    return _packs(_bucket_of(scrambled(owners), n_buckets), tokens, owners)
+
 
-    order = np.argsort(owners, kind="stable")
+def _sets_in_bucket(postings: pa.Table) -> pa.Table:
+    tokens, owners = (_unpacked(postings[name]).view(np.int64) for name in ("shingles", "owners"))
+    order = np.lexsort((tokens, owners))
     order = order[_run_starts(owners[order]) | _run_starts(tokens[order])]
     starts = np.flatnonzero(_run_starts(owners[order]))
-    lists = pa.ListArray.from_arrays(np.append(starts, len(order)).astype(np.int32), tokens[order].view(np.int64))
-    return pa.table({"doc_id": owners[order[starts]], "tokens": lists})
+    sets = pa.ListArray.from_arrays(np.append(starts, len(order)).astype(np.int32), tokens[order])
+    return pa.table({"doc_id": owners[order[starts]], "tokens": sets})
 
 
 def shared_tokens(texts: DataFrame, profiles: DataFrame, width: int) -> DataFrame:
@@ -159,10 +172,11 @@ def shared_tokens(texts: DataFrame, profiles: DataFrame, width: int) -> DataFram
     total = profiles.agg(F.sum("n_shingles")).first()[0] or 0
     n_buckets = max(task_count(texts), total // SHINGLES_PER_BUCKET)
     hot = texts.sparkSession.sparkContext.broadcast(_hot_shingles(profiles))
+
+    def per_bucket(packs: DataFrame, work: Callable[[pa.Table], pa.Table], columns: str) -> DataFrame:
+        return packs.repartitionById(n_buckets, "bucket").groupBy("bucket").applyInArrow(work, columns)
+
     post = partial(_postings, width=width, n_buckets=n_buckets, hot=hot)
-    postings = texts.select("doc_id", "text").mapInArrow(post, "bucket int, shingles binary, owners binary")
-    buckets = postings.repartitionById(n_buckets, "bucket").groupBy("bucket")
-    shared = buckets.applyInArrow(_shared_in_bucket, "doc_id bigint, tokens array<bigint>")
-    # A task has one row per document, so there is nothing to combine before the shuffle.
-    by_document = shared.repartition("doc_id").groupBy("doc_id")
-    return by_document.agg(F.sort_array(F.flatten(F.collect_list("tokens"))).alias("tokens"))
+    postings = texts.select("doc_id", "text").mapInArrow(post, PACK_COLUMNS)
+    shared = per_bucket(postings, lambda bucket: _shared_in_bucket(bucket, n_buckets), PACK_COLUMNS)
+    return per_bucket(shared, _sets_in_bucket, "doc_id bigint, tokens array<bigint>")
