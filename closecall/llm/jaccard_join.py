@@ -9,7 +9,9 @@
    and intersections are counted, only for the queries whose bound reaches the threshold.
 
 A task reports a spanning forest and a count of the links that it finds, never the links themselves.
-Many near copies are many groups, whose pairs are spread over tasks.
+Many near copies are many groups, whose pairs are spread over tasks. Counting their links needs all
+those pairs. Components don't: the groups are first joined as a star, and the sets which that has
+connected are not compared again.
 """
 
 from collections.abc import Iterator
@@ -25,6 +27,7 @@ from closecall.llm.corpus import whole_text
 from closecall.llm.frames import filter_by_keys, spare_name, stored, with_lookup
 from closecall.llm.shingles import HASH_BITS, profile_texts, shared_tokens
 from closecall.operators.components import connected_components
+from closecall.operators.selection import stack
 from closecall.operators.skew import join_summary
 
 SHINGLE_WORDS = 5
@@ -34,6 +37,8 @@ MIN_PERCENT = 75
 GROUP_TOKENS, LEAST_SET_TOKENS = 65_536, 256
 # Intersections are counted over this many columns of a union at a time.
 COLUMNS_PER_PRODUCT = 8_192
+# More groups than this with one rare token are worth joining as a star first.
+STAR_FROM = 64
 
 
 class Sets(NamedTuple):
@@ -116,20 +121,24 @@ def _least_overlap(size: Column, percent: int) -> Column:
     return F.floor((size * percent + 99) / 100).cast("int")
 
 
-def _token_group_matrix(sets: DataFrame, percent: int, group_tokens: int) -> DataFrame:
-    """One stored row per ``group``: its ``members``, their ``union`` and the union of their ``rarest`` tokens."""
+def _linkable(sets: DataFrame, percent: int) -> DataFrame:
+    """The sets that share enough tokens for a link, stored with the ``key`` and ``load`` that group them."""
     needed = _least_overlap(F.col("n_shingles"), percent)
     # Edits make rare tokens, so a MinHash of the commoner ones keeps more near copies together.
     typical = F.transform(F.slice("tokens", -needed, needed), lambda token: token.bitwiseAND(2**HASH_BITS - 1))
     sets = sets.where(F.size("tokens") >= needed).withColumns(
-        {"minhash": F.array_min(typical), "load": F.greatest(F.size("tokens"), F.lit(LEAST_SET_TOKENS))}
+        {"key": F.array_min(typical), "load": F.greatest(F.size("tokens"), F.lit(LEAST_SET_TOKENS))}
     )
-    sets = stored(sets, "sets")
-    parts = sets.groupBy("minhash").agg(F.ceil(F.sum("load") / group_tokens).alias("parts"))
-    split = with_lookup(sets, F.col("minhash"), stored(parts.where(F.col("parts") > 1), "crowded"), "crowded")
-    group = F.xxhash64("minhash", F.pmod(F.xxhash64("doc_id"), F.col("crowded.parts"))).alias("group")
+    return stored(sets, "sets")
+
+
+def _token_group_matrix(sets: DataFrame, percent: int, group_tokens: int, *carried: str) -> DataFrame:
+    """One stored row per ``group``: its ``members``, their ``union`` and the union of their ``rarest`` tokens."""
+    parts = sets.groupBy("key").agg(F.ceil(F.sum("load") / group_tokens).alias("parts"))
+    split = with_lookup(sets, F.col("key"), stored(parts.where(F.col("parts") > 1), "crowded"), "crowded")
+    group = F.xxhash64("key", F.pmod(F.xxhash64("doc_id"), F.col("crowded.parts")), *carried).alias("group")
     member = F.struct("doc_id", "n_shingles", "copies", "tokens")
-    groups = split.groupBy(group).agg(F.collect_list(member).alias("members"))
+    groups = split.groupBy(group, *carried).agg(F.collect_list(member).alias("members"))
 
     def rarest(one: Column) -> Column:
         return F.slice(one["tokens"], 1, F.size(one["tokens"]) - _least_overlap(one["n_shingles"], percent) + 1)
@@ -139,15 +148,52 @@ def _token_group_matrix(sets: DataFrame, percent: int, group_tokens: int) -> Dat
     return stored(groups.withColumns(unions), "token-groups", long_rows=True)
 
 
-def _visits(matrix: DataFrame) -> DataFrame:
-    """Each group beside the members of another that may link with it, or beside null for its own."""
+def _neighbours(matrix: DataFrame) -> DataFrame:
+    """Each ``visitor`` and ``group`` that have one of their rarest tokens in common."""
     cells = matrix.select("group", F.explode("rarest").alias("token"))
-    pairs = cells.withColumnRenamed("group", "visitor").join(cells, "token").where(F.col("visitor") < F.col("group"))
+    return cells.withColumnRenamed("group", "visitor").join(cells, "token").where(F.col("visitor") < F.col("group"))
+
+
+def _unconnected_neighbours(matrix: DataFrame) -> DataFrame:
+    """The ``_neighbours`` that don't lie in one known ``component``. Those that do are never listed."""
+    side = F.struct(F.col("component").isNull().alias("alone"), F.coalesce("component", "group").alias("name"))
+    cells = matrix.select(F.explode("rarest").alias("token"), side.alias("side"), "group")
+    sides = cells.drop("group").distinct()
+    met = sides.join(sides.toDF("token", "rival"), "token").where(F.col("rival") < F.col("side"))
+    return met.join(cells.toDF("token", "rival", "visitor"), ["token", "rival"]).join(cells, ["token", "side"])
+
+
+def _stars(matrix: DataFrame) -> DataFrame:
+    """Each group with a rare token that many groups have, as a ``visitor`` of the least of them."""
+    cells = matrix.select(F.col("group").alias("visitor"), F.explode("rarest").alias("token"))
+    hubs = cells.groupBy("token").agg(F.min("visitor").alias("group"), F.count("*").alias("groups"))
+    hubs = stored(hubs.where(F.col("groups") > STAR_FROM), "hubs")
+    return cells.join(hubs, "token").where(F.col("visitor") != F.col("group"))
+
+
+def _visit(matrix: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """Hold every group against its own members and those of its visitors, and store what ``_open_groups`` finds."""
     pairs = stored(pairs.select("visitor", "group").distinct(), "group-pairs")
     visitors = matrix.select(F.col("group").alias("visitor"), F.col("members").alias("queries"))
     across = pairs.join(visitors, "visitor").join(matrix, "group").select("queries", "members", "union")
     within = matrix.where(F.size("members") > 1).select("members", "union")
-    return across.unionByName(within, allowMissingColumns=True)
+    opened = partial(_open_groups, percent=percent)
+    return stored(stack([across, within]).mapInArrow(opened, "doc_id bigint, root bigint, links bigint"), "links")
+
+
+def _search(sets: DataFrame, percent: int, group_tokens: int, count_links: bool) -> DataFrame:
+    """Rows of ``_open_groups`` that connect all linked sets. With ``count_links`` they count each link once."""
+    matrix = _token_group_matrix(sets, percent, group_tokens)
+    if count_links or (stars := _stars(matrix)).isEmpty():
+        return _visit(matrix, _neighbours(matrix), percent)
+
+    found = _visit(matrix, stars, percent)
+    known = connected_components(found.select("doc_id", "root")).withColumnRenamed("node", "doc_id")
+    large = known.groupBy("component").count().where(F.col("count") * LEAST_SET_TOKENS >= group_tokens)
+    regrouped = sets.join(join_summary(known, large, "component"), "doc_id", "left")
+    regrouped = regrouped.withColumn("key", F.coalesce("component", "key"))
+    matrix = _token_group_matrix(regrouped, percent, group_tokens, "component")
+    return found.unionByName(_visit(matrix, _unconnected_neighbours(matrix), percent))
 
 
 def _classes_of_copies(profiles: DataFrame) -> DataFrame:
@@ -162,7 +208,11 @@ def _classes_of_copies(profiles: DataFrame) -> DataFrame:
 
 
 def jaccard_components(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT, group_tokens: int = GROUP_TOKENS
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    min_percent: int = MIN_PERCENT,
+    group_tokens: int = GROUP_TOKENS,
+    count_links: bool = True,
 ) -> DataFrame:
     """One row per ``doc_id``: ``n_shingles``, ``component_id`` (the least id reachable) and ``n_links``.
 
@@ -171,6 +221,7 @@ def jaccard_components(
     words than a shingle is one shingle. One without words, or null, has none and is linked with
     nothing. Rows that share an id are one document, with the text of least hash, and rows without an
     id take no part. Other columns are ignored. ``group_tokens`` affects the work, never the result.
+    Without ``count_links`` there is no ``n_links``, and very many near copies take linear work.
     """
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("A shingle needs a word, and the similarity must lie above 0 and up to 100 percent")
@@ -188,17 +239,13 @@ def jaccard_components(
 
     sizes = leaders.select("doc_id", "n_shingles", "copies")
     sets = shared_tokens(distinct_texts, profiles, shingle_words).join(sizes, "doc_id")
-    visits = _visits(_token_group_matrix(sets, min_percent, group_tokens))
-    found = visits.mapInArrow(partial(_open_groups, percent=min_percent), "doc_id bigint, root bigint, links bigint")
-    found = stored(found, "links")
+    found = _search(_linkable(sets, min_percent), min_percent, group_tokens, count_links)
 
     components = connected_components(found.select("doc_id", "root")).withColumnRenamed("node", "leader")
     linked = found.groupBy(F.col("doc_id").alias("leader")).agg(F.sum("links").alias("links"))
+    n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     return join_summary(documents, linked.join(components, "leader", "left"), "leader", "left").select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("component", "leader").alias("component_id"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        "doc_id", "n_shingles", F.coalesce("component", "leader").alias("component_id"), *[n_links] * count_links
     )
 
 
@@ -208,7 +255,8 @@ def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     Documents without words and rows without an id are linked with nothing, so they all stay.
     """
     doc_id = F.col("doc_id")
-    followers = jaccard_components(docs, **options).where(doc_id != F.col("component_id")).select("doc_id")
+    components = jaccard_components(docs, count_links=False, **options)
+    followers = components.where(doc_id != F.col("component_id")).select("doc_id")
     kept = filter_by_keys(docs, [doc_id], followers, keep=False)
     repeated = docs.where(doc_id.isNotNull()).groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
     if repeated.isEmpty():

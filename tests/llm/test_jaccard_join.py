@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from closecall.llm import frames, queries, shingles
+from closecall.llm import frames, jaccard_join, queries, shingles
 from closecall.llm.corpus import WORD
 from closecall.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from closecall.llm.queries_sql import NEAR_DUPLICATE_COMPONENTS
@@ -52,6 +52,23 @@ def test_small_groups_hot_shingles_and_shuffled_joins_lose_no_link(spark, monkey
         assert_rows(jaccard_components(documents(spark, texts), group_tokens=2_000), all_pairs(texts))
 
 
+def test_many_near_copies_are_connected_without_visiting_every_pair_of_groups(spark, monkeypatch):
+    visit, visits = jaccard_join._visit, []
+
+    def counted(matrix, pairs, percent):
+        visits.append(pairs.select("visitor", "group").distinct().count())
+        return visit(matrix, pairs, percent)
+
+    monkeypatch.setattr(jaccard_join, "_visit", counted)
+    monkeypatch.setattr(jaccard_join, "STAR_FROM", 4)
+    texts, crowd = edited_corpus(), [" ".join([*prose("crowd", 40), str(n)]) for n in range(1600)]
+    found = jaccard_components(documents(spark, texts + crowd), group_tokens=2_000, count_links=False)
+    in_crowd = [(len(texts) + n, 37, len(texts)) for n in range(len(crowd))]
+    assert_rows(found, [row[:3] for row in all_pairs(texts)] + in_crowd)
+    # The crowd alone fills 200 groups, which make 20,000 pairs.
+    assert len(visits) == 2 and sum(visits) < 1_000
+
+
 def test_other_widths_and_thresholds(spark):
     texts = edited_corpus()
     assert_rows(jaccard_components(documents(spark, texts), 2, 30), all_pairs(texts, 2, 30))
