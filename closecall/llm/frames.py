@@ -63,7 +63,9 @@ def per_worker(spark: SparkSession, build: Callable[..., Kernel], **model: Any)
     return kernel
 
 
-def apply_kernel(spark: SparkSession, kernel: Kernel, values: Column, result: pa.DataType, gather: bool = False) -> Column:
+def apply_kernel(
+    spark: SparkSession, kernel: Kernel, values: Column, result: pa.DataType, gather: bool = False
+) -> Column:
     """``kernel`` over Arrow batches of ``values``, or over several at once if ``gather`` is set."""
     limit_batches(spark)
 

@@ -58,7 +58,7 @@ class Element(NamedTuple):
 
 
 def _unescaped(text: str) -> str:
-    return html.unescape(OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+    return html.unescape(OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
 
 
 def _tokens(page: str) -> Iterator[tuple[str, str, str]]:
@@ -121,7 +121,7 @@ def _end(stack: list[Element], tag: str) -> None:
 def build_tree(page: str) -> Element:
     """The body of a page. What belongs in the head stays among its children, where it is invisible."""
     stack = [Element("body", {}, [])]
-    for kind, value, attributes in _tokens(page.removeprefix("﻿").replace("\r\n", "\n").replace("\0", "")):
+    for kind, value, attributes in _tokens(page.removeprefix("\ufeff").replace("\r\n", "\n").replace("\0", "")):
         if kind == "text":
             stack[-1].children.append(value)
         elif kind == "end":

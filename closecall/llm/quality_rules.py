@@ -143,7 +143,8 @@ def certify_cutoffs(
         return F.struct(rule.alias("rule"), step.alias("step"), value.alias("cutoff"))
 
     cutoffs = F.filter(F.transform("steps", lambda proposed: cutoff(proposed)), lambda one: one["step"] <= STEPS)
-    return stored(strictest.select("stratum", "best.*").select("stratum", cutoffs.alias("cutoffs"), *evidence), "cutoffs")
+    chosen = strictest.select("stratum", "best.*").select("stratum", cutoffs.alias("cutoffs"), *evidence)
+    return stored(chosen, "cutoffs")
 
 
 def measure_documents(docs: DataFrame, stratum: str = "lang") -> DataFrame:

@@ -80,12 +80,14 @@ def learn_insults(
     hits, base_rate = F.col("hits"), n_toxic / n_texts
     precision = hits / F.col("holders")
     candidates = counts.where((hits > 1) & (precision > (1 + base_rate) / 2))
-    candidates = candidates.orderBy(F.desc(hits * F.log(precision / base_rate)), "entry").limit(max_candidates).collect()
+    association = hits * F.log(precision / base_rate)
+    candidates = candidates.orderBy(F.desc(association), "entry").limit(max_candidates).collect()
     if not candidates:
         return dict(SEED_INSULTS)
 
     numbers = {row["entry"]: number for number, row in enumerate(candidates)}
     pairs = held.where((F.col("toxic") == 1) & F.col("entry").isin(list(numbers))).select("example", "entry").toArrow()
+    pairs = pairs.sort_by([("example", "ascending"), ("entry", "ascending")])
     weights = _fit_noisy_or(
         np.unique(pairs["example"], return_inverse=True)[1],
         np.array([numbers[entry] for entry in pairs["entry"].to_pylist()]),

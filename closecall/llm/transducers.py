@@ -1,12 +1,12 @@
 """Deterministic weighted transducers that write one symbol for each that they read, and their composition."""
 
-from collections.abc import Callable, Hashable, Iterable
+from collections.abc import Callable, Iterable
 
 # By state and symbol read: the next state, the symbol written and a weight. State 0 is the start.
 Transducer = list[dict[str, tuple[int, str, float]]]
 
 
-def tabulate[S: Hashable](start: S, step: Callable[[S, str], tuple[S, str, float]], alphabet: Iterable[str]) -> Transducer:
+def tabulate[S](start: S, step: Callable[[S, str], tuple[S, str, float]], alphabet: Iterable[str]) -> Transducer:
     """The arcs of all states that ``step`` can reach from ``start``."""
     alphabet, states, numbers, table = tuple(alphabet), [start], {start: 0}, []
     for state in states:

@@ -15,7 +15,7 @@ from tests.llm.support import given, with_clashes
 from tests.support import assert_rows, plan_of
 
 RENDERED = {
-    "<h1>Title</h1><p>One\n  <b>bold</b>, two<p>Three<br>four<br><br>five": "Title\n\nOne bold, two\n\nThree\nfour\n\nfive",
+    "<h1>Title</h1><p>One\n  <b>bold</b>, two<p>a<br>b<br><br>c": "Title\n\nOne bold, two\n\na\nb\n\nc",
     "<div>a</div><div><div>b</div></div>c<span> d </span>e<hr>f": "a\nb\nc d e\n\nf",
     "<p><b>never closed<br><p>next": "never closed\n\nnext",
     "<b><p>one</b> line</p>": "one line",

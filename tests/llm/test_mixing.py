@@ -20,7 +20,7 @@ def reshared_targets(sizes, share=1.5, max_copies=2):
     while True:
         rest, weight = share * sum(sizes.values()) - sum(full.values()), sum(weights[s] for s in sizes if s not in full)
         targets = {source: rest * weights[source] / weight for source in sizes if source not in full}
-        over = {source: max_copies * sizes[source] for source in targets if targets[source] > max_copies * sizes[source]}
+        over = {name: max_copies * sizes[name] for name in targets if targets[name] > max_copies * sizes[name]}
         if not over:
             return targets | full
         full |= over

@@ -55,7 +55,7 @@ def test_every_stratum_keeps_its_good_documents_where_the_classes_overlap(spark)
             symbols = max(int(chance.gauss(usual + (0 if good else 100), 50)), 0)
             judged += [(len(rows), int(good), 0)] * (n < n_labelled)
             rows.append((len(rows), stratum, chance.getrandbits(60), symbols, good))
-    truth = spark.createDataFrame(rows, "doc_id bigint, stratum string, text_hash bigint, n_symbols bigint, good boolean")
+    truth = spark.createDataFrame(rows, "doc_id long, stratum string, text_hash long, n_symbols long, good boolean")
     usual = {"n_words": 1000, "word_chars": 5000, "n_capitals": 0, "n_dup_lines": 0, "n_lines": 1, "n_repeat_words": 0}
     measured = truth.withColumns({name: F.lit(value) for name, value in usual.items()})
 
