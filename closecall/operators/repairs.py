@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from closecall.defaults import LABEL, LONG_RETURN_BARS, NEWS_ROLLING_DAYS, VOLATILITY_BARS
-from closecall.functions.columns import present
+from closecall.functions.columns import any_of, present
 from closecall.functions.numeric import finite
 from closecall.operators.facts import with_price_features, with_rolling_news
 from closecall.operators.selection import stack
@@ -72,6 +72,11 @@ def _is_needed() -> Column:
     return F.greatest("date", *_REACHES) >= F.col("since")
 
 
+def reaching(stored: DataFrame, since: dt.date | None) -> DataFrame:
+    """The stored days that changes from ``since`` on can need, as a filter by which a scan skips old files."""
+    return stored.where(any_of(F.col(name) >= F.lit(since) for name in ("date", *_REACHES)))
+
+
 def untouched_days(stored: DataFrame, first_changed: DataFrame) -> DataFrame:
     """The stored days that a repair neither reads nor returns."""
     marked = stored.join(first_changed, "symbol", "left")

@@ -12,7 +12,7 @@ from closecall.operators.quality import DECLARED_CHECKS, quality_report, verdict
 from closecall.operators.selection import stack
 from closecall.plans.articles import PublicationTimes, append_unseen, article_days, article_table, stored_on
 from closecall.schemas import INPUT_TABLES, PERIOD_END, RAW_TABLE_NAMES, RawTables
-from closecall.session import measured, pin
+from closecall.session import cached, pin
 from closecall.sources.inputs import input_path
 from closecall.sources.tables import empty_rows
 from closecall.sources.warehouse import RAW, Warehouse
@@ -99,8 +99,9 @@ class IncrementalFeatures:
             table.replace(days.drop("differs"), mark)
         else:
             changes = pin(changes)
-            with measured(repairs.first_changes(changes)) as first_changed:
-                stored = table.read(table.parts_of_symbols(first_changed))
+            with cached(repairs.first_changes(changes)) as first_changed:
+                (earliest,) = first_changed.agg(F.min("since")).first()
+                stored = repairs.reaching(table.read(table.parts_of_symbols(first_changed)), earliest)
                 repaired = pin(repairs.repaired_days(stored, changes, first_changed, restated))
                 parts = table.parts_of(repaired.where("differs"))
                 repaired = repaired.where(table.within(parts)).drop("differs")

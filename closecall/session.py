@@ -1,5 +1,7 @@
 """The Spark session, its shared scratch folder, and ways to reuse or overlap work within a job."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -38,8 +40,8 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a temporary folder. A cluster must name one, because a
-    folder on one machine is invisible to the others and is lost with it.
+    A local session without the setting gets a temporary folder, which goes when the process ends. A
+    cluster must name one, because a folder on one machine is invisible to the others and is lost with it.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -47,6 +49,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder on shared storage")
         folder = tempfile.mkdtemp(prefix="closecall-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -65,7 +68,10 @@ def pin(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of a block. Lineage is kept, so lost blocks are recomputed."""
+    """Cache ``rows`` for the length of a block. Lineage is kept, so lost blocks are recomputed.
+
+    Rows that a caller has cached already stay cached afterwards.
+    """
     if rows.is_cached:
         yield rows
         return

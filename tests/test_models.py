@@ -139,7 +139,8 @@ def test_the_challenger_ignores_test_labels_and_is_saved_and_logged(spark, wareh
     # Started again, the run scores with its saved forest, which opposite labels would otherwise change.
     restarted = training.train_challenger(warehouse, features.withColumn(LABEL, 1 - label), run)
     assert_rows(restarted.drop(LABEL), scored)
-    (logged,) = publish.scan(warehouse, "ml_model_metrics").collect()
+    assert not warehouse.holds("mart", "ml_model_metrics")
+    (logged,) = publish.scan(warehouse, "ml_pooled_metrics").collect()
     assert logged.model_version == pooled.CHALLENGER_VERSION and logged.auc > 0.6
 
 
