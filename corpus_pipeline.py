@@ -2,6 +2,9 @@
 
 Toxic and low-quality documents go, one of each group of near duplicates stays, the sources are mixed
 to their target weights, and the result is encoded. Each stage reads all that the one before it kept.
+
+All but the last stage return their input's rows unchanged, whatever other columns those have. Texts
+are read whole at any length, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +21,39 @@ from closecall.llm.toxicity import drop_toxic, learn_insults
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the toxicity grammar doesn't reject."""
+    """The documents that the toxicity grammar doesn't reject.
+
+    Only the text decides, so repeated rows share their fate. Null and empty texts stay.
+    """
     return drop_toxic(docs, learn_insults(docs, training_labels(spark, sf_dir)))
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass the base rules and their language's certified cutoffs."""
+    """The documents that pass the base rules and their language's certified cutoffs.
+
+    Null and empty texts go, as too short. A null language is one of its own, and repeated rows share their fate.
+    """
     return drop_low_quality(docs, read_table(spark, sf_dir, "labels"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each group of exact and near copies."""
+    """The document with the least id of each group of exact and near copies.
+
+    Of rows that share an id, one stays. Rows without an id or without words are copies of nothing and all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it: never, once or twice."""
+    """Each document as often as the mix takes it: never, once or twice.
+
+    A null source is one of its own and a null text has no words. Repeated rows are taken or left together.
+    """
     return mix_documents(docs, **MIX)
 
 
 def encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The byte-level BPE ids of every row of the mix."""
+    """The byte-level BPE ids of every row of the mix, repeats included; none for a null or empty text."""
     encoded = encode_texts(docs, tokenizer_path(BYTE_RANKS))
     return encoded.select("doc_id", "lang", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
 
