@@ -28,6 +28,8 @@ LEAST, GREATEST = -(2**63), 2**63 - 1
 # Queries advance together, by a number of blocks that doubles up to this, so that a block is
 # multiplied with all the queries that reach it at once.
 MAX_STRIDE = 32
+# However long the vectors are, a batch or a shard holds no more than about this many weights.
+MAX_WEIGHTS = 4_000_000
 
 
 def quantize(
@@ -136,7 +138,13 @@ def top_k(
     if k < 1:
         raise ValueError("k must be at least 1")
     queries = stored(queries.select("vec_id", "terms"), "queries")
-    n_batches, n_shards = queries.count() // batch_queries + 1, index.count() // shard_blocks + 1
+
+    def n_parts(rows: DataFrame, rows_each: int, weights: Column) -> int:
+        n_rows, n_weights = rows.agg(F.count("*"), F.sum(weights)).first()
+        return max(n_rows // rows_each, (n_weights or 0) // MAX_WEIGHTS) + 1
+
+    n_batches = n_parts(queries, batch_queries, F.size("terms"))
+    n_shards = n_parts(index, shard_blocks, F.size("ids") * F.size("highest").cast("long"))
 
     def one_of(count: int, key: Column) -> Column:
         return F.pmod(F.hash(key), F.lit(count))
