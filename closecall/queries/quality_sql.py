@@ -138,10 +138,13 @@ JSON_KEY_CENSUS = """
     GROUP BY ALL
 """
 
+# DuckDB also accepts a bare Infinity, which JSON doesn't.
+_IS_JSON = r"""json_valid(raw_payload) AND regexp_replace(raw_payload, '"([^"\\]|\\.)*"', '', 'g') NOT ILIKE '%inf%'"""
+
 CLOSES_AGAINST_RESPONSES = f"""
     WITH unpacked AS (
         SELECT *, try_cast(body -> 't' AS DOUBLE[]) AS t, try_cast(body -> 'c' AS DOUBLE[]) AS c
-        FROM (SELECT *, CASE WHEN json_valid(raw_payload) THEN raw_payload::JSON END AS body FROM raw_prices)
+        FROM (SELECT *, CASE WHEN {_IS_JSON} THEN raw_payload::JSON END AS body FROM raw_prices)
     )
     SELECT load_ts::DATE AS load_date,
            CASE WHEN t IS NULL OR c IS NULL THEN 'no_payload'
