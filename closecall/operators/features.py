@@ -66,23 +66,18 @@ def with_next_day_label(rows: DataFrame) -> DataFrame:
     return rows.withColumn(LABEL, F.when(F.col("next_close") > F.col("close"), 1).otherwise(0))
 
 
-def assemble_features(bars: DataFrame, news_daily: DataFrame, earnings: DataFrame, hot: Column | None) -> DataFrame:
-    """The feature mart from enriched bars, whose ``hot`` symbols are known, and the other two facts."""
-    joined = join_earnings(join_news(bars, news_daily, hot), earnings, hot)
-    return with_next_day_label(joined).select(FEATURE_MART.names)
+def _assemble(raw: RawTables, hot: Column | None) -> DataFrame:
+    bars = join_news(enrich_closes(raw.prices, hot), news_daily_fact(raw.news), hot)
+    return with_next_day_label(join_earnings(bars, earnings_fact(raw.earnings), hot)).select(FEATURE_MART.names)
 
 
-def daily_features(raw: RawTables, resolved: bool = False) -> DataFrame:
-    """The feature mart straight from raw rows. Repeated rows stay, for the checks to find.
-
-    ``resolved`` says that there is one bar per symbol and day, so that no symbol can be hot.
-    """
+def assemble_features(raw: RawTables, hot: Column | None) -> DataFrame:
+    """The feature mart from raw rows whose ``hot`` symbols are known. Only those are cut up and salted."""
+    if hot is None:
+        return _assemble(raw, None)
+    return stack([_assemble(raw.where(~hot), None), _assemble(raw.where(hot), F.lit(True))])
 
-    def build(part: RawTables, hot: Column | None) -> DataFrame:
-        bars = enrich_closes(part.prices, hot)
-        return assemble_features(bars, news_daily_fact(part.news), earnings_fact(part.earnings), hot)
 
-    hot = None if resolved else hot_keys(raw.prices, "symbol")
-    if hot is None:
-        return build(raw, None)
-    return stack([build(raw.where(~hot), None), build(raw.where(hot), F.lit(True))])
+def daily_features(raw: RawTables) -> DataFrame:
+    """The feature mart straight from raw rows. Repeated rows stay, for the checks to find."""
+    return assemble_features(raw, hot_keys(raw.prices, "symbol"))

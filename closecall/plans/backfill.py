@@ -11,7 +11,7 @@ from closecall.functions.times import date_of
 from closecall.models.dataset import chronological_split, fill_features
 from closecall.models.per_symbol import score_rows, train_on_split
 from closecall.operators.facts import by_symbol_and_date
-from closecall.operators.features import daily_features
+from closecall.operators.features import assemble_features
 from closecall.operators.selection import on_or_after
 from closecall.operators.versions import resolve_loads
 from closecall.plans import publish
@@ -79,7 +79,7 @@ def backfill_signals(warehouse: Warehouse, first: dt.date, last: dt.date, run: R
 
     nights = missed_nights(metrics.read(with_periods=True), first, last)
     raw = RawTables(*[publish.scan(warehouse, name) for name in RAW_TABLE_NAMES]).where(F.lit(bool(nights)))
-    features = pin(daily_features(resolve_loads(raw), resolved=True))
+    features = pin(assemble_features(resolve_loads(raw), hot=None))
     batch = f"backfill-{len(results.batches()) + 1:06d}"
     results.append(replay_nights(features, nights, run or RunSettings()), batch)
     _log_results(results, metrics, predictions)

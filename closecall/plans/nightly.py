@@ -45,16 +45,6 @@ def _replace_quarantine(warehouse: Warehouse, feed: Feed, responses: DataFrame)
     warehouse.quarantine(feed.landing_table).replace(feed.rejected(responses))
 
 
-def _republish(warehouse: Warehouse) -> Table:
-    """Rebuild everything that derives from the warehouse's raw tables, and return the feature mart."""
-    features, _ = run_together(
-        warehouse.spark,
-        lambda: publish.publish_layers(warehouse),
-        lambda: publish.publish_article_fact(warehouse, warehouse.table(RAW, "raw_news").read()),
-    )
-    return features
-
-
 def _check_train_and_serve(warehouse: Warehouse, features: Table, run: RunSettings) -> DataFrame:
     check_published(warehouse, [MART]).enforce()
     train_and_predict(warehouse, features.read(with_periods=True), run)
@@ -84,7 +74,11 @@ def full_refresh(warehouse: Warehouse, input_dir: str, night: dt.date, reset_log
             stale = folder == CURRENT or not (name in rebuilt or name.startswith(_RECORDS))
         if stale:
             table.reset()
-    _republish(warehouse)
+    run_together(
+        warehouse.spark,
+        lambda: publish.publish_layers(warehouse),
+        lambda: publish.publish_article_fact(warehouse, warehouse.table(RAW, "raw_news").read()),
+    )
 
 
 def daily_signals(warehouse: Warehouse, input_dir: str, run: RunSettings) -> DataFrame:
@@ -109,9 +103,16 @@ def daily_signals(warehouse: Warehouse, input_dir: str, run: RunSettings) -> Dat
 
     loaded = RawTables(*run_together(spark, *[partial(prepare, feed) for feed in FEEDS]))
     failing = warehouse.quarantine("symbols").replace(symbols_failing_mart_checks(loaded)).read()
-    sound = [except_symbols(rows, failing) for rows in loaded]
-    run_together(spark, *[partial(_replace_raw_table, warehouse, feed, rows) for feed, rows in zip(FEEDS, sound)])
-    return _check_train_and_serve(warehouse, _republish(warehouse), run)
+    sound = RawTables(*[except_symbols(rows, failing) for rows in loaded])
+    features, *_ = run_together(
+        spark,
+        # A sound symbol has one bar a day, so none is hot.
+        lambda: publish.publish_marts(warehouse, sound, hot=None),
+        lambda: publish.publish_article_fact(warehouse, sound.news),
+        *[partial(_replace_raw_table, warehouse, feed, rows) for feed, rows in zip(FEEDS, sound)],
+    )
+    publish.publish_views(warehouse, *publish.STAGING_VIEWS)
+    return _check_train_and_serve(warehouse, features, run)
 
 
 def rebuild_signals(warehouse: Warehouse, raw_dir: str, run: RunSettings) -> DataFrame:
@@ -123,7 +124,7 @@ def rebuild_signals(warehouse: Warehouse, raw_dir: str, run: RunSettings) -> Dat
         rows_without_key(raw.earnings, *EARNINGS_KEY),
     )
     set_aside = [partial(warehouse.quarantine(name).replace, rows) for name, rows in zip(RAW_TABLE_NAMES, unusable)]
-    build = partial(publish.publish_marts, warehouse, resolve_loads(raw), resolved=True)
+    build = partial(publish.publish_marts, warehouse, resolve_loads(raw), hot=None)
     features, *_ = run_together(warehouse.spark, build, *set_aside)
     return _check_train_and_serve(warehouse, features, run)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from closecall.functions.numeric import total
 from closecall.operators import serving, staging
 from closecall.operators.facts import PRICE_FACT_COLUMNS, article_fact, enrich_prices, news_daily_fact, with_surprise
-from closecall.operators.features import daily_features
+from closecall.operators.features import assemble_features, daily_features
 from closecall.operators.selection import stack
 from closecall.operators.skew import hot_keys
 from closecall.schemas import EARNINGS_VALUES, INPUT_TABLES, PERIOD_END, RAW_TABLE_NAMES, RawTables
@@ -119,17 +119,17 @@ def publish_article_fact(warehouse: Warehouse, raw_news: DataFrame) -> Table:
     return _store(warehouse, "fct_news", article_fact(raw_news))
 
 
-def publish_features(warehouse: Warehouse, raw: RawTables, resolved: bool = False) -> Table:
+def publish_features(warehouse: Warehouse, raw: RawTables) -> Table:
     """Replace the feature mart alone, in one pass from the raw rows."""
-    return _store(warehouse, "features_daily", daily_features(raw, resolved))
+    return _store(warehouse, "features_daily", daily_features(raw))
 
 
-def publish_marts(warehouse: Warehouse, raw: RawTables, resolved: bool = False) -> Table:
-    """Replace the three facts and the feature mart, and return that. ``resolved`` is as for ``daily_features``."""
+def publish_marts(warehouse: Warehouse, raw: RawTables, hot: Column | None) -> Table:
+    """Replace the three facts and the feature mart, and return that. ``hot`` marks the hot symbols of the prices."""
     features, *_ = run_together(
         warehouse.spark,
-        lambda: publish_features(warehouse, raw, resolved),
-        lambda: publish_price_fact(warehouse, raw.prices, None if resolved else hot_keys(raw.prices, "symbol")),
+        lambda: _store(warehouse, "features_daily", assemble_features(raw, hot)),
+        lambda: publish_price_fact(warehouse, raw.prices, hot),
         lambda: publish_news_fact(warehouse, raw.news),
         lambda: publish_earnings_fact(warehouse, raw.earnings),
     )
@@ -148,7 +148,7 @@ def publish_layers(warehouse: Warehouse, raw_dir: str | None = None) -> Table:
         attach_inputs(warehouse, raw_dir, RAW_TABLE_NAMES)
     publish_views(warehouse, *STAGING_VIEWS)
     raw = RawTables(*[scan(warehouse, name) for name in RAW_TABLE_NAMES])
-    return publish_marts(warehouse, raw)
+    return publish_marts(warehouse, raw, hot_keys(raw.prices, "symbol"))
 
 
 def publish_serving_views(warehouse: Warehouse) -> DataFrame:
