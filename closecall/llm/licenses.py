@@ -9,6 +9,7 @@ confirmed if the exact differences are few and none of them changes its meaning.
 import re
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -25,8 +26,8 @@ from closecall.llm.license_templates import CATEGORIES, CUE, DECISIVE_WORDS, NEG
 # A word, or a version number. The number that opens a list item is neither.
 TERM = re.compile(r"^[^\w\n]*\d{1,2}[.)](?= +\w)|(\d+(?:\.\d+)+|[^\W_]+)", re.MULTILINE)
 
-# A winner is one of this many templates that save most, among those saving this share of what they could.
-WINNERS, MIN_SAVED_SHARE = 8, 0.35
+# A winner saves at least this share of what it could, and this much of the best template's share.
+MIN_SAVED_SHARE, MIN_SHARE_OF_BEST = 0.35, 0.65
 # At most one in this many of a template's words may differ.
 WORDS_PER_DIFFERENCE = 4
 
@@ -119,9 +120,10 @@ def _scanner(wordings: Sequence[tuple[str, str, str]], cue: str) -> Kernel:
             block = terms[offset : at + reach + 1]
             content = _content(block)
             alone = len(plain.compress(content))
-            savings = [(alone - len(primed.compress(content)), most, *rest) for *rest, primed, most in entries]
-            ranked = sorted((s for s in savings if s[0] >= MIN_SAVED_SHARE * s[1]), key=lambda s: -s[0] / max(s[1], 1))
-            for saved, _, template, expected in ranked[:WINNERS]:
+            savings = [alone - len(primed.compress(content)) for _, _, primed, _ in entries]
+            shares = [saved / max(most, 1) for saved, (*_, most) in zip(savings, entries)]
+            least = max(MIN_SAVED_SHARE, MIN_SHARE_OF_BEST * max(shares))
+            for (template, expected, *_), saved in compress(zip(entries, savings), [one >= least for one in shares]):
                 first, last, differences = align(expected, block)
                 if len(differences) * WORDS_PER_DIFFERENCE <= len(expected):
                     first, last = offset + first, offset + last

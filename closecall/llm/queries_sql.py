@@ -1,4 +1,4 @@
-"""DuckDB SQL that states corpus queries, or their exact columns, by brute force."""
+"""DuckDB SQL that states corpus queries by brute force."""
 
 _WORDS = r"regexp_extract_all(coalesce({text}, ''), '[^\x20\x09-\x0D]+')"
 _LOWERED = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
