@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from closecall.llm.corpus import whole_text
 from closecall.llm.frames import apply_kernel
+from closecall.llm.html_styles import apply_style_sheets, declarations
 from closecall.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, TABLE_PARTS, Element, build_tree
 
 # Elements by how a browser's default style sheet shows them.
@@ -106,21 +107,14 @@ def _number(element: Element, name: str, default: int) -> int:
     return int(found[1]) if found else default
 
 
-def _declarations(element: Element) -> dict[str, str]:
-    if "style" not in element.attributes:
-        return {}
-    pairs = (part.partition(":") for part in element.attributes["style"].lower().split(";"))
-    return {name.strip(): value.replace("!important", "").strip() for name, _, value in pairs}
-
-
 def _is_displayed(element: Element) -> bool:
     tag, attributes, _ = element
     hidden = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
-    return tag not in NEVER_SHOWN and _declarations(element).get("display", "none" if hidden else "") != "none"
+    return tag not in NEVER_SHOWN and declarations(element).get("display", "none" if hidden else "") != "none"
 
 
 def _inherited(element: Element, style: Style) -> Style:
-    declared = _declarations(element)
+    declared = declarations(element)
     visibility, spacing = declared.get("visibility"), declared.get("white-space")
     return Style(
         visibility == "visible" or (style.visible and visibility not in ("collapse", "hidden")),
@@ -150,7 +144,7 @@ def _grid(table: Element, canvas: Canvas, style: Style) -> Iterator[list[Cell]]:
                 left += 1
             right = left + min(max(_number(cell, "colspan", 1), 1), MAX_COLUMN_SPAN)
             free_from |= dict.fromkeys(range(left, min(right, MAX_PADDED_WIDTH)), number + _number(cell, "rowspan", 1))
-            alignment = _declarations(cell).get("text-align", cell.attributes.get("align", "").lower())
+            alignment = declarations(cell).get("text-align", cell.attributes.get("align", "").lower())
             cells.append(Cell(left, right, _lines(cell, inner), alignment))
             left = right
         yield [cell for cell in cells if cell.lines]
@@ -203,7 +197,7 @@ def _draw(node: Element | str, canvas: Canvas, style: Style, marker: str = BULLE
     elif node.tag == "br":
         canvas.break_line()
     else:
-        display = _declarations(node).get("display")
+        display = declarations(node).get("display")
         block = not display.startswith(("contents", "inline")) if display else node.tag in ON_OWN_LINES
         margin = node.tag in SPACED and not (node.tag in LISTS and style.in_list)
         outer_lead = len(canvas.lead)
@@ -226,16 +220,16 @@ def _lines(element: Element, style: Style) -> list[str]:
 
 
 def render(page: str) -> str:
-    """All text that a reader of the page would see, by its tags, attributes and inline styles."""
-    return "\n".join(_lines(build_tree(page), Style()))
+    """All text that a reader of the page would see, by its tags, attributes and the styles that it carries."""
+    return "\n".join(_lines(apply_style_sheets(build_tree(page)), Style()))
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """``pages`` with the visible ``text`` of each whole page, replacing any column of that name.
 
-    Nothing is judged to be boilerplate, and style sheets and scripts are not run. Broken markup is
-    repaired much as a browser would, and a null or empty page gives an empty text. Every row is
-    rendered on its own and without a shuffle, so repeated rows stay and no other column matters.
+    Nothing is judged to be boilerplate, no linked style sheet is fetched and no script is run. Broken
+    markup is repaired much as a browser would, and a null or empty page gives an empty text. Every row
+    is rendered on its own and without a shuffle, so repeated rows stay and no other column matters.
     """
 
     def render_all(batch: pa.Array) -> pa.Array:

@@ -40,6 +40,24 @@ RENDERED = {
     "text <a href='never closed": "text",
 }
 
+# What each style sheet leaves of this page.
+STYLED_PAGE = "<div id=top class='box wide'>a <i class=x>b</i> <b><i class='x y' style=display:inline>c</i></b></div>d"
+STYLED = {
+    "p {margin: 0} .other, #other, .X {display: none}": "a b c\nd",
+    "@import 'x'; /* .box {} */ span, DIV.box.wide {DISPLAY: none}": "d",
+    ".x {display: none}": "a c\nd",
+    ".x {display: none !important} #top .x {display: inline}": "a\nd",
+    "#top {display: inline} .box {display: none}": "a b cd",
+    "div {display: none} div {display: block}": "a b c\nd",
+    "html body .box i {visibility: hidden}": "a\nd",
+    ".box > i {visibility: hidden}": "a c\nd",
+    "div {visibility: hidden} .y {visibility: visible}": "c\nd",
+    "div:hover, div[lang], i + b, body {display: none}": "a b c\nd",
+    "@media print {div {display: none}} @media (max-width: 600px) {b {display: none}}": "a b c\nd",
+    "div, b {display: none} @media screen and (min-width: 768px) {.wide {display: block}}": "a b\nd",
+    "}} . {display: none} b {display: none": "a b c\nd",
+}
+
 TAGS = "p div b ul ol li table tr td th tbody caption colgroup pre br dd h1 a option form".split()
 SOUP = st.lists(st.sampled_from([*(f"<{tag}>" for tag in TAGS), *(f"</{tag}>" for tag in TAGS), *[" word "] * 12]))
 
@@ -49,6 +67,24 @@ def test_layout(page):
     assert render(page) == RENDERED[page]
 
 
+@pytest.mark.parametrize("sheet", STYLED)
+def test_style_sheets_cascade(sheet):
+    assert render(f"{STYLED_PAGE}<style>{sheet}</style>") == STYLED[sheet]
+    assert render(f"<style media=print>{sheet}</style>{STYLED_PAGE}") == render(STYLED_PAGE)
+
+
+@given_examples(st.lists(st.sampled_from([*"{};:,>.#*! @", "/*", "@media", "div", "i", "text-align:left"])))
+@settings(max_examples=400, deadline=None)
+def test_a_broken_style_sheet_hides_nothing(parts):
+    assert render(f"<style>{''.join(parts)}</style>{STYLED_PAGE}") == render(STYLED_PAGE)
+
+
+def test_each_of_many_rules_finds_its_element():
+    sheet = "".join(f".c{n} b {{display: none}}" for n in range(20_000))
+    text = render(f"<style>{sheet}</style>" + "".join(f"<p class=c{n}>w<b>gone</b>" for n in range(20_000)))
+    assert text.split() == ["w"] * 20_000
+
+
 @given_examples(SOUP, st.text("<>/!-='\"&#; ap\n[?"))
 @settings(max_examples=400, deadline=None)
 def test_no_visible_word_is_lost_in_any_tag_soup(parts, noise):
