@@ -9,9 +9,10 @@
    and intersections are counted, only for the queries whose bound reaches the threshold.
 
 A task reports a spanning forest and a count of the links that it finds, never the links themselves.
-Many near copies are many groups, whose pairs are spread over tasks. Counting their links needs all
-those pairs. Components don't: the groups are first joined as a star, and the sets which that has
-connected are not compared again.
+A crowd of near copies is many groups, so these are first joined as a star. For components alone, the
+sets which that has connected are not compared again. For counts of links, that holds for the sets
+within half the permitted distance of their crowd's centre: Jaccard distance is a metric, so they are
+all linked with each other, and their number says how often. All other pairs are spread over tasks.
 """
 
 from collections.abc import Iterator
@@ -171,29 +172,58 @@ def _stars(matrix: DataFrame) -> DataFrame:
     return cells.join(hubs, "token").where(F.col("visitor") != F.col("group"))
 
 
-def _visit(matrix: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """Hold every group against its own members and those of its visitors, and store what ``_open_groups`` finds."""
+def _visit(matrix: DataFrame, pairs: DataFrame, unsettled: DataFrame, percent: int) -> DataFrame:
+    """Store what ``_open_groups`` finds between groups and their visitors, and within the ``unsettled`` groups."""
     pairs = stored(pairs.select("visitor", "group").distinct(), "group-pairs")
     visitors = matrix.select(F.col("group").alias("visitor"), F.col("members").alias("queries"))
     across = pairs.join(visitors, "visitor").join(matrix, "group").select("queries", "members", "union")
-    within = matrix.where(F.size("members") > 1).select("members", "union")
+    within = unsettled.where(F.size("members") > 1).select("members", "union")
     opened = partial(_open_groups, percent=percent)
     return stored(stack([across, within]).mapInArrow(opened, "doc_id bigint, root bigint, links bigint"), "links")
 
 
+def _crowds(found: DataFrame, group_tokens: int) -> DataFrame:
+    """``doc_id``, ``component`` and ``crowd_size`` of the sets in components that would fill a group."""
+    known = connected_components(found.select("doc_id", "root")).withColumnRenamed("node", "doc_id")
+    sizes = known.groupBy("component").agg(F.count("*").alias("crowd_size"))
+    large = sizes.where(F.col("crowd_size") * LEAST_SET_TOKENS >= group_tokens)
+    return stored(join_summary(known, large, "component"), "crowds")
+
+
+def _cliques(sets: DataFrame, crowds: DataFrame, percent: int) -> DataFrame:
+    """``doc_id`` and ``component`` of the sets near their crowd's centre, and their ``links`` with each other.
+
+    A centre has the tokens that over half of its crowd hold, so it is under twice as long as their mean.
+    """
+    members = sets.join(crowds, "doc_id")
+    held = members.select("component", "crowd_size", F.explode("tokens").alias("token"))
+    usual = held.groupBy(held.columns).count().where(2 * F.col("count") > F.col("crowd_size"))
+    centres = stored(usual.groupBy("component").agg(F.collect_list("token").alias("centre")), "centres", long_rows=True)
+    common, both = F.size(F.array_intersect("tokens", "centre")).cast("long"), F.col("n_shingles") + F.size("centre")
+    # The similarity, common / (both - common), lies at least halfway from the threshold to 1.
+    near = members.join(centres, "component").where((300 + percent) * common >= (100 + percent) * both)
+    near = stored(near.select("doc_id", "component", "copies"), "cliques")
+    totals = near.groupBy("component").agg(F.sum("copies").alias("documents"))
+    links = (F.col("documents") - F.col("copies")).alias("links")
+    return join_summary(near, totals, "component").select("doc_id", "component", links)
+
+
 def _search(sets: DataFrame, percent: int, group_tokens: int, count_links: bool) -> DataFrame:
     """Rows of ``_open_groups`` that connect all linked sets. With ``count_links`` they count each link once."""
     matrix = _token_group_matrix(sets, percent, group_tokens)
-    if count_links or (stars := _stars(matrix)).isEmpty():
-        return _visit(matrix, _neighbours(matrix), percent)
-
-    found = _visit(matrix, stars, percent)
-    known = connected_components(found.select("doc_id", "root")).withColumnRenamed("node", "doc_id")
-    large = known.groupBy("component").count().where(F.col("count") * LEAST_SET_TOKENS >= group_tokens)
-    regrouped = sets.join(join_summary(known, large, "component"), "doc_id", "left")
+    if (stars := _stars(matrix)).isEmpty():
+        return _visit(matrix, _neighbours(matrix), matrix, percent)
+
+    found = _visit(matrix, stars, matrix, percent)
+    settled = _crowds(found, group_tokens)
+    if count_links:
+        settled = _cliques(sets, settled, percent)
+        found = settled.withColumnRenamed("component", "root")
+    regrouped = sets.join(settled.select("doc_id", "component"), "doc_id", "left")
     regrouped = regrouped.withColumn("key", F.coalesce("component", "key"))
     matrix = _token_group_matrix(regrouped, percent, group_tokens, "component")
-    return found.unionByName(_visit(matrix, _unconnected_neighbours(matrix), percent))
+    unsettled = matrix.where(F.col("component").isNull())
+    return found.unionByName(_visit(matrix, _unconnected_neighbours(matrix), unsettled, percent))
 
 
 def _classes_of_copies(profiles: DataFrame) -> DataFrame:
@@ -221,7 +251,8 @@ def jaccard_components(
     words than a shingle is one shingle. One without words, or null, has none and is linked with
     nothing. Rows that share an id are one document, with the text of least hash, and rows without an
     id take no part. Other columns are ignored. ``group_tokens`` affects the work, never the result.
-    Without ``count_links`` there is no ``n_links``, and very many near copies take linear work.
+    Very many close copies take linear work. Without ``count_links`` there is no ``n_links``, and then
+    loose copies do too.
     """
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("A shingle needs a word, and the similarity must lie above 0 and up to 100 percent")

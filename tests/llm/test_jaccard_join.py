@@ -52,19 +52,20 @@ def test_small_groups_hot_shingles_and_shuffled_joins_lose_no_link(spark, monkey
         assert_rows(jaccard_components(documents(spark, texts), group_tokens=2_000), all_pairs(texts))
 
 
-def test_many_near_copies_are_connected_without_visiting_every_pair_of_groups(spark, monkeypatch):
+@pytest.mark.parametrize("count_links", [False, True])
+def test_many_near_copies_are_connected_without_visiting_every_pair_of_groups(spark, monkeypatch, count_links):
     visit, visits = jaccard_join._visit, []
 
-    def counted(matrix, pairs, percent):
+    def counted(matrix, pairs, *others):
         visits.append(pairs.select("visitor", "group").distinct().count())
-        return visit(matrix, pairs, percent)
+        return visit(matrix, pairs, *others)
 
     monkeypatch.setattr(jaccard_join, "_visit", counted)
     monkeypatch.setattr(jaccard_join, "STAR_FROM", 4)
     texts, crowd = edited_corpus(), [" ".join([*prose("crowd", 40), str(n)]) for n in range(1600)]
-    found = jaccard_components(documents(spark, texts + crowd), group_tokens=2_000, count_links=False)
-    in_crowd = [(len(texts) + n, 37, len(texts)) for n in range(len(crowd))]
-    assert_rows(found, [row[:3] for row in all_pairs(texts)] + in_crowd)
+    found = jaccard_components(documents(spark, texts + crowd), group_tokens=2_000, count_links=count_links)
+    in_crowd = [(len(texts) + n, 37, len(texts), len(crowd) - 1) for n in range(len(crowd))]
+    assert_rows(found, [row[: 3 + count_links] for row in all_pairs(texts) + in_crowd])
     # The crowd alone fills 200 groups, which make 20,000 pairs.
     assert len(visits) == 2 and sum(visits) < 1_000
 
