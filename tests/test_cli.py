@@ -39,8 +39,11 @@ def test_loads_reach_training_and_the_panels_through_the_incremental_mart(spark,
     assert run("load", "--input", messy_dir) == run("update-features") == 0
     trained = answer("train", "--run-time", "2025-09-30T22:00")
     served = [row for row in trained if row.p_up is not None]
-    (card,) = answer("panel", "symbol_snapshot", f"--symbol={served[0].symbol}", "--min-auc", "0.99")
-    assert (card.symbol, card.p_up) == (served[0].symbol, served[0].p_up)
+    # The empty symbol is served too, but asking for it means all symbols.
+    unnamed, named, *_ = cards = sorted((row.symbol, row.p_up) for row in served)
+    for (symbol, _), expected in ((named, [named]), (unnamed, cards)):
+        shown = answer("panel", "symbol_snapshot", f"--symbol={symbol}", "--min-auc", "0.99")
+        assert sorted((card.symbol, card.p_up) for card in shown) == expected
     (figures,) = answer("panel", "signal_kpis", "--min-auc", "0.5")
     assert figures[:2] == (len(served), sum((row.auc or 0) >= 0.5 for row in served))
 
