@@ -20,6 +20,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # The feature mart chains two joins on one key; split a skewed one even if that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Bars and counts compress so well that a megabyte of them is seconds of work; keep idle cores in use.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A night or a stream's batch compiles hundreds of classes. Keep them, and share them among streams.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Listing a few hundred partition folders is quicker than starting a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
