@@ -12,7 +12,7 @@ from collections.abc import Callable, Collection
 from typing import Any, NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
@@ -61,6 +61,16 @@ def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
 
+def _partitioned(rows: DataFrame, *folders: str) -> DataFrameWriter:
+    """A writer that gives each partition one task, or several if it is large, and sorts its files by symbol.
+
+    Otherwise every task would leave a small file in every partition. The order lets a read of one
+    symbol skip most of each file.
+    """
+    order = [*folders, "symbol"] if "symbol" in rows.columns else folders
+    return rows.hint("rebalance", *folders).sortWithinPartitions(*order).write.partitionBy(*folders)
+
+
 class Files(NamedTuple):
     """Parquet files as a catalog or a reader needs to know them."""
 
@@ -188,7 +198,7 @@ class Table(_VersionedFolder):
     def _write(self, rows: DataFrame, *folder: str) -> None:
         writer = rows.write
         if self._dated_by is not None:
-            writer = rows.withColumn(PERIOD_END, end_of("month", self._dated_by)).write.partitionBy(PERIOD_END)
+            writer = _partitioned(rows.withColumn(PERIOD_END, end_of("month", self._dated_by)), PERIOD_END)
         writer.parquet(self._folder.path_of(*folder), compression=COMPRESSION)
 
     def _start_version(self, schema: StructType, rows: DataFrame | None) -> Table:
@@ -310,9 +320,7 @@ class KeyedTable(_VersionedFolder):
         version, draft = self._version(), self._folder.draft_name()
         rows = conform(change(self.read(parts)), self.schema)
         rows = rows.withColumns({PERIOD_END: self._period, _BUCKET: self._bucket})
-        # A part gets one writer, and Spark adds more for a large one.
-        writer = rows.hint("rebalance", PERIOD_END, _BUCKET).write.partitionBy(PERIOD_END, _BUCKET)
-        writer.parquet(self._folder.path_of(draft), compression=COMPRESSION)
+        _partitioned(rows, PERIOD_END, _BUCKET).parquet(self._folder.path_of(draft), compression=COMPRESSION)
         names = self._folder.names
         written = dict.fromkeys(f"{period}/{bucket}" for period in names(draft) for bucket in names(draft, period))
         kept = {}

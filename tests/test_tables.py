@@ -2,6 +2,7 @@
 
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -33,6 +34,14 @@ def test_a_replacement_leaves_earlier_readers_their_rows(spark, warehouse):
     assert numbers.reset().read().count() == warehouse.scan(RAW, "numbers").count() == 0
 
 
+def test_a_month_is_one_file_in_order_of_symbol_however_many_tasks_made_its_rows(spark, warehouse):
+    rows = spark.range(0, 900, 1, 10).selectExpr("string(id % 7) symbol", "DATE'2025-01-01' + int(id % 90) date")
+    stored = warehouse.table(MART, "features_daily").replace(rows).read()
+    symbols = [pq.ParquetFile(file.removeprefix("file:")).read()["symbol"].to_pylist() for file in stored.inputFiles()]
+    assert sorted(map(len, symbols)) == [280, 310, 310]
+    assert all(month == sorted(month) for month in symbols)
+
+
 @pytest.mark.parametrize("write", ["append", "replace"])
 def test_a_stopped_write_is_never_seen(spark, warehouse, write):
     numbers = warehouse.table(RAW, "numbers").replace(spark.range(3))
