@@ -38,6 +38,9 @@ _DATED_BY = {
     **dict.fromkeys(("article_feed", "burst_articles", "feature_articles"), "published_at"),
 }
 
+# The tables in which many rows repeat one response, and the column that holds it.
+_REPEATED = {"raw_prices": "raw_payload"}
+
 
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -88,8 +91,8 @@ class Warehouse:
     def table(self, layer: str, name: str, schema: StructType | None = None) -> Table:
         """A stored table whose catalog entry follows every write. Known tables keep their declared schema."""
         dated_by = epoch_to_date("ts") if _DATED_BY.get(name) == "ts" else _DATED_BY.get(name)
-        publish = partial(self._publish_table, layer, name)
-        return Table(self.spark, self.root.path_of(layer, name), schema or INPUT_TABLES.get(name), dated_by, publish)
+        path, publish = self.root.path_of(layer, name), partial(self._publish_table, layer, name)
+        return Table(self.spark, path, schema or INPUT_TABLES.get(name), dated_by, publish, _REPEATED.get(name))
 
     def quarantine(self, name: str) -> Table:
         """The raw-layer table that holds what was set aside on its way to or from ``name``."""
