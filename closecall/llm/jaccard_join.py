@@ -172,11 +172,17 @@ def _stars(matrix: DataFrame) -> DataFrame:
     return cells.join(hubs, "token").where(F.col("visitor") != F.col("group"))
 
 
+def _only(rows: DataFrame, key: str, listed: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is listed. Selecting them before a join keeps all other tokens out of its shuffle."""
+    return filter_by_keys(rows, [F.col(key)], listed, keep=True)
+
+
 def _visit(matrix: DataFrame, pairs: DataFrame, unsettled: DataFrame, percent: int) -> DataFrame:
     """Store what ``_open_groups`` finds between groups and their visitors, and within the ``unsettled`` groups."""
     pairs = stored(pairs.select("visitor", "group").distinct(), "group-pairs")
-    visitors = matrix.select(F.col("group").alias("visitor"), F.col("members").alias("queries"))
-    across = pairs.join(visitors, "visitor").join(matrix, "group").select("queries", "members", "union")
+    visitors, visited = (_only(matrix, "group", pairs.select(role)) for role in ("visitor", "group"))
+    visitors = visitors.select(F.col("group").alias("visitor"), F.col("members").alias("queries"))
+    across = pairs.join(visitors, "visitor").join(visited, "group").select("queries", "members", "union")
     within = unsettled.where(F.size("members") > 1).select("members", "union")
     opened = partial(_open_groups, percent=percent)
     return stored(stack([across, within]).mapInArrow(opened, "doc_id bigint, root bigint, links bigint"), "links")
@@ -216,12 +222,17 @@ def _search(sets: DataFrame, percent: int, group_tokens: int, count_links: bool)
 
     found = _visit(matrix, stars, matrix, percent)
     settled = _crowds(found, group_tokens)
+    # Only the groups that hold part of a crowd are dealt anew, under keys that no other group has.
+    places = stored(matrix.select("group", F.explode("members.doc_id").alias("doc_id")), "places")
+    dissolved = stored(places.join(settled, "doc_id", "left_semi").select("group").distinct(), "dissolved")
+    intact = filter_by_keys(matrix, [F.col("group")], dissolved, keep=False)
+    sets = _only(sets, "doc_id", places.join(dissolved, "group").select("doc_id"))
     if count_links:
         settled = _cliques(sets, settled, percent)
         found = settled.withColumnRenamed("component", "root")
     regrouped = sets.join(settled.select("doc_id", "component"), "doc_id", "left")
-    regrouped = regrouped.withColumn("key", F.coalesce("component", "key"))
-    matrix = _token_group_matrix(regrouped, percent, group_tokens, "component")
+    regrouped = regrouped.withColumn("key", F.coalesce("component", F.bitwise_not("key")))
+    matrix = stack([intact, _token_group_matrix(regrouped, percent, group_tokens, "component")])
     unsettled = matrix.where(F.col("component").isNull())
     return found.unionByName(_visit(matrix, _unconnected_neighbours(matrix), unsettled, percent))
 
@@ -269,7 +280,7 @@ def jaccard_components(
     distinct_texts = filter_by_keys(texts, [F.col(name) for name in version], represented, keep=False)
 
     sizes = leaders.select("doc_id", "n_shingles", "copies")
-    sets = shared_tokens(distinct_texts, profiles, shingle_words).join(sizes, "doc_id")
+    sets = shared_tokens(distinct_texts, profiles, shingle_words, sizes)
     found = _search(_linkable(sets, min_percent), min_percent, group_tokens, count_links)
 
     components = connected_components(found.select("doc_id", "root")).withColumnRenamed("node", "leader")

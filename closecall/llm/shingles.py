@@ -21,10 +21,13 @@ from pyspark.sql import functions as F
 
 from closecall.llm.frames import limit_batches, stored
 from closecall.llm.pieces import hashes, scrambled
+from closecall.operators.selection import stack
 from closecall.operators.skew import task_count
 
 HASH_BITS = 56
 SHINGLES_PER_BUCKET = 2_000_000
+# Batches are packed together up to this many shingles a pack, or packs would shrink as buckets multiply.
+SHINGLES_PER_PACK = 10_000
 PACK_COLUMNS = "bucket int, shingles binary, owners binary"
 
 # A batch reports the shingles in at least so many of its texts. Those reported most are hot: they are
@@ -132,6 +135,7 @@ def _postings(
 ) -> Iterator[pa.RecordBatch]:
     """Every shingle of every text, in the bucket of its hash, or that of its document if it is hot."""
     hot_shingles, hot_tokens = hot.value
+    waiting, enough = [], min(n_buckets * SHINGLES_PER_PACK, SHINGLES_PER_BUCKET)
     for batch in batches:
         doc_ids, rows = np.unique(batch["doc_id"].to_numpy(), return_index=True)
         sets = shingle_sets(batch["text"].take(rows), width)
@@ -139,7 +143,12 @@ def _postings(
         listed = pc.index_in(shingles, pa.array(hot_shingles)).fill_null(-1).to_numpy()
         salted, buckets = np.flatnonzero(listed >= 0), _bucket_of(shingles, n_buckets)
         buckets[salted], shingles[salted] = _bucket_of(scrambled(owners[salted]), n_buckets), hot_tokens[listed[salted]]
-        yield from _packs(buckets, shingles, owners).to_batches()
+        waiting.append((buckets, shingles, owners))
+        if sum(len(held) for held, _, _ in waiting) >= enough:
+            yield from _packs(*map(np.concatenate, zip(*waiting))).to_batches()
+            waiting = []
+    if waiting:
+        yield from _packs(*map(np.concatenate, zip(*waiting))).to_batches()
 
 
 def _shared_in_bucket(postings: pa.Table, n_buckets: int) -> pa.Table:
@@ -155,19 +164,32 @@ def _shared_in_bucket(postings: pa.Table, n_buckets: int) -> pa.Table:
     return _packs(_bucket_of(scrambled(owners), n_buckets), tokens, owners)
 
 
-def _sets_in_bucket(postings: pa.Table) -> pa.Table:
+def _with_buckets(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        buckets = _bucket_of(scrambled(batch["doc_id"].to_numpy().astype(np.uint64)), n_buckets)
+        yield batch.append_column("bucket", pa.array(buckets, pa.int32()))
+
+
+def _sets_in_bucket(rows: pa.Table) -> pa.Table:
+    """The documents among ``rows`` that have postings among them, with those as their ``tokens``."""
+    documents = rows.filter(rows["owners"].is_null()).drop_columns(["bucket", "shingles", "owners"])
+    postings = rows.filter(rows["owners"].is_valid())
+    if not len(postings):
+        return documents.slice(0, 0).append_column("tokens", pa.array([], pa.list_(pa.int64())))
     tokens, owners = (_unpacked(postings[name]).view(np.int64) for name in ("shingles", "owners"))
     order = np.lexsort((tokens, owners))
     order = order[_run_starts(owners[order]) | _run_starts(tokens[order])]
     starts = np.flatnonzero(_run_starts(owners[order]))
     sets = pa.ListArray.from_arrays(np.append(starts, len(order)).astype(np.int32), tokens[order])
-    return pa.table({"doc_id": owners[order[starts]], "tokens": sets})
+    places = pc.index_in(documents["doc_id"], pa.array(owners[order[starts]]))
+    return documents.filter(places.is_valid()).append_column("tokens", sets.take(places.drop_null().combine_chunks()))
 
 
-def shared_tokens(texts: DataFrame, profiles: DataFrame, width: int) -> DataFrame:
-    """``doc_id`` and, rarest first, the ``tokens`` of the shingles that other texts hold too.
+def shared_tokens(texts: DataFrame, profiles: DataFrame, width: int, documents: DataFrame) -> DataFrame:
+    """``documents`` with, rarest first, the ``tokens`` of the shingles that other texts hold too.
 
     ``profiles`` is from ``profile_texts`` and must cover ``texts``. A text that shares nothing has no row.
+    ``documents`` has a short row per ``doc_id``. It is sent to its tokens, which a join would shuffle again.
     """
     total = profiles.agg(F.sum("n_shingles")).first()[0] or 0
     n_buckets = max(task_count(texts), total // SHINGLES_PER_BUCKET)
@@ -179,4 +201,6 @@ def shared_tokens(texts: DataFrame, profiles: DataFrame, width: int) -> DataFram
     post = partial(_postings, width=width, n_buckets=n_buckets, hot=hot)
     postings = texts.select("doc_id", "text").mapInArrow(post, PACK_COLUMNS)
     shared = per_bucket(postings, lambda bucket: _shared_in_bucket(bucket, n_buckets), PACK_COLUMNS)
-    return per_bucket(shared, _sets_in_bucket, "doc_id bigint, tokens array<bigint>")
+    columns = documents.schema.toNullable().toDDL()
+    placed = documents.mapInArrow(partial(_with_buckets, n_buckets=n_buckets), f"{columns}, bucket int")
+    return per_bucket(stack([shared, placed]), _sets_in_bucket, f"{columns}, tokens array<bigint>")

@@ -11,7 +11,7 @@ from closecall.llm.corpus import WORD
 from closecall.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from closecall.llm.queries_sql import NEAR_DUPLICATE_COMPONENTS
 from tests.llm.support import ODD_TEXTS, corpus_sql, documents, prose, with_clashes
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, plan_of, settings
 
 
 def all_pairs(texts, width=5, percent=75):
@@ -104,3 +104,26 @@ def test_a_threshold_of_zero_is_refused(spark):
 
 def test_the_components_of_the_given_documents(spark, data_dir):
     assert_rows(queries.near_duplicates(spark, data_dir), corpus_sql(NEAR_DUPLICATE_COMPONENTS, data_dir))
+
+
+def test_a_crowd_regroups_only_the_sets_around_it(spark, monkeypatch):
+    build, grouped = jaccard_join._token_group_matrix, []
+
+    def counted(sets, *others):
+        grouped.append(sets.count())
+        return build(sets, *others)
+
+    monkeypatch.setattr(jaccard_join, "_token_group_matrix", counted)
+    monkeypatch.setattr(jaccard_join, "STAR_FROM", 4)
+    crowd = [" ".join([*prose("crowd", 40), str(n)]) for n in range(100)]
+    twins = [" ".join([*prose(n // 2, 40), str(n)]) for n in range(200)]
+    assert_rows(jaccard_components(documents(spark, crowd + twins), group_tokens=2_000), all_pairs(crowd + twins))
+    assert grouped == [300, 100]
+
+
+def test_tokens_meet_their_documents_without_a_join(spark):
+    texts = documents(spark, ["a b c", "b c d", "x y z"], ids=[-7, 2, 3]).selectExpr("*", "0L AS text_hash")
+    sizes = texts.selectExpr("doc_id", "doc_id * 10 AS copies")
+    sets = shingles.shared_tokens(texts, shingles.profile_texts(texts, 1), 1, sizes)
+    assert "Join" not in plan_of(sets)
+    assert_rows(sets.selectExpr("doc_id", "copies", "size(tokens)"), [(-7, -70, 2), (2, 20, 2)])
