@@ -1,13 +1,15 @@
 """Raw bars repeat their response, and are shared among writing tasks by their true size."""
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
-from closecall.plans import ingest
+from closecall.plans import ingest, nightly
 from closecall.sources.inputs import input_path
 from closecall.sources.tables import WRITE_BYTES_SETTING
-from tests.support import at, settings, write_data_dir
+from closecall.sources.warehouse import RAW
+from tests.support import at, bar, epoch, response, settings, write_data_dir
 
 
 def response_bytes_per_file(rows):
@@ -33,3 +35,17 @@ def test_the_bars_of_one_long_response_are_shared_among_tasks(warehouse, tmp_pat
     rows = extracted(warehouse, tmp_path, ["A"], 1_500, 10_000_000)
     sizes = response_bytes_per_file(rows)
     assert rows.count() == 1_500 and max(sizes) < sum(sizes) / 2
+
+
+def test_a_refresh_shares_both_the_history_and_the_new_night_among_tasks(spark, warehouse, tmp_path):
+    dates, symbols = [*["01-02"] * 20, "02-02", None], list(map(str, range(400)))
+    body = json.dumps({"s": "ok", "t": [epoch(at("03-01"))] * 20} | dict.fromkeys("ohlcv", [1] * 20))
+    history = [bar(symbol, date, 1, raw_payload=body) for symbol in symbols for date in dates] + [bar(None, None, 1)]
+    night = [response(n, symbol, body, at("03-02")) for n, symbol in enumerate(symbols)]
+    folder = write_data_dir(tmp_path, raw_prices=history, price_payloads=night)
+    with settings(spark, {WRITE_BYTES_SETTING: "1000000"}):
+        nightly.import_history(warehouse, folder, ["raw_prices"])
+        copied = warehouse.table(RAW, "raw_prices").read()
+        nightly.full_refresh(warehouse, folder, at("03-02").date())
+    for rows, expected in ((copied, len(history)), (warehouse.table(RAW, "raw_prices").read(), 8_000)):
+        assert rows.count() == expected and max(size or 0 for size in response_bytes_per_file(rows)) < 1_500_000
