@@ -52,15 +52,27 @@ def _greatest(days: DataFrame, *columns: str) -> DataFrame:
     return days.groupBy(*_KEY).agg(*[F.max(name).alias(name) for name in columns])
 
 
-def changed_days(prices: DataFrame, article_counts: DataFrame, earnings: DataFrame) -> DataFrame:
-    """New raw bars and earnings, and the new totals of distinct articles, as the inputs of the days they concern."""
+def changed_days(
+    prices: DataFrame, article_counts: DataFrame, earnings: DataFrame, single: Column | None
+) -> DataFrame:
+    """New raw bars and earnings, and the new totals of distinct articles, as the inputs of the days they concern.
+
+    The symbols marked ``single`` get one row per day, as restated days and hot symbols must. The others
+    keep a row per input, to be resolved in the shuffle by symbol that their windows need anyway.
+    """
     records = earnings.where(present(*EARNINGS_KEY)).withColumns({name: finite(name) for name in EARNINGS_VALUES})
     inputs = [
         usable_bars(prices).select(*_KEY, F.struct(*CLOSE_PRECEDENCE).alias("bar")),
         article_counts.select(*_KEY, "articles_1d"),
         records.select("symbol", F.col("report_date").alias("date"), F.struct(*EARNINGS_PRECEDENCE).alias("report")),
     ]
-    return _greatest(stack(inputs), *_INPUTS)
+    days = stack(inputs)
+    return days if single is None else stack([days.where(~single), _greatest(days.where(single), *_INPUTS)])
+
+
+def built_days(changes: DataFrame) -> DataFrame:
+    """The days of a mart that holds nothing but ``changes``."""
+    return _derive(_greatest(changes.repartition("symbol"), *_INPUTS)).select(*_KEY, *_INPUTS, *_DERIVED)
 
 
 def first_changes(changes: DataFrame) -> DataFrame:
@@ -95,7 +107,7 @@ def repaired_days(stored: DataFrame, changes: DataFrame, first_changed: DataFram
         needed.select(*_KEY, *_INPUTS, F.struct(*_INPUTS, *_DERIVED).alias("was")),
         changes.withColumn("delivered", F.lit(True)),
     ]
-    # Both sides have one row per day at most, so one shuffle by symbol serves the merge and all windows.
+    # Neither side has a hot symbol left, so one shuffle by symbol serves the merge and all windows.
     versions = stack(sides).repartition("symbol").groupBy(*_KEY)
     inputs = [(F.max_by(name, present("delivered")) if restated else F.max(name)).alias(name) for name in _INPUTS]
     days = _derive(versions.agg(*inputs, F.max("was").alias("was"), F.max("delivered").alias("delivered")))
@@ -116,11 +128,14 @@ def _derive(days: DataFrame) -> DataFrame:
     def series_of(flag: str) -> WindowSpec:
         return Window.partitionBy("symbol", flag).orderBy("date")
 
-    def read_until(flag: str, readers: int) -> Column:
-        return F.when(F.col(flag), F.coalesce(F.lead("date", readers).over(series_of(flag)), F.lit(dt.date.max)))
+    def read_until(flag: str, last_reader: str) -> Column:
+        return F.when(F.col(flag), F.coalesce(last_reader, F.lit(dt.date.max)))
 
     days = days.select("*", "bar.close", present("bar").alias("has_bar"), present("articles_1d").alias("has_news"))
-    days = with_price_features(days, series_of("has_bar"))
-    days = days.withColumn("bar_read_until", read_until("has_bar", max(VOLATILITY_BARS, LONG_RETURN_BARS)))
     days = with_rolling_news(days, series=series_of("has_news"))
-    return days.withColumn("news_read_until", read_until("has_news", NEWS_ROLLING_DAYS - 1))
+    days = days.withColumn("news_read_until", F.lead("date", NEWS_ROLLING_DAYS - 1).over(series_of("has_news")))
+    bar_readers = max(VOLATILITY_BARS, LONG_RETURN_BARS)
+    days = days.withColumn("bar_read_until", F.lead("date", bar_readers).over(series_of("has_bar")))
+    days = with_price_features(days, series_of("has_bar"))
+    # Windows of one series run as one pass only if nothing is computed between them.
+    return days.withColumns({name: read_until(flag, name) for flag, name in zip(("has_bar", "has_news"), _REACHES)})

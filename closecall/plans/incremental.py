@@ -10,9 +10,11 @@ from closecall.operators import repairs
 from closecall.operators.facts import news_daily_counts
 from closecall.operators.quality import DECLARED_CHECKS, quality_report, verdict_on
 from closecall.operators.selection import stack
+from closecall.operators.skew import hot_keys
+from closecall.operators.versions import distinct_articles
 from closecall.plans.articles import PublicationTimes, append_unseen, article_days, article_table, stored_on
 from closecall.schemas import INPUT_TABLES, PERIOD_END, RAW_TABLE_NAMES, RawTables
-from closecall.session import cached, pin
+from closecall.session import cached, pin, run_together
 from closecall.sources.inputs import input_path
 from closecall.sources.tables import empty_rows
 from closecall.sources.warehouse import RAW, Warehouse
@@ -72,31 +74,36 @@ class IncrementalFeatures:
         """Apply any raw rows, new or not, then check the mart's key."""
         (newest,) = stack(rows.select("load_ts") for rows in increment).agg(F.max("load_ts")).first()
         if newest is not None:
-            counts = self._recount(increment.news)
-            self._merge(repairs.changed_days(increment.prices, counts, increment.earnings), newest)
+            symbols = stack(rows.select("symbol") for rows in (increment.prices, increment.earnings))
+            counts, hot = run_together(
+                self._warehouse.spark, lambda: self._recount(increment.news), lambda: hot_keys(symbols, "symbol")
+            )
+            self._merge(repairs.changed_days(increment.prices, counts, increment.earnings, hot), newest)
 
     def restate(self, current: RawTables, days: DataFrame | None, load_time: dt.datetime) -> None:
         """Make ``current``, with each article once, all that some ``days`` have; then check the mart's key.
 
         Unlike ``apply``, this can take a day's bar away. Without ``days`` it replaces the whole mart.
         """
-        changes = repairs.changed_days(current.prices, news_daily_counts(current.news), current.earnings)
+        changes = repairs.changed_days(current.prices, news_daily_counts(current.news), current.earnings, F.lit(True))
         if days is not None:
             changes = days.join(changes, ["symbol", "date"], "left")
         self._merge(changes, load_time, restated=True, whole=days is None)
 
     def _recount(self, news: DataFrame) -> DataFrame:
         """Store the unseen articles, and count the distinct articles of every day that ``news`` touches."""
+        articles = article_table(self._warehouse, "feature_articles")
+        if not articles.batches():
+            # Every article is unseen and every day is touched, so there is nothing to look up.
+            return news_daily_counts(articles.append(distinct_articles(news)).read())
         times = PublicationTimes(news)
-        articles = append_unseen(article_table(self._warehouse, "feature_articles"), news, times)
-        return news_daily_counts(stored_on(articles, article_days(news), times))
+        return news_daily_counts(stored_on(append_unseen(articles, news, times), article_days(news), times))
 
     def _merge(self, changes: DataFrame, load_time: dt.datetime, restated: bool = False, whole: bool = False) -> None:
         table, applied, parts = self._days, self.last_load, None
         mark = max(load_time, applied or load_time).isoformat()
         if whole or applied is None:
-            days = repairs.repaired_days(table.read([]), changes, repairs.first_changes(changes))
-            table.replace(days.drop("differs"), mark)
+            table.replace(repairs.built_days(changes), mark)
         else:
             changes = pin(changes)
             with cached(repairs.first_changes(changes)) as first_changed:

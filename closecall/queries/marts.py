@@ -134,9 +134,10 @@ def features_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the feature mart from the earlier loads, then bring it up to date in two increments."""
     mart, raw = IncrementalFeatures(Warehouse.scratch(spark)), read_raw_tables(spark, data_dir)
-    increment = sum((F.col("load_ts") >= time_literal(bound)).cast("int") for bound in INCREMENT_BOUNDS)
-    for number in range(len(INCREMENT_BOUNDS) + 1):
-        mart.apply(raw.where(increment == number))
+    # Plain comparisons reach the scans, which can then skip the row groups of other loads.
+    later = [F.col("load_ts") >= time_literal(bound) for bound in INCREMENT_BOUNDS]
+    for begun, ended in zip([F.lit(True), *later], [*later, F.lit(False)]):
+        mart.apply(raw.where(begun & ~ended))
     return mart.read()
 
 

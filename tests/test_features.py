@@ -17,6 +17,7 @@ from closecall.plans.incremental import IncrementalFeatures
 from closecall.queries import marts_sql, quality_sql
 from closecall.schemas import RAW_TABLE_NAMES, RawTables
 from closecall.sources.inputs import read_raw_tables
+from closecall.sources.tables import KeyedTable
 from closecall.sources.warehouse import RAW
 from tests.support import (
     NAN,
@@ -27,6 +28,7 @@ from tests.support import (
     bar,
     day,
     files_under,
+    plan_of,
     report,
     stop_before_commit,
     table,
@@ -226,3 +228,26 @@ def test_restated_days_can_lose_their_bars(spark, warehouse):
         closes |= {key: draw.choice([None, None, 55]) for key in touched}
         mart.restate(current(touched), spark.createDataFrame(touched, "symbol string, date date"), at("01-02"))
     assert_rows(mart.read(), daily_features(resolve_loads(current(keys))))
+
+
+def test_a_first_build_shuffles_its_bars_once_and_joins_nothing(spark, warehouse, monkeypatch):
+    replace, plans = KeyedTable.replace, []
+
+    def recorded(keyed, rows, mark):
+        plans.append(plan_of(rows))
+        return replace(keyed, rows, mark)
+
+    monkeypatch.setattr(KeyedTable, "replace", recorded)
+    raw, mart = raw_tables(spark, BARS * 2, NEWS * 2, REPORTS * 2), IncrementalFeatures(warehouse)
+    mart.apply(raw)
+    assert_rows(mart.read(), daily_features(resolve_loads(raw)))
+    # The other shuffle counts the articles.
+    assert plans[0].count("Exchange hashpartitioning") == 2 and "Join" not in plans[0]
+
+
+def test_increments_resolve_the_repeats_of_hot_symbols(spark, warehouse, tiny_groups):
+    raw = raw_tables(spark, [*BARS * 3, *[bar("RARE", "01-02", 5)] * 2], NEWS * 2, REPORTS * 3)
+    mart = IncrementalFeatures(warehouse)
+    for _ in range(2):
+        mart.apply(raw)
+    assert_rows(mart.read(), daily_features(resolve_loads(raw)))
