@@ -38,7 +38,7 @@ def minimize(
         trial = theta[active] + step[active]
         loss, gradient, hessian = measure(active, trial)
         objective = loss + (penalty[active] * trial**2).sum(axis=1) / 2
-        better = objective <= best[active] * (1 + 1e-12)
+        better = objective <= best[active] + 1e-12 * np.maximum(best[active], 1)
         step[active[~better]] /= 2
 
         moved = active[better]
