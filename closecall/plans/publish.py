@@ -17,7 +17,7 @@ from closecall.operators.features import assemble_features, daily_features
 from closecall.operators.selection import stack
 from closecall.operators.skew import hot_keys
 from closecall.schemas import EARNINGS_VALUES, INPUT_TABLES, PERIOD_END, RAW_TABLE_NAMES, RawTables
-from closecall.session import run_together
+from closecall.session import cached, run_together
 from closecall.sources.inputs import input_path
 from closecall.sources.tables import PLAIN_FILES, Files, Table
 from closecall.sources.warehouse import MART, RAW, STAGING, Warehouse
@@ -116,7 +116,8 @@ def publish_earnings_fact(warehouse: Warehouse, raw_earnings: DataFrame) -> None
 
 def publish_article_fact(warehouse: Warehouse, raw_news: DataFrame) -> Table:
     """Store and publish ``fct_news``, so that the news panel never parses JSON."""
-    return _store(warehouse, "fct_news", article_fact(raw_news))
+    with cached(article_fact(raw_news)) as articles:
+        return _store(warehouse, "fct_news", articles)
 
 
 def publish_features(warehouse: Warehouse, raw: RawTables) -> Table:

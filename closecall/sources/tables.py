@@ -37,7 +37,7 @@ PLAIN_FILES = {"recursiveFileLookup": "true"}
 # Raw rows repeat their JSON, which zstd stores in a twentieth of the space that Spark's default takes.
 COMPRESSION = "zstd"
 
-# About this many bytes of rows that repeat a response are sorted and written by one task.
+# About this many bytes of rows that repeat their text are sorted and written by one task.
 WRITE_BYTES_SETTING = "spark.closecall.bytesPerWriteTask"
 DEFAULT_WRITE_BYTES = 128 << 20
 # The rows of a response up to this long stay together, so that it is stored once.
@@ -68,14 +68,16 @@ def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
 
-def _dealt_by_size(rows: DataFrame, folders: Collection[str], repeated: str) -> DataFrame:
+def _dealt_by_size(rows: DataFrame, folders: Collection[str]) -> DataFrame:
     """The partitions laid end to end and cut into tasks of equal size, after one pass that measures them.
 
     Adaptive execution goes by compressed size, so it would give one task gigabytes of rows that
-    repeat a response. The rows of a long one weigh the square of its length, and are split to match.
+    repeat their text. The bars of a long response weigh the square of its length, and are split to match.
     """
     limit = int(rows.sparkSession.conf.get(WRITE_BYTES_SETTING, str(DEFAULT_WRITE_BYTES)))
-    partition, length = F.xxhash64(*folders), F.coalesce(F.octet_length(repeated), F.lit(0))
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    partition = F.xxhash64(*folders)
+    length = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), F.lit(0).cast("long"))
     sizes = dict(sorted(rows.groupBy(partition).agg(F.sum(length + 8 * len(rows.columns))).collect()))
     if not sizes:
         return rows
@@ -87,20 +89,20 @@ def _dealt_by_size(rows: DataFrame, folders: Collection[str], repeated: str) ->
         return listed.cast("map<bigint, bigint>")[partition]
 
     pieces = F.floor((length / _WHOLE_RESPONSE_BYTES) ** 2) + 1
-    piece = F.pmod(F.xxhash64(*rows.drop(repeated).columns), pieces)
-    place = F.pmod(F.xxhash64("symbol", repeated, piece, F.spark_partition_id()), of_partition(sizes.values()))
+    piece = F.pmod(F.xxhash64(*rows.drop(*texts).columns), pieces)
+    place = F.pmod(F.xxhash64(*texts, piece, F.spark_partition_id()), of_partition(sizes.values()))
     task = F.floor((of_partition(starts) + place) / total * tasks).cast("int")
     return rows.withColumn("_task", task).repartitionById(tasks, "_task").drop("_task")
 
 
-def _partitioned(rows: DataFrame, *folders: str, repeated: str | None = None) -> DataFrameWriter:
+def _partitioned(rows: DataFrame, *folders: str, by_size: bool = False) -> DataFrameWriter:
     """A writer that gives each partition one task, or several if it is large, and sorts its files by symbol.
 
     Otherwise every task would leave a small file in every partition. The order lets a read of one
     symbol skip most of each file.
     """
     order = [*folders, "symbol"] if "symbol" in rows.columns else folders
-    dealt = _dealt_by_size(rows, folders, repeated) if repeated else rows.hint("rebalance", *folders)
+    dealt = _dealt_by_size(rows, folders) if by_size else rows.hint("rebalance", *folders)
     return dealt.sortWithinPartitions(*order).write.partitionBy(*folders)
 
 
@@ -150,8 +152,8 @@ class Table(_VersionedFolder):
 
     Without a declared ``schema`` it takes that of the rows that create or replace it. With
     ``dated_by``, each batch is partitioned by that column's month. ``on_commit`` is called after
-    every change, which is how a catalog entry is kept current. ``repeated`` names the column of a
-    dated table in which each of a symbol's rows keeps the whole response that it came from.
+    every change, which is how a catalog entry is kept current. ``by_size`` is for a dated table whose
+    rows repeat their text: they are read twice, first to measure how many tasks must share the write.
     """
 
     def __init__(
@@ -161,10 +163,10 @@ class Table(_VersionedFolder):
         schema: StructType | None = None,
         dated_by: Column | str | None = None,
         on_commit: Callable[[Table], None] = lambda table: None,
-        repeated: str | None = None,
+        by_size: bool = False,
     ):
         super().__init__(spark, path)
-        self._declared, self._dated_by, self._on_commit, self._repeated = schema, dated_by, on_commit, repeated
+        self._declared, self._dated_by, self._on_commit, self._by_size = schema, dated_by, on_commit, by_size
 
     @property
     def schema(self) -> StructType:
@@ -234,7 +236,7 @@ class Table(_VersionedFolder):
         writer = rows.write
         if self._dated_by is not None:
             dated = rows.withColumn(PERIOD_END, end_of("month", self._dated_by))
-            writer = _partitioned(dated, PERIOD_END, repeated=self._repeated)
+            writer = _partitioned(dated, PERIOD_END, by_size=self._by_size)
         writer.parquet(self._folder.path_of(*folder), compression=COMPRESSION)
 
     def _start_version(self, schema: StructType, rows: DataFrame | None) -> Table:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from closecall.functions.times import epoch_to_date, time_literal, utc_now
-from closecall.schemas import INPUT_TABLES, PERIOD_END
+from closecall.schemas import INPUT_TABLES, PERIOD_END, RAW_TABLE_NAMES
 from closecall.session import scratch_path
 from closecall.sources.folders import Folder
 from closecall.sources.tables import DEFAULT_BUCKETS, DEFAULT_PERIOD, Files, KeyedTable, Table
@@ -38,8 +38,8 @@ _DATED_BY = {
     **dict.fromkeys(("article_feed", "burst_articles", "feature_articles"), "published_at"),
 }
 
-# The tables in which many rows repeat one response, and the column that holds it.
-_REPEATED = {"raw_prices": "raw_payload"}
+# The tables that keep every repeat of a response or record, and so are far larger in memory than in a shuffle.
+_REPETITIVE = (*RAW_TABLE_NAMES, "fct_news")
 
 
 def _identifier(name: str) -> str:
@@ -92,7 +92,7 @@ class Warehouse:
         """A stored table whose catalog entry follows every write. Known tables keep their declared schema."""
         dated_by = epoch_to_date("ts") if _DATED_BY.get(name) == "ts" else _DATED_BY.get(name)
         path, publish = self.root.path_of(layer, name), partial(self._publish_table, layer, name)
-        return Table(self.spark, path, schema or INPUT_TABLES.get(name), dated_by, publish, _REPEATED.get(name))
+        return Table(self.spark, path, schema or INPUT_TABLES.get(name), dated_by, publish, name in _REPETITIVE)
 
     def quarantine(self, name: str) -> Table:
         """The raw-layer table that holds what was set aside on its way to or from ``name``."""

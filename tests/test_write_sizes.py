@@ -1,15 +1,16 @@
-"""Raw bars repeat their response, and are shared among writing tasks by their true size."""
+"""Raw rows and articles repeat their text, and are shared among writing tasks by their true size."""
 
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
-from closecall.plans import ingest, nightly
+from closecall.plans import ingest, nightly, publish
 from closecall.sources.inputs import input_path
 from closecall.sources.tables import WRITE_BYTES_SETTING
-from closecall.sources.warehouse import RAW
-from tests.support import at, bar, epoch, response, settings, write_data_dir
+from closecall.sources.warehouse import MART, RAW
+from tests.support import article, assert_rows, at, bar, epoch, report, response, settings, table, write_data_dir
 
 
 def response_bytes_per_file(rows):
@@ -17,6 +18,11 @@ def response_bytes_per_file(rows):
     return [size for _, size in sizes.collect()]
 
 
+def most_text_in_a_file(rows):
+    text = F.concat_ws("", *[name for name, kind in rows.dtypes if kind == "string"])
+    return max(size for _, size in rows.groupBy("_metadata.file_path").agg(F.sum(F.octet_length(text))).collect())
+
+
 def extracted(warehouse, folder, symbols, n_bars, limit):
     times = [at("01-02") + dt.timedelta(minutes=n) for n in range(n_bars)]
     bars = [{"symbol": symbol, "bar_time": f"{time}+00:00", "close": 1.5} for symbol in symbols for time in times]
@@ -49,3 +55,38 @@ def test_a_refresh_shares_both_the_history_and_the_new_night_among_tasks(spark,
         nightly.full_refresh(warehouse, folder, at("03-02").date())
     for rows, expected in ((copied, len(history)), (warehouse.table(RAW, "raw_prices").read(), 8_000)):
         assert rows.count() == expected and max(size or 0 for size in response_bytes_per_file(rows)) < 1_500_000
+
+
+def test_a_refresh_shares_a_month_of_news_and_earnings_among_tasks(spark, warehouse, tmp_path):
+    # The article and its link are made up for the test.
+    symbols, headline, published = list(map(str, range(400))), "Shares rise " * 10, at("03-01")
+    story = {"datetime": epoch(published), "headline": headline, "url": "https://news.example/" + "a" * 200}
+    quarter = {"period": "2024-02-29", "actual": 1.5, "note": "restated " * 40}
+    folder = write_data_dir(
+        tmp_path,
+        watchlist=[{"symbol": symbol} for symbol in symbols],
+        raw_news=[article(symbol, published, headline, raw_payload=json.dumps(story)) for symbol in symbols] * 4,
+        raw_earnings=[report(symbol, "02-29", 1.5, raw_payload=json.dumps(quarter)) for symbol in symbols] * 4,
+        news_payloads=[response(n, symbol, json.dumps([story] * 5), published) for n, symbol in enumerate(symbols)],
+        earnings_payloads=[response(n, name, json.dumps([quarter] * 5), published) for n, name in enumerate(symbols)],
+    )
+    names = ["raw_news", "raw_earnings"]
+    with settings(spark, {WRITE_BYTES_SETTING: "200000"}):
+        nightly.import_history(warehouse, folder, names)
+        copied = [warehouse.table(RAW, name).read() for name in names]
+        nightly.full_refresh(warehouse, folder, published.date())
+    stored = [*copied, *[warehouse.table(RAW, name).read() for name in names], warehouse.table(MART, "fct_news").read()]
+    assert [rows.count() for rows in stored] == [1_600, 1_600, 2_000, 2_000, 2_000]
+    assert max(map(most_text_in_a_file, stored)) < 300_000
+
+
+@pytest.mark.parametrize("published", [at("03-01"), None])
+def test_articles_without_json_or_symbol_are_shared_by_their_headlines(spark, warehouse, published):
+    headlines = [None, *[f"{n} " + "made up " * 50 for n in range(2_000)]]
+    news = table(spark, "raw_news", [article(None, published, headline) for headline in headlines])
+    with settings(spark, {WRITE_BYTES_SETTING: "200000"}):
+        raw = warehouse.table(RAW, "raw_news").replace(news).read()
+        fact = publish.publish_article_fact(warehouse, raw).read()
+    assert_rows(raw, news)
+    assert_rows(fact.select("published_at", "symbol", "headline"), news.select("published_at", "symbol", "headline"))
+    assert max(map(most_text_in_a_file, (raw, fact))) < 300_000
