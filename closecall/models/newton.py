@@ -16,6 +16,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # (indices of unfinished models, their parameters) -> their loss, gradient and Hessian, unpenalized.
 Measure = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
+_DAMPING = 1e-14
+# Damping hides the curvature between rows that differ by less than this share of a feature's scale.
+_RESOLUTION = _DAMPING**0.5
+
 
 def minimize(
     measure: Measure, scale: np.ndarray, max_iterations: int, tolerance: float
@@ -25,12 +29,14 @@ def minimize(
     ``measure`` sees each feature divided by its ``scale`` (models by features), which keeps huge
     values from overflowing. The penalty is scaled to match, so the result is for unscaled features.
     A step that raises the objective is halved. A model is finished when its next step would gain
-    less than ``tolerance`` of the objective.
+    less than ``tolerance`` of the objective. With huge, nearly collinear features that may never happen,
+    so a model that runs out of steps has also converged if its gradient is too small to resolve.
     """
     n_models, size = scale.shape[0], scale.shape[1] + 1
     penalty = np.column_stack([np.zeros(n_models), (1 / scale) ** 2])
     theta, step = np.zeros((n_models, size)), np.zeros((n_models, size))
     best, converged = np.full(n_models, np.inf), np.zeros(n_models, dtype=bool)
+    stationary = np.zeros(n_models, dtype=bool)
     for _ in range(max_iterations):
         active = np.flatnonzero(~converged)
         if not active.size:
@@ -46,15 +52,16 @@ def minimize(
         theta[moved], best[moved] = trial[better], objective[better]
         step[moved] = -_solve(hessian[better] + penalty[moved, :, None] * np.eye(size), gradient)
         converged[moved] = -(gradient * step[moved]).sum(axis=1) <= tolerance * np.maximum(best[moved], 1)
+        stationary[moved] = np.abs(gradient).max(axis=1) <= _RESOLUTION
     theta[converged] += step[converged]
     theta[:, 1:] /= scale
-    return theta, converged
+    return theta, converged | stationary
 
 
 def _solve(hessian: np.ndarray, gradient: np.ndarray) -> np.ndarray:
     # A unit diagonal and a trace of damping keep nearly collinear features solvable.
     unit = 1 / np.sqrt(np.maximum(np.diagonal(hessian, axis1=1, axis2=2), 1e-300))
-    balanced = hessian * unit[:, :, None] * unit[:, None, :] + 1e-14 * np.eye(gradient.shape[1])
+    balanced = hessian * unit[:, :, None] * unit[:, None, :] + _DAMPING * np.eye(gradient.shape[1])
     return np.linalg.solve(balanced, (gradient * unit)[:, :, None])[:, :, 0] * unit
 
 

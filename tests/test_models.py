@@ -4,7 +4,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 from pyspark.ml.classification import LogisticRegression
@@ -74,6 +74,8 @@ def test_large_models_are_all_fitted_when_they_take_several_waves(features, monk
 
 @examples(deadline=None, max_examples=300, database=None, derandomize=True)
 @given(st.lists(st.lists(st.floats(-1e12, 1e12), min_size=3, max_size=3), min_size=2, max_size=30))
+@example([[999999999999.0, 1e12, -5.960464477539063e-08], [1e12, 999999856799.0, 0.0]])
+@example([[500200670877.2754, 909253431192.7244, 158478427930.24634], [10.0, 1 - 1e12, 0.0], [0.0, 1 - 1e12, 0.0]])
 def test_the_solver_converges_to_a_stationary_point_on_any_numbers(rows):
     x, y = np.array(rows).T, np.arange(len(rows)) % 2
     (theta,), (converged,) = fit_batch(x, y, np.ones(y.size), np.array([y.size]), 500)
