@@ -82,7 +82,11 @@ def _dealt_by_size(rows: DataFrame, folders: Collection[str]) -> DataFrame:
     if not sizes:
         return rows
     *starts, total = accumulate(sizes.values(), initial=0)
-    tasks = max(total // limit + 1, min(len(sizes), rows.sparkSession.sparkContext.defaultParallelism))
+    context = rows.sparkSession.sparkContext
+    # To more tasks than this Spark doesn't stream rows, but first buffers each input split uncompressed.
+    streamed = int(context.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    cores = context.defaultParallelism
+    tasks = min(max(total // limit + 1, min(len(sizes), cores)), max(streamed, cores))
 
     def of_partition(values: Collection[int]) -> Column:
         listed = F.str_to_map(F.lit(",".join(f"{key}:{value}" for key, value in zip(sizes, values))))

@@ -90,3 +90,10 @@ def test_articles_without_json_or_symbol_are_shared_by_their_headlines(spark, wa
     assert_rows(raw, news)
     assert_rows(fact.select("published_at", "symbol", "headline"), news.select("published_at", "symbol", "headline"))
     assert max(map(most_text_in_a_file, (raw, fact))) < 300_000
+
+
+def test_a_large_write_has_no_more_tasks_than_spark_streams_rows_to(spark, warehouse):
+    news = table(spark, "raw_news", [article(str(n), at("03-01")) for n in range(5_000)])
+    with settings(spark, {WRITE_BYTES_SETTING: "1000"}):
+        rows = warehouse.table(RAW, "raw_news").replace(news).read()
+    assert rows.count() == 5_000 and len(rows.inputFiles()) == 200
